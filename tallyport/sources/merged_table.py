@@ -1,0 +1,46 @@
+"""A stored table that takes batches of changes without being rewritten for each."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tallyport.sources.stored_table import StoredTable
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """Appends changes, and applies them with ``resolve`` when the table is read.
+
+    ``resolve`` turns stored rows and changes into the current rows, with the same columns, and
+    must give the same result however the changes were batched. Once the waiting changes outgrow
+    ``max_pending_share`` of the table or ``max_pending_batches``, the next merge folds them in.
+    The cost of a merge therefore follows the size of its batch rather than that of the table.
+    """
+
+    stored: StoredTable
+    resolve: Callable[[DataFrame], DataFrame]
+    max_pending_share: float = 0.25
+    max_pending_batches: int = 64
+
+    def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Take a batch of changes, which must already be resolved among themselves."""
+        if self._is_due():
+            rows = changes.unionByName(self.stored.read())
+            self.stored.replace(self.resolve(rows).select(changes.columns), notes=notes)
+        else:
+            self.stored.append(changes, notes)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = self.stored.current()
+        rows = self.stored.read(snapshot)
+        return self.resolve(rows) if len(snapshot.parts) > 1 else rows
+
+    def _is_due(self) -> bool:
+        if not self.stored.exists():
+            return False
+        base, *pending = self.stored.part_sizes()
+        too_many = len(pending) >= self.max_pending_batches
+        return too_many or sum(pending) > base * self.max_pending_share

@@ -103,7 +103,7 @@ FROM gold LEFT JOIN earlier USING (country, year, product_category) WHERE gold.y
 EXPORT_TREND_FORECAST = f"""{WITH_CLEANING},
 lines AS (
     SELECT country, product_category, count(*)::INT AS year_count,
-           regr_slope(total_export_value, year) AS trend_per_year,
+           regr_slope(total_export_value, year - 2021) AS trend_per_year,
            avg(total_export_value) + trend_per_year * (2025 - avg(year)) AS extended
     FROM gold WHERE year BETWEEN 2018 AND 2024 GROUP BY 1, 2 HAVING year_count >= 3)
 SELECT * EXCLUDE (extended), CASE WHEN extended < 0 THEN 0 ELSE extended END AS forecast_2025

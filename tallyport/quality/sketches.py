@@ -118,13 +118,19 @@ def estimate_frequent_amounts(raw: DataFrame, min_share: float = 0.001) -> DataF
     """
     capacity = int(16 / min_share)
     amounts = raw.select(finite_amount().alias("value")).where(F.col("value").isNotNull())
-    partial = amounts.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
-    merged = partial.agg(
-        F.count("*").alias("value_count"),
-        F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"),
-    ).agg(
-        F.sum("value_count").alias("value_count"),
-        F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
+    merged = (
+        amounts.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"),
+        )
+        # Spark fails when it combines no sketch at all, which grouping by a constant rules out.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
+        )
     )
     most_that_qualify = int(2 / min_share)
     frequent = merged.select(

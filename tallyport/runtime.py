@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.files import Folder
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A refresh generates more classes than the default 100, and would compile some of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -21,9 +28,7 @@ def build_session(
     name: str = "tallyport", master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """Start a session in UTC; sizing is left to ``settings`` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,27 +1,49 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyport.runtime import concurrently
 
 TABLES = ("export_records", "drop_records", "drop_lines", "landing_files", "country_register")
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a data folder's tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}', can_have_nan=true)")
+        rows = f"read_parquet('{files}', can_have_nan=true)"
+        connection.execute(f"CREATE VIEW {table} AS FROM {rows}")
     return connection
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows that ``sql`` gives on a data folder."""
+    return tuples(connect(data_dir).sql(sql).to_arrow_table())
+
+
+def on_each(spark: SparkSession, data_dirs: Iterable[str], check: Callable[[str], None]) -> None:
+    """Run a check on several data folders side by side; a failure names its folder."""
+
+    def noting_folder(data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    concurrently(spark, *[partial(noting_folder, data_dir) for data_dir in data_dirs])
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

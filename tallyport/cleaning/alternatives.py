@@ -12,7 +12,7 @@ from tallyport.functions.repairs import parse_number
 from tallyport.operators.duplicates import count_copies, drop_exact_duplicates
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import column_medians, group_medians
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import concurrently, materialize, temporary_copy
 from tallyport.schema import LAST_YEAR
 from tallyport.sources.lake import Lake
 
@@ -44,7 +44,10 @@ def fill_from_peers(raw: DataFrame) -> DataFrame:
     overall, *by_scope = concurrently(
         raw.sparkSession,
         partial(column_medians, rows, ["export_value_usd"]),
-        *[partial(group_medians, rows, scopes[level], "export_value_usd", level) for level in scopes],
+        *[
+            partial(group_medians, rows, keys, "export_value_usd", level)
+            for level, keys in scopes.items()
+        ],
     )
 
     gaps = rows.where(is_missing("export_value_usd"))
@@ -84,17 +87,17 @@ def build_strict_silver(raw: DataFrame, lake: Lake, max_year: int = LAST_YEAR) -
 
     Returns the rows of both stored tables, repaired, with their ``status`` and ``reasons``.
     """
-    judged = materialize(drop_exact_duplicates(raw).withColumn("reasons", unusable_reasons(max_year)))
-    is_usable = F.col("reasons").isNull()
-    quarantined, distinct_rows = concurrently(
-        lake.spark,
-        lambda: lake.table(UNUSABLE_TABLE).replace(judged.where(~is_usable)),
-        judged.count,
-    )
-    accepted = lake.silver.replace(
-        repair(judged.where(is_usable).drop("reasons")),
-        expected_rows=distinct_rows - quarantined.count(),
-    )
+    distinct, is_usable = drop_exact_duplicates(raw), F.col("reasons").isNull()
+    with temporary_copy(distinct.withColumn("reasons", unusable_reasons(max_year))) as judged:
+        quarantined, distinct_rows = concurrently(
+            lake.spark,
+            lambda: lake.table(UNUSABLE_TABLE).replace(judged.where(~is_usable)),
+            judged.count,
+        )
+        accepted = lake.silver.replace(
+            repair(judged.where(is_usable).drop("reasons")),
+            expected_rows=distinct_rows - quarantined.count(),
+        )
     both = accepted.withColumn("status", F.lit("accepted")).unionByName(
         repair(quarantined).withColumn("status", F.lit("quarantined")), allowMissingColumns=True
     )

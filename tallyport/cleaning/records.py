@@ -31,8 +31,7 @@ Fills = Mapping[str, Any]
 
 
 def _rewritten(df: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    present = set(df.columns)
-    return df.withColumns({name: fix(F.col(name)) for name, fix in rules.items() if name in present})
+    return df.withColumns({name: rules[name](F.col(name)) for name in df.columns if name in rules})
 
 
 def repair_numbers(records: DataFrame) -> DataFrame:

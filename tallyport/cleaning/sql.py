@@ -175,7 +175,8 @@ FROM records r LEFT JOIN official o ON lower(trim(country, ' ')) = spelling"""
 
 # DuckDB measures edits in bytes, so each pair's characters are first mapped to one byte apiece.
 COUNTRY_FUZZY_MATCH = """
-WITH names AS (SELECT lower(trim(country_name, ' ')) AS official, country_name FROM country_register),
+WITH names AS (
+    SELECT lower(trim(country_name, ' ')) AS official, country_name FROM country_register),
 unlisted AS (
     SELECT lower(trim(country, ' ')) AS spelling, count(*) AS row_count FROM export_records
     WHERE country IS NOT NULL AND spelling NOT IN (SELECT official FROM names) GROUP BY 1),
@@ -188,10 +189,12 @@ codes AS (
     FROM alphabets),
 distances AS (
     SELECT spelling, country_name,
-           levenshtein(translate(spelling, wide, narrow), translate(official, wide, narrow)) AS edits
+           levenshtein(translate(spelling, wide, narrow), translate(official, wide, narrow))
+               AS edits
     FROM codes),
 nearest AS (
-    SELECT * FROM distances WHERE edits <= 2 QUALIFY edits = min(edits) OVER (PARTITION BY spelling))
+    SELECT * FROM distances WHERE edits <= 2
+    QUALIFY edits = min(edits) OVER (PARTITION BY spelling))
 SELECT spelling, row_count, min(country_name) AS country_name, min(edits)::INT AS edit_distance,
        count(edits) AS candidate_count
 FROM unlisted LEFT JOIN nearest USING (spelling) GROUP BY 1, 2"""

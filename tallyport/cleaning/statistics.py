@@ -20,12 +20,12 @@ _STATISTICS = {
 
 
 def store_fill_statistics(repaired: DataFrame, lake: Lake) -> DataFrame:
-    """Fit exact medians and the category mode on ``distinct_repaired`` rows; store them as a row."""
+    """Fit exact medians and the category mode on ``distinct_repaired`` rows, and store them."""
     fills = fit_fills(repaired, rank_error=0)
-    statistics = repaired.agg(
-        F.count("*").alias("row_count"),
-        *[F.lit(fills[name]).cast(kind).alias(alias) for name, (alias, kind) in _STATISTICS.items()],
-    )
+    values = [
+        F.lit(fills[name]).cast(kind).alias(alias) for name, (alias, kind) in _STATISTICS.items()
+    ]
+    statistics = repaired.agg(F.count("*").alias("row_count"), *values)
     return lake.table(STATISTICS_TABLE).replace(statistics)
 
 

@@ -1,0 +1,227 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call.
+
+The exit status is 0 if the job succeeded, so a scheduler can retry or alert on anything else.
+"""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from tallyport.cleaning.records import distinct_repaired
+from tallyport.cleaning.statistics import FITTED_COLUMNS, store_fill_statistics, stored_fills
+from tallyport.functions.schedule import DAILY, DropSchedule
+from tallyport.marts.dashboard import refresh_widgets
+from tallyport.marts.kpis import refresh_kpi_tables
+from tallyport.named_queries import named_queries
+from tallyport.plans.compaction import DEFAULT_FILE_BYTES, compact
+from tallyport.plans.daily import run_backfill, run_daily
+from tallyport.plans.intake import build_data_folder
+from tallyport.plans.layers import LayerReport
+from tallyport.plans.refresh import (
+    RefreshOptions,
+    layers_agree,
+    rebuild_from_bronze,
+    run_refresh,
+    summarize_layers,
+)
+from tallyport.runtime import build_session
+from tallyport.schema import LINEAGE_COLUMNS, RECORD_SCHEMA
+from tallyport.sources.lake import Lake
+from tallyport.streaming import layers, monitors
+from tallyport.streaming.feed import watch_csv_drops, watch_deliveries
+
+STREAMS = {
+    "bronze": layers.ingest_bronze,
+    "silver": layers.clean_silver,
+    "gold": layers.total_gold,
+    "records": layers.upsert_records,
+    "quality": monitors.monitor_quality,
+    "lateness": monitors.monitor_lateness,
+    "spells": monitors.monitor_spells,
+}
+
+
+def _options(args: Namespace) -> RefreshOptions:
+    return RefreshOptions(args.rank_error, args.max_year, args.retries, args.retry_delay)
+
+
+def _show(reports: Sequence[LayerReport]) -> None:
+    print("\n".join(report.describe() for report in reports) or "All layers were up to date.")
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take a CSV extract through bronze, silver and gold, and publish gold."""
+    schema = None if args.infer_schema else RECORD_SCHEMA
+    reading = {"schema": schema, "multiline": args.multiline}
+    running = {"run_id": args.run_id, "options": _options(args)}
+    _show(run_refresh(spark, args.source, args.lake, args.table, **reading, **running))
+
+
+def _daily(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the lake from the drop of the day before the run date."""
+    lake, schedule = Lake(spark, args.lake), DropSchedule(args.prefix)
+    report = run_daily(
+        args.run_date, args.landing, lake, args.table, schedule=schedule, options=_options(args)
+    )
+    if not report.succeeded:
+        raise SystemExit(f"{report.file_name} {report.failure}; nothing was written.")
+    print(f"Processed {report.file_name}.")
+    _show(report.layers)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load a range of dated drops into bronze, each replacing the rows of its own date."""
+    lake, schedule = Lake(spark, args.lake), DropSchedule(args.prefix)
+    bronze = run_backfill(args.landing, lake, args.first, args.last, schedule=schedule)
+    print(f"Bronze holds {bronze.count()} rows.")
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver and gold from stored bronze, as is due after a backfill."""
+    _show(rebuild_from_bronze(Lake(spark, args.lake), args.table, _options(args)))
+
+
+def _kpis(spark: SparkSession, args: Namespace) -> None:
+    """Replace the five KPI tables from stored silver."""
+    refresh_kpi_tables(Lake(spark, args.lake)).show(truncate=False)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows of the dashboard's charts, for all countries or for one."""
+    refresh_widgets(Lake(spark, args.lake).gold.read(), args.country).show(args.rows, False)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Check that bronze, silver and gold represent the same number of records."""
+    summary = summarize_layers(Lake(spark, args.lake))
+    summary.show()
+    if not layers_agree(summary):
+        raise SystemExit("The layers do not reconcile.")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite bronze into few large files."""
+    compact(Lake(spark, args.lake).bronze, args.partition_by, args.file_bytes)
+
+
+def _fit_fills(spark: SparkSession, args: Namespace) -> None:
+    """Store the exact fill values of bronze, which the silver stream needs."""
+    lake = Lake(spark, args.lake)
+    repaired = distinct_repaired(lake.bronze.read().drop(*LINEAGE_COLUMNS), FITTED_COLUMNS)
+    store_fill_statistics(repaired, lake).show(truncate=False)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over the files that have landed since its last run."""
+    lake, job = Lake(spark, args.lake), STREAMS[args.job]
+    if job is layers.clean_silver:
+        job = partial(job, fills=stored_fills(lake))
+    if args.parsed:
+        feed = watch_deliveries(spark, args.landing, args.files_per_batch)
+    elif job is layers.upsert_records:
+        raise SystemExit("The records stream needs line numbers, so it only takes --parsed files.")
+    else:
+        feed = watch_csv_drops(spark, args.landing, args.files_per_batch, DropSchedule(args.prefix))
+    print(f"The table holds {job(feed, lake).count()} rows.")
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Build a data folder for the named queries from delivered CSV files."""
+    build_data_folder(spark, args.landing, args.register, args.data_dir)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a data folder, and show its first rows or write them all."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _shared_arguments() -> dict[str, ArgumentParser]:
+    """The groups of arguments that several subcommands take."""
+    lake, landing, run, rows = (ArgumentParser(add_help=False) for _ in range(4))
+    lake.add_argument("--lake", required=True, help="path or URI of the lake's root")
+    landing.add_argument("--landing", required=True, help="folder in which the drops land")
+    landing.add_argument("--prefix", default=DAILY.prefix, help="start of a drop's name")
+    rows.add_argument("--rows", type=int, default=20, help="number of rows to show")
+    usual = RefreshOptions()
+    run.add_argument("--table", help="catalog name under which gold is published")
+    run.add_argument("--rank-error", type=float, default=usual.rank_error, help="0: exact medians")
+    run.add_argument("--max-year", type=int, default=usual.max_year, help="last plausible year")
+    run.add_argument("--retries", type=int, default=usual.retries)
+    run.add_argument("--retry-delay", type=float, default=usual.retry_delay_seconds, metavar="SEC")
+    return {"lake": lake, "landing": landing, "run": run, "rows": rows}
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands; each sets the ``handler`` that runs it."""
+    parser, shared = ArgumentParser(prog="tallyport"), _shared_arguments()
+    parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    parser.add_argument("--verbose", action="store_true", help="log each step")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, handler: Callable, *groups: str) -> ArgumentParser:
+        parents, purpose = [shared[group] for group in groups], handler.__doc__
+        command = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        command.set_defaults(handler=handler)
+        return command
+
+    refresh = add("refresh", _refresh, "lake", "run")
+    refresh.add_argument("source", help="CSV file with a header, or a folder of them")
+    refresh.add_argument("--infer-schema", action="store_true", help="costs a pass over the data")
+    refresh.add_argument("--multiline", action="store_true", help="values may hold line ends")
+    refresh.add_argument("--run-id", help="give the same id again to resume a stopped run")
+
+    daily = add("daily", _daily, "lake", "landing", "run")
+    daily.add_argument("run_date", type=date.fromisoformat, help="YYYY-MM-DD")
+
+    backfill = add("backfill", _backfill, "lake", "landing")
+    backfill.add_argument("--first", type=date.fromisoformat, help="first drop date")
+    backfill.add_argument("--last", type=date.fromisoformat, help="last drop date")
+
+    add("rebuild", _rebuild, "lake", "run")
+    add("kpis", _kpis, "lake")
+    add("dashboard", _dashboard, "lake", "rows").add_argument("--country")
+    add("reconcile", _reconcile, "lake")
+    add("fit-fills", _fit_fills, "lake")
+
+    compaction = add("compact", _compact, "lake")
+    compaction.add_argument("--partition-by", default="year")
+    compaction.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+
+    stream = add("stream", _stream, "lake", "landing")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--parsed", action="store_true", help="drops land as Parquet deliveries")
+    stream.add_argument("--files-per-batch", type=int)
+
+    intake = add("intake", _intake)
+    intake.add_argument("landing", help="folder with the extract and the drops")
+    intake.add_argument("register", help="CSV of the official country names")
+    intake.add_argument("data_dir", help="new folder for the tables")
+
+    query = add("query", _query, "rows")
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="new folder for the result, as Parquet")
+
+    commands.add_parser("queries", help="List the named queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that ``argv``, by default the process's arguments, asks for."""
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in sorted(named_queries().items()):
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyport").setLevel(logging.INFO if args.verbose else logging.WARNING)
+    args.handler(build_session(f"tallyport {args.command}", args.master), args)

@@ -32,7 +32,8 @@ def audit_arrivals(
     """
     run_date, arrived_at = F.col("run_date"), F.col("arrived_at")
     days = listing.sparkSession.tvf.explode(F.sequence(F.lit(first_run), F.lit(last_run)))
-    runs = days.toDF("run_date").withColumn("file_name", schedule.file_name(F.date_sub(run_date, 1)))
+    expected = schedule.file_name(F.date_sub(run_date, 1))
+    runs = days.toDF("run_date").withColumn("file_name", expected)
     status = (
         F.when(arrived_at.isNull(), "missing")
         .when(arrived_at <= schedule.run_start(run_date), "ready")

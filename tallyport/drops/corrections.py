@@ -59,7 +59,9 @@ def restatements(
         .join(replaced_ids, "record_id", "left")
         .select(*columns, F.lit(True).alias("before"), F.col("after").isNull().alias("after"))
     )
-    replacing = corrections.select(*columns, F.lit(False).alias("before"), F.lit(True).alias("after"))
+    replacing = corrections.select(
+        *columns, F.lit(False).alias("before"), F.lit(True).alias("after")
+    )
     before, after = F.col("before"), F.col("after")
     return (
         standardize_text(published.unionByName(replacing))

@@ -35,7 +35,8 @@ def value_drift(deliveries: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
     through, total = F.col("running_total"), F.col("total")
-    share_at, share_below = F.try_divide(through, total), F.try_divide(through - F.col("rows"), total)
+    share_at = F.try_divide(through, total)
+    share_below = F.try_divide(through - F.col("rows"), total)
     baseline = extract_curve.select("value", share_at.alias("at"), share_below.alias("below"))
     gap = F.greatest(F.abs(share_at - F.col("at")), F.abs(share_below - F.col("below")))
     return (

@@ -35,8 +35,9 @@ def infer_column_types(lines: DataFrame, listing: DataFrame) -> DataFrame:
     where a single dirty value would turn a numeric column into text.
     """
     keys = ["source_file", "position"]
+    each_field = F.posexplode(split_fields("line_text")).alias("position", "field")
     widest = (
-        lines.select("source_file", F.posexplode(split_fields("line_text")).alias("position", "field"))
+        lines.select("source_file", each_field)
         .select(*keys, unquote(F.col("field")).alias("text"))
         .groupBy(*keys)
         .agg(F.max(narrowest_type(F.col("text"))).alias("widest"))
@@ -74,9 +75,11 @@ def validate_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .cast("array<int>")
         .alias("positions"),
     )
-    split = _computed_once(lines.join(headers, "source_file", "left"), fields=split_fields("line_text"))
+    with_header = lines.join(headers, "source_file", "left")
+    split = _computed_once(with_header, fields=split_fields("line_text"))
     texts = {
-        name: unquote(F.get("fields", F.col("positions")[at])) for at, name in enumerate(RECORD_COLUMNS)
+        name: unquote(F.get("fields", F.col("positions")[at]))
+        for at, name in enumerate(RECORD_COLUMNS)
     }
     typed = {field.name: typed_field(F.col(field.name), field.dataType) for field in RECORD_SCHEMA}
     ill_typed = [
@@ -93,7 +96,19 @@ def validate_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, ill_typed), "bad_number")
     )
     judged = _computed_once(split, **texts).withColumns({**typed, "reason": reason})
-    return judged.select("source_file", "line_no", "line_text", *RECORD_COLUMNS, "reason")
+    return judged.select(*lines.columns, *RECORD_COLUMNS, "reason")
+
+
+def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Read every line that is not blank as a record, as far as it can be read.
+
+    Each record gets the ``arrived_at`` of its file. Files without a listed header give nothing.
+    """
+    arrivals = listing.where(F.col("header_line").isNotNull()).select(
+        F.col("file_name").alias("source_file"), "arrived_at"
+    )
+    landed = lines.where(F.trim("line_text") != "").join(arrivals, "source_file")
+    return validate_lines(landed, listing).drop("line_text", "reason")
 
 
 def load_valid_lines(lines: DataFrame, listing: DataFrame, lake: Lake) -> DataFrame:
@@ -102,10 +117,9 @@ def load_valid_lines(lines: DataFrame, listing: DataFrame, lake: Lake) -> DataFr
     Bronze is replaced only if the two add up to the input.
     """
     judged, is_valid = validate_lines(lines, listing), F.col("reason").isNull()
+    malformed = judged.where(~is_valid).drop(*RECORD_COLUMNS)
     rejected, line_count = concurrently(
-        lake.spark,
-        lambda: lake.table(REJECTED_LINES_TABLE).replace(judged.where(~is_valid).drop(*RECORD_COLUMNS)),
-        lines.count,
+        lake.spark, lambda: lake.table(REJECTED_LINES_TABLE).replace(malformed), lines.count
     )
     accepted = add_ingestion_metadata(judged.where(is_valid).drop("line_text", "reason"))
     lake.bronze.replace(accepted, expected_rows=line_count - rejected.count())

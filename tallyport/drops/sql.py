@@ -28,7 +28,8 @@ def csv_fields(line: str) -> str:
 
 def _number(text: str, data_type: str) -> str:
     pattern = f"{DECIMAL}|NaN" if data_type == "DOUBLE" else "[+-]?[0-9]+"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    is_number = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_number} THEN TRY_CAST({text} AS {data_type}) END"
 
 
 def _text_under(name: str) -> str:
@@ -42,7 +43,8 @@ def _value_under(name: str) -> str:
 
 IS_MISSING = f"{known('export_value_usd')} IS NULL"
 DATED = f"""dated AS (
-    SELECT *, {drop_date("source_file")} AS drop_date FROM drop_records WHERE drop_date IS NOT NULL)"""
+    SELECT *, {drop_date("source_file")} AS drop_date
+    FROM drop_records WHERE drop_date IS NOT NULL)"""
 LATEST = """latest AS (
     SELECT *, count(*) OVER (PARTITION BY record_id) AS rows_received FROM dated
     WHERE record_id IS NOT NULL
@@ -156,7 +158,8 @@ marked AS (
     UNION ALL
     SELECT {RECORD}, 'replacing' FROM latest SEMI JOIN export_records USING (record_id)),
 grouped AS (
-    SELECT {COUNTRY} AS country, year, {CATEGORY} AS product_category, {FINITE_VALUE} AS amount, fate
+    SELECT {COUNTRY} AS country, year, {CATEGORY} AS product_category,
+           {FINITE_VALUE} AS amount, fate
     FROM marked)
 SELECT country, year, product_category,
        count(*) FILTER (fate <> 'replacing') AS count_before,

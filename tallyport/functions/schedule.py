@@ -31,14 +31,21 @@ class DropSchedule:
 
     @property
     def name_pattern(self) -> str:
-        """A regular expression for a drop's name that captures its day, month and year."""
-        return re.escape(self.prefix) + r"_([0-9]{2})_([0-9]{2})_(?!0000)([0-9]{4})\.csv"
+        """A regular expression for a drop's name; it allows every month 31 days."""
+        day, month, year = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?!0000)[0-9]{4}"
+        return rf"{re.escape(self.prefix)}_{day}_{month}_{year}\.csv"
 
     def drop_date(self, file_name: ColumnOrName = "source_file") -> Column:
         """The date in a drop's name; null for any other name and for impossible dates."""
-        name, pattern = column(file_name), rf"\A{self.name_pattern}\z"
-        iso_date = F.regexp_replace(name, pattern, "$3-$2-$1")
-        return F.when(name.rlike(pattern), iso_date.try_cast("date"))
+        name = column(file_name)
+        day, month, year = (
+            F.substring(name, -len(rest), width).try_cast("int")
+            for rest, width in (("DD_MM_YYYY.csv", 2), ("MM_YYYY.csv", 2), ("YYYY.csv", 4))
+        )
+        # A day that its month lacks spills into the next; parsing it would raise once per row.
+        counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+        real_date = F.when((day <= 28) | (F.dayofmonth(counted) == day), counted)
+        return F.when(name.rlike(rf"\A{self.name_pattern}\z"), real_date)
 
     def file_name(self, drop_date: Column) -> Column:
         """The name of the drop for a date."""

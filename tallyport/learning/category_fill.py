@@ -79,4 +79,5 @@ def _classify(training: DataFrame, unseen: DataFrame, classes: list[str]) -> Dat
     bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
     model = bayes.fit(hashing.transform(labelled))
     classified = model.transform(hashing.transform(unseen.withColumn("clues", _clues())))
-    return classified.withColumn("predicted_category", F.get(names, F.col("prediction").cast("int")))
+    predicted = F.get(names, F.col("prediction").cast("int"))
+    return classified.withColumn("predicted_category", predicted)

@@ -54,15 +54,12 @@ def _mix_vectors(baskets: DataFrame) -> DataFrame:
         raise ValueError(f"Over {_MAX_CATEGORIES} categories: map them to a coarser list first.")
     ordered = categories.agg(F.sort_array(F.collect_list("product_category"))).scalar()
     entry = F.struct("product_category", F.round("share", _SHARE_DIGITS))
-    shares = F.col("shares")
+    mix = F.transform("categories", lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
     return (
         baskets.groupBy("country_name")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
         .withColumn("categories", ordered)
-        .select(
-            "country_name",
-            F.transform("categories", lambda name: F.coalesce(shares[name], F.lit(0.0))).alias("mix"),
-        )
+        .select("country_name", mix.alias("mix"))
     )
 
 

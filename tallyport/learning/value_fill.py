@@ -110,7 +110,10 @@ def _fit_cells(rows: DataFrame) -> DataFrame:
     usual = F.try_divide(F.sum(own * weight).over(everywhere), F.sum(weight).over(everywhere))
     levels = materialize(
         rows.groupBy(*_LEVEL)
-        .agg(F.percentile_approx("target", 0.5, 200).alias("median"), F.count("target").alias("records"))
+        .agg(
+            F.percentile_approx("target", 0.5, 200).alias("median"),
+            F.count("target").alias("records"),
+        )
         .select(*_LEVEL, F.coalesce(own, usual).alias("intercept"))
     )
     residual = _clamp(F.col("target") - F.col("intercept"), _MAX_RESIDUAL)

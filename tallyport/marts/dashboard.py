@@ -25,7 +25,8 @@ def select_country(gold: DataFrame, country: str | None = None) -> DataFrame:
 
 def value_by_country(gold: DataFrame) -> DataFrame:
     """The table widget: each country's total, as a number and as dollars for display."""
-    return total_value(gold, "country").withColumn("total_display", format_usd("total_export_value"))
+    totals = total_value(gold, "country")
+    return totals.withColumn("total_display", format_usd("total_export_value"))
 
 
 def groups_by_year(gold: DataFrame) -> DataFrame:

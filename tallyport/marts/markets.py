@@ -68,7 +68,8 @@ def revealed_advantage(gold: DataFrame) -> DataFrame:
     An ``advantage`` above 1 marks a speciality.
     """
     market = ["year", "product_category"]
-    overall = total_value(gold, *market).select(*market, _share_within("year").alias("overall_share"))
+    markets = total_value(gold, *market)
+    overall = markets.select(*market, _share_within("year").alias("overall_share"))
     own = gold.select("country", *market, _share_within("country", "year").alias("country_share"))
     advantage = F.try_divide("country_share", "overall_share")
     return join_groups(own, overall, market).withColumn("advantage", advantage)

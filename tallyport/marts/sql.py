@@ -119,7 +119,8 @@ ranked AS (
     FROM (SELECT year, country, {_TOTAL} FROM gold WHERE year IS NOT NULL GROUP BY ALL))
 SELECT this.*, earlier.market_rank AS previous_rank
 FROM ranked this
-LEFT JOIN ranked earlier ON earlier.country = this.country AND earlier.year = this.year::BIGINT - 1"""
+LEFT JOIN ranked earlier
+    ON earlier.country = this.country AND earlier.year = this.year::BIGINT - 1"""
 
 TOP_CATEGORIES_PER_COUNTRY = f"""{WITH_CLEANING}
 SELECT country, year,
@@ -189,7 +190,8 @@ FROM clipped_10 GROUP BY 1, 2"""
 
 _SCORING_STEPS = ", ".join(
     f"""countries_{step} AS MATERIALIZED (
-        SELECT country_name, count(*) AS link_count, sum(c.score) / avg(sum(c.score)) OVER () AS score
+        SELECT country_name, count(*) AS link_count,
+               sum(c.score) / avg(sum(c.score)) OVER () AS score
         FROM links JOIN categories_{step - 1} c USING (category) GROUP BY 1),
     categories_{step} AS MATERIALIZED (
         SELECT category, count(*) AS link_count,

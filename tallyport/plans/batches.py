@@ -17,6 +17,5 @@ def arrival_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:
     starts = sorted({first + timedelta(days=days * batch // count) for batch in range(count + 1)})
     bounds = [F.lit(start).cast("timestamp_ntz") for start in starts]
     arrived_at = F.col("arrived_at")
-    return [
-        deliveries.where((arrived_at >= start) & (arrived_at < end)) for start, end in pairwise(bounds)
-    ]
+    spans = [(arrived_at >= start) & (arrived_at < end) for start, end in pairwise(bounds)]
+    return [deliveries.where(span) for span in spans]

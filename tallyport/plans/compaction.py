@@ -23,9 +23,10 @@ def compact(
     """
     snapshot = table.current()
     rows = table.read(snapshot)
+    task_bytes = target_file_bytes * _SHUFFLE_INFLATION
     sizing = {
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes * _SHUFFLE_INFLATION),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
     }
     with session_settings(table.spark, sizing):
         return table.replace(

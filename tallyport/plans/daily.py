@@ -46,7 +46,7 @@ def run_daily(
     only finishes what is left, while a file that was sent anew is loaded anew.
     """
     file_name = schedule.file_for_run(run_date)
-    listing = list_landing(lake.spark, landing) if listing is None else listing
+    listing = list_landing(lake.spark, landing, [file_name]) if listing is None else listing
     drop = drop_for_run(listing, run_date, schedule)
     if failure := _reason_to_refuse(drop, run_date, schedule):
         log.error("The run of %s failed: %s %s", run_date, file_name, failure)

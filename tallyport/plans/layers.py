@@ -13,7 +13,7 @@ from tallyport.operators.duplicates import count_copies
 from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.operators.profiling import null_counts, report_on_copies
 from tallyport.operators.ranking import preview
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import concurrently, temporary_copy
 from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR, LINEAGE_COLUMNS
 from tallyport.sources.catalog import publish_table
 from tallyport.sources.lake import Lake
@@ -34,13 +34,22 @@ class LayerReport:
     before: Mapping[str, int] = field(default_factory=dict)
     after: Mapping[str, int] = field(default_factory=dict)
 
+    def describe(self) -> str:
+        """The report as lines of text for a person to read."""
+        details = [f"read {self.input_schema}"]
+        for label, metrics in (("before", self.before), ("after", self.after)):
+            if metrics:
+                counts = ", ".join(f"{name}={count}" for name, count in metrics.items())
+                details.append(f"{label}: {counts}")
+        details += [" | ".join(map(str, row)) for row in self.preview]
+        return "\n  ".join([f"{self.layer}: {self.row_count} rows in {self.path}", *details])
+
 
 def _report(layer: str, table: StoredTable, source: DataFrame, **metrics: Mapping) -> LayerReport:
-    stored = table.read()
+    stored, schema = table.read(), source.schema.simpleString()
     row_count, rows = concurrently(table.spark, stored.count, preview(stored).collect)
-    report = LayerReport(layer, table.path, source.schema.simpleString(), row_count, rows, **metrics)
-    log.info("Stored %s", report)
-    log.debug("First rows of %s:\n%s", layer, "\n".join(map(str, rows)))
+    report = LayerReport(layer, table.path, schema, row_count, rows, **metrics)
+    log.info("Stored %s", report.describe())
     return report
 
 
@@ -67,18 +76,17 @@ def run_silver(
     bronze = lake.bronze.read()
     lineage = [name for name in LINEAGE_COLUMNS if name in bronze.columns]
     record_columns = [name for name in bronze.columns if name not in lineage]
-    counted = materialize(count_copies(bronze, lineage))
-    repaired = repair_numbers(counted.drop("copies"))
-    findings, fills = concurrently(
-        lake.spark,
-        report_on_copies(counted, record_columns, record_rules(max_year)).collect,
-        lambda: fit_fills(repaired, rank_error),
-    )
-    log.info("Quality before cleaning: %s; filling with %s", dict(findings), fills)
-
     remaining = Observation()
-    silver = finish_cleaning(repaired, fills).observe(remaining, *null_counts(bronze.columns))
-    lake.silver.replace(silver, notes={"run_id": run_id})
+    with temporary_copy(count_copies(bronze, lineage)) as counted:
+        repaired = repair_numbers(counted.drop("copies"))
+        findings, fills = concurrently(
+            lake.spark,
+            report_on_copies(counted, record_columns, record_rules(max_year)).collect,
+            lambda: fit_fills(repaired, rank_error),
+        )
+        log.info("Quality before cleaning: %s; filling with %s", dict(findings), fills)
+        silver = finish_cleaning(repaired, fills).observe(remaining, *null_counts(bronze.columns))
+        lake.silver.replace(silver, notes={"run_id": run_id})
     return _report("silver", lake.silver, bronze, before=dict(findings), after=remaining.get)
 
 

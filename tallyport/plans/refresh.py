@@ -3,9 +3,9 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +46,12 @@ def run_refresh(
     schema: StructType | None = None,
     run_id: str | None = None,
     options: RefreshOptions = RefreshOptions(),
+    multiline: bool = False,
 ) -> list[LayerReport]:
     """Take the CSV at ``source`` through bronze, silver and gold, and publish gold as ``table``."""
     file_name = str(source).rstrip("/").rsplit("/", 1)[-1]
-    lake = Lake(spark, lake_root)
-    return refresh_lake(
-        lambda: read_raw(spark, source, schema), file_name, lake, table, run_id, options
-    )
+    read_source = partial(read_raw, spark, source, schema, multiline)
+    return refresh_lake(read_source, file_name, Lake(spark, lake_root), table, run_id, options)
 
 
 def refresh_lake(
@@ -70,12 +69,30 @@ def refresh_lake(
     stops the later ones, and until new gold is stored, readers of ``table`` see the old.
     """
     run_id = run_id or uuid.uuid4().hex
+    loading = {"bronze": lambda: run_bronze(read_source(), source_file, lake, run_id)}
+    return _run_layers(loading, lake, table, run_id, options)
+
+
+def rebuild_from_bronze(
+    lake: Lake, table: str | None, options: RefreshOptions = RefreshOptions()
+) -> list[LayerReport]:
+    """The refresh without its first layer, for a bronze that a backfill has loaded."""
+    return _run_layers({}, lake, table, uuid.uuid4().hex, options)
+
+
+def _run_layers(
+    loading: Mapping[str, Callable[[], LayerReport]],
+    lake: Lake,
+    table: str | None,
+    run_id: str,
+    options: RefreshOptions,
+) -> list[LayerReport]:
     jobs = {
-        "bronze": lambda: run_bronze(read_source(), source_file, lake, run_id),
+        **loading,
         "silver": lambda: run_silver(lake, options.rank_error, options.max_year, run_id),
         "gold": lambda: run_gold(lake, None, run_id),
     }
-    wanted = LAYERS[: LAYERS.index(options.stop_after) + 1]
+    wanted = [layer for layer in jobs if LAYERS.index(layer) <= LAYERS.index(options.stop_after)]
     reports = []
 
     def resume() -> None:

@@ -30,9 +30,10 @@ openers AS (
         lag(content_no) OVER (PARTITION BY record_id ORDER BY drop_date, line_no))
 SELECT record_id, row_number() OVER in_order::INT AS version_no,
        {RECORD.removeprefix("record_id, ")}, drop_date AS valid_from,
-       lead(drop_date) OVER in_order AS valid_to, lead(drop_date) OVER in_order IS NULL AS is_current
+       lead(drop_date) OVER in_order AS valid_to, valid_to IS NULL AS is_current
 FROM openers WINDOW in_order AS (PARTITION BY record_id ORDER BY drop_date, line_no)"""
 
 GOLD_INCREMENTAL_MERGE = f"""{WITH_CLEANING},
 loaded AS (SELECT * FROM records UNION SELECT {RECORD} FROM drop_records)
-SELECT country, year, product_category, {MEASURES} FROM (SELECT {CLEANED} FROM loaded) GROUP BY ALL"""
+SELECT country, year, product_category, {MEASURES}
+FROM (SELECT {CLEANED} FROM loaded) GROUP BY ALL"""

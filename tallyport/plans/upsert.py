@@ -54,8 +54,9 @@ class RecordTable:
             F.when(F.col("drop_date").isNull(), "kept")
             .when(F.col("in_extract"), "updated")
             .otherwise("inserted")
+            .alias("merge_action")
         )
-        return self._records.read().select(*RECORD_COLUMNS, "drop_date", action.alias("merge_action"))
+        return self._records.read().select(*RECORD_COLUMNS, "drop_date", action)
 
     def quarantined(self) -> DataFrame:
         """The drop rows that were set aside for want of an id."""

@@ -16,7 +16,8 @@ def conflicting_ids(raw: DataFrame) -> DataFrame:
     """The ids that have several distinct rows, with the columns in which those differ.
 
     Ids are counted first, which is cheap, so that only the few rows of repeated ids are
-    deduplicated and compared column by column.
+    deduplicated and compared column by column. Storing those rows in between lets Spark spread a
+    hot id over tasks in both steps.
     """
 
     def varies(name: str) -> Column:
@@ -26,8 +27,9 @@ def conflicting_ids(raw: DataFrame) -> DataFrame:
     differing = [F.when(varies(name), name) for name in raw.columns if name != "record_id"]
     numbered = raw.where(F.col("record_id").isNotNull())
     repeated_ids = materialize(repeated_rows(numbered.select("record_id")).drop("copies"))
+    suspects = materialize(numbered.join(repeated_ids, "record_id", "left_semi"))
     return (
-        drop_exact_duplicates(numbered.join(repeated_ids, "record_id", "left_semi"))
+        drop_exact_duplicates(suspects)
         .groupBy("record_id")
         .agg(
             F.count("*").alias("version_count"),

@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.sources.files import Folder
+from tallyport.sources.files import TemporaryFolder, unused_name
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,7 +27,8 @@ def build_session(
     name: str = "tallyport", master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
     """Start a session in UTC; sizing is left to ``settings`` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | dict(settings or {}))
+    settings = {**_SESSION_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -47,18 +47,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder.
-
-    That part is created on first use and removed when the application ends.
-    """
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is created on first use."""
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch_roots:
-            root = f"{shared_folder(spark)}/tallyport-{uuid.uuid4().hex}"
-            Folder(spark, root).create_temporary()
-            _scratch_roots[application] = root
-    return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
+            root = TemporaryFolder(spark, shared_folder(spark), "tallyport")
+            _scratch_roots[application] = root.path
+    return _scratch_roots[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder; what is written there lasts as long as the process."""
+    return f"{_scratch_root(spark)}/{unused_name(label)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -69,10 +70,22 @@ def materialize(df: DataFrame) -> DataFrame:
     otherwise free to split the partitions of hot keys, which it cannot do when a join reuses the
     partitioning of an aggregate.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
+    return _written(df, scratch_path(df.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, after which the copy's space is freed."""
+    folder = TemporaryFolder(df.sparkSession, _scratch_root(df.sparkSession), "step")
+    try:
+        yield _written(df, f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,9 +1,8 @@
 """Publishing stored tables under catalog names, for dashboards and SQL users."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.sources.files import unused_name
 from tallyport.sources.stored_table import StoredTable
 
 
@@ -35,4 +34,4 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
 
 def unused_table_name(stem: str = "trade_summary") -> str:
     """A catalog name for a one-off run that must not disturb a table in use."""
-    return f"{stem}_{uuid.uuid4().hex[:12]}"
+    return unused_name(stem)

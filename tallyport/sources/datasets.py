@@ -12,26 +12,31 @@ LISTING_SCHEMA = "file_name string, arrived_at timestamp_ntz, header_line string
 REGISTER_SCHEMA = "country_name string, region string, income_group string"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full extract, parsed but not cleaned."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{data_dir}/export_records.parquet")
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, "export_records"))
 
 
 def drop_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the daily drops with their file, line and arrival time, not cleaned."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/drop_records.parquet")
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(table_path(data_dir, "drop_records"))
 
 
 def drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of drops that have not been parsed yet."""
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/drop_lines.parquet")
+    return spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, "drop_lines"))
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of the landing folder: each file's name, arrival time and first line."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(f"{data_dir}/landing_files.parquet")
+    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, "landing_files"))
 
 
 def country_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official country names with their region and income group."""
-    return spark.read.schema(REGISTER_SCHEMA).parquet(f"{data_dir}/country_register.parquet")
+    return spark.read.schema(REGISTER_SCHEMA).parquet(table_path(data_dir, "country_register"))

@@ -1,11 +1,23 @@
 """Listings and small files on whatever file system the session can reach."""
 
+import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 
+def unused_name(label: str) -> str:
+    """A name that starts with ``label`` and that nothing else has."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
+def literal_path(folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``, escaped so that Spark does not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}")
+
+
 @dataclass(frozen=True)
 class Entry:
     """A file or folder; ``modified_at`` is a UTC clock time."""
@@ -77,9 +89,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else.")
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name below ``parent``: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{unused_name(label)}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the process ends."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -7,11 +7,12 @@ comes from ``list_landing`` or from the storage service's own inventory.
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,7 +23,7 @@ from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.schema import RECORD_SCHEMA
 from tallyport.sources.csv_files import CSV_OPTIONS
 from tallyport.sources.datasets import LISTING_SCHEMA
-from tallyport.sources.files import Folder
+from tallyport.sources.files import Folder, literal_path
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,20 @@ class DropFile:
     header_line: str | None
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """List a landing folder, taking each entry's modification time for its arrival."""
+def list_landing(
+    spark: SparkSession, folder: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """List a landing folder, or ``only`` some names; an entry arrived when it was last modified."""
     files = Folder(spark, folder)
-    rows = [
-        (entry.name, entry.modified_at, _header_line(files, entry.name, entry.is_folder))
-        for entry in files.entries()
-    ]
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+    entries = [entry for entry in files.entries() if only is None or entry.name in only]
+    headers = [_header_line(files, entry.name, entry.is_folder) for entry in entries]
+    columns = {
+        "file_name": pa.array([entry.name for entry in entries], pa.string()),
+        "arrived_at": pa.array([entry.modified_at for entry in entries], pa.timestamp("us")),
+        "header_line": pa.array(headers, pa.string()),
+    }
+    # Spark knows the size of an Arrow table, so joins broadcast a listing that is small enough.
+    return spark.createDataFrame(pa.table(columns), LISTING_SCHEMA)
 
 
 def _header_line(files: Folder, name: str, is_folder: bool) -> str | None:
@@ -90,7 +97,7 @@ def read_drops(
     paths_by_header = defaultdict(list)
     for drop in drops:
         if drop.header_line is not None:
-            paths_by_header[drop.header_line].append(f"{folder}/{drop.file_name}")
+            paths_by_header[drop.header_line].append(literal_path(folder, drop.file_name))
     groups = paths_by_header.items() or [("", [])]
     scans = [_read_alike(spark, paths, header, schedule) for header, paths in groups]
     return reduce(DataFrame.unionByName, scans).select(
@@ -131,5 +138,6 @@ def read_dated_drop(
     spark: SparkSession, folder: str, run_date: date, schedule: DropSchedule = DAILY
 ) -> DataFrame:
     """Read the previous day's drop for the run on ``run_date``; no rows if it has not landed."""
-    drop = drop_for_run(list_landing(spark, folder), run_date, schedule)
+    listing = list_landing(spark, folder, [schedule.file_for_run(run_date)])
+    drop = drop_for_run(listing, run_date, schedule)
     return read_drops(spark, folder, [drop] if drop else [], schedule)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyport.functions.csv_fields import typed_field
+from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.schema import DELIVERY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
-from tallyport.sources.csv_files import CSV_OPTIONS
-from tallyport.sources.landing import drop_name_in_path
+from tallyport.schema import DELIVERY_SCHEMA
+from tallyport.sources.landing import drop_name_in_path, list_landing
 
 # By default Spark ignores a file that is a week older than the newest, as a late drop may be.
 _MAX_FILE_AGE = "36500d"
@@ -34,15 +33,27 @@ def watch_csv_drops(
 ) -> DataFrame:
     """The records of the dated CSV drops that land in ``folder``, with file name and arrival time.
 
-    A stream has one schema, so a drop with another header stops it rather than have its fields
-    land in the wrong columns; load such drops with a backfill. There is no ``line_no``, because a
-    file that is split among tasks has no line numbers.
+    A CSV stream has one schema for all files, so the lines are streamed as text and each is bound
+    to the header of its own file. The headers are those of the moment: make the stream anew for
+    every run. A drop that lands while a run is starting fails that run and is read by the next.
+    There is no ``line_no``, because the tasks that share a file cannot number its lines.
     """
-    as_text = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
-    reader = _reader(spark, files_per_batch).schema(as_text)
-    rows = reader.csv(f"{folder}/{schedule.prefix}_??_??_????.csv", enforceSchema=False, **CSV_OPTIONS)
-    return rows.select(
-        drop_name_in_path(schedule).alias("source_file"),
-        F.expr("convert_timezone('UTC', _metadata.file_modification_time)").alias("arrived_at"),
-        *[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in RECORD_SCHEMA],
-    ).where(schedule.drop_date().isNotNull())
+    listing = list_landing(spark, folder)
+    text = _reader(spark, files_per_batch).text(f"{folder}/{schedule.prefix}_??_??_????.csv")
+    lines = text.select(
+        drop_name_in_path(schedule).alias("source_file"), F.col("value").alias("line_text")
+    )
+    # Names that only look like a drop's come out empty and match no file.
+    files = listing.select(
+        F.col("file_name").alias("source_file"),
+        "header_line",
+        schedule.drop_date("file_name").isNotNull().alias("is_drop"),
+    )
+    too_new = F.raise_error(F.concat("source_file", F.lit(" landed after the folder was listed.")))
+    is_record = (
+        F.when(F.col("header_line").isNotNull(), F.expr("is_drop AND line_text <> header_line"))
+        .when(F.col("source_file") != "", too_new)
+        .otherwise(False)
+    )
+    records = lines.join(files, "source_file", "left").where(is_record)
+    return parse_lines(records.select(lines.columns), listing)

@@ -21,6 +21,15 @@ from tallyport.streaming.runner import accumulate, run_into_tables
 
 LATE_ROWS_TABLE = "quarantine/late_rows"
 
+# Every batch writes a checkpoint file per partition of the state, and Spark never merges these
+# partitions. Rows are aggregated before they get there, so one serves this many cores.
+_CORES_PER_STATE_PARTITION = 8
+
+
+def _small_state(stream: DataFrame) -> dict[str, str]:
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(1 + cores // _CORES_PER_STATE_PARTITION)}
+
 
 def monitor_quality(
     stream: DataFrame, lake: Lake, days: int = 7, max_year: int = LAST_YEAR
@@ -32,7 +41,8 @@ def monitor_quality(
     """
     table, rules = lake.table("gold/quality_windows"), delivery_rules(max_year)
     daily = stream.groupBy(F.window("arrived_at", "1 day").alias("day")).agg(
-        F.count("*").alias("row_count"), *[F.count_if(met).alias(name) for name, met in rules.items()]
+        F.count("*").alias("row_count"),
+        *[F.count_if(met).alias(name) for name, met in rules.items()],
     )
 
     def store_windows(counts: DataFrame, notes: Mapping[str, Any]) -> None:
@@ -42,7 +52,8 @@ def monitor_quality(
         bounds = [F.to_date(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
         table.replace(windows.select(*bounds, "row_count", *rules), notes=notes)
 
-    run_into_tables(daily, lake.checkpoint("monitor_quality"), {table: store_windows}, "complete")
+    checkpoint = lake.checkpoint("monitor_quality")
+    run_into_tables(daily, checkpoint, {table: store_windows}, "complete", _small_state(stream))
     return table.read()
 
 
@@ -84,12 +95,13 @@ def monitor_spells(stream: DataFrame, lake: Lake, max_gap_hours: int = 72) -> Da
         )
         .drop("session_window")
     )
+    # Merging sessions before the shuffle keeps a hot country from swamping its task.
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     run_into_tables(
         spells,
         lake.checkpoint("monitor_spells"),
         {table: lambda batch, notes: table.replace(batch, notes=notes)},
         "complete",
-        # Merging sessions before the shuffle keeps a hot country from swamping its task.
-        {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
+        _small_state(stream) | merge_early,
     )
     return table.read()

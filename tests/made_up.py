@@ -205,5 +205,6 @@ def numberless_tables() -> dict[str, list[dict]]:
     for name in ("export_records", "drop_records"):
         for at, row in enumerate(tables[name]):
             gap = math.nan if at % 3 else None
-            row.update(export_value_usd=gap, growth_rate_pct=gap, quantity="n/a", product_category=None)
+            row.update(export_value_usd=gap, growth_rate_pct=gap)
+            row.update(quantity="n/a", product_category=None)
     return tables

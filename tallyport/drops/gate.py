@@ -15,10 +15,13 @@ from tallyport.sources.lake import Lake
 
 VERDICTS_TABLE = "bronze/file_verdicts"
 HELD_TABLE = "quarantine/held_files"
+MAX_DEFECTIVE_SHARE = 0.5
 
 
 def judge_files(
-    deliveries: DataFrame, max_defective_share: float = 0.5, max_year: int = LAST_YEAR
+    deliveries: DataFrame,
+    max_defective_share: float = MAX_DEFECTIVE_SHARE,
+    max_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Each file's quality counts, and whether too many of its rows have at least one defect."""
     rules = delivery_rules(max_year)
@@ -37,7 +40,9 @@ def judge_files(
     return counts.withColumn("is_held", is_held)
 
 
-def gate_files(deliveries: DataFrame, lake: Lake, max_defective_share: float = 0.5) -> DataFrame:
+def gate_files(
+    deliveries: DataFrame, lake: Lake, max_defective_share: float = MAX_DEFECTIVE_SHARE
+) -> DataFrame:
     """Store admitted files as bronze and held ones in quarantine, whole and unchanged.
 
     Returns the verdicts, which are stored too.

@@ -7,7 +7,7 @@ that holds most of the data is spread over tasks like any other.
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -55,10 +55,32 @@ def infer_column_types(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that Spark cannot repeat them in each use."""
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline(F.array(values)))
+def _layouts(listing: DataFrame) -> DataFrame:
+    """Per file with a header: its ``width``, and the ``positions`` of the record columns in it."""
+    names = header_names("header_line")
+    positions = F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position(names, name))
+    return listing.where(F.col("header_line").isNotNull()).select(
+        F.col("file_name").alias("source_file"),
+        "arrived_at",
+        F.size(names).alias("width"),
+        positions.cast("array<int>").alias("positions"),
+    )
+
+
+def _with_record_columns(laid_out: DataFrame) -> DataFrame:
+    """Split lines joined with their ``_layouts``; add each column as ``<name>_text`` and typed.
+
+    Each step builds on the columns of the one before, so a line is split only once.
+    """
+    texts = {
+        f"{name}_text": unquote(F.get("fields", F.col("positions")[at] - 1))
+        for at, name in enumerate(RECORD_COLUMNS)
+    }
+    typed = {
+        field.name: typed_field(f"{field.name}_text", field.dataType) for field in RECORD_SCHEMA
+    }
+    split = laid_out.withColumn("fields", split_fields("line_text"))
+    return split.withColumns(texts).withColumns(typed)
 
 
 def validate_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -67,23 +89,8 @@ def validate_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     Only the line's form is judged. Negative amounts, future years and the like are accepted here
     and left to the quality rules.
     """
-    names = header_names("header_line")
-    headers = listing.where(F.col("header_line").isNotNull()).select(
-        F.col("file_name").alias("source_file"),
-        F.size(names).alias("width"),
-        F.transform(F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position(names, name) - 1)
-        .cast("array<int>")
-        .alias("positions"),
-    )
-    with_header = lines.join(headers, "source_file", "left")
-    split = _computed_once(with_header, fields=split_fields("line_text"))
-    texts = {
-        name: unquote(F.get("fields", F.col("positions")[at]))
-        for at, name in enumerate(RECORD_COLUMNS)
-    }
-    typed = {field.name: typed_field(F.col(field.name), field.dataType) for field in RECORD_SCHEMA}
     ill_typed = [
-        (F.col(field.name) != "") & typed[field.name].isNull()
+        (F.col(f"{field.name}_text") != "") & F.col(field.name).isNull()
         for field in RECORD_SCHEMA
         if isinstance(field.dataType, NumericType)
     ]
@@ -95,8 +102,10 @@ def validate_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(reduce(operator.or_, ill_typed), "bad_number")
     )
-    judged = _computed_once(split, **texts).withColumns({**typed, "reason": reason})
-    return judged.select(*lines.columns, *RECORD_COLUMNS, "reason")
+    parsed = _with_record_columns(lines.join(_layouts(listing), "source_file", "left"))
+    # A filter cannot be pushed through a generator, where it would split the line once per field.
+    verdict = F.explode(F.array(reason)).alias("reason")
+    return parsed.select(*lines.columns, *RECORD_COLUMNS, verdict)
 
 
 def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -104,11 +113,9 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
     Each record gets the ``arrived_at`` of its file. Files without a listed header give nothing.
     """
-    arrivals = listing.where(F.col("header_line").isNotNull()).select(
-        F.col("file_name").alias("source_file"), "arrived_at"
-    )
-    landed = lines.where(F.trim("line_text") != "").join(arrivals, "source_file")
-    return validate_lines(landed, listing).drop("line_text", "reason")
+    landed = lines.where(F.trim("line_text") != "").join(_layouts(listing), "source_file")
+    lineage = [*lines.drop("line_text").columns, "arrived_at"]
+    return _with_record_columns(landed).select(*lineage, *RECORD_COLUMNS)
 
 
 def load_valid_lines(lines: DataFrame, listing: DataFrame, lake: Lake) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyport.runtime import materialize
 from tallyport.schema import CONTENT_COLUMNS
 
 
-def record_versions(drops: DataFrame, max_window_rows: int = 500_000) -> DataFrame:
+def record_versions(drops: DataFrame, max_window_rows: int = 50_000) -> DataFrame:
     """One row per version of each id in stored, dated ``drops``.
 
     An id with more than ``max_window_rows`` rows is worked through in stretches of that many

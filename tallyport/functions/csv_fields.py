@@ -51,8 +51,9 @@ def _is_double(text: Column) -> Column:
     return text.rlike(rf"\A(?:{DECIMAL_PATTERN}|NaN)\z")
 
 
-def typed_field(text: Column, data_type: DataType) -> Column:
+def typed_field(text: ColumnOrName, data_type: DataType) -> Column:
     """Read an unquoted field as ``data_type``; an empty or ill-typed one is null."""
+    text = column(text)
     if isinstance(data_type, StringType):
         return F.when(text != "", text)
     if isinstance(data_type, IntegralType):

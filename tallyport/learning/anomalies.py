@@ -34,8 +34,7 @@ def _traits() -> dict[str, Column]:
     return {
         "unit_value": log_amount - F.log(units),
         "quantity": F.log(units),
-        # Given both of the above, the amount tells nothing new.
-        "value": F.when(units.isNull(), log_amount),
+        "value": log_amount,
         "growth": F.when(is_finite("growth_rate_pct"), F.col("growth_rate_pct")),
     }
 
@@ -55,6 +54,8 @@ def score_records(raw: DataFrame) -> DataFrame:
         lambda: materialize(_fit_pairings(rows)),
     )
     surprises = {name: _surprise(trait, name) for name, trait in traits.items()}
+    # Given its quantity and its value per unit, a record's amount tells nothing new.
+    surprises["value"] = F.when(traits["quantity"].isNull(), surprises["value"]).otherwise(0.0)
     surprises["country_category"] = F.col("pairing_surprise")
     scored = join_groups(join_groups(rows, norms, _PEERS), pairings, _PAIRING).select(
         *columns, *[surprise.alias(f"{name}_surprise") for name, surprise in surprises.items()]

@@ -11,8 +11,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.cleaning.records import repair_numbers
 from tallyport.functions.numbers import positive
-from tallyport.functions.repairs import normalize_label, parse_number, repair_sign, spelling
+from tallyport.functions.repairs import normalize_label, spelling
 from tallyport.learning.holdout import HELD_OUT, TRAINING, LearnedFill, row_role
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.runtime import materialize
@@ -24,32 +25,30 @@ _HASH_BUCKETS = 2**14
 # With the buckets, this bounds the model at 64 MB. Rarer labels are typing errors, not categories.
 _MAX_CLASSES = 512
 _SMOOTHING = 0.03
+_PRICE_BANDS_PER_DOUBLING = 2
 
 
 def _clues() -> Column:
-    """The distinct words of the description, the country, and the price per unit to within 40%."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    price = positive(repair_sign("export_value_usd")) / positive(parse_number("quantity"))
-    traits = F.array(
-        F.concat_ws("=", F.lit("#country"), spelling("country")),
-        F.concat_ws("=", F.lit("#price"), F.floor(2 * F.log2(price)).cast("string")),
-    )
-    return F.concat(F.array_distinct(words), traits)
+    """The distinct words of the description, the country, and the band of the price per unit."""
+    text = F.lower(F.coalesce("description", F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    traits = [F.concat_ws("=", F.lit(name), name) for name in ("sender", "price_band")]
+    return F.concat(words, F.array(*traits))
 
 
 def predict_categories(raw: DataFrame) -> LearnedFill:
     """Predict the category of unlabelled and held-out records; the scores are accuracies."""
     label = F.nullif(normalize_label("product_category"), F.lit(""))
+    price = positive("export_value_usd") / positive("quantity")
     role, actual = F.col("row_role"), F.col("actual_category")
     rows = materialize(
-        drop_exact_duplicates(raw).select(
+        repair_numbers(drop_exact_duplicates(raw)).select(
             "record_id",
             "description",
             row_role(label.isNotNull(), label.isNull()).alias("row_role"),
             label.alias("actual_category"),
-            "country",
-            "export_value_usd",
-            "quantity",
+            spelling("country").alias("sender"),
+            F.floor(_PRICE_BANDS_PER_DOUBLING * F.log2(price)).alias("price_band"),
         )
     )
     training, unseen = rows.where(role == TRAINING), rows.where(role != TRAINING)
@@ -73,11 +72,18 @@ def _classify(training: DataFrame, unseen: DataFrame, classes: list[str]) -> Dat
         return unseen.withColumn("predicted_category", F.lit(classes[0]))
     names = F.lit(classes)
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASH_BUCKETS)
-    labelled = training.withColumns(
-        {"clues": _clues(), "label": F.array_position(names, F.col("actual_category")) - 1}
-    ).where(F.col("label") >= 0)
-    bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    model = bayes.fit(hashing.transform(labelled))
+    # Naive Bayes only adds up its examples, so one weighted example per class and clue will do.
+    tallies = (
+        training.select("actual_category", F.explode(_clues()).alias("clue"))
+        .groupBy("actual_category", "clue")
+        .count()
+        .withColumn("label", F.array_position(names, F.col("actual_category")) - 1)
+        .where(F.col("label") >= 0)
+    )
+    bayes = NaiveBayes(
+        smoothing=_SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol=""
+    )
+    model = bayes.fit(hashing.transform(tallies.withColumn("clues", F.array("clue"))))
     classified = model.transform(hashing.transform(unseen.withColumn("clues", _clues())))
     predicted = F.get(names, F.col("prediction").cast("int"))
     return classified.withColumn("predicted_category", predicted)

@@ -44,9 +44,10 @@ def predict_values(raw: DataFrame) -> LearnedFill:
     The scores are median absolute logarithms of predicted over actual value, so lower is better.
     """
     label = positive(repair_sign("export_value_usd"))
-    units = positive(parse_number("quantity"))
+    records = drop_exact_duplicates(raw).withColumn("units", parse_number("quantity"))
+    units = positive("units")
     rows = materialize(
-        drop_exact_duplicates(raw).select(
+        records.select(
             "record_id",
             "quantity",
             row_role(label.isNotNull(), is_missing("export_value_usd")).alias("row_role"),

@@ -35,23 +35,21 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def quality_report(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Rows, surplus copies, violations of each rule and nulls per column, from one scan."""
-    return report_on_copies(count_copies(df), df.columns, rules)
-
+def quality_metrics(columns: Sequence[str], rules: Mapping[str, Column]) -> list[Column]:
+    """The aggregates of ``quality_report``, over the result of ``count_copies``.
 
-def report_on_copies(
-    counted: DataFrame, columns: Sequence[str], rules: Mapping[str, Column]
-) -> DataFrame:
-    """``quality_report`` from the result of ``count_copies``.
-
-    A job that deduplicates anyway gets its report this way without a second shuffle.
+    A job that deduplicates anyway observes these, and so gets its report without a further pass.
     """
     copies = F.col("copies")
     conditions = {**rules, **{f"nulls_{name}": column(name).isNull() for name in columns}}
-    metrics = counted.agg(
+    return [
         sum_or_zero(copies).alias("total_rows"),
         sum_or_zero(copies - 1).alias("duplicate_rows"),
         *[sum_or_zero(F.when(met, copies)).alias(name) for name, met in conditions.items()],
-    )
+    ]
+
+
+def quality_report(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows, surplus copies, violations of each rule and nulls per column, from one scan."""
+    metrics = count_copies(df).agg(*quality_metrics(df.columns, rules))
     return metrics.unpivot([], None, "metric", "metric_value")

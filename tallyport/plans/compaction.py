@@ -1,5 +1,7 @@
 """Rewriting a layer of many small files into few large ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ _SHUFFLE_INFLATION = 3
 
 
 def compact(
-    table: StoredTable, partition_by: str = "year", target_file_bytes: int = DEFAULT_FILE_BYTES
+    table: StoredTable,
+    partition_by: Sequence[str] | None = None,
+    target_file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a table with one folder per value of ``partition_by``, in files near the target size.
+    """Rewrite a table in files near the target size, partitioned anew or else as it was.
 
     Rebalancing gathers a small partition into one task and splits a hot one over many. The new
     copy takes over only once its row count has been checked, so a stop at any point leaves a
@@ -23,6 +27,7 @@ def compact(
     """
     snapshot = table.current()
     rows = table.read(snapshot)
+    keys = snapshot.partition_by if partition_by is None else partition_by
     task_bytes = target_file_bytes * _SHUFFLE_INFLATION
     sizing = {
         "spark.sql.adaptive.enabled": "true",
@@ -30,8 +35,8 @@ def compact(
     }
     with session_settings(table.spark, sizing):
         return table.replace(
-            rows.hint("rebalance", partition_by),
-            partition_by=[partition_by],
+            rows.hint("rebalance", *keys),
+            partition_by=keys,
             expected_rows=rows.count(),
             notes=snapshot.notes,
         )

@@ -10,6 +10,7 @@ from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.plans.layers import LayerReport
 from tallyport.plans.refresh import RefreshOptions, refresh_lake
+from tallyport.schema import RECORD_COLUMNS
 from tallyport.sources.lake import Lake
 from tallyport.sources.landing import DropFile, drop_for_run, list_landing, listed_drops, read_drops
 
@@ -53,7 +54,7 @@ def run_daily(
         return DailyReport(run_date, file_name, failure)
 
     layers = refresh_lake(
-        lambda: read_drops(lake.spark, landing, [drop], schedule),
+        lambda: read_drops(lake.spark, landing, [drop], schedule).select(*RECORD_COLUMNS),
         file_name,
         lake,
         table,

@@ -13,6 +13,9 @@ from tallyport.schema import RECORD_COLUMNS
 from tallyport.sources.lake import Lake
 from tallyport.sources.merged_table import MergedTable
 
+LOG_TABLE = "bronze/delivery_log"
+HISTORY_TABLE = "silver/record_history"
+
 
 class RecordHistory:
     """Keeps the versions of each id up to date as batches of drops are loaded, in any order.
@@ -24,8 +27,8 @@ class RecordHistory:
 
     def __init__(self, lake: Lake, schedule: DropSchedule = DAILY):
         self._schedule = schedule
-        self._log = lake.table("bronze/delivery_log")
-        self._history = MergedTable(lake.table("silver/record_history"), _from_last_load)
+        self._log = lake.table(LOG_TABLE)
+        self._history = MergedTable(lake.table(HISTORY_TABLE), _from_last_load)
 
     def load(self, deliveries: DataFrame) -> None:
         """Fit a batch of drops into the history; lines that were loaded before add nothing."""

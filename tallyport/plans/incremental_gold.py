@@ -12,6 +12,9 @@ from tallyport.schema import RECORD_COLUMNS
 from tallyport.sources.catalog import publish_table
 from tallyport.sources.lake import Lake
 
+LEDGER_TABLE = "bronze/loaded_records"
+SUBTOTALS_TABLE = "gold/trade_subtotals"
+
 
 class IncrementalGold:
     """Gold in which every distinct raw record counts once, with fills fixed by the extract.
@@ -22,8 +25,8 @@ class IncrementalGold:
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._ledger = lake.table("bronze/loaded_records")
-        self._subtotals = lake.table("gold/trade_subtotals")
+        self._ledger = lake.table(LEDGER_TABLE)
+        self._subtotals = lake.table(SUBTOTALS_TABLE)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Start over: store the extract's records, its fill values and its groups."""

@@ -1,18 +1,45 @@
-"""Turning delivered CSV files into the data folder that the named queries read."""
+"""Turning delivered CSV files into numbered deliveries, and into a folder of tables to query."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.drops.lines import parse_lines
-from tallyport.schema import RECORD_SCHEMA
+from tallyport.functions.schedule import DAILY, DropSchedule
+from tallyport.runtime import materialize
+from tallyport.schema import RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyport.sources import datasets
 from tallyport.sources.csv_files import read_raw
-from tallyport.sources.datasets import EXTRACT_FILE, REGISTER_SCHEMA, table_path
+from tallyport.sources.datasets import EXTRACT_FILE, table_path
 from tallyport.sources.files import Folder
-from tallyport.sources.landing import list_landing
+from tallyport.sources.landing import list_landing, listed_drops
 from tallyport.sources.numbered_lines import read_lines
 
 
+def read_drop_lines(
+    spark: SparkSession,
+    landing: str,
+    first: date | None = None,
+    last: date | None = None,
+    schedule: DropSchedule = DAILY,
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines of the drops dated ``first`` to ``last``, and the folder's listing."""
+    listing = list_landing(spark, landing)
+    names = [drop.file_name for drop in listed_drops(listing, first, last, schedule)]
+    return read_lines(spark, landing, names), listing
+
+
+def read_deliveries(
+    spark: SparkSession,
+    landing: str,
+    first: date | None = None,
+    last: date | None = None,
+    schedule: DropSchedule = DAILY,
+) -> DataFrame:
+    """The records of those drops with their file, line and arrival time, as merges take them."""
+    return materialize(parse_lines(*read_drop_lines(spark, landing, first, last, schedule)))
+
+
 def build_data_folder(spark: SparkSession, landing: str, register: str, data_dir: str) -> None:
     """Write the five tables from a landing folder and the CSV of the country register.
 
@@ -21,7 +48,7 @@ def build_data_folder(spark: SparkSession, landing: str, register: str, data_dir
     """
     sources = {
         "export_records": (f"{landing}/{EXTRACT_FILE}", RECORD_SCHEMA),
-        "country_register": (register, StructType.fromDDL(REGISTER_SCHEMA)),
+        "country_register": (register, REGISTER_SCHEMA),
     }
     for name, (path, schema) in sources.items():
         read_raw(spark, path, schema).select(schema.names).write.parquet(table_path(data_dir, name))

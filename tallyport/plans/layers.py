@@ -11,7 +11,7 @@ from tallyport.functions.checks import record_rules
 from tallyport.marts.summary import trade_summary
 from tallyport.operators.duplicates import count_copies
 from tallyport.operators.lineage import add_ingestion_metadata
-from tallyport.operators.profiling import null_counts, report_on_copies
+from tallyport.operators.profiling import null_counts, quality_metrics
 from tallyport.operators.ranking import preview
 from tallyport.runtime import concurrently, temporary_copy
 from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR, LINEAGE_COLUMNS
@@ -57,7 +57,9 @@ def run_bronze(
     raw: DataFrame, source_file: str, lake: Lake, run_id: str | None = None
 ) -> LayerReport:
     """Replace bronze with the raw rows, unchanged but for their ingestion metadata."""
-    lake.bronze.replace(add_ingestion_metadata(raw, source_file), notes={"run_id": run_id})
+    has_one_lineage = not set(raw.columns) & set(LINEAGE_COLUMNS)
+    notes = {"run_id": run_id, "has_one_lineage": has_one_lineage}
+    lake.bronze.replace(add_ingestion_metadata(raw, source_file), notes=notes)
     return _report("bronze", lake.bronze, raw)
 
 
@@ -69,25 +71,24 @@ def run_silver(
 ) -> LayerReport:
     """Replace silver with stored bronze, cleaned. Quality findings never stop the job.
 
-    Bronze is shuffled once: the same count of copies yields the quality report and the distinct
-    rows. Copies are found across files, and the survivor keeps the lineage of the first. The
-    nulls that remain are counted while silver is being written.
+    Copies are found across files, and the survivor keeps the lineage of the first. Bronze is
+    shuffled once, and both reports are observed on rows that are being written anyway.
     """
     bronze = lake.bronze.read()
     lineage = [name for name in LINEAGE_COLUMNS if name in bronze.columns]
     record_columns = [name for name in bronze.columns if name not in lineage]
-    remaining = Observation()
-    with temporary_copy(count_copies(bronze, lineage)) as counted:
-        repaired = repair_numbers(counted.drop("copies"))
-        findings, fills = concurrently(
-            lake.spark,
-            report_on_copies(counted, record_columns, record_rules(max_year)).collect,
-            lambda: fit_fills(repaired, rank_error),
-        )
-        log.info("Quality before cleaning: %s; filling with %s", dict(findings), fills)
-        silver = finish_cleaning(repaired, fills).observe(remaining, *null_counts(bronze.columns))
+    # Choosing among lineages makes Spark sort the rows instead of hashing them.
+    counted = count_copies(bronze, [] if lake.bronze.note("has_one_lineage") else lineage)
+
+    before, after = Observation(), Observation()
+    findings = quality_metrics(record_columns, record_rules(max_year))
+    distinct = counted.observe(before, *findings).drop("copies")
+    with temporary_copy(repair_numbers(distinct)) as repaired:
+        fills = fit_fills(repaired, rank_error)
+        log.info("Quality before cleaning: %s; filling with %s", before.get, fills)
+        silver = finish_cleaning(repaired, fills).observe(after, *null_counts(bronze.columns))
         lake.silver.replace(silver, notes={"run_id": run_id})
-    return _report("silver", lake.silver, bronze, before=dict(findings), after=remaining.get)
+    return _report("silver", lake.silver, bronze, before=before.get, after=after.get)
 
 
 def run_gold(lake: Lake, table: str | None, run_id: str | None = None) -> LayerReport:

@@ -8,7 +8,8 @@ from tallyport.plans.compaction import compact, describe_years
 from tallyport.plans.history import RecordHistory
 from tallyport.plans.incremental_gold import IncrementalGold
 from tallyport.plans.layers import run_bronze, run_gold, run_silver
-from tallyport.plans.refresh import refresh_lake, summarize_layers
+from tallyport.plans.reconciliation import summarize_layers
+from tallyport.plans.refresh import refresh_lake
 from tallyport.plans.upsert import RecordTable
 from tallyport.sources.catalog import read_published, unused_table_name
 from tallyport.sources.datasets import EXTRACT_FILE, drop_records, export_records
@@ -69,5 +70,5 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bronze layer that was stored file by file, measured after its compaction by year."""
     bronze = Lake.temporary(spark).bronze
     bronze.replace(drop_records(spark, data_dir), partition_by=["source_file"])
-    compact(bronze)
+    compact(bronze, ["year"])
     return describe_years(bronze)

@@ -1,30 +1,25 @@
-"""The full refresh, from raw rows to the published table, and the check that it adds up."""
+"""The full refresh, from raw rows to the published table. It can be retried and resumed."""
 
 import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyport.functions.numbers import sum_or_zero
-from tallyport.operators.duplicates import count_copies
 from tallyport.plans.layers import LayerReport, run_bronze, run_gold, run_silver
-from tallyport.runtime import materialize
-from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR, LINEAGE_COLUMNS
-from tallyport.sources.catalog import publish_table, read_published
+from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR
+from tallyport.sources.catalog import publish_table
 from tallyport.sources.csv_files import read_raw
 from tallyport.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-SUMMARY_TABLE = "gold/run_summary"
 
 
 @dataclass(frozen=True)
@@ -44,9 +39,9 @@ def run_refresh(
     lake_root: str,
     table: str | None,
     schema: StructType | None = None,
+    multiline: bool = False,
     run_id: str | None = None,
     options: RefreshOptions = RefreshOptions(),
-    multiline: bool = False,
 ) -> list[LayerReport]:
     """Take the CSV at ``source`` through bronze, silver and gold, and publish gold as ``table``."""
     file_name = str(source).rstrip("/").rsplit("/", 1)[-1]
@@ -113,42 +108,3 @@ def _with_retries(attempt: Callable[[], None], options: RefreshOptions) -> None:
             log.exception("The refresh failed; retries left: %d", retries_left)
             time.sleep(options.retry_delay_seconds)
     return attempt()
-
-
-def summarize_layers(lake: Lake) -> DataFrame:
-    """Measure each stored layer: its ``row_count`` and the distinct records that it represents.
-
-    The second number is the same for all three unless a layer is stale or has lost rows, which is
-    logged as an error. The summary is stored under gold as the run's receipt.
-    """
-    rows = F.count("*")
-    measured = {
-        "bronze": count_copies(lake.bronze.read().drop(*LINEAGE_COLUMNS)).agg(
-            sum_or_zero("copies"), rows
-        ),
-        "silver": lake.silver.read().agg(rows, rows),
-        "gold": lake.gold.read().agg(rows, sum_or_zero("transaction_count")),
-    }
-    labelled = (
-        counts.toDF("row_count", "records_represented").select(F.lit(layer).alias("layer"), "*")
-        for layer, counts in measured.items()
-    )
-    summary = lake.table(SUMMARY_TABLE).replace(reduce(DataFrame.unionByName, labelled))
-    if not layers_agree(summary):
-        log.error("The layers of %s do not reconcile: %s", lake.root, summary.collect())
-    return summary
-
-
-def layers_agree(summary: DataFrame) -> bool:
-    """Whether the three rows of ``summarize_layers`` represent the same number of records."""
-    return len({row["records_represented"] for row in summary.collect()}) == 1
-
-
-def published_census(spark: SparkSession, table: str) -> DataFrame:
-    """Gold rows and transactions per year as readers see them now, fixed for later comparison."""
-    yearly = read_published(spark, table).groupBy("year")
-    return materialize(
-        yearly.agg(
-            F.count("*").alias("group_count"), F.sum("transaction_count").alias("transaction_count")
-        )
-    )

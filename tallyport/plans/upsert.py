@@ -13,6 +13,9 @@ from tallyport.schema import CONTENT_COLUMNS, RECORD_COLUMNS
 from tallyport.sources.lake import Lake
 from tallyport.sources.merged_table import MergedTable
 
+RECORDS_TABLE = "silver/current_records"
+UNNUMBERED_TABLE = "quarantine/unnumbered"
+
 
 class RecordTable:
     """The extract with the daily drops merged into it by transaction number.
@@ -23,8 +26,8 @@ class RecordTable:
 
     def __init__(self, lake: Lake, schedule: DropSchedule = DAILY):
         self._schedule = schedule
-        self._records = MergedTable(lake.table("silver/current_records"), _apply_changes)
-        self._unnumbered = MergedTable(lake.table("quarantine/unnumbered"), drop_exact_duplicates)
+        self._records = MergedTable(lake.table(RECORDS_TABLE), _apply_changes)
+        self._unnumbered = MergedTable(lake.table(UNNUMBERED_TABLE), drop_exact_duplicates)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Start the table over from the extract's distinct rows."""

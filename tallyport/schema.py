@@ -37,6 +37,33 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 
+# A data line of a file that has not been parsed yet; the header is line 1.
+LINES_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line_text", StringType()),
+    ]
+)
+
+# A file in the landing folder. An empty file has no header line.
+LISTING_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("arrived_at", TimestampNTZType()),
+        StructField("header_line", StringType()),
+    ]
+)
+
+# A country in the register of official names.
+REGISTER_SCHEMA = StructType(
+    [
+        StructField("country_name", StringType()),
+        StructField("region", StringType()),
+        StructField("income_group", StringType()),
+    ]
+)
+
 # Columns that say where a row came from, ordered so that the smallest tuple is the first delivery.
 LINEAGE_COLUMNS = (
     "arrived_at",

@@ -42,11 +42,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(str(path), **CSV_OPTIONS)
 
 
-def infer_schema(spark: SparkSession, path: str) -> DataFrame:
+def infer_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The position (from 1), name and type that Spark infers for each column from all rows."""
+    inferred = read_raw(spark, path, multiline=multiline).dtypes
     described = [
         F.struct(F.lit(position), F.lit(name), F.lit(data_type))
-        for position, (name, data_type) in enumerate(read_raw(spark, path).dtypes, start=1)
+        for position, (name, data_type) in enumerate(inferred, start=1)
     ]
     rows = F.array(*described).cast(
         "array<struct<column_position: int, column_name: string, data_type: string>>"

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.schema import DELIVERY_SCHEMA, RECORD_SCHEMA
+from tallyport.schema import (
+    DELIVERY_SCHEMA,
+    LINES_SCHEMA,
+    LISTING_SCHEMA,
+    RECORD_SCHEMA,
+    REGISTER_SCHEMA,
+)
 
 # The name under which the full extract is delivered.
 EXTRACT_FILE = "trade_raw.csv"
 
-LINES_SCHEMA = "source_file string, line_no bigint, line_text string"
-LISTING_SCHEMA = "file_name string, arrived_at timestamp_ntz, header_line string"
-REGISTER_SCHEMA = "country_name string, region string, income_group string"
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""

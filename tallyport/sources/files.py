@@ -5,7 +5,8 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def unused_name(label: str) -> str:
@@ -64,6 +65,13 @@ class Folder:
         visible = (entry for entry in found if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.name)
 
+    def scanned_entry(self) -> Column:
+        """The name of the entry that a row was scanned from, be it a file or a folder of parts."""
+        entry_uri = F.substring_index("_metadata.file_path", "/", self.uri().count("/") + 2)
+        encoded = F.substring_index(entry_uri, "/", -1)
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
     def size(self, name: str) -> int:
         """The bytes in a file or below a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 from tallyport.runtime import scratch_path
 from tallyport.sources.stored_table import StoredTable
 
+BRONZE_TABLE = "bronze/trade_records"
+SILVER_TABLE = "silver/trade_records"
+GOLD_TABLE = "gold/trade_summary"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -36,14 +40,14 @@ class Lake:
     @property
     def bronze(self) -> StoredTable:
         """Records as they were delivered, with ingestion metadata."""
-        return self.table("bronze/trade_records")
+        return self.table(BRONZE_TABLE)
 
     @property
     def silver(self) -> StoredTable:
         """Records without duplicates, repaired and filled."""
-        return self.table("silver/trade_records")
+        return self.table(SILVER_TABLE)
 
     @property
     def gold(self) -> StoredTable:
         """One row per country, year and product category."""
-        return self.table("gold/trade_summary")
+        return self.table(GOLD_TABLE)

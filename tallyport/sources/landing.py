@@ -13,16 +13,14 @@ from datetime import date, datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyport.functions.columns import column
 from tallyport.functions.csv_fields import typed_field
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.schema import RECORD_SCHEMA
+from tallyport.schema import LISTING_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from tallyport.sources.csv_files import CSV_OPTIONS
-from tallyport.sources.datasets import LISTING_SCHEMA
 from tallyport.sources.files import Folder, literal_path
 
 
@@ -79,12 +77,6 @@ def listed_drops(
     return sorted((DropFile(*row) for row in rows), key=lambda drop: drop.drop_date)
 
 
-def drop_name_in_path(schedule: DropSchedule = DAILY) -> Column:
-    """The name of the drop that a scanned row comes from, be it a file or a folder of parts."""
-    innermost = rf".*/({schedule.name_pattern})(?:/|\z)"
-    return F.regexp_extract("_metadata.file_path", innermost, 1)
-
-
 def read_drops(
     spark: SparkSession, folder: str, drops: Sequence[DropFile], schedule: DropSchedule = DAILY
 ) -> DataFrame:
@@ -98,32 +90,28 @@ def read_drops(
     for drop in drops:
         if drop.header_line is not None:
             paths_by_header[drop.header_line].append(literal_path(folder, drop.file_name))
-    groups = paths_by_header.items() or [("", [])]
-    scans = [_read_alike(spark, paths, header, schedule) for header, paths in groups]
-    return reduce(DataFrame.unionByName, scans).select(
-        "source_file", schedule.drop_date().alias("drop_date"), *RECORD_SCHEMA.names
-    )
+    source_file = Folder(spark, folder).scanned_entry().alias("source_file")
+    scans = [
+        _fields_as_text(spark, paths, header_line).select(source_file, *RECORD_COLUMNS)
+        for header_line, paths in paths_by_header.items() or [("", [])]
+    ]
+    typed = [typed_field(field.name, field.dataType).alias(field.name) for field in RECORD_SCHEMA]
+    drop_date = schedule.drop_date().alias("drop_date")
+    return reduce(DataFrame.unionByName, scans).select("source_file", drop_date, *typed)
 
 
-def _read_alike(
-    spark: SparkSession, paths: list[str], header_line: str, schedule: DropSchedule
-) -> DataFrame:
+def _fields_as_text(spark: SparkSession, paths: list[str], header_line: str) -> DataFrame:
+    """Scan files that share a header; record columns that it lacks are added as null."""
     header = next(csv.reader([header_line])) or [""]
     names = [
-        name if name in RECORD_SCHEMA.names and name not in header[:at] else f"surplus_{at}"
+        name if name in RECORD_COLUMNS and name not in header[:at] else f"surplus_{at}"
         for at, name in enumerate(header)
     ]
     # Spark skips a blank first line by itself and would then take a record for the header.
     options = {**CSV_OPTIONS, "header": bool(header_line.strip()), "recursiveFileLookup": True}
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    fields = [
-        typed_field(column(field.name), field.dataType).alias(field.name)
-        if field.name in names
-        else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in RECORD_SCHEMA
-    ]
-    rows = spark.read.csv(paths, schema=as_text, **options)
-    return rows.select(drop_name_in_path(schedule).alias("source_file"), *fields)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in names}
+    return spark.read.csv(paths, schema=schema, **options).withColumns(absent)
 
 
 def drop_for_run(

@@ -5,16 +5,15 @@ a rejected line. Spark cuts a large file into splits that know only their byte o
 numbers its own lines, and the lines in the splits before it are added afterwards.
 """
 
-import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyport.runtime import materialize
 from tallyport.sources.files import Folder, literal_path
 
-_SPLIT = ["path", "offset"]
+_SPLIT = ["source_file", "path", "offset"]
 
 
 def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
@@ -29,6 +28,7 @@ def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = N
     # The ids count up within a split, and storing them makes them the same in both of their uses.
     scanned = materialize(
         text.select(
+            files.scanned_entry().alias("source_file"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("id"),
@@ -36,11 +36,10 @@ def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = N
         )
     )
     first_id = F.min("id") + (F.col("offset") == 0).cast("int")
-    in_file_order = Window.partitionBy("source_file").orderBy(*_SPLIT)
+    in_file_order = Window.partitionBy("source_file").orderBy("path", "offset")
     splits = (
         scanned.groupBy(*_SPLIT)
         .agg(first_id.alias("first_id"), (F.max("id") - first_id + 1).alias("lines"))
-        .withColumn("source_file", _entry_name(files))
         .withColumn("first_line", 2 + F.sum("lines").over(in_file_order) - F.col("lines"))
     )
     place = F.col("id") - F.col("first_id")
@@ -49,10 +48,3 @@ def read_lines(spark: SparkSession, folder: str, names: Iterable[str] | None = N
         .where(place >= 0)
         .select("source_file", (F.col("first_line") + place).alias("line_no"), "line_text")
     )
-
-
-def _entry_name(folder: Folder) -> Column:
-    """The name of the folder's entry that ``path``, an encoded URI, points to or into."""
-    depth = len(re.split("/+", folder.uri()))
-    encoded = F.split("path", "/+")[depth]
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

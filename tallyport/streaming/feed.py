@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.schema import DELIVERY_SCHEMA
-from tallyport.sources.landing import drop_name_in_path, list_landing
+from tallyport.sources.files import Folder
+from tallyport.sources.landing import list_landing
 
 # By default Spark ignores a file that is a week older than the newest, as a late drop may be.
 _MAX_FILE_AGE = "36500d"
@@ -41,19 +42,17 @@ def watch_csv_drops(
     listing = list_landing(spark, folder)
     text = _reader(spark, files_per_batch).text(f"{folder}/{schedule.prefix}_??_??_????.csv")
     lines = text.select(
-        drop_name_in_path(schedule).alias("source_file"), F.col("value").alias("line_text")
+        Folder(spark, folder).scanned_entry().alias("source_file"),
+        F.col("value").alias("line_text"),
     )
-    # Names that only look like a drop's come out empty and match no file.
     files = listing.select(
         F.col("file_name").alias("source_file"),
         "header_line",
         schedule.drop_date("file_name").isNotNull().alias("is_drop"),
     )
     too_new = F.raise_error(F.concat("source_file", F.lit(" landed after the folder was listed.")))
-    is_record = (
-        F.when(F.col("header_line").isNotNull(), F.expr("is_drop AND line_text <> header_line"))
-        .when(F.col("source_file") != "", too_new)
-        .otherwise(False)
+    is_record = F.col("is_drop") & (F.col("line_text") != F.col("header_line"))
+    records = lines.join(files, "source_file", "left").where(
+        F.when(F.col("header_line").isNull(), too_new).otherwise(is_record)
     )
-    records = lines.join(files, "source_file", "left").where(is_record)
     return parse_lines(records.select(lines.columns), listing)

@@ -32,9 +32,10 @@ def run_into_tables(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        due = [write for table, write in writers.items() if not _has_taken(table, batch_id)]
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        due = [write for table, write in writers.items() if _is_due(table, stream_id, batch_id)]
         if due:
-            notes = {"batch_id": batch_id}
+            notes = {"stream_id": stream_id, "batch_id": batch_id}
             concurrently(batch.sparkSession, *[partial(write, batch, notes) for write in due])
         else:
             # The stream's own state advances only when the batch is computed.
@@ -54,14 +55,15 @@ def run_into_tables(
             write(stream.sparkSession.createDataFrame([], stream.schema), {})
 
 
-def _has_taken(table: StoredTable, batch_id: int) -> bool:
+def _is_due(table: StoredTable, stream_id: str, batch_id: int) -> bool:
+    """Whether the table has yet to take the batch. A new checkpoint gives a stream a new id."""
     last = table.note("batch_id", -1)
-    if last not in (batch_id - 1, batch_id):
+    if table.note("stream_id", stream_id) != stream_id or last not in (batch_id - 1, batch_id):
         raise RuntimeError(
-            f"{table.path} is at batch {last} but its stream at {batch_id}:"
+            f"{table.path} does not continue with batch {batch_id} of stream {stream_id}:"
             " a table and its checkpoint must be kept or reset together."
         )
-    return last == batch_id
+    return last < batch_id
 
 
 def accumulate(

@@ -47,7 +47,12 @@ def on_each(spark: SparkSession, data_dirs: Iterable[str], check: Callable[[str]
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(values.to_pylist() for values in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def values(df: DataFrame, name: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return [value for (value,) in tuples(df.select(name).orderBy(name))]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -76,6 +81,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def assert_near_rank(estimate: float, numbers: list[float], fraction: float, error: float = 0.01):
+    """``estimate`` is one of ``numbers`` and lies within ``error`` of the rank ``fraction``."""
+    assert estimate in numbers
+    assert sum(number < estimate for number in numbers) <= (fraction + error) * len(numbers)
+    assert sum(number <= estimate for number in numbers) >= (fraction - error) * len(numbers)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str | Path):
     """``df`` has the columns, types and rows that ``sql`` gives on the data folder."""
     actual, expected = df.toArrow(), connect(data_dir).sql(sql).to_arrow_table()

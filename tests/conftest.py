@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    folder = tmp_path / "landing zone"
+    folder.mkdir()
+    return folder
+
+
 @pytest.fixture
 def table_name() -> str:
     return unused_table_name()

@@ -3,9 +3,10 @@
 import csv
 import io
 import math
+import os
 import random
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,18 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyport.schema import DELIVERY_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from tallyport.schema import (
+    DELIVERY_SCHEMA,
+    LINES_SCHEMA,
+    LISTING_SCHEMA,
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    REGISTER_SCHEMA,
+)
 
 HEADER = ",".join(RECORD_COLUMNS)
-_TEXT = pa.string()
 _SCHEMAS = {
-    "export_records": to_arrow_schema(RECORD_SCHEMA),
-    "drop_records": to_arrow_schema(DELIVERY_SCHEMA),
-    "drop_lines": pa.schema({"source_file": _TEXT, "line_no": pa.int64(), "line_text": _TEXT}),
-    "landing_files": pa.schema(
-        {"file_name": _TEXT, "arrived_at": pa.timestamp("us"), "header_line": _TEXT}
-    ),
-    "country_register": pa.schema({"country_name": _TEXT, "region": _TEXT, "income_group": _TEXT}),
+    "export_records": RECORD_SCHEMA,
+    "drop_records": DELIVERY_SCHEMA,
+    "drop_lines": LINES_SCHEMA,
+    "landing_files": LISTING_SCHEMA,
+    "country_register": REGISTER_SCHEMA,
 }
 
 
@@ -70,7 +75,7 @@ def deliveries(spark: SparkSession, *drops: list[dict]) -> DataFrame:
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows with the schema of the named table as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, _SCHEMAS[name]), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(_SCHEMAS[name])), path)
 
 
 def write_folder(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -89,6 +94,17 @@ def csv_line(values: Iterable) -> str:
     return text.getvalue()
 
 
+def land(path: Path, lines: Iterable[str | dict], arrived_at: str | None = None) -> str:
+    """Deliver a CSV file of lines and records, dated as if it had arrived at a UTC clock time."""
+    texts = [line if isinstance(line, str) else csv_line(line.values()) for line in lines]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in texts), encoding="utf-8", newline="")
+    if arrived_at:
+        moment = datetime.fromisoformat(arrived_at).replace(tzinfo=UTC).timestamp()
+        os.utime(path, (moment, moment))
+    return str(path)
+
+
 _AWKWARD_VALUES = {
     "record_id": [None] * 12 + [-5, 0, 2**63 - 1, -(2**63), *range(1, 150)],
     "country": ["Quelmara"] * 6
@@ -132,7 +148,7 @@ _AWKWARD_TEXT_FILES = [
     ("trade_raw_31_04_2026.csv", "2026-04-30 05:00:00", HEADER),
 ]
 
-_DAMAGED_LINES = [
+DAMAGED_LINES = [
     "",
     "   ",
     HEADER,
@@ -177,7 +193,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         columns = next(csv.reader([header or HEADER]))
         texts = [csv_line(map(resent(extract).get, columns)) for _ in range(40)]
         if "01_04" not in name:
-            texts += _DAMAGED_LINES
+            texts += DAMAGED_LINES
         lines += [
             {"source_file": name, "line_no": 2 + 3 * at, "line_text": text}
             for at, text in enumerate(texts)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyport.named_queries import named_queries
 from tests.comparison import assert_matches_sql, on_each
+from tests.plans import assert_scalable, written_frames
 
 
 def _cases():
@@ -17,5 +18,11 @@ def _cases():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dirs, query, sql):
-    on_each(spark, data_dirs, lambda folder: assert_matches_sql(query(spark, folder), sql, folder))
+def test_query_matches_its_sql_with_scalable_plans(spark, data_dirs, query, sql):
+    def check(folder):
+        frames.append(result := query(spark, folder))
+        assert_matches_sql(result, sql, folder)
+
+    with written_frames() as frames:
+        on_each(spark, data_dirs, check)
+    assert_scalable(frames)

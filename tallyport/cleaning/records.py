@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.functions.numbers import positive
 from tallyport.functions.repairs import (
     normalize_country,
     normalize_label,
@@ -57,6 +58,12 @@ def repair(records: DataFrame) -> DataFrame:
     return standardize_text(repair_numbers(records))
 
 
+def with_unit_value(records: DataFrame) -> DataFrame:
+    """Repair raw records and add their ``unit_value``, if amount and quantity are both above 0."""
+    unit_value = positive("export_value_usd") / positive("quantity")
+    return repair(records).withColumn("unit_value", unit_value)
+
+
 def fit_fills(repaired: DataFrame, rank_error: float = DEFAULT_RANK_ERROR) -> Fills:
     """The median of each number and the commonest category, from stored repaired rows."""
     numbers = [name for name in NUMERIC_COLUMNS if name in repaired.columns]

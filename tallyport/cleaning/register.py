@@ -67,3 +67,17 @@ def propose_official_names(
         "best.edit_distance",
         F.coalesce("best.candidate_count", F.lit(0)).alias("candidate_count"),
     )
+
+
+def use_official_names(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """Replace each ``country`` in stored rows by its official name, where that is beyond doubt.
+
+    A misspelling is corrected if exactly one name is nearest and at most a third of its letters
+    have to change. Names that are unlisted or ambiguous stay as they are.
+    """
+    is_sure = (F.col("candidate_count") == 1) & (3 * F.col("edit_distance") <= F.length("spelling"))
+    listed = official_names(register).select("spelling", "country_name")
+    corrected = propose_official_names(rows, register).where(is_sure).select(listed.columns)
+    names = materialize(listed.unionByName(corrected))
+    named = rows.join(names, spelling("country") == F.col("spelling"), "left")
+    return named.withColumn("country", F.coalesce("country_name", "country")).select(rows.columns)

@@ -42,6 +42,14 @@ MEASURES = """sum(export_value_usd) AS total_export_value,
     avg(growth_rate_pct) AS avg_growth_rate, count(*) AS transaction_count"""
 
 
+def priced(source: str) -> str:
+    """A subquery of the repaired rows that have a ``unit_value``."""
+    return f"""(
+    SELECT *, export_value_usd / quantity AS unit_value FROM (SELECT {REPAIRED} FROM {source})
+    WHERE export_value_usd > 0 AND isfinite(export_value_usd)
+      AND quantity > 0 AND isfinite(quantity))"""
+
+
 def cleaning_stages(source: str) -> str:
     """Common table expressions ``records``, ``fills``, ``silver`` and ``gold`` over raw rows."""
     return f"""
@@ -173,12 +181,17 @@ SELECT record_id, year, country, country_name, coalesce(o.region, r.region) AS r
        income_group, coalesce(o.region <> r.region, false) AS region_conflict
 FROM records r LEFT JOIN official o ON lower(trim(country, ' ')) = spelling"""
 
-# DuckDB measures edits in bytes, so each pair's characters are first mapped to one byte apiece.
-COUNTRY_FUZZY_MATCH = """
+
+def nearest_names(source: str) -> str:
+    """The nearest official names to the unlisted countries of ``source``.
+
+    DuckDB measures edits in bytes, so each pair's characters are first mapped to one byte apiece.
+    """
+    return f"""
 WITH names AS (
     SELECT lower(trim(country_name, ' ')) AS official, country_name FROM country_register),
 unlisted AS (
-    SELECT lower(trim(country, ' ')) AS spelling, count(*) AS row_count FROM export_records
+    SELECT lower(trim(country, ' ')) AS spelling, count(*) AS row_count FROM {source}
     WHERE country IS NOT NULL AND spelling NOT IN (SELECT official FROM names) GROUP BY 1),
 alphabets AS (
     SELECT *, list_distinct(regexp_extract_all(spelling || official, '(?s).')) AS letters
@@ -199,6 +212,9 @@ SELECT spelling, row_count, min(country_name) AS country_name, min(edits)::INT A
        count(edits) AS candidate_count
 FROM unlisted LEFT JOIN nearest USING (spelling) GROUP BY 1, 2"""
 
+
+COUNTRY_FUZZY_MATCH = nearest_names("export_records")
+
 DUPLICATE_CLUSTERS = f"""
 WITH RECURSIVE shipments AS (
     SELECT DISTINCT record_id, lower(trim(country, ' ')) AS sender, year, {CATEGORY} AS goods,

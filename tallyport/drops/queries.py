@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.drops import arrivals, corrections, drift, gate, lines, resends
+from tallyport.drops import arrivals, corrections, drift, gate, lines, resends, scale
 from tallyport.sources.datasets import drop_lines, drop_records, export_records, landing_files
 from tallyport.sources.lake import Lake
 
@@ -60,6 +60,12 @@ def drop_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.value_drift(drop_records(spark, data_dir), export_records(spark, data_dir))
 
 
+def drop_scale_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drops with all amounts in dollars, where a file gave them in thousands or in cents."""
+    deliveries, extract = drop_records(spark, data_dir), export_records(spark, data_dir)
+    return scale.rescale(deliveries, scale.scale_factors(deliveries, extract))
+
+
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How corrections in the drops restate the figures published from the extract."""
     return corrections.restatements(export_records(spark, data_dir), drop_records(spark, data_dir))

@@ -1,6 +1,6 @@
 """The queries on daily drops stated independently in DuckDB SQL."""
 
-from tallyport.cleaning.sql import CATEGORY, COUNTRY, DECIMAL, FINITE_VALUE, RECORD, known
+from tallyport.cleaning.sql import CATEGORY, COUNTRY, DECIMAL, FINITE_VALUE, RECORD, known, priced
 from tallyport.quality.sql import BREAKS_A_RULE, ROW_COUNTS, RULE_COUNTS
 
 _FIELD_TYPES = {
@@ -148,6 +148,21 @@ SELECT source_file, sum(own)::BIGINT AS value_count,
        quantile_disc(amount, 0.5) FILTER (own = 1) AS median_value, max(abs(gap)) AS distance
 FROM gaps GROUP BY 1"""
 
+DROP_SCALE_REPAIR = f"""
+WITH usual AS (
+    SELECT product_category, quantile_disc(unit_value, 0.5) AS price
+    FROM {priced("export_records")} GROUP BY 1),
+votes AS (
+    SELECT source_file, pow(10, round(log10(price / unit_value))) AS factor
+    FROM {priced("drop_records")} JOIN usual USING (product_category)),
+winners AS (
+    SELECT source_file, factor FROM votes v GROUP BY 1, 2
+    HAVING count(*) >= 5
+       AND count(*) > (SELECT count(*) FROM votes WHERE source_file = v.source_file) / 2)
+SELECT drop_records.* REPLACE (export_value_usd * coalesce(factor, 1) AS export_value_usd),
+       coalesce(factor, 1) AS scale_factor
+FROM drop_records LEFT JOIN winners USING (source_file)"""
+
 GOLD_RESTATEMENTS = f"""
 WITH {DATED}, {LATEST},
 marked AS (

@@ -7,8 +7,10 @@ reproduced to the cent. With a lake at hand, call the functions they use on its
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.cleaning.records import clean_records
+from tallyport.cleaning.register import use_official_names
 from tallyport.marts import complexity, dashboard, growth, kpis, markets, transactions
-from tallyport.marts.summary import MEASURED_COLUMNS, build_cube, subtotals, trade_summary
+from tallyport.marts.summary import MEASURED_COLUMNS, build_cube, measures, subtotals, trade_summary
+from tallyport.runtime import materialize
 from tallyport.schema import GOLD_KEYS
 from tallyport.sources.catalog import publish_table, read_published, unused_table_name
 from tallyport.sources.datasets import country_register, export_records
@@ -36,6 +38,12 @@ def gold_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_summary(_silver(spark, data_dir, *GOLD_KEYS))
 
 
+def gold_by_official_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with countries under their official names, and their misspellings merged into them."""
+    totals = materialize(subtotals(_silver(spark, data_dir, *GOLD_KEYS)))
+    return measures(use_official_names(totals, country_register(spark, data_dir)))
+
+
 def dash_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard table: total export value per country, also as dollars for display."""
     return dashboard.value_by_country(_published_gold(spark, data_dir))
@@ -164,6 +172,11 @@ def clipped_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.robust_growth(export_records(spark, data_dir))
 
 
+def price_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's yearly growth comes from prices, and how much from volume."""
+    return transactions.price_and_volume(export_records(spark, data_dir))
+
+
 def export_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries scored by the breadth of their specialities, categories by their difficulty."""
     raw, register = export_records(spark, data_dir), country_register(spark, data_dir)

@@ -1,6 +1,13 @@
 """The reporting queries stated independently in DuckDB SQL."""
 
-from tallyport.cleaning.sql import CATEGORY, MEASURES, OFFICIAL_NAMES, REPAIRED, WITH_CLEANING
+from tallyport.cleaning.sql import (
+    CATEGORY,
+    MEASURES,
+    OFFICIAL_NAMES,
+    REPAIRED,
+    WITH_CLEANING,
+    nearest_names,
+)
 
 _TOTAL = "sum(total_export_value) AS total_export_value"
 _COUNTRY_SHARE = (
@@ -9,6 +16,15 @@ _COUNTRY_SHARE = (
 
 GOLD_TRADE_SUMMARY = f"{WITH_CLEANING} SELECT * FROM gold"
 
+GOLD_BY_OFFICIAL_COUNTRY = f"""{WITH_CLEANING}, {OFFICIAL_NAMES},
+renamings AS (
+    SELECT spelling, country_name FROM official
+    UNION ALL
+    SELECT spelling, country_name FROM ({nearest_names("silver")})
+    WHERE candidate_count = 1 AND edit_distance <= length(spelling) / 3)
+SELECT coalesce(country_name, country) AS country, year, product_category, {MEASURES}
+FROM silver LEFT JOIN renamings ON lower(country) = spelling GROUP BY 1, 2, 3"""
+
 DASH_VALUE_BY_COUNTRY = f"""{WITH_CLEANING}
 SELECT *, CASE WHEN isfinite(total_export_value)
                THEN format('${{:,.2f}}', round(total_export_value, 2)) END AS total_display
@@ -166,6 +182,23 @@ SELECT *, sum(total_export_value) OVER (ORDER BY band) / nullif(sum(total_export
               AS cumulative_share
 FROM bands"""
 
+PRICE_VOLUME_GROWTH = f"""{WITH_CLEANING},
+yearly AS (
+    SELECT product_category, year, sum(export_value_usd) AS amount,
+           quantile_disc(export_value_usd / quantity, 0.5)
+               FILTER (export_value_usd > 0 AND quantity > 0 AND isfinite(quantity)) AS price
+    FROM (SELECT {REPAIRED} FROM records)
+    WHERE isfinite(export_value_usd) AND year BETWEEN 2018 AND 2024 GROUP BY 1, 2)
+SELECT this.product_category, this.year, this.amount AS total_export_value,
+       this.price AS median_unit_value,
+       100 * (this.amount / nullif(earlier.amount, 0) - 1) AS value_change_pct,
+       100 * (this.price / earlier.price - 1) AS price_change_pct,
+       100 * (this.amount * earlier.price / nullif(earlier.amount * this.price, 0) - 1)
+           AS volume_change_pct
+FROM yearly this LEFT JOIN yearly earlier
+    ON earlier.product_category IS NOT DISTINCT FROM this.product_category
+    AND earlier.year = this.year - 1"""
+
 # Each pass marks the values that it removes with its own number.
 _CLIPPING_PASSES = ", ".join(
     f"""clipped_{number} AS MATERIALIZED (

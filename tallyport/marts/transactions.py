@@ -1,16 +1,19 @@
 """Analyses of single transactions as they were reported; nothing here uses a filled value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.cleaning.records import repair
-from tallyport.functions.numbers import finite_amount, is_finite
+from tallyport.cleaning.records import repair, with_unit_value
+from tallyport.functions.numbers import finite_amount, is_finite, percent_change
+from tallyport.marts.growth import in_previous_year
 from tallyport.operators.clipping import clipped_statistics
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.operators.joins import join_groups
+from tallyport.operators.medians import group_medians
 from tallyport.operators.ranking import first_per_group
 from tallyport.operators.running_totals import with_running_total
 from tallyport.runtime import materialize
+from tallyport.schema import FIRST_YEAR, LAST_YEAR
 
 
 def largest_per_country(raw: DataFrame, count: int = 10) -> DataFrame:
@@ -81,3 +84,30 @@ def robust_growth(raw: DataFrame, deviations: float = 3, max_passes: int = 10) -
     return clipped.withColumnsRenamed(
         {"mean": "mean_growth", "stddev": "stddev_growth", "pass_count": "round_count"}
     )
+
+
+def price_and_volume(
+    raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Split each category's yearly change in value into a change in price and one in volume.
+
+    The price is the median value per unit, which misplaced decimal points cannot move. Volume is
+    value at constant prices, so it also covers the records whose quantity is unreadable.
+    """
+    keys = ["product_category", "year"]
+    usable = is_finite("export_value_usd") & F.col("year").between(first_year, last_year)
+    priced = with_unit_value(drop_exact_duplicates(raw.where(usable)))
+    rows = materialize(priced.select(*keys, "export_value_usd", "unit_value"))
+    totals = rows.groupBy(*keys).agg(F.sum("export_value_usd").alias("value"))
+    yearly = join_groups(totals, group_medians(rows, keys, "unit_value", "price"), keys, "left")
+
+    def change(name: str) -> Column:
+        earlier = in_previous_year(name, ["product_category"])
+        return percent_change(name, earlier).alias(f"{name}_change_pct")
+
+    return yearly.withColumn("volume", F.try_divide("value", "price")).select(
+        *keys,
+        F.col("value").alias("total_export_value"),
+        F.col("price").alias("median_unit_value"),
+        *map(change, ("value", "price", "volume")),
+    )

@@ -36,17 +36,21 @@ def column_medians(
     saves the second pass. ``df`` is scanned once per pass, so hand in stored rows.
     """
     medians = dict.fromkeys(columns)
-    unsettled: dict[str, Row | None] = dict.fromkeys(columns)
-    while unsettled:
-        cells = [_column_cells(df, name, bracket) for name, bracket in unsettled.items()]
-        brackets = _locate(reduce(DataFrame.unionByName, cells), ["name"]).collect()
+    if not columns:
+        return medians
+    numbers = df.select(*[_number(name).alias(name) for name in columns])
+    cells = _first_cells(numbers.unpivot([], None, "name", "_value"))
+    while True:
+        brackets = _locate(cells, ["name"]).collect()
         medians.update({found["name"]: found["_low"] for found in brackets})
-        unsettled = {
-            found["name"]: found
+        unsettled = [
+            _with_bracket(numbers, found)
             for found in brackets
             if found["_low"] < found["_high"] and found["_inside"] > rank_error * found["_total"]
-        }
-    return medians
+        ]
+        if not unsettled:
+            return medians
+        cells = _slices(reduce(DataFrame.unionByName, unsettled))
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
@@ -55,7 +59,7 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, alias: str) ->
     The brackets stay in a table, so there may be any number of groups. ``df`` is scanned once per
     pass, so hand in stored rows.
     """
-    numbers = _numbers(df, value, *keys)
+    numbers = df.select(*keys, _number(value).alias("_value"))
     is_settled = F.col("_low") == F.col("_high")
     passes = [materialize(_locate(_first_cells(numbers), keys))]
     while not (unsettled := passes[-1].where(~is_settled)).isEmpty():
@@ -64,23 +68,20 @@ def group_medians(df: DataFrame, keys: Sequence[str], value: str, alias: str) ->
     return settled.select(*keys, F.col("_low").alias(alias))
 
 
-def _numbers(df: DataFrame, name: str, *keys: Column | str) -> DataFrame:
-    number = known(column(name).cast("double")).alias("_value")
-    return df.select(*keys, number).where("_value IS NOT NULL")
+def _number(name: str) -> Column:
+    return known(column(name).cast("double"))
 
 
-def _column_cells(df: DataFrame, name: str, bracket: Row | None) -> DataFrame:
-    numbers = _numbers(df, name, F.lit(name).alias("name"))
-    if bracket is None:
-        return _first_cells(numbers)
-    bounds = {field: F.lit(bracket[field]) for field in ("_low", "_high", "_rank", "_total")}
-    return _slices(numbers.withColumns(bounds))
+def _with_bracket(numbers: DataFrame, bracket: Row) -> DataFrame:
+    """The values of the bracket's column, each beside the bracket's fields."""
+    fields = [F.lit(value).alias(field) for field, value in bracket.asDict().items()]
+    return numbers.select(column(bracket["name"]).alias("_value"), *fields)
 
 
 def _first_cells(numbers: DataFrame) -> DataFrame:
     """Cells on a logarithmic scale, numbered in the order of their values."""
     exponent = f"least(log2(abs(_value)), {_EXPONENT_LIMIT}) + {_EXPONENT_LIMIT}"
-    return numbers.selectExpr(
+    return numbers.where("_value IS NOT NULL").selectExpr(
         "*",
         f"floor(signum(_value) * ({exponent}) * {_CELLS_PER_DOUBLING}) AS _cell",
         "bigint(NULL) AS _rank",
@@ -106,14 +107,8 @@ def _locate(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     ascending = Window.partitionBy(*keys).orderBy("_cell")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = histogram.withColumns(
-        {"_through": F.sum("_inside").over(ascending), "_all": F.sum("_inside").over(whole)}
-    )
-    return counted.select(
-        *keys,
-        "_low",
-        "_high",
-        "_inside",
-        F.expr("coalesce(_rank, (_all + 1) DIV 2) - (_through - _inside) AS _rank"),
-        F.expr("coalesce(_total, _all) AS _total"),
-    ).where("_rank BETWEEN 1 AND _inside")
+    below = F.sum("_inside").over(ascending) - F.col("_inside")
+    total = F.coalesce("_total", F.sum("_inside").over(whole))
+    rank = F.coalesce("_rank", F.ceil(total / 2)) - below
+    ranked = histogram.withColumns({"_rank": rank, "_total": total})
+    return ranked.where("_rank BETWEEN 1 AND _inside").drop("_cell")

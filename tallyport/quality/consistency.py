@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.cleaning.records import repair, standardize_text
-from tallyport.functions.numbers import positive
+from tallyport.cleaning.records import standardize_text, with_unit_value
 from tallyport.operators.duplicates import drop_exact_duplicates, repeated_rows
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import group_medians
@@ -68,11 +67,7 @@ def implausible_unit_values(raw: DataFrame, factor: float = 10) -> DataFrame:
     """
     peers = ["product_category", "year"]
     columns = ["record_id", "year", "product_category", "export_value_usd", "quantity"]
-    priced = materialize(
-        repair(drop_exact_duplicates(raw).select(*columns)).withColumn(
-            "unit_value", positive("export_value_usd") / positive("quantity")
-        )
-    )
+    priced = materialize(with_unit_value(drop_exact_duplicates(raw).select(*columns)))
     medians = group_medians(priced, peers, "unit_value", "median_unit_value")
     unit_value, median = F.col("unit_value"), F.col("median_unit_value")
     is_far = (unit_value > median * factor) | (unit_value < median / factor)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyport.functions.columns import column
-from tallyport.functions.numbers import finite_amount, known
+from tallyport.functions.numbers import finite_amount, known, sum_or_zero
 from tallyport.functions.repairs import normalize_label
 from tallyport.schema import DEFAULT_RANK_ERROR
 from tallyport.sources.stored_table import StoredTable
@@ -18,7 +18,6 @@ PERIODS = ("day", "week", "month")
 _REGISTER_BITS = 14
 # Quantile sketches are built this much finer than asked, as merging many of them loosens them.
 _MERGE_HEADROOM = 4
-# Frequent-item sketches are large, so the tasks' own are merged in this many groups first.
 _MERGE_GROUPS = 256
 
 
@@ -26,6 +25,11 @@ def _accuracy(rank_error: float) -> int:
     return int(_MERGE_HEADROOM / rank_error)
 
 
+def _by_merge_group(df: DataFrame) -> GroupedData:
+    """Group rows by their tasks, so that no single task has to merge the sketches of all."""
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+
+
 def estimate_medians(
     df: DataFrame, columns: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:
@@ -69,24 +73,38 @@ def distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(hashed, _REGISTER_BITS)
 
 
+def _merged_estimate(sketch: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
 def estimate_distinct_values(df: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null entries and an estimate of the distinct ones."""
+    counts = [F.count(column(name)) for name in df.columns]
+    groups = _by_merge_group(df).agg(
+        F.array(*counts).alias("counts"),
+        F.array(*map(distinct_sketch, df.columns)).alias("sketches"),
+    )
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            sum_or_zero(F.get("counts", at)).alias("non_null_count"),
+            _merged_estimate(F.get("sketches", at)).alias("distinct_estimate"),
         )
-        for name in df.columns
+        for at, name in enumerate(df.columns)
     ]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return groups.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def store_daily_summaries(deliveries: DataFrame, table: StoredTable) -> DataFrame:
-    """Store, for each day of arrival, its number of rows and a sketch of its ids."""
+    """Store, for each day of arrival, its number of rows and a sketch of its ids.
+
+    Hand in whole days. Each replaces its earlier summary, and those of other days are kept.
+    """
     daily = deliveries.groupBy(F.to_date("arrived_at").alias("day")).agg(
         F.count("*").alias("row_count"), distinct_sketch("record_id").alias("ids")
     )
+    if table.exists():
+        daily = daily.unionByName(table.read().join(daily, "day", "left_anti"))
     return table.replace(daily)
 
 
@@ -104,7 +122,7 @@ def estimate_records_per_period(daily_summaries: DataFrame) -> DataFrame:
         .groupBy("period_type", "period_start")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("record_estimate"),
+            _merged_estimate(F.col("ids")).alias("record_estimate"),
         )
     )
 
@@ -119,8 +137,7 @@ def estimate_frequent_amounts(raw: DataFrame, min_share: float = 0.001) -> DataF
     capacity = int(16 / min_share)
     amounts = raw.select(finite_amount().alias("value")).where(F.col("value").isNotNull())
     merged = (
-        amounts.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
+        _by_merge_group(amounts)
         .agg(
             F.count("*").alias("value_count"),
             F.expr(f"approx_top_k_accumulate(value, {capacity})").alias("sketch"),

@@ -1,6 +1,6 @@
 """The exact quality queries stated independently in DuckDB SQL."""
 
-from tallyport.cleaning.sql import CATEGORY, COUNTRY, QUANTITY, RECORD, REPAIRED, WITH_CLEANING
+from tallyport.cleaning.sql import CATEGORY, COUNTRY, QUANTITY, RECORD, WITH_CLEANING, priced
 
 _COLUMNS = RECORD.split(", ")
 _NEGATIVE = "coalesce(export_value_usd < 0, false)"
@@ -94,13 +94,9 @@ SELECT country, product_category, min(year)::INT AS first_year, max(year)::INT A
        count(*)::INT AS year_count
 FROM runs GROUP BY country, product_category, run"""
 
-UNIT_VALUE_OUTLIERS = f"""{WITH_CLEANING},
-priced AS (
-    SELECT record_id, year, product_category, export_value_usd, quantity,
-           export_value_usd / quantity AS unit_value
-    FROM (SELECT {REPAIRED} FROM records)
-    WHERE export_value_usd > 0 AND isfinite(export_value_usd)
-      AND quantity > 0 AND isfinite(quantity))
-SELECT *, quantile_disc(unit_value, 0.5) OVER (PARTITION BY product_category, year)
-              AS median_unit_value
-FROM priced QUALIFY unit_value > 10 * median_unit_value OR unit_value < median_unit_value / 10"""
+UNIT_VALUE_OUTLIERS = f"""{WITH_CLEANING}
+SELECT record_id, year, product_category, export_value_usd, quantity, unit_value,
+       quantile_disc(unit_value, 0.5) OVER (PARTITION BY product_category, year)
+           AS median_unit_value
+FROM {priced("records")}
+QUALIFY unit_value > 10 * median_unit_value OR unit_value < median_unit_value / 10"""

@@ -17,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # A refresh generates more classes than the default 100, and would compile some of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_roots: dict[str, str] = {}

@@ -1,4 +1,4 @@
-"""Named queries on a data folder: storing, publishing and previewing a layer."""
+"""Named queries on a data folder: stamping, publishing and previewing a layer."""
 
 from datetime import UTC, datetime
 
@@ -9,9 +9,8 @@ from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.operators.ranking import preview
 from tallyport.schema import RECORD_COLUMNS
 from tallyport.sources.catalog import publish_table, read_published, unused_table_name
-from tallyport.sources.datasets import EXTRACT_FILE, drop_records, export_records
+from tallyport.sources.datasets import EXTRACT_FILE, export_records
 from tallyport.sources.lake import Lake
-from tallyport.sources.stored_table import read_layer, write_layer
 
 
 def ingestion_metadata(
@@ -21,14 +20,6 @@ def ingestion_metadata(
     return add_ingestion_metadata(export_records(spark, data_dir), EXTRACT_FILE, at=at)
 
 
-def layer_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A layer that held the drops, scanned by its path after the extract has replaced them."""
-    path = Lake.temporary(spark).bronze.path
-    write_layer(drop_records(spark, data_dir), path)
-    write_layer(export_records(spark, data_dir), path)
-    return read_layer(spark, path)
-
-
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract, stored, published under a catalog name and scanned by that name."""
     stored, name = Lake.temporary(spark).bronze, unused_table_name("trade_records")

@@ -5,8 +5,6 @@ SELECT *, TIMESTAMPTZ '2026-01-01 10:00:00+00' AS ingestion_timestamp,
        'trade_raw.csv' AS source_file, 'bronze' AS layer
 FROM export_records"""
 
-LAYER_OVERWRITE = "SELECT * FROM export_records"
-
 TABLE_PUBLISH = "SELECT * FROM export_records"
 
 LAYER_PREVIEW = "SELECT * FROM export_records ORDER BY ALL NULLS LAST LIMIT 10"

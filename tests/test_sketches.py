@@ -8,10 +8,16 @@ import pytest
 from tallyport.cleaning.sql import CATEGORY, COUNTRY, FINITE_VALUE, REPAIRED
 from tallyport.quality import queries
 from tallyport.quality.sampling import sample_per_country
-from tallyport.quality.sketches import PERCENTILES, PERIODS, estimate_frequent_amounts
+from tallyport.quality.sketches import (
+    PERCENTILES,
+    PERIODS,
+    estimate_frequent_amounts,
+    estimate_records_per_period,
+    store_daily_summaries,
+)
 from tallyport.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
 from tests.comparison import assert_near_rank, assert_same_rows, on_each, sql_rows, tuples, values
-from tests.made_up import record, records
+from tests.made_up import deliveries, drop, record, records
 
 DISTINCT = "(SELECT DISTINCT * FROM export_records)"
 
@@ -89,6 +95,15 @@ def test_an_id_delivered_on_several_days_counts_once_per_period(spark, on_all_fo
     on_all_folders(check)
 
 
+def test_summarizing_a_day_again_replaces_it_and_keeps_the_others(spark, lake):
+    monday = drop("a.csv", "2026-01-05 08:00", map(record, [1, 2]))
+    tuesday = drop("b.csv", "2026-01-06 08:00", map(record, [2, 3, None]))
+    for day in (monday, tuesday, tuesday):
+        summaries = store_daily_summaries(deliveries(spark, day), lake.table("summaries"))
+    weeks = estimate_records_per_period(summaries).where("period_type = 'week'")
+    assert tuples(weeks.select("row_count", "record_estimate")) == [(5, 3)]
+
+
 def assert_frequent_amounts(found: list[tuple], exact: dict[float, int]):
     total = sum(exact.values())
     must_appear = {amount for amount, count in exact.items() if count >= 0.001 * total}

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.columns import ColumnOrName, column
 
+# DD_MM_YYYY without the days that no year has, because a cast that fails is slow.
+_DATE_PATTERN = (
+    "(?!30_02|31_0[2469]|31_11)(?:0[1-9]|[12][0-9]|3[01])_(?:0[1-9]|1[0-2])_(?!0000)[0-9]{4}"
+)
+
 
 @dataclass(frozen=True)
 class DropSchedule:
@@ -29,23 +34,15 @@ class DropSchedule:
         """The last moment at which the run on ``run_date`` accepts its file."""
         return datetime.combine(run_date, time()) + self.start + self.wait
 
-    @property
-    def name_pattern(self) -> str:
-        """A regular expression for a drop's name; it allows every month 31 days."""
-        day, month, year = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?!0000)[0-9]{4}"
-        return rf"{re.escape(self.prefix)}_{day}_{month}_{year}\.csv"
-
     def drop_date(self, file_name: ColumnOrName = "source_file") -> Column:
         """The date in a drop's name; null for any other name and for impossible dates."""
         name = column(file_name)
         day, month, year = (
-            F.substring(name, -len(rest), width).try_cast("int")
-            for rest, width in (("DD_MM_YYYY.csv", 2), ("MM_YYYY.csv", 2), ("YYYY.csv", 4))
+            F.substring(name, len(self.prefix) + "_DD_MM_YYYY".index(part) + 1, len(part))
+            for part in ("DD", "MM", "YYYY")
         )
-        # A day that its month lacks spills into the next; parsing it would raise once per row.
-        counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-        real_date = F.when((day <= 28) | (F.dayofmonth(counted) == day), counted)
-        return F.when(name.rlike(rf"\A{self.name_pattern}\z"), real_date)
+        is_drop = name.rlike(rf"\A{re.escape(self.prefix)}_{_DATE_PATTERN}\.csv\z")
+        return F.when(is_drop, F.concat_ws("-", year, month, day).try_cast("date"))
 
     def file_name(self, drop_date: Column) -> Column:
         """The name of the drop for a date."""

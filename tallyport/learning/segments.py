@@ -1,19 +1,24 @@
 """Peer segments of countries with a similar mix of exports, by k-means."""
 
+from functools import partial
+from itertools import batched
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.runtime import materialize
+from tallyport.functions.numbers import known
+from tallyport.runtime import concurrently, materialize
 
 # The centres are dense vectors held by every task, which bounds the length of a mix.
 _MAX_CATEGORIES = 100_000
 _MAX_ITERATIONS = 500
-_ATTEMPTS = 20
+_RUNS_AT_ONCE = 3
+_MAX_RUNS = 21
 # Seeding samples each partition, so a fixed layout and fixed digits make every run the same.
 _PARTITIONS = 4
-_SHARE_DIGITS = 12
+_DIGITS = 12
 
 
 def segment_exporters(baskets: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -53,7 +58,7 @@ def _mix_vectors(baskets: DataFrame) -> DataFrame:
     if categories.count() > _MAX_CATEGORIES:
         raise ValueError(f"Over {_MAX_CATEGORIES} categories: map them to a coarser list first.")
     ordered = categories.agg(F.sort_array(F.collect_list("product_category"))).scalar()
-    entry = F.struct("product_category", F.round("share", _SHARE_DIGITS))
+    entry = F.struct("product_category", F.round(known("share"), _DIGITS))
     mix = F.transform("categories", lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
     return (
         baskets.groupBy("country_name")
@@ -64,17 +69,22 @@ def _mix_vectors(baskets: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means can leave a segment empty, which is rare and is cured by other starting centres."""
-    kmeans = KMeans(
-        k=segments,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-9,
-        weightCol="countries",
-        predictionCol="segment_id",
-    )
-    for attempt in range(_ATTEMPTS):
-        start = "random" if attempt else "k-means||"
-        model = kmeans.setInitMode(start).setSeed(seed + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
+    """The tightest of a few runs, since one can get stuck with two segments merged or one empty."""
+
+    def run(number: int) -> KMeansModel:
+        kmeans = KMeans(
+            k=segments,
+            seed=seed + number,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-9,
+            weightCol="countries",
+            predictionCol="segment_id",
+        )
+        return kmeans.fit(points)
+
+    for numbers in batched(range(_MAX_RUNS), _RUNS_AT_ONCE):
+        models = concurrently(points.sparkSession, *[partial(run, number) for number in numbers])
+        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, _DIGITS)):
+            if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+                return model
     raise RuntimeError(f"No run of k-means filled all {segments} segments.")

@@ -30,6 +30,8 @@ _EFFECTS = (["has_quantity", "year"], ["has_quantity", "country"], [*_LEVEL, "co
 _PRIOR_RECORDS = 10
 # Residuals are cut off here, so that placeholders and amounts in cents cannot pull an effect.
 _MAX_RESIDUAL = 1.5
+# Logarithms taken in such steps have few distinct values, so their exact median needs little room.
+_MEDIAN_STEP = 0.02
 # Keeps the exponential of any prediction finite and above zero.
 _MAX_LOG_VALUE = 700
 
@@ -112,7 +114,7 @@ def _fit_cells(rows: DataFrame) -> DataFrame:
     levels = materialize(
         rows.groupBy(*_LEVEL)
         .agg(
-            F.percentile_approx("target", 0.5, 200).alias("median"),
+            F.median(F.rint(F.col("target") / _MEDIAN_STEP) * _MEDIAN_STEP).alias("median"),
             F.count("target").alias("records"),
         )
         .select(*_LEVEL, F.coalesce(own, usual).alias("intercept"))

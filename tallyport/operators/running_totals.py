@@ -17,9 +17,10 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: str, amount: s
     one subtotal per range is accumulated across them. Aggregate beforehand, so that a group has
     one row per value of ``order``.
     """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range boundaries come from a sample, so they are fixed by storing them before both uses.
     ranged = materialize(
-        df.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
+        df.repartitionByRange(ranges, *keys, order).withColumn("_range", F.spark_partition_id())
     )
     across = Window.partitionBy(*keys).orderBy("_range")
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,8 +32,10 @@ def with_running_total(df: DataFrame, keys: Sequence[str], order: str, amount: s
         F.sum("_subtotal").over(whole).alias("total"),
     )
     within = F.sum(amount).over(Window.partitionBy(*keys, "_range").orderBy(order))
+    # Left to itself, the window would hash some ranges into one task and leave others idle.
+    summed = ranged.repartitionById(ranges, "_range").withColumn("_within", within)
     return (
-        join_groups(ranged.withColumn("_within", within), offsets, [*keys, "_range"])
+        join_groups(summed, offsets, [*keys, "_range"])
         .withColumn("running_total", F.col("_offset") + F.col("_within"))
         .drop("_range", "_offset", "_within")
     )

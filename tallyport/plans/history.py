@@ -1,14 +1,12 @@
 """A stored history of every version of each transaction."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.drops.corrections import RECENCY, dated, numbered
 from tallyport.drops.versions import record_versions
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import materialize
 from tallyport.schema import RECORD_COLUMNS
 from tallyport.sources.lake import Lake
 from tallyport.sources.merged_table import MergedTable
@@ -33,17 +31,13 @@ class RecordHistory:
     def load(self, deliveries: DataFrame) -> None:
         """Fit a batch of drops into the history; lines that were loaded before add nothing."""
         batch = numbered(dated(deliveries, self._schedule)).select(*RECENCY, *RECORD_COLUMNS)
-        new_lines, affected = batch, batch
         if self._log.exists():
-            ids = batch.select("record_id").distinct()
-            earlier = materialize(self._log.read().join(materialize(ids), "record_id", "left_semi"))
+            ids = materialize(batch.select("record_id").distinct())
+            earlier = materialize(self._log.read().join(ids, "record_id", "left_semi"))
             new_lines = batch.join(earlier, list(RECENCY), "left_anti")
-            affected = new_lines.unionByName(earlier)
-        concurrently(
-            deliveries.sparkSession,
-            partial(self._log.append, new_lines),
-            partial(self._rebuild, affected),
-        )
+            self._rebuild(self._log.append(new_lines).unionByName(earlier))
+        else:
+            self._rebuild(self._log.append(batch))
 
     def read(self) -> DataFrame:
         """One row per version, with ``valid_from``, exclusive ``valid_to`` and ``is_current``."""

@@ -1,6 +1,6 @@
 """Defects that show only when records are compared with each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import standardize_text, with_unit_value
@@ -8,7 +8,7 @@ from tallyport.operators.duplicates import drop_exact_duplicates, repeated_rows
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import group_medians
 from tallyport.runtime import materialize
-from tallyport.schema import FIRST_YEAR, LAST_YEAR
+from tallyport.schema import FIRST_YEAR, GOLD_KEYS, LAST_YEAR
 
 
 def conflicting_ids(raw: DataFrame) -> DataFrame:
@@ -43,18 +43,16 @@ def missing_year_runs(
 ) -> DataFrame:
     """The runs of years in the period in which a country lacks a category it otherwise exports."""
     in_period = F.col("year").between(first_year, last_year) & F.col("product_category").isNotNull()
-    # A set holds no more than the period's years. The two around the period close its outer runs.
-    fenced = F.concat(F.collect_set("year"), F.lit([first_year - 1, last_year + 1]))
-    covered = (
-        standardize_text(raw.where(in_period))
-        .groupBy("country", "product_category")
-        .agg(F.sort_array(fenced).alias("years"))
-    )
-    between = covered.select("*", F.posexplode("years").alias("position", "year")).select(
-        "country",
-        "product_category",
-        (F.col("year") + 1).alias("first_year"),
-        (F.get("years", F.col("position") + 1) - 1).alias("last_year"),
+    covered = standardize_text(raw.where(in_period).select(*GOLD_KEYS)).distinct()
+    year, by_year = F.col("year"), Window.partitionBy("country", "product_category").orderBy("year")
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_year"), last.alias("last_year"))
+
+    before = run(F.lag(year, default=first_year - 1).over(by_year) + 1, year - 1)
+    after = F.when(F.lead(year).over(by_year).isNull(), run(year + 1, F.lit(last_year)))
+    between = covered.withColumn("runs", F.array(before, after)).select(
+        "country", "product_category", F.inline("runs")
     )
     year_count = F.col("last_year") - F.col("first_year") + 1
     return between.withColumn("year_count", year_count).where(year_count > 0)

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.files import TemporaryFolder, unused_name
 
-_SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A refresh generates more classes than the default 100, and would compile some of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Finding copies holds a split's rows in memory, where they take seven times their stored size.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -28,10 +32,13 @@ _scratch_lock = threading.Lock()
 def build_session(
     name: str = "tallyport", master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
-    """Start a session in UTC; sizing is left to ``settings`` or to ``spark-submit``."""
-    settings = {**_SESSION_DEFAULTS, **(settings or {})}
-    builder = SparkSession.builder.appName(name).config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with SQL defaults that ``settings`` and ``spark-submit`` can override."""
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,6 +12,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # One damaged line with more fields than this fails the whole job; the default is 20,480.
+    "maxColumns": 500_000,
 }
 
 
@@ -39,7 +41,7 @@ def read_raw(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_raw`` reads back unchanged."""
-    df.write.csv(str(path), **CSV_OPTIONS)
+    df.write.options(**CSV_OPTIONS).csv(str(path))
 
 
 def infer_schema(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def unused_name(label: str) -> str:
     """A name that starts with ``label`` and that nothing else has."""
@@ -40,9 +43,9 @@ class Folder:
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
 
-    def _list(self, name: str) -> list:
+    def _list(self, name: str) -> Iterable:
         folder = self._child(name)
-        return list(self._files.listStatus(folder)) if self._files.exists(folder) else []
+        return self._files.listStatus(folder) if self._files.exists(folder) else []
 
     def uri(self, name: str = "") -> str:
         """The absolute URI of the folder or of something in it."""
@@ -52,18 +55,12 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         return sorted(status.getPath().getName() for status in self._list(subfolder))
 
-    def entries(self, subfolder: str = "") -> list[Entry]:
-        """What the folder holds, without the entries that Spark treats as hidden."""
-        found = [
-            Entry(
-                status.getPath().getName(),
-                status.isDirectory(),
-                datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
-            )
-            for status in self._list(subfolder)
-        ]
-        visible = (entry for entry in found if not entry.name.startswith(("_", ".")))
-        return sorted(visible, key=lambda entry: entry.name)
+    def entries(self, subfolder: str = "") -> Iterator[Entry]:
+        """What the folder holds, in any order, without the entries that Spark treats as hidden."""
+        for status in self._list(subfolder):
+            name, millis = status.getPath().getName(), status.getModificationTime()
+            if not name.startswith(("_", ".")):
+                yield Entry(name, status.isDirectory(), _EPOCH + timedelta(milliseconds=millis))
 
     def scanned_entry(self) -> Column:
         """The name of the entry that a row was scanned from, be it a file or a folder of parts."""

@@ -83,8 +83,8 @@ def read_drops(
     """Read drops as typed records tagged with ``source_file`` and ``drop_date``.
 
     Fields bind by exact header name, so files may order their columns as they like. Empty, absent
-    and ill-typed fields are null, surplus ones are ignored, and blank lines are skipped. Files
-    that share a header share a scan, which Spark splits by size.
+    and ill-typed fields are null and surplus ones are ignored. Lines of nothing but spaces and
+    control characters are skipped. Files that share a header share a scan, split by size.
     """
     paths_by_header = defaultdict(list)
     for drop in drops:

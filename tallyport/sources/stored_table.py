@@ -116,11 +116,12 @@ class StoredTable:
         self._commit(snapshot)
         return stored
 
-    def append(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add rows to an unpartitioned table without rewriting the ones it holds."""
+    def append(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+        """Add rows to an unpartitioned table without rewriting it; return a scan of those added."""
         kept = self._compatible_parts(df, [])
         version, part = self._write(df, [])
         self._commit(_snapshot(version, df, [*kept, part], [], notes))
+        return self.read(_snapshot(version, df, [part], [], notes))
 
     def replace_partitions(self, df: DataFrame, key: str, values: Iterable[Any] = ()) -> None:
         """Replace the partitions that ``df`` has rows for and leave the others untouched.

@@ -155,6 +155,7 @@ DAMAGED_LINES = [
     ",,,,,,,,",
     '"","","","","","","","",""',
     "7,Quelmara",
+    "7" + "," * 25_000,
     "7,Quelmara,North,2024,Ores,1.5,2,3,text,surplus,more",
     '7,Quelmara,North,2024,Ores,1.5,2,3,"left open, to the end',
     '7,"left ""open"", early,2024,Ores,1.5,2,3,text',

@@ -62,7 +62,7 @@ def test_a_listing_has_each_files_arrival_and_header(spark, landing):
     land(landing / "marked.csv", ["\N{BYTE ORDER MARK}a,b\r", "1,2\r"], "2026-01-02 03:04:05")
     land(landing / "empty.csv", [], "2026-01-03")
     land(landing / "_upload_in_progress", ["x"])
-    assert tuples(list_landing(spark, landing)) == [
+    assert sorted(tuples(list_landing(spark, landing))) == [
         ("empty.csv", datetime(2026, 1, 3), None),
         ("marked.csv", datetime(2026, 1, 2, 3, 4, 5), "a,b"),
     ]

@@ -114,6 +114,12 @@ def build_parser() -> ArgumentParser:
     intake.add_argument("landing", help="folder with the extract and the drops")
     intake.add_argument("register", help="CSV of the official country names")
     intake.add_argument("data_dir", help="new folder for the tables")
+    intake.add_argument(
+        "--unparsed-since",
+        type=date.fromisoformat,
+        default=date.max,
+        help="keep the drops that arrived from this day on as lines, to check their form",
+    )
 
     query = add(commands.query, _showing)
     query.add_argument("name", choices=named_queries(), metavar="name")

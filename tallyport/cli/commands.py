@@ -195,7 +195,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 def intake(spark: SparkSession, args: Namespace) -> None:
     """Build a data folder for the named queries from delivered CSV files."""
-    build_data_folder(spark, args.landing, args.register, args.data_dir)
+    build_data_folder(spark, args.landing, args.register, args.data_dir, args.unparsed_since)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

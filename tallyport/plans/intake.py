@@ -8,7 +8,6 @@ from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.runtime import materialize
 from tallyport.schema import RECORD_SCHEMA, REGISTER_SCHEMA
-from tallyport.sources import datasets
 from tallyport.sources.csv_files import read_raw
 from tallyport.sources.datasets import EXTRACT_FILE, table_path
 from tallyport.sources.files import Folder
@@ -40,11 +39,14 @@ def read_deliveries(
     return materialize(parse_lines(*read_drop_lines(spark, landing, first, last, schedule)))
 
 
-def build_data_folder(spark: SparkSession, landing: str, register: str, data_dir: str) -> None:
+def build_data_folder(
+    spark: SparkSession, landing: str, register: str, data_dir: str, unparsed_since: date = date.max
+) -> None:
     """Write the five tables from a landing folder and the CSV of the country register.
 
     The landing folder's ``trade_raw.csv`` is the extract. All its other files are taken for drops,
-    whatever their names, and are stored both as lines and as records. No table may exist yet.
+    whatever their names. They are stored as records, except that those which arrived on or after
+    ``unparsed_since`` stay lines, so that their form can be checked. No table may exist yet.
     """
     sources = {
         "export_records": (f"{landing}/{EXTRACT_FILE}", RECORD_SCHEMA),
@@ -55,7 +57,8 @@ def build_data_folder(spark: SparkSession, landing: str, register: str, data_dir
 
     listing = list_landing(spark, landing)
     listing.write.parquet(table_path(data_dir, "landing_files"))
-    drops = [entry.name for entry in Folder(spark, landing).entries() if entry.name != EXTRACT_FILE]
-    read_lines(spark, landing, drops).write.parquet(table_path(data_dir, "drop_lines"))
-    records = parse_lines(datasets.drop_lines(spark, data_dir), listing)
-    records.write.parquet(table_path(data_dir, "drop_records"))
+    drops = [entry for entry in Folder(spark, landing).entries() if entry.name != EXTRACT_FILE]
+    recent = {entry.name for entry in drops if entry.modified_at.date() >= unparsed_since}
+    read_lines(spark, landing, recent).write.parquet(table_path(data_dir, "drop_lines"))
+    earlier = read_lines(spark, landing, {entry.name for entry in drops} - recent)
+    parse_lines(earlier, listing).write.parquet(table_path(data_dir, "drop_records"))

@@ -96,7 +96,7 @@ def test_the_silver_stream_fills_with_the_values_fitted_before(tallyport, lake,
 
 def test_named_queries_run_on_a_folder_built_from_the_files(spark, tallyport, landing, tmp_path):
     register = land(tmp_path / "register.csv", ["country_name", "Quelmara"])
-    tallyport("intake", landing, register, tmp_path / "tables")
+    tallyport("intake", landing, register, tmp_path / "tables", "--unparsed-since", "2026-04-05")
     assert "bad_number" in tallyport("query", "csv_quarantine", tmp_path / "tables")
     tallyport("query", "row_count", tmp_path / "tables", "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(3,)]

@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, date, datetime
 
+from tallyport.drops.queries import drop_arrival_audit
 from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.plans.intake import build_data_folder, read_deliveries
 from tallyport.runtime import session_settings
@@ -110,13 +111,16 @@ def test_a_landing_folder_without_drops_gives_no_deliveries(spark, landing):
 def test_delivered_files_become_a_data_folder(spark, landing, tmp_path):
     land(landing / "trade_raw.csv", [HEADER, record(1)])
     land(landing / "trade_raw_01_01_2026.csv", [HEADER, "", record(2)], "2026-01-02 08:00")
+    land(landing / "trade_raw_02_01_2026.csv", [HEADER, "", record(3)], "2026-01-03 00:00")
     register = land(tmp_path / "register.csv", ["region,country_name", "North,Quelmara"])
     folder = str(tmp_path / "tables")
-    build_data_folder(spark, landing, register, folder)
+    build_data_folder(spark, landing, register, folder, unparsed_since=date(2026, 1, 3))
 
     lineage = ("trade_raw_01_01_2026.csv", 3, datetime(2026, 1, 2, 8))
     assert tuples(datasets.export_records(spark, folder)) == [(*record(1).values(),)]
     assert tuples(datasets.drop_records(spark, folder)) == [(*lineage, *record(2).values())]
     assert values(datasets.drop_lines(spark, folder), "line_no") == [2, 3]
-    assert values(datasets.landing_files(spark, folder), "header_line") == [HEADER, HEADER]
+    assert values(datasets.landing_files(spark, folder), "header_line") == [HEADER] * 3
+    arrived = drop_arrival_audit(spark, folder).where("status = 'ready'")
+    assert values(arrived, "row_count") == [1, 2]
     assert tuples(datasets.country_register(spark, folder)) == [("Quelmara", "North", None)]

@@ -1,7 +1,7 @@
 """Matching reported countries with the register of official names.
 
 The joins carry no broadcast hints: Spark broadcasts the register when it measures it to be small,
-and otherwise shuffles it.
+and otherwise shuffles it and splits the partitions of the largest exporters.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ def enrich_countries(records: DataFrame, register: DataFrame) -> DataFrame:
 
     Case and outer spaces are ignored. A record without a match stays and keeps its own region.
     """
-    names = official_names(register).withColumnRenamed("region", "official_region")
+    names = materialize(official_names(register)).withColumnRenamed("region", "official_region")
     matched = records.withColumn("spelling", spelling("country")).join(names, "spelling", "left")
     contradicts = F.col("region") != F.col("official_region")
     return matched.select(

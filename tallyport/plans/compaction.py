@@ -32,6 +32,8 @@ def compact(
     sizing = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        # More tasks mean more files, unless the rows are cut up by partition anyway.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(bool(keys)).lower(),
     }
     with session_settings(table.spark, sizing):
         return table.replace(

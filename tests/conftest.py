@@ -27,7 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": False,
     }
-    session = build_session("tallyport-tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("tallyport-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

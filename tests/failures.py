@@ -6,6 +6,9 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from tallyport.sources.files import Folder
 from tallyport.sources.lake import Lake
 from tallyport.sources.stored_table import StoredTable
@@ -25,6 +28,17 @@ def failing_writes(table: StoredTable, times: float = float("inf")) -> Iterator[
         yield
 
 
+def dying_once(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
 def forget_last_commit(lake: Lake) -> None:
     """Leave a stream's checkpoint as if the job had died just after writing its last batch."""
     last = max(Path(lake.root).glob("checkpoints/*/commits/[0-9]*"))

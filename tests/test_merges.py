@@ -50,7 +50,9 @@ def test_a_history_load_that_died_halfway_can_be_repeated(lake, awkward_dir, bat
     assert_matches_sql(history.read(), sql.RECORD_HISTORY, awkward_dir)
 
 
-def test_hot_ids_get_the_same_versions_when_worked_through_in_stretches(spark, awkward_dir):
+@pytest.mark.parametrize("listed_ids", [1, 1000])
+def test_hot_ids_get_the_same_versions_in_stretches(spark, awkward_dir, monkeypatch, listed_ids):
+    monkeypatch.setattr("tallyport.drops.versions._MAX_LISTED_IDS", listed_ids)
     drops = numbered(dated(drop_records(spark, awkward_dir)))
     assert_matches_sql(record_versions(drops, max_window_rows=6), sql.RECORD_HISTORY, awkward_dir)
 

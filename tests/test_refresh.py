@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 
 from tallyport.cleaning.sql import QUANTITY, RECORD, WITH_CLEANING
-from tallyport.plans import queries
+from tallyport.plans import layers, queries
 from tallyport.plans.reconciliation import layers_agree, summarize_layers
 from tallyport.plans.refresh import RefreshOptions, run_refresh
 from tallyport.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 from tallyport.sources.catalog import read_published
 from tests.comparison import assert_near_rank, assert_same_rows, sql_rows, tuples, values
-from tests.failures import failing_writes
+from tests.failures import dying_once, failing_writes
 from tests.made_up import HEADER, land, record
 
 # Made up so that any other order of the cleaning steps gives other figures.
@@ -109,6 +109,15 @@ def test_the_commonest_category_is_chosen_before_trimming(refresh, lake):
     assert values(lake.silver.read(), "product_category") == list("aaaabbbb")
 
 
+def test_lost_and_repeated_tasks_double_no_row_and_no_count(refresh, published, monkeypatch):
+    for name in ("repair_numbers", "finish_cleaning"):
+        step = getattr(layers, name)
+        monkeypatch.setattr(layers, name, lambda *args, step=step: dying_once(step(*args)))
+    _, silver, _ = refresh(WORKED_EXAMPLE, options=RefreshOptions(retries=0))
+    assert (silver.before["total_rows"], silver.after["total_rows"]) == (9, 8)
+    assert_same_rows(published(), WORKED_GOLD)
+
+
 def test_a_layer_that_fails_twice_is_retried_without_repeating_earlier_ones(
     refresh, lake, published
 ):

@@ -127,6 +127,13 @@ def test_compaction_keeps_every_row_in_one_file_per_year(spark, lake, awkward_di
     assert_same_rows(describe_years(lake.bronze), sql_rows(per_year, awkward_dir))
 
 
+def test_compaction_gathers_many_appended_batches_into_one_file(spark, lake):
+    for batch in range(3):
+        lake.silver.append(spark.range(200_000).selectExpr(f"xxhash64(id, {batch}) AS x"))
+    compacted = compact(lake.silver)
+    assert (compacted.count(), len(compacted.inputFiles())) == (600_000, 1)
+
+
 def test_compaction_splits_a_hot_partition_at_the_target_size(spark, lake):
     rows = spark.range(60_000, numPartitions=8)
     lake.bronze.replace(rows.selectExpr("xxhash64(id) AS x", "int(id > 9) AS year"))

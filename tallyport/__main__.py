@@ -1,7 +1,6 @@
 """Lets ``python -m tallyport`` and ``spark-submit`` start the command line."""
 
-import sys
-
 from tallyport.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyport.functions.checks import has_token, is_missing, is_negative
 from tallyport.functions.numbers import known, sum_or_zero
 from tallyport.functions.repairs import (
-    UNIT_SUFFIX,
     normalize_country,
     normalize_label,
     normalize_name,
@@ -17,6 +16,7 @@ from tallyport.operators.duplicates import count_copies, drop_exact_duplicates
 from tallyport.operators.medians import column_medians
 from tallyport.operators.profiling import null_profile
 from tallyport.runtime import materialize
+from tallyport.schema import UNIT_SUFFIX
 
 
 def count_repairs(raw: DataFrame) -> DataFrame:

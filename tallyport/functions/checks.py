@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyport.functions.columns import ColumnOrName, column
-from tallyport.schema import LAST_YEAR
+from tallyport.schema import LAST_YEAR, UNIT_WORD
 
 
 def is_negative(amount: ColumnOrName = "export_value_usd") -> Column:
@@ -19,7 +19,7 @@ def is_future_year(year: ColumnOrName = "year", max_year: int = LAST_YEAR) -> Co
     return year.isNotNull() & (year > max_year)
 
 
-def has_token(text: ColumnOrName = "quantity", token: str = "units") -> Column:
+def has_token(text: ColumnOrName = "quantity", token: str = UNIT_WORD) -> Column:
     """The value, as text, contains ``token`` in exactly that case."""
     text = column(text).cast("string")
     return text.isNotNull() & text.contains(token)

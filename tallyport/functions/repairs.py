@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.columns import ColumnOrName, column
 from tallyport.functions.numbers import DECIMAL_PATTERN
-from tallyport.schema import UNKNOWN
-
-UNIT_SUFFIX = " units"
+from tallyport.schema import UNIT_SUFFIX, UNKNOWN
 
 
 def parse_number(text: ColumnOrName, strip: str = UNIT_SUFFIX) -> Column:

@@ -52,8 +52,7 @@ def unseen_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
     enough to broadcast. The final comparison is on the values themselves.
     """
     fingerprint = F.xxhash64(*map(column, batch.columns)).alias("_fingerprint")
-    distinct = drop_exact_duplicates(batch)
     suspects = seen.select(*map(column, batch.columns), fingerprint).join(
-        distinct.select(fingerprint), "_fingerprint", "left_semi"
+        batch.select(fingerprint).distinct(), "_fingerprint"
     )
-    return join_groups(distinct, suspects, batch.columns, "left_anti")
+    return join_groups(drop_exact_duplicates(batch), suspects, batch.columns, "left_anti")

@@ -81,6 +81,10 @@ GOLD_KEYS = ("country", "year", "product_category")
 FIRST_YEAR = 2018
 LAST_YEAR = 2024
 
+# A quantity with this word in it breaks a quality rule, but cleaning removes only the exact suffix.
+UNIT_WORD = "units"
+UNIT_SUFFIX = " units"
+
 # Stands in for a missing country, and for a missing category when no other is known.
 UNKNOWN = "Unknown"
 

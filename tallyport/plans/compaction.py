@@ -23,7 +23,7 @@ def compact(
 
     Rebalancing gathers a small partition into one task and splits a hot one over many. The new
     copy takes over only once its row count has been checked, so a stop at any point leaves a
-    complete table.
+    complete table. Do not partition by text that may be empty: Spark reads that back as null.
     """
     snapshot = table.current()
     rows = table.read(snapshot)

@@ -1,8 +1,7 @@
 """Keeping gold current batch by batch, without rebuilding it from all history."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import finish_cleaning, repair_numbers
 from tallyport.cleaning.statistics import store_fill_statistics, stored_fills
@@ -19,8 +18,9 @@ SUBTOTALS_TABLE = "gold/trade_subtotals"
 class IncrementalGold:
     """Gold in which every distinct raw record counts once, with fills fixed by the extract.
 
-    A ledger holds the records loaded so far, one part per batch. The stored subtotals note how many
-    parts they include, so a merge that dies between its two writes is completed by the next.
+    A ledger holds the records loaded so far with the numbers of their batches. The stored subtotals
+    note the last batch they include, so a merge that dies between its two writes is completed by
+    the next.
     """
 
     def __init__(self, lake: Lake):
@@ -30,17 +30,20 @@ class IncrementalGold:
 
     def load_extract(self, extract: DataFrame) -> None:
         """Start over: store the extract's records, its fill values and its groups."""
-        records = self._ledger.replace(drop_exact_duplicates(extract.select(*RECORD_COLUMNS)))
+        distinct, notes = drop_exact_duplicates(extract.select(*RECORD_COLUMNS)), {"batch_no": 0}
+        records = self._ledger.replace(distinct.withColumn("batch_no", F.lit(0)), notes=notes)
         store_fill_statistics(repair_numbers(records), self._lake)
-        self._subtotals.replace(self._summed(records), notes={"parts_included": 1})
+        self._subtotals.replace(self._summed(records), notes=notes)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add a batch's new records to their groups; a batch that comes again changes nothing."""
-        self._ledger.append(unseen_rows(deliveries.select(*RECORD_COLUMNS), self._ledger.read()))
-        ledger = self._ledger.current()
-        pending = replace(ledger, parts=ledger.parts[self._subtotals.note("parts_included") :])
-        merged = add_up(self._subtotals.read(), self._summed(self._ledger.read(pending)))
-        self._subtotals.replace(merged, notes={"parts_included": len(ledger.parts)})
+        batch_no = self._ledger.note("batch_no", 0) + 1
+        new = unseen_rows(deliveries.select(*RECORD_COLUMNS), self._ledger.read())
+        self._ledger.append(new.withColumn("batch_no", F.lit(batch_no)), {"batch_no": batch_no})
+
+        pending = self._ledger.read().where(F.col("batch_no") > self._subtotals.note("batch_no"))
+        merged = add_up(self._subtotals.read(), self._summed(pending))
+        self._subtotals.replace(merged, notes={"batch_no": batch_no})
 
     def publish(self, table: str | None) -> DataFrame:
         """Replace gold with the merged groups, publish it if ``table`` names it, and return it."""

@@ -30,13 +30,13 @@ class MergedTable:
             rows = changes.unionByName(self.stored.read())
             self.stored.replace(self.resolve(rows).select(changes.columns), notes=notes)
         else:
-            self.stored.append(changes, notes)
+            self.stored.append(changes, {**(notes or {}), "has_pending": self.stored.exists()})
 
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot = self.stored.current()
         rows = self.stored.read(snapshot)
-        return self.resolve(rows) if len(snapshot.parts) > 1 else rows
+        return self.resolve(rows) if snapshot.notes.get("has_pending") else rows
 
     def _is_due(self) -> bool:
         if not self.stored.exists():

@@ -8,12 +8,14 @@ from tallyport.drops.sql import DATED
 from tallyport.drops.versions import record_versions
 from tallyport.plans import sql
 from tallyport.plans.batches import arrival_batches
+from tallyport.plans.compaction import compact
 from tallyport.plans.history import HISTORY_TABLE, LOG_TABLE, RecordHistory
-from tallyport.plans.incremental_gold import SUBTOTALS_TABLE, IncrementalGold
+from tallyport.plans.incremental_gold import LEDGER_TABLE, SUBTOTALS_TABLE, IncrementalGold
 from tallyport.plans.upsert import RecordTable
 from tallyport.sources.datasets import drop_records, export_records
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows, values
 from tests.failures import failing_writes
+from tests.made_up import record, records
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,12 @@ def test_a_gold_merge_that_died_between_its_writes_is_completed_by_the_next(
         IncrementalGold(lake).merge(batches[1])
     IncrementalGold(lake).publish(table_name)
     assert_matches_sql(spark.table(table_name), sql.GOLD_INCREMENTAL_MERGE, awkward_dir)
+
+
+def test_gold_merges_go_on_after_the_ledger_was_compacted(spark, lake):
+    gold = IncrementalGold(lake)
+    gold.load_extract(records(spark, [record(1)]))
+    gold.merge(records(spark, [record(2)]))
+    compact(lake.table(LEDGER_TABLE))
+    gold.merge(records(spark, [record(2), record(3)]))
+    assert values(gold.publish(table=None), "transaction_count") == [3]

@@ -96,10 +96,19 @@ def test_publishing_never_replaces_a_table_that_owns_its_data(spark, lake, table
     assert spark.table(table_name).count() == 5
 
 
-def test_merged_changes_are_folded_in_once_too_many_wait(spark, lake):
-    def highest(rows):
-        return rows.groupBy("key").agg(F.max("version").alias("version"))
+def highest(rows):
+    return rows.groupBy("key").agg(F.max("version").alias("version"))
+
+
+def test_changes_that_still_wait_are_applied_after_a_compaction_too(spark, lake):
+    table = MergedTable(lake.silver, highest)
+    for version in range(2):
+        table.merge(frame(spark, [(0, version)], "key int, version int"))
+    compact(table.stored)
+    assert tuples(table.read()) == [(0, 1)]
 
+
+def test_merged_changes_are_folded_in_once_too_many_wait(spark, lake):
     table = MergedTable(lake.silver, highest, max_pending_share=100, max_pending_batches=2)
     parts = []
     for version in range(4):

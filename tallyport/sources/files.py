@@ -83,12 +83,12 @@ class Folder:
             stream.close()
         return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Create a small file that becomes visible whole or not at all."""
         target, draft = self._child(name), self._child(f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

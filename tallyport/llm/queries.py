@@ -5,6 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyport.llm import tables
 from tallyport.llm.language import fit_language_model, with_language
+from tallyport.llm.packing import cut_pieces, place_pieces
+from tallyport.llm.piece_codec import with_piece_ids
+from tallyport.llm.secret_scan import (
+    BASE_RULES,
+    NOVEL,
+    SecretScanner,
+    common_identifier_words,
+    with_secrets,
+)
+from tallyport.llm.token_counts import with_token_counts
+from tallyport.llm.token_ids import with_token_ids
+from tallyport.llm.toxicity import fit_toxicity_model, with_toxicity
+
+END_OF_DOCUMENT_ID = 2
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,5 +30,67 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; the labels of a fifth of them are held out from training."""
+    docs, held_out = tables.documents(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity_model(docs, tables.labels(spark, data_dir).where(~held_out))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secret spans, with counts and a digest of those of a well-known form."""
+    docs = tables.documents(spark, data_dir)
+    scanned = with_secrets(docs, SecretScanner(common_identifier_words(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_RULES],
+        F.sha2(listed(of_kinds(*BASE_RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(NOVEL)).cast("long").alias("n_novel"),
+        F.array_max("secrets.novelty").alias("max_novelty"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many SentencePiece tokens every document has."""
+    model_file = tables.tokenizer_file(tables.PIECE_MODEL)
+    counted = with_token_counts(tables.documents(spark, data_dir), model_file)
+    return counted.select("doc_id", "n_tokens")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them restores its text."""
+    model_file = tables.tokenizer_file(tables.PIECE_MODEL)
+    encoded = with_piece_ids(tables.documents(spark, data_dir), model_file)
+    count = F.size("piece_ids").cast("long")
+    return encoded.select("doc_id", count.alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens."""
+    return packing_layout(tables.documents(spark, data_dir))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """One row per piece of ``docs``, with its place and a checksum instead of its ids."""
+    tokenized = with_token_ids(docs, tables.tokenizer_file(tables.WORD_TOKENIZER), by_word=True)
+    pieces = cut_pieces(tokenized, END_OF_DOCUMENT_ID)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -9,9 +9,10 @@ constant factor, so a chain of n nodes takes about log n passes, each smaller th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``edges`` (``left``, ``right``); loops are ignored.
 

@@ -5,6 +5,8 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,7 @@ _SQL_DEFAULTS = {
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_stored_steps: ContextVar[list[TemporaryFolder]] = ContextVar("stored_steps")
 
 
 def build_session(
@@ -79,7 +82,35 @@ def materialize(df: DataFrame) -> DataFrame:
     otherwise free to split the partitions of hot keys, which it cannot do when a join reuses the
     partitioning of an aggregate.
     """
-    return _written(df, scratch_path(df.sparkSession, "step"))
+    folder = TemporaryFolder(df.sparkSession, _scratch_root(df.sparkSession), "step")
+    _stored_steps.get([]).append(folder)
+    return _written(df, f"{folder.path}/rows")
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """When ``job`` ends, remove the steps it materialized, but for those that its result reads.
+
+    For jobs that return one DataFrame, or something that holds none.
+    """
+
+    @wraps(job)
+    def freeing(*args: P.args, **kwargs: P.kwargs) -> R:
+        steps, result = [], None
+        outer = _stored_steps.set(steps)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _stored_steps.reset(outer)
+            files = result.inputFiles() if steps and isinstance(result, DataFrame) else []
+            still_read = {part for file in files for part in file.split("/")}
+            for step in steps:
+                if step.name in still_read:
+                    _stored_steps.get([]).append(step)
+                else:
+                    step.remove()
+
+    return freeing
 
 
 @contextmanager
@@ -100,7 +131,8 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

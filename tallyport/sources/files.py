@@ -99,7 +99,8 @@ class TemporaryFolder(Folder):
     """A new folder with a random name below ``parent``: the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{unused_name(label)}")
+        self.name = unused_name(label)
+        super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.llm import tables
+from tallyport.llm.chat_windows import format_windows, read_back
+from tallyport.llm.exact_search import exact_top_k
+from tallyport.llm.graph_search import build_graph_index, search_graph_index
+from tallyport.llm.jaccard_join import JaccardJoin
 from tallyport.llm.language import fit_language_model, with_language
 from tallyport.llm.packing import cut_pieces, place_pieces
 from tallyport.llm.piece_codec import with_piece_ids
@@ -17,6 +21,8 @@ from tallyport.llm.secret_scan import (
 from tallyport.llm.token_counts import with_token_counts
 from tallyport.llm.token_ids import with_token_ids
 from tallyport.llm.toxicity import fit_toxicity_model, with_toxicity
+from tallyport.llm.vector_tiles import is_finite
+from tallyport.runtime import frees_scratch, materialize
 
 END_OF_DOCUMENT_ID = 2
 
@@ -42,6 +48,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, by five-word shingles and a similarity of 0.75."""
+    return JaccardJoin(tables.documents(spark, data_dir)).classes()
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secret spans, with counts and a digest of those of a well-known form."""
     docs = tables.documents(spark, data_dir)
@@ -92,5 +104,45 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format ``turns`` and sum up what can be read back from each conversation's windows.
+
+    A digest cannot be put together from parts, so unlike the formatting, this check holds the text
+    of a conversation in one row.
+    """
+    lines = F.transform("new_turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    window = F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text")
+    conversations = read_back(format_windows(turns)).groupBy("conv_id").agg(
+        F.sum(F.size("new_turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(window)).alias("windows"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("windows.lines", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("windows.loss_text", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").cast("long").alias("n_windows"),
+    )
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact top 5 among all other vectors for every fiftieth one, in 256ths."""
+    in_256ths = F.transform("embedding", lambda value: F.floor(value.cast("double") * 256))
+    usable = tables.embeddings(spark, data_dir).where(is_finite(F.col("embedding")))
+    vectors = usable.withColumn("embedding", in_256ths)
+    return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest found among all other non-zero vectors for every hundredth one."""
+    vectors = tables.embeddings(spark, data_dir).where(F.exists("embedding", lambda x: x != 0))
+    index = materialize(build_graph_index(vectors))
+    return search_graph_index(vectors.where(F.col("vec_id") % 100 == 0), index, k=10)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,13 +1,12 @@
 """Predicting missing product categories with naive Bayes over a record's words and traits.
 
-Training is one aggregate of whole-number counts, so it is exact and repeatable. Hashing fixes the
-model's size, whatever the vocabulary, and prediction needs no shuffle.
+The model is a table of whole-number counts per label and clue, so it is exact, repeatable and as
+large as the labels and the vocabulary make it. Each clue of a record nominates the label with which
+it occurs most, and the nominees are scored on all the record's clues through joins with that table.
 """
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +15,15 @@ from tallyport.functions.numbers import positive
 from tallyport.functions.repairs import normalize_label, spelling
 from tallyport.learning.holdout import HELD_OUT, TRAINING, LearnedFill, row_role
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import materialize
+from tallyport.runtime import concurrently, frees_scratch, materialize
 from tallyport.schema import UNKNOWN
 
 log = logging.getLogger(__name__)
 
-_HASH_BUCKETS = 2**14
-# With the buckets, this bounds the model at 64 MB. Rarer labels are typing errors, not categories.
-_MAX_CLASSES = 512
 _SMOOTHING = 0.03
 _PRICE_BANDS_PER_DOUBLING = 2
+# Logarithms are summed as whole millionths, so that the order of the sum cannot break a tie.
+_LOG_UNIT = 1e6
 
 
 def _clues() -> Column:
@@ -36,6 +34,7 @@ def _clues() -> Column:
     return F.concat(words, F.array(*traits))
 
 
+@frees_scratch
 def predict_categories(raw: DataFrame) -> LearnedFill:
     """Predict the category of unlabelled and held-out records; the scores are accuracies."""
     label = F.nullif(normalize_label("product_category"), F.lit(""))
@@ -53,37 +52,48 @@ def predict_categories(raw: DataFrame) -> LearnedFill:
     )
     training, unseen = rows.where(role == TRAINING), rows.where(role != TRAINING)
     by_frequency = training.groupBy(actual).count().orderBy(F.desc("count"), actual)
-    classes = [row["actual_category"] for row in by_frequency.take(_MAX_CLASSES)] or [UNKNOWN]
+    commonest = next((row["actual_category"] for row in by_frequency.take(1)), UNKNOWN)
 
+    predicted = F.coalesce("label", F.lit(commonest)).alias("predicted_category")
     predictions = materialize(
-        _classify(training, unseen, classes).select(
-            "record_id", "description", "row_role", "actual_category", "predicted_category"
-        )
+        unseen.withColumn("case", F.xxhash64("description", "sender", "price_band"))
+        .transform(_with_likeliest_label, training)
+        .select("record_id", "description", "row_role", "actual_category", predicted)
     )
-    guesses = (F.col("predicted_category"), F.lit(classes[0]))
+    guesses = (F.col("predicted_category"), F.lit(commonest))
     held_out = predictions.where(role == HELD_OUT)
     scores = held_out.agg(*[F.avg((guess == actual).cast("int")) for guess in guesses]).first()
     log.info("Held-out accuracy: %s learned, %s with the commonest category", *scores)
     return LearnedFill(predictions, *scores)
 
 
-def _classify(training: DataFrame, unseen: DataFrame, classes: list[str]) -> DataFrame:
-    if len(classes) == 1:
-        return unseen.withColumn("predicted_category", F.lit(classes[0]))
-    names = F.lit(classes)
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASH_BUCKETS)
-    # Naive Bayes only adds up its examples, so one weighted example per class and clue will do.
-    tallies = (
-        training.select("actual_category", F.explode(_clues()).alias("clue"))
-        .groupBy("actual_category", "clue")
-        .count()
-        .withColumn("label", F.array_position(names, F.col("actual_category")) - 1)
-        .where(F.col("label") >= 0)
+def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the ``label`` of each ``case``; null if none of its clues was seen in training."""
+    clues = F.transform(_clues(), lambda clue: F.xxhash64(clue)).alias("clues")
+    examples = training.select(F.col("actual_category").alias("label"), F.explode(clues).alias("clue"))
+    tallies, cases = concurrently(
+        unseen.sparkSession,
+        lambda: materialize(examples.groupBy("label", "clue").count()),
+        lambda: materialize(unseen.select("case", clues).distinct()),
     )
-    bayes = NaiveBayes(
-        smoothing=_SMOOTHING, weightCol="count", probabilityCol="", rawPredictionCol=""
+    nominations = tallies.groupBy("clue").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    totals = tallies.groupBy("label").agg(F.sum("count").alias("total"))
+    nominations, totals = materialize(nominations), materialize(totals)
+
+    each_clue = F.explode("clues").alias("clue")
+    nominees = cases.select("*", each_clue).join(nominations, "clue").drop("clue").distinct()
+    smoothed = F.coalesce("count", F.lit(0)) + _SMOOTHING
+    likelihood = smoothed / (F.col("total") + _SMOOTHING * nominations.count())
+    scores = (
+        nominees.join(totals, "label")
+        .select("case", "label", "total", each_clue)
+        .join(tallies, ["label", "clue"], "left")
+        .groupBy("case", "label")
+        .agg((_log(F.max("total")) + F.sum(_log(likelihood))).alias("score"))
     )
-    model = bayes.fit(hashing.transform(tallies.withColumn("clues", F.array("clue"))))
-    classified = model.transform(hashing.transform(unseen.withColumn("clues", _clues())))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return classified.withColumn("predicted_category", predicted)
+    best = scores.groupBy("case").agg(F.max(F.struct("score", "label"))["label"].alias("label"))
+    return unseen.join(materialize(best), "case", "left")
+
+
+def _log(number: Column) -> Column:
+    return F.floor(F.log(number) * _LOG_UNIT)

@@ -1,39 +1,46 @@
 """Peer segments of countries with a similar mix of exports, by k-means."""
 
+import math
 from functools import partial
 from itertools import batched
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyport.functions.numbers import known
-from tallyport.runtime import concurrently, materialize
+from tallyport.operators.running_totals import with_running_total
+from tallyport.runtime import concurrently, frees_scratch, materialize
 
-# The centres are dense vectors held by every task, which bounds the length of a mix.
-_MAX_CATEGORIES = 100_000
-_MAX_ITERATIONS = 500
+# No limit in effect: k-means always comes to rest.
+_MAX_ITERATIONS = 2**31 - 1
 _RUNS_AT_ONCE = 3
 _MAX_RUNS = 21
-# Seeding samples each partition, so a fixed layout and fixed digits make every run the same.
-_PARTITIONS = 4
+# Seeding samples each partition, so layout and digits must follow from the data alone.
+_SHARES_PER_PARTITION = 250_000
 _DIGITS = 12
 
 
+@frees_scratch
 def segment_exporters(baskets: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Assign each country in ``export_baskets`` to a segment, with its distance from the centre.
 
     Iteration runs until no country moves, so each centre is the mean of its segment and each
     country is nearest to its own. All segments are used, provided that many mixes differ.
     """
-    mixes = materialize(_mix_vectors(materialize(baskets)))
+    shares = _numbered_shares(baskets)
+    entries = F.sort_array(F.collect_list(F.struct("category_no", "share")))
+    mixes = materialize(shares.groupBy("country_name").agg(entries.alias("mix")))
+    share_count, last_category = shares.agg(F.count("*"), F.max("category_no")).first()
+    features = _sparse_vector(F.col("mix"), (last_category or 0) + 1)
     points = (
         mixes.groupBy("mix")
         .agg(F.count("*").alias("countries"))
-        .repartition(_PARTITIONS, "mix")
+        .repartition(max(1, math.ceil(share_count / _SHARES_PER_PARTITION)), "mix")
         .sortWithinPartitions("mix")
-        .withColumn("features", array_to_vector("mix"))
+        .select("countries", features.alias("features"))
         .cache()
     )
     try:
@@ -43,28 +50,48 @@ def segment_exporters(baskets: DataFrame, segments: int = 6, seed: int = 0) -> D
         points.unpersist()
 
     if model is None:
-        assigned, centre = mixes.withColumn("segment_id", F.lit(0)), F.col("mix")
+        assigned = mixes.withColumn("segment_id", F.lit(0))
     else:
-        assigned = model.transform(mixes.withColumn("features", array_to_vector("mix")))
-        centres = F.array(*[F.lit(centre) for centre in model.clusterCenters()])
-        centre = F.get(centres, F.col("segment_id"))
-    squares = F.zip_with("mix", centre, lambda share, usual: (share - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.select("country_name", "segment_id", distance.alias("centre_distance"))
-
-
-def _mix_vectors(baskets: DataFrame) -> DataFrame:
-    categories = baskets.select("product_category").distinct()
-    if categories.count() > _MAX_CATEGORIES:
-        raise ValueError(f"Over {_MAX_CATEGORIES} categories: map them to a coarser list first.")
-    ordered = categories.agg(F.sort_array(F.collect_list("product_category"))).scalar()
-    entry = F.struct("product_category", F.round(known("share"), _DIGITS))
-    mix = F.transform("categories", lambda name: F.coalesce(F.col("shares")[name], F.lit(0.0)))
+        assigned = model.transform(mixes.withColumn("features", features))
+    members = materialize(assigned.select("country_name", "segment_id"))
+    return materialize(_centre_distances(shares, members))
+
+
+def _numbered_shares(baskets: DataFrame) -> DataFrame:
+    share = F.round(known("share"), _DIGITS).alias("share")
+    shares = materialize(baskets.select("country_name", "product_category", share).fillna(0.0))
+    categories = shares.select("product_category", F.lit(1).alias("one")).distinct()
+    numbers = with_running_total(categories, [], "product_category", "one").select(
+        "product_category", (F.col("running_total") - 1).cast("int").alias("category_no")
+    )
+    return materialize(shares.join(numbers, "product_category").drop("product_category"))
+
+
+def _sparse_vector(mix: Column, size: int) -> Column:
+    """By way of JSON, the only built-in route from arrays to a sparse vector."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": mix.category_no, "values": mix.share}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def _centre_distances(shares: DataFrame, members: DataFrame) -> DataFrame:
+    """Each country's distance, from its own shares and the part of the centre that it lacks."""
+    rows, usual = shares.join(members, "country_name"), F.col("usual")
+    centres = (
+        rows.join(members.groupBy("segment_id").count(), "segment_id")
+        .groupBy("segment_id", "category_no")
+        .agg((F.sum("share") / F.max("count")).alias("usual"))
+    )
+    wholes = centres.groupBy("segment_id").agg(
+        F.sum(usual**2).alias("squares"), F.count("*").alias("categories")
+    )
+    lacked = F.when(F.count("*") < F.max("categories"), F.max("squares") - F.sum(usual**2))
+    squared = F.sum((F.col("share") - usual) ** 2) + F.greatest(lacked, F.lit(0.0))
     return (
-        baskets.groupBy("country_name")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
-        .withColumn("categories", ordered)
-        .select("country_name", mix.alias("mix"))
+        rows.join(centres, ["segment_id", "category_no"])
+        .join(wholes, "segment_id")
+        .groupBy("country_name", "segment_id")
+        .agg(F.round(F.sqrt(squared), _DIGITS).alias("centre_distance"))
     )
 
 

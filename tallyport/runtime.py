@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from dataclasses import is_dataclass
 from functools import wraps
 from typing import Any
 
@@ -25,6 +26,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Finding copies holds a split's rows in memory, where they take seven times their stored size.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Spares a task that writes to only a few partitions from sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 _scratch_roots: dict[str, str] = {}
@@ -90,7 +93,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     """When ``job`` ends, remove the steps it materialized, but for those that its result reads.
 
-    For jobs that return one DataFrame, or something that holds none.
+    The result may be a DataFrame or a dataclass with some; anything else must hold none.
     """
 
     @wraps(job)
@@ -102,8 +105,7 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
             return result
         finally:
             _stored_steps.reset(outer)
-            files = result.inputFiles() if steps and isinstance(result, DataFrame) else []
-            still_read = {part for file in files for part in file.split("/")}
+            still_read = _folders_read(result) if steps else set()
             for step in steps:
                 if step.name in still_read:
                     _stored_steps.get([]).append(step)
@@ -113,6 +115,20 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     return freeing
 
 
+def _folders_read(result: Any) -> set[str]:
+    values = vars(result).values() if is_dataclass(result) else [result]
+    frames = [value for value in values if isinstance(value, DataFrame)]
+    return {name for df in frames for file in _files_read(df) for name in file.split("/")}
+
+
+def _files_read(df: DataFrame) -> list[str]:
+    """``inputFiles``, which overlooks subqueries, together with the files that those read."""
+    spark, plans = df.sparkSession, df._jdf.queryExecution().analyzed().subqueriesAll()
+    as_frame = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows
+    subqueries = [as_frame(spark._jsparkSession, plans.apply(at)) for at in range(plans.size())]
+    return [file for frame in (df, *subqueries) for file in frame.inputFiles()]
+
+
 @contextmanager
 def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, after which the copy's space is freed."""

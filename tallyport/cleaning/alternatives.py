@@ -12,9 +12,10 @@ from tallyport.functions.repairs import parse_number
 from tallyport.operators.duplicates import count_copies, drop_exact_duplicates
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import column_medians, group_medians
-from tallyport.runtime import concurrently, materialize, temporary_copy
+from tallyport.runtime import concurrently, frees_scratch, materialize, temporary_copy
 from tallyport.schema import LAST_YEAR
 from tallyport.sources.lake import Lake
+from tallyport.sources.stored_table import require_row_count
 
 UNUSABLE_TABLE = "quarantine/unusable_records"
 
@@ -32,6 +33,7 @@ def dedupe_repaired(raw: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def fill_from_peers(raw: DataFrame) -> DataFrame:
     """Fill missing amounts with the exact median of the closest peers that have any.
 
@@ -94,10 +96,8 @@ def build_strict_silver(raw: DataFrame, lake: Lake, max_year: int = LAST_YEAR) -
             lambda: lake.table(UNUSABLE_TABLE).replace(judged.where(~is_usable)),
             judged.count,
         )
-        accepted = lake.silver.replace(
-            repair(judged.where(is_usable).drop("reasons")),
-            expected_rows=distinct_rows - quarantined.count(),
-        )
+        accepted = lake.silver.replace(repair(judged.where(is_usable).drop("reasons")))
+    require_row_count(accepted, distinct_rows - quarantined.count())
     both = accepted.withColumn("status", F.lit("accepted")).unionByName(
         repair(quarantined).withColumn("status", F.lit("quarantined")), allowMissingColumns=True
     )

@@ -119,3 +119,8 @@ def country_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of transaction numbers that stand for one shipment."""
     return shipments.cluster_resubmissions(export_records(spark, data_dir))
+
+
+def shipment_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per shipment, made from all its versions and resubmissions."""
+    return shipments.consolidate_shipments(export_records(spark, data_dir), Lake.temporary(spark))

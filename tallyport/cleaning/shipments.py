@@ -1,13 +1,31 @@
-"""Transaction numbers that stand for the same shipment."""
+"""Transaction numbers that stand for the same shipment, and one master record for each."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.repairs import normalize_label, parse_number, repair_sign, spelling
+from tallyport.cleaning.records import repair_numbers
+from tallyport.drops.corrections import numbered, unnumbered
+from tallyport.functions.numbers import known
+from tallyport.functions.repairs import (
+    normalize_label,
+    normalize_name,
+    parse_number,
+    repair_sign,
+    spelling,
+)
 from tallyport.operators.components import connected_components
-from tallyport.runtime import materialize
+from tallyport.operators.duplicates import drop_exact_duplicates
+from tallyport.runtime import concurrently, frees_scratch, materialize
+from tallyport.schema import CONTENT_COLUMNS, RECORD_COLUMNS
+from tallyport.sources.lake import Lake
+
+MASTERS_TABLE = "silver/shipments"
+SHIPMENT_IDS_TABLE = "silver/shipment_ids"
 
 
+@frees_scratch
 def cluster_resubmissions(raw: DataFrame) -> DataFrame:
     """Group the ids that chains of resubmissions and corrections connect.
 
@@ -37,3 +55,65 @@ def cluster_resubmissions(raw: DataFrame) -> DataFrame:
         F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"),
     )
+
+
+@frees_scratch
+def consolidate_shipments(raw: DataFrame, lake: Lake) -> DataFrame:
+    """Store and return one master record per shipment, and store each id's ``shipment_id``.
+
+    A shipment is a cluster of resubmissions, another id with all its rows, or a row without an id.
+    It has its smallest id, and in every other column the commonest value of its repaired rows, so
+    versions fill each other's gaps. Ties go to the smallest value.
+    """
+    rows, clusters = concurrently(
+        lake.spark,
+        lambda: materialize(_repaired(drop_exact_duplicates(raw.select(*RECORD_COLUMNS)))),
+        lambda: materialize(cluster_resubmissions(raw).drop("cluster_size")),
+    )
+    versions = (
+        numbered(rows)
+        .join(clusters, "record_id", "left")
+        .withColumn("shipment_id", F.coalesce("cluster_id", "record_id"))
+    )
+    sizes = versions.groupBy("shipment_id").agg(
+        F.count("*").alias("version_count"), F.count_distinct("record_id").alias("id_count")
+    )
+    ids = versions.select("record_id", "shipment_id").distinct()
+    revised, _ = concurrently(
+        lake.spark,
+        partial(materialize, sizes.where(F.col("version_count") > 1)),
+        partial(lake.table(SHIPMENT_IDS_TABLE).replace, ids),
+    )
+
+    # Most shipments have one version, which needs no vote.
+    voted = _commonest_values(versions.join(revised, "shipment_id", "left_semi"))
+    merged = voted.join(revised, "shipment_id").withColumnRenamed("shipment_id", "record_id")
+    single = versions.join(revised, "shipment_id", "left_anti").select(rows.columns)
+    counts = {"version_count": F.lit(1), "id_count": F.col("record_id").isNotNull().cast("int")}
+    masters = merged.unionByName(single.union(unnumbered(rows)).withColumns(counts))
+    return lake.table(MASTERS_TABLE).replace(masters)
+
+
+def _repaired(raw: DataFrame) -> DataFrame:
+    """Repaired but not filled; NaN and empty text are null."""
+    texts = {
+        "country": normalize_name("country"),
+        "region": F.col("region"),
+        "product_category": normalize_label("product_category"),
+        "description": F.col("description"),
+    }
+    return repair_numbers(raw).withColumns(
+        {name: F.nullif(text, F.lit("")) for name, text in texts.items()}
+        | {name: known(name) for name in ("export_value_usd", "growth_rate_pct")}
+    )
+
+
+def _commonest_values(versions: DataFrame) -> DataFrame:
+    """Votes are counted per column and value first, so no task holds all versions of a shipment."""
+    ballots = [["shipment_id", name] for name in CONTENT_COLUMNS]
+    votes = versions.groupingSets(ballots, "shipment_id", *CONTENT_COLUMNS).count()
+    winners = [
+        F.min(F.when(F.col(name).isNotNull(), F.struct(-F.col("count"), name)))[name].alias(name)
+        for name in CONTENT_COLUMNS
+    ]
+    return votes.groupBy("shipment_id").agg(*winners)

@@ -228,3 +228,25 @@ reached(record_id, other) AS (
     SELECT here, here FROM links
     UNION SELECT record_id, there FROM reached JOIN links ON other = here)
 SELECT record_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY 1"""
+
+
+def _commonest(name: str) -> str:
+    return f"""(SELECT {name} FROM versions WHERE shipment = own.shipment AND {name} IS NOT NULL
+                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {name}"""
+
+
+SHIPMENT_CONSOLIDATION = f"""
+WITH versions AS MATERIALIZED (
+    SELECT record_id, nullif({title_case("country")}, '') AS country, nullif(region, '') AS region,
+           year, nullif({CATEGORY}, '') AS product_category,
+           {known("abs(export_value_usd)")} AS export_value_usd, {QUANTITY} AS quantity,
+           {known("growth_rate_pct")} AS growth_rate_pct, nullif(description, '') AS description,
+           coalesce(cluster_id::VARCHAR, record_id::VARCHAR, '#' || row_number() OVER ()) AS shipment
+    FROM (SELECT DISTINCT {RECORD} FROM export_records)
+    LEFT JOIN ({DUPLICATE_CLUSTERS}) USING (record_id)),
+own AS (
+    SELECT shipment, min(record_id) AS record_id, count(*) AS version_count,
+           count(DISTINCT record_id) AS id_count
+    FROM versions GROUP BY 1)
+SELECT record_id, {", ".join(map(_commonest, RECORD.split(", ")[1:]))}, version_count, id_count
+FROM own"""

@@ -9,12 +9,18 @@ from tallyport.drops.gate import MAX_DEFECTIVE_SHARE
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.named_queries import named_queries
 from tallyport.plans.compaction import DEFAULT_FILE_BYTES
+from tallyport.plans.daily import DATED_TABLE
 from tallyport.plans.refresh import RefreshOptions
 from tallyport.sources.lake import BRONZE_TABLE
 
 
+def _format(command: ArgumentParser) -> None:
+    command.add_argument("--format", default="parquet", help="any table format of the cluster")
+
+
 def _lake(command: ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="path or URI of the lake's root")
+    _format(command)
 
 
 def _landing(command: ArgumentParser) -> None:
@@ -51,10 +57,6 @@ def _showing(command: ArgumentParser) -> None:
     command.add_argument("--rows", type=int, default=20, help="number of rows to show")
 
 
-def _stored_table(command: ArgumentParser) -> None:
-    command.add_argument("name", nargs="?", default=BRONZE_TABLE, help="table below the root")
-
-
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands; each sets the ``handler`` that runs it."""
     parser = ArgumentParser(prog="tallyport")
@@ -87,12 +89,17 @@ def build_parser() -> ArgumentParser:
     add(commands.validate, _lake, _landing, _drop_dates)
     gate = add(commands.gate, _lake, _landing, _drop_dates)
     gate.add_argument("--max-defective-share", type=float, default=MAX_DEFECTIVE_SHARE)
-    add(commands.rebuild, _lake, _publishing, _cleaning)
+    add(commands.evolve, _lake, _landing, _drop_dates, _showing)
+    rebuild = add(commands.rebuild, _lake, _publishing, _cleaning)
+    rebuild.add_argument("--source", default=BRONZE_TABLE, help=f"{DATED_TABLE} after a backfill")
+    current = add(commands.current, _lake, _landing, _publishing)
+    current.add_argument("extract", help="CSV that the drops add to and correct")
 
     records = add(commands.merge_records, _lake, _landing, _drop_dates)
     gold = add(commands.merge_gold, _lake, _landing, _drop_dates, _publishing)
     for merge in (records, gold):
         merge.add_argument("--extract", help="CSV from which the table starts over")
+    add(commands.withdraw, _lake).add_argument("files", nargs="+", help="names of the drops")
     add(commands.merge_history, _lake, _landing, _drop_dates)
 
     add(commands.fit_fills, _lake)
@@ -102,13 +109,16 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     add(commands.kpis, _lake)
-    add(commands.dashboard, _lake, _showing).add_argument("--country")
+    dashboard = add(commands.dashboard, _format, _showing)
+    dashboard.add_argument("table", help="catalog name under which gold is published")
+    dashboard.add_argument("--country")
+    dashboard.add_argument("--lake", help="publish its gold first, if the catalog does not last")
     add(commands.reconcile, _lake)
 
-    compact = add(commands.compact, _lake, _stored_table)
+    compact = add(commands.compact, _lake)
+    compact.add_argument("name", nargs="?", default=BRONZE_TABLE, help="table below the root")
     compact.add_argument("--partition-by", nargs="*", help="by default as the table is now")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
-    add(commands.superseded, _lake, _stored_table)
 
     intake = add(commands.intake)
     intake.add_argument("landing", help="folder with the extract and the drops")

@@ -12,11 +12,13 @@ from tallyport.cleaning.statistics import FITTED_COLUMNS, store_fill_statistics,
 from tallyport.drops.arrivals import audit_arrivals, header_drift
 from tallyport.drops.gate import gate_files
 from tallyport.drops.lines import load_valid_lines
-from tallyport.marts.dashboard import refresh_widgets
+from tallyport.marts.dashboard import facet_counts, refresh_widgets
 from tallyport.marts.kpis import refresh_kpi_tables
 from tallyport.named_queries import named_queries
 from tallyport.plans import compaction
+from tallyport.plans.current_gold import refresh_current_gold
 from tallyport.plans.daily import run_backfill, run_daily
+from tallyport.plans.evolving_bronze import EvolvingBronze
 from tallyport.plans.history import RecordHistory
 from tallyport.plans.incremental_gold import IncrementalGold
 from tallyport.plans.intake import build_data_folder, read_deliveries, read_drop_lines
@@ -24,7 +26,8 @@ from tallyport.plans.layers import LayerReport
 from tallyport.plans.reconciliation import layers_agree, summarize_layers
 from tallyport.plans.refresh import RefreshOptions, rebuild_from_bronze, run_refresh
 from tallyport.plans.upsert import RecordTable
-from tallyport.schema import LINEAGE_COLUMNS, RECORD_SCHEMA
+from tallyport.schema import DELIVERY_SCHEMA, LINEAGE_COLUMNS, RECORD_SCHEMA
+from tallyport.sources.catalog import publish_table, read_published
 from tallyport.sources.csv_files import read_raw
 from tallyport.sources.lake import Lake
 from tallyport.streaming import layers, monitors
@@ -41,6 +44,10 @@ STREAMS = {
 }
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.format)
+
+
 def _options(args: Namespace) -> RefreshOptions:
     return RefreshOptions(args.rank_error, args.max_year, args.retries, args.retry_delay)
 
@@ -64,13 +71,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         multiline=args.multiline,
         run_id=args.run_id,
         options=_options(args),
+        fmt=args.format,
     )
     _show(reports)
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Refresh the lake from the drop of the day before the run date."""
-    lake, options = Lake(spark, args.lake), _options(args)
+    lake, options = _lake(spark, args), _options(args)
     report = run_daily(
         args.run_date, args.landing, lake, args.table, schedule=args.schedule, options=options
     )
@@ -86,53 +94,78 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     lines, listing = read_drop_lines(spark, args.landing, first, last, args.schedule)
     runs = audit_arrivals(listing, lines, args.first_run, args.last_run, args.schedule)
     runs.orderBy("run_date").show(args.rows, truncate=False)
-    expected = listing.where(args.schedule.drop_date("file_name").between(first, last))
-    header_drift(expected, lines, schedule=args.schedule).show(args.rows, truncate=False)
+    header_drift(listing, lines, schedule=args.schedule).show(args.rows, truncate=False)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of dated drops into bronze, each replacing the rows of its own date."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     bronze = run_backfill(args.landing, lake, args.first, args.last, schedule=args.schedule)
     print(f"Bronze holds {bronze.count()} rows.")
 
 
+def evolve(spark: SparkSession, args: Namespace) -> None:
+    """Load drops with every column that they have, and show each column's coverage by day."""
+    bronze = EvolvingBronze(_lake(spark, args), args.schedule)
+    bronze.load(*read_drop_lines(spark, args.landing, args.first, args.last, args.schedule))
+    bronze.coverage().orderBy("drop_date", "column_name").show(args.rows)
+
+
+def current(spark: SparkSession, args: Namespace) -> None:
+    """Publish gold from the extract and all sound drops, with their corrections applied."""
+    account = refresh_current_gold(
+        read_raw(spark, args.extract, RECORD_SCHEMA),
+        spark.createDataFrame([], DELIVERY_SCHEMA),
+        *read_drop_lines(spark, args.landing, schedule=args.schedule),
+        _lake(spark, args),
+        args.table,
+        args.schedule,
+    )
+    print(account)
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze with the well-formed lines of the drops, and quarantine the others."""
     lines, listing = read_drop_lines(spark, args.landing, args.first, args.last, args.schedule)
-    load_valid_lines(lines, listing, Lake(spark, args.lake)).groupBy("reason").count().show()
+    load_valid_lines(lines, listing, _lake(spark, args)).groupBy("reason").count().show()
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze with the drops that are mostly sound, and show those held back."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     verdicts = gate_files(_deliveries(spark, args), lake, args.max_defective_share)
     verdicts.where("is_held").show(truncate=False)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace silver and gold from the bronze that backfill, validate or gate has stored."""
-    _show(rebuild_from_bronze(Lake(spark, args.lake), args.table, _options(args)))
+    _show(rebuild_from_bronze(_lake(spark, args), args.table, _options(args), args.source))
 
 
 def merge_records(spark: SparkSession, args: Namespace) -> None:
     """Merge drops into the table of current records, so that corrections replace old rows."""
-    records = RecordTable(Lake(spark, args.lake), args.schedule)
+    records = RecordTable(_lake(spark, args), args.schedule)
     if args.extract:
         records.load_extract(read_raw(spark, args.extract, RECORD_SCHEMA))
     records.merge(_deliveries(spark, args))
     print("Merged the drops into the current records.")
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take bad drops out of the table of current records again."""
+    outcome = RecordTable(_lake(spark, args)).withdraw(args.files)
+    outcome.groupBy("withdrawn_file", "rollback_action").count().show(truncate=False)
+
+
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Fit drops into the history of every transaction's versions."""
-    RecordHistory(Lake(spark, args.lake), args.schedule).load(_deliveries(spark, args))
+    RecordHistory(_lake(spark, args), args.schedule).load(_deliveries(spark, args))
     print("Merged the drops into the history.")
 
 
 def merge_gold(spark: SparkSession, args: Namespace) -> None:
     """Add the new records of drops to gold without rebuilding it, and publish it."""
-    gold = IncrementalGold(Lake(spark, args.lake))
+    gold = IncrementalGold(_lake(spark, args))
     if args.extract:
         gold.load_extract(read_raw(spark, args.extract, RECORD_SCHEMA))
     gold.merge(_deliveries(spark, args))
@@ -141,14 +174,14 @@ def merge_gold(spark: SparkSession, args: Namespace) -> None:
 
 def fit_fills(spark: SparkSession, args: Namespace) -> None:
     """Store the exact fill values of bronze, which the silver stream needs."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     repaired = distinct_repaired(lake.bronze.read().drop(*LINEAGE_COLUMNS), FITTED_COLUMNS)
     store_fill_statistics(repaired, lake).show(truncate=False)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that have landed since its last run."""
-    lake, job = Lake(spark, args.lake), STREAMS[args.job]
+    lake, job = _lake(spark, args), STREAMS[args.job]
     if job is layers.clean_silver:
         job = partial(job, fills=stored_fills(lake))
     elif job in (layers.upsert_records, monitors.monitor_lateness):
@@ -165,18 +198,21 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def kpis(spark: SparkSession, args: Namespace) -> None:
     """Replace the five KPI tables from stored silver."""
-    refresh_kpi_tables(Lake(spark, args.lake)).show(truncate=False)
+    refresh_kpi_tables(_lake(spark, args)).show(truncate=False)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the rows of the dashboard's charts, for all countries or for one."""
-    gold = Lake(spark, args.lake).gold.read()
+    """Show the published table's country choices, and its charts for all countries or for one."""
+    if args.lake:
+        publish_table(_lake(spark, args).gold, args.table)
+    gold = read_published(spark, args.table)
+    facet_counts(gold).drop("matching_count").orderBy("country").show(args.rows, truncate=False)
     refresh_widgets(gold, args.country).show(args.rows, truncate=False)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check that bronze, silver and gold represent the same number of records."""
-    summary = summarize_layers(Lake(spark, args.lake))
+    summary = summarize_layers(_lake(spark, args))
     summary.show()
     if not layers_agree(summary):
         raise SystemExit("The layers do not reconcile.")
@@ -184,13 +220,9 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table, by default bronze, into few large files."""
-    compaction.compact(Lake(spark, args.lake).table(args.name), args.partition_by, args.file_bytes)
-
-
-def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List a table's folders that hold no current rows, for a retention policy to expire."""
-    for uri in Lake(spark, args.lake).table(args.name).superseded():
-        print(uri)
+    table = _lake(spark, args).table(args.name)
+    old_copy = compaction.compact(table, args.partition_by, args.file_bytes)
+    print(f"The earlier files may now be expired: {old_copy}")
 
 
 def intake(spark: SparkSession, args: Namespace) -> None:

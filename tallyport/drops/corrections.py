@@ -30,6 +30,11 @@ def numbered(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_id").isNotNull())
 
 
+def unnumbered(records: DataFrame) -> DataFrame:
+    """The rows that have none. They go around joins on the number, where they would be one key."""
+    return records.where(F.col("record_id").isNull())
+
+
 def latest_rows(drops: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per id, the ``columns``, drop date and line of its latest row, and any further aggregates.
 
@@ -55,8 +60,9 @@ def restatements(
     )
     replaced_ids = corrections.select("record_id", F.lit(False).alias("after"))
     published = (
-        drop_exact_duplicates(extract)
+        drop_exact_duplicates(numbered(extract))
         .join(replaced_ids, "record_id", "left")
+        .unionByName(drop_exact_duplicates(unnumbered(extract)), allowMissingColumns=True)
         .select(*columns, F.lit(True).alias("before"), F.col("after").isNull().alias("after"))
     )
     replacing = corrections.select(

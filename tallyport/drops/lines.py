@@ -24,6 +24,7 @@ from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.runtime import concurrently
 from tallyport.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from tallyport.sources.lake import Lake
+from tallyport.sources.stored_table import require_row_count
 
 REJECTED_LINES_TABLE = "quarantine/rejected_lines"
 
@@ -121,7 +122,7 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
 def load_valid_lines(lines: DataFrame, listing: DataFrame, lake: Lake) -> DataFrame:
     """Replace bronze with the well-formed lines, quarantine the others and return those.
 
-    Bronze is replaced only if the two add up to the input.
+    The job fails unless the two add up to the input.
     """
     judged, is_valid = validate_lines(lines, listing), F.col("reason").isNull()
     malformed = judged.where(~is_valid).drop(*RECORD_COLUMNS)
@@ -129,5 +130,5 @@ def load_valid_lines(lines: DataFrame, listing: DataFrame, lake: Lake) -> DataFr
         lake.spark, lambda: lake.table(REJECTED_LINES_TABLE).replace(malformed), lines.count
     )
     accepted = add_ingestion_metadata(judged.where(is_valid).drop("line_text", "reason"))
-    lake.bronze.replace(accepted, expected_rows=line_count - rejected.count())
+    require_row_count(lake.bronze.replace(accepted), line_count - rejected.count())
     return rejected

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import with_unit_value
 from tallyport.operators.medians import group_medians
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 
 
+@frees_scratch
 def scale_factors(deliveries: DataFrame, extract: DataFrame, min_votes: int = 5) -> DataFrame:
     """The files whose amounts are not in dollars, with the ``scale_factor`` that converts them.
 

@@ -11,9 +11,6 @@ from tallyport.drops.corrections import RECENCY
 from tallyport.runtime import materialize
 from tallyport.schema import CONTENT_COLUMNS
 
-# With more crowded ids than this, they are not singled out: all ids are treated as crowded.
-_MAX_LISTED_IDS = 1_000
-
 
 def record_versions(drops: DataFrame, max_window_rows: int = 50_000) -> DataFrame:
     """One row per version of each id in stored, dated ``drops``.
@@ -23,16 +20,11 @@ def record_versions(drops: DataFrame, max_window_rows: int = 50_000) -> DataFram
     """
     rows = drops.select("record_id", *RECENCY, F.struct(*CONTENT_COLUMNS).alias("content"))
     counts = rows.groupBy("record_id").count().where(F.col("count") > max_window_rows)
-    crowded = [row["record_id"] for row in counts.take(_MAX_LISTED_IDS + 1)]
-    if not crowded:
-        versions = _versions_at_once(rows)
-    elif len(crowded) > _MAX_LISTED_IDS:
-        versions = _versions_in_stretches(rows, max_window_rows)
-    else:
-        is_crowded = F.col("record_id").isin(crowded)
-        versions = _versions_at_once(rows.where(~is_crowded)).unionByName(
-            _versions_in_stretches(rows.where(is_crowded), max_window_rows)
-        )
+    crowded = materialize(counts.select("record_id"))
+    versions = _versions_at_once(rows.join(crowded, "record_id", "left_anti"))
+    if not crowded.isEmpty():
+        hot_rows = rows.join(crowded, "record_id", "left_semi")
+        versions = versions.unionByName(_versions_in_stretches(hot_rows, max_window_rows))
     return versions.select(
         "record_id",
         F.col("version_no").cast("int"),

@@ -34,6 +34,15 @@ class DropSchedule:
         """The last moment at which the run on ``run_date`` accepts its file."""
         return datetime.combine(run_date, time()) + self.start + self.wait
 
+    def is_drop(self, name: str, first: date | None = None, last: date | None = None) -> bool:
+        """Whether ``name`` is that of a drop dated ``first`` to ``last``."""
+        found = re.fullmatch(rf"{re.escape(self.prefix)}_({_DATE_PATTERN})\.csv", name)
+        try:
+            day = found and datetime.strptime(found[1], "%d_%m_%Y").date()
+        except ValueError:
+            return False
+        return bool(day) and (first or day) <= day <= (last or day)
+
     def drop_date(self, file_name: ColumnOrName = "source_file") -> Column:
         """The date in a drop's name; null for any other name and for impossible dates."""
         name = column(file_name)

@@ -12,7 +12,7 @@ from tallyport.cleaning.records import repair
 from tallyport.functions.numbers import is_finite, positive
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.operators.joins import join_groups
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import concurrently, frees_scratch, materialize
 from tallyport.schema import GOLD_KEYS, NUMERIC_COLUMNS
 
 _PEERS = ["product_category", "year"]
@@ -39,6 +39,7 @@ def _traits() -> dict[str, Column]:
     }
 
 
+@frees_scratch
 def score_records(raw: DataFrame) -> DataFrame:
     """Each distinct record, repaired, with its ``anomaly_score`` and the ``main_reason`` for it.
 

@@ -18,7 +18,7 @@ from tallyport.learning.holdout import HELD_OUT, TRAINING, LearnedFill, row_role
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import column_medians
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import concurrently, frees_scratch, materialize
 from tallyport.schema import DEFAULT_RANK_ERROR
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ def _clamp(number: Column, limit: float) -> Column:
     return F.when(number > limit, limit).when(number < -limit, -limit).otherwise(number)
 
 
+@frees_scratch
 def predict_values(raw: DataFrame) -> LearnedFill:
     """Predict the amount of held-out records and of those that lack one.
 

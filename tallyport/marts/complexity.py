@@ -11,7 +11,7 @@ from tallyport.cleaning.register import official_names
 from tallyport.functions.numbers import positive
 from tallyport.functions.repairs import normalize_label, repair_sign, spelling
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 
 # Keeps a share that equals the overall share from falling below it through floating-point error.
 _SHARE_SLACK = 1 - 1e-12
@@ -47,6 +47,7 @@ def specialities(baskets: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def fitness_and_complexity(links: DataFrame, steps: int = 20) -> DataFrame:
     """Score the countries and categories that ``specialities`` links, each kind with a mean of 1.
 

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from tallyport.functions.columns import column
 from tallyport.functions.numbers import format_usd
 from tallyport.marts.summary import total_value
+from tallyport.schema import GOLD_KEYS
+
+_VALUE = "total_export_value"
+# What each chart groups by, and what it shows.
+_CHARTS = {
+    "value_by_country": (["country"], _VALUE),
+    "value_by_country_category": (["country", "product_category"], _VALUE),
+    "value_by_year": (["year"], _VALUE),
+    "groups_by_year": (["year"], "group_count"),
+}
 
 
 def matches(selection: Mapping[str, Any]) -> Column:
@@ -59,22 +69,36 @@ def facet_counts(
 
 def refresh_widgets(gold: DataFrame, country: str | None = None) -> DataFrame:
     """The rows of all four charts for one country, or for all; ``widget`` names the chart."""
-    selected = select_country(gold, country)
-    charts = {
-        "value_by_country": value_by_country,
-        "value_by_country_category": value_by_country_category,
-        "value_by_year": value_by_year,
-        "groups_by_year": groups_by_year,
-    }
-    rows = reduce(
-        lambda first, second: first.unionByName(second, allowMissingColumns=True),
-        (chart(selected).withColumn("widget", F.lit(name)) for name, chart in charts.items()),
-    )
-    return rows.select(
-        "widget",
-        F.coalesce("country", F.lit(country)).alias("country"),
-        "year",
-        "product_category",
-        "total_export_value",
-        "group_count",
+    charts = _widget_rows(select_country(gold, country), _CHARTS)
+    return charts.withColumn("country", F.coalesce("country", F.lit(country)))
+
+
+def all_pages(gold: DataFrame) -> DataFrame:
+    """The four charts for every ``selected_country``, and with null there for no selection.
+
+    The page without a selection also has the widget ``country_choices``.
+    """
+    pages = gold.withColumn("selected_country", F.explode(F.array(F.lit(None), "country")))
+    choices = _widget_rows(gold, {"country_choices": (["country"], "group_count")})
+    charts = _widget_rows(pages, _CHARTS, "selected_country")
+    return charts.unionByName(choices, allowMissingColumns=True)
+
+
+def _widget_rows(
+    gold: DataFrame, widgets: Mapping[str, tuple[list[str], str]], *page: str
+) -> DataFrame:
+    """All ``widgets`` in one aggregate; what a widget does not use is null."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("widget"),
+            *[F.when(F.lit(key in keys), F.col(key)).alias(key) for key in GOLD_KEYS],
+            F.when(F.lit(measure == _VALUE), F.col(_VALUE)).alias(_VALUE),
+            F.when(F.lit(measure == "group_count"), 1).alias("group_count"),
+        )
+        for name, (keys, measure) in widgets.items()
+    ]
+    return (
+        gold.select(*page, F.inline(F.array(*rows)))
+        .groupBy(*page, "widget", *GOLD_KEYS)
+        .agg(*[F.sum(measure).alias(measure) for measure in (_VALUE, "group_count")])
     )

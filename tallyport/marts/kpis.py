@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.numbers import percent_change, sum_or_zero
 from tallyport.marts.growth import in_previous_year
 from tallyport.marts.summary import measures, subtotals
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import concurrently, frees_scratch, materialize
 from tallyport.schema import GOLD_KEYS
 from tallyport.sources.lake import Lake
 
@@ -55,6 +55,7 @@ def store_kpi(totals: DataFrame, lake: Lake, name: str) -> DataFrame:
     return lake.table(f"gold/{name}").replace(KPI_TABLES[name](totals))
 
 
+@frees_scratch
 def refresh_kpi_tables(lake: Lake) -> DataFrame:
     """Replace all five tables from a single scan of stored silver, and sum up what was stored.
 

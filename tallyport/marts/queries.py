@@ -10,7 +10,7 @@ from tallyport.cleaning.records import clean_records
 from tallyport.cleaning.register import use_official_names
 from tallyport.marts import complexity, dashboard, growth, kpis, markets, transactions
 from tallyport.marts.summary import MEASURED_COLUMNS, build_cube, measures, subtotals, trade_summary
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import GOLD_KEYS
 from tallyport.sources.catalog import publish_table, read_published, unused_table_name
 from tallyport.sources.datasets import country_register, export_records
@@ -21,6 +21,7 @@ def _silver(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return clean_records(export_records(spark, data_dir), [*keys, *MEASURED_COLUMNS], rank_error=0)
 
 
+@frees_scratch
 def _published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, name = Lake.temporary(spark).gold, unused_table_name()
     gold.replace(gold_trade_summary(spark, data_dir))
@@ -28,6 +29,7 @@ def _published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, name)
 
 
+@frees_scratch
 def _stored_kpi(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
     totals = subtotals(_silver(spark, data_dir, key), [key])
     return kpis.store_kpi(totals, Lake.temporary(spark), name)
@@ -38,6 +40,7 @@ def gold_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_summary(_silver(spark, data_dir, *GOLD_KEYS))
 
 
+@frees_scratch
 def gold_by_official_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with countries under their official names, and their misspellings merged into them."""
     totals = materialize(subtotals(_silver(spark, data_dir, *GOLD_KEYS)))
@@ -79,6 +82,11 @@ def dash_country_filter(
     return dashboard.refresh_widgets(_published_gold(spark, data_dir), country)
 
 
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dashboard: its country choices, and its charts unfiltered and for every choice."""
+    return dashboard.all_pages(_published_gold(spark, data_dir))
+
+
 def kpi_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export value, mean growth and transactions per country."""
     return _stored_kpi(spark, data_dir, "kpi_by_country", "country")
@@ -104,6 +112,7 @@ def kpi_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_kpi(spark, data_dir, "kpi_top_exporters", "country")
 
 
+@frees_scratch
 def kpi_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five KPI tables written from one silver layer, with their totals side by side."""
     lake = Lake.temporary(spark)
@@ -111,6 +120,7 @@ def kpi_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.refresh_kpi_tables(lake)
 
 
+@frees_scratch
 def trade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored measures for every combination of country, year and category."""
     cube = build_cube(_silver(spark, data_dir, *GOLD_KEYS))
@@ -177,6 +187,7 @@ def price_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.price_and_volume(export_records(spark, data_dir))
 
 
+@frees_scratch
 def export_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries scored by the breadth of their specialities, categories by their difficulty."""
     raw, register = export_records(spark, data_dir), country_register(spark, data_dir)

@@ -247,3 +247,18 @@ categories_0 AS (SELECT DISTINCT category, 1::DOUBLE AS score FROM links),
 {_SCORING_STEPS}
 SELECT 'country' AS kind, country_name AS member_name, link_count, score FROM countries_20
 UNION ALL SELECT 'category', category, link_count, score FROM categories_20"""
+
+DASHBOARD_REPORT = f"""{WITH_CLEANING},
+pages AS (
+    SELECT NULL AS selected_country, * FROM gold UNION ALL SELECT country, * FROM gold)
+SELECT selected_country, 'value_by_country' AS widget, country, NULL::INT AS year,
+       NULL::VARCHAR AS product_category, sum(total_export_value) AS total_export_value,
+       NULL::BIGINT AS group_count
+FROM pages GROUP BY 1, 3
+UNION ALL SELECT selected_country, 'value_by_country_category', country, NULL, product_category,
+                 sum(total_export_value), NULL FROM pages GROUP BY 1, 3, 5
+UNION ALL SELECT selected_country, 'value_by_year', NULL, year, NULL, sum(total_export_value), NULL
+          FROM pages GROUP BY 1, 4
+UNION ALL SELECT selected_country, 'groups_by_year', NULL, year, NULL, NULL, count(*)
+          FROM pages GROUP BY 1, 4
+UNION ALL SELECT NULL, 'country_choices', country, NULL, NULL, NULL, count(*) FROM gold GROUP BY 3"""

@@ -12,7 +12,7 @@ from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import group_medians
 from tallyport.operators.ranking import first_per_group
 from tallyport.operators.running_totals import with_running_total
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import FIRST_YEAR, LAST_YEAR
 
 
@@ -75,6 +75,7 @@ def concentration_curve(raw: DataFrame, bands: int = 100) -> DataFrame:
     )
 
 
+@frees_scratch
 def robust_growth(raw: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """Mean reported growth per category and year once wild figures are clipped away."""
     keys = ["product_category", "year"]
@@ -86,6 +87,7 @@ def robust_growth(raw: DataFrame, deviations: float = 3, max_passes: int = 10) -
     )
 
 
+@frees_scratch
 def price_and_volume(
     raw: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:

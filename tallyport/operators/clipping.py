@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.operators.joins import join_groups
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 
 # Keeps a value that lies exactly on the limit from being cut off by floating-point error.
 _LIMIT_SLACK = 1 + 1e-12
 
 
+@frees_scratch
 def clipped_statistics(
     df: DataFrame, keys: Sequence[str], value: str, deviations: float = 3, max_passes: int = 10
 ) -> DataFrame:

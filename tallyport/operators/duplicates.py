@@ -6,12 +6,11 @@ a row that was delivered a billion times costs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.columns import column
 from tallyport.functions.numbers import sum_or_zero
-from tallyport.operators.joins import join_groups
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -44,15 +43,11 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return count_copies(df).agg(sum_or_zero(F.col("copies") - 1).alias("duplicate_rows"))
 
 
-def unseen_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not among the distinct rows ``seen`` so far.
-
-    An anti join can only broadcast its right side, which here is the large one. So ``seen`` is
-    first cut down by the batch's row hashes, and is not shuffled at all while those are small
-    enough to broadcast. The final comparison is on the values themselves.
-    """
-    fingerprint = F.xxhash64(*map(column, batch.columns)).alias("_fingerprint")
-    suspects = seen.select(*map(column, batch.columns), fingerprint).join(
-        batch.select(fingerprint).distinct(), "_fingerprint"
-    )
-    return join_groups(drop_exact_duplicates(batch), suspects, batch.columns, "left_anti")
+def row_digest(df: DataFrame) -> Column:
+    """The SHA-256 of a row of ``df``: 32 bytes that stand for it when it has to be remembered."""
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [
+        (column(name) + 0.0).alias(name) if data_type == "double" else column(name)
+        for name, data_type in df.dtypes
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

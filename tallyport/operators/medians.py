@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.columns import column
 from tallyport.functions.numbers import known
 from tallyport.operators.joins import join_groups
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 
 _CELLS_PER_DOUBLING = 64
 _SLICES = 65_536
@@ -53,6 +53,7 @@ def column_medians(
         cells = _slices(reduce(DataFrame.unionByName, unsettled))
 
 
+@frees_scratch
 def group_medians(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
     """The exact lower median of ``value`` in each group that has a number; null keys are groups.
 

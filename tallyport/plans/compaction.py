@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.runtime import session_settings
-from tallyport.sources.stored_table import StoredTable
+from tallyport.sources.files import Folder, TemporaryFolder, unused_name
+from tallyport.sources.stored_table import StoredTable, forget_listings, require_row_count
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
@@ -18,16 +19,20 @@ def compact(
     table: StoredTable,
     partition_by: Sequence[str] | None = None,
     target_file_bytes: int = DEFAULT_FILE_BYTES,
-) -> DataFrame:
-    """Rewrite a table in files near the target size, partitioned anew or else as it was.
+    columns: Sequence[str] = ("*",),
+) -> str:
+    """Rewrite ``columns`` of a table in files near the target size, partitioned anew or as before.
 
     Rebalancing gathers a small partition into one task and splits a hot one over many. The new
-    copy takes over only once its row count has been checked, so a stop at any point leaves a
-    complete table. Do not partition by text that may be empty: Spark reads that back as null.
+    copy is written beside the table and changes places with it once its row count has been checked.
+    Returns the folder of the old copy, which is the caller's to expire. Do not partition by text
+    that may be empty: Spark reads that back as null.
     """
-    snapshot = table.current()
-    rows = table.read(snapshot)
-    keys = snapshot.partition_by if partition_by is None else partition_by
+    rows, receipt = table.read().select(*columns), table.receipt()
+    if "buckets" in receipt:
+        raise ValueError(f"{table.path} is bucketed; its merges keep its files in order.")
+    row_count, (parent, _, name) = rows.count(), table.path.rpartition("/")
+    keys = _partition_keys(table.folder) if partition_by is None else partition_by
     task_bytes = target_file_bytes * _SHUFFLE_INFLATION
     sizing = {
         "spark.sql.adaptive.enabled": "true",
@@ -35,13 +40,35 @@ def compact(
         # More tasks mean more files, unless the rows are cut up by partition anyway.
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(bool(keys)).lower(),
     }
-    with session_settings(table.spark, sizing):
-        return table.replace(
-            rows.hint("rebalance", *keys),
-            partition_by=keys,
-            expected_rows=rows.count(),
-            notes=snapshot.notes,
-        )
+    staging = TemporaryFolder(table.spark, parent, "_compacting")
+    try:
+        copy = StoredTable(table.spark, f"{staging.path}/rows", table.fmt)
+        # Without rows there are no partitions, and only an unpartitioned file keeps the columns.
+        writer = rows.hint("rebalance", *keys).write.partitionBy(*keys if row_count else [])
+        with session_settings(table.spark, sizing):
+            writer.save(copy.path, table.fmt)
+        require_row_count(copy.read(), row_count)
+        copy.sign(**receipt)
+        old = Folder(table.spark, f"{parent}/_{unused_name('uncompacted')}_{name.split('=')[-1]}")
+        _change_places(table.folder, copy.folder, old)
+    finally:
+        staging.remove()
+    forget_listings(table.spark)
+    return old.uri()
+
+
+def _partition_keys(folder: Folder, below: str = "") -> list[str]:
+    inner = next((entry.name for entry in folder.entries(below) if entry.is_folder), None)
+    return [inner.split("=")[0], *_partition_keys(folder, f"{below}/{inner}")] if inner else []
+
+
+def _change_places(table: Folder, new: Folder, old: Folder) -> None:
+    table.move_to(old)
+    try:
+        new.move_to(table)
+    except BaseException:
+        old.move_to(table)
+        raise
 
 
 def describe_years(bronze: StoredTable) -> DataFrame:
@@ -52,7 +79,7 @@ def describe_years(bronze: StoredTable) -> DataFrame:
         F.min("arrived_at").alias("first"),
         F.max("arrived_at").alias("last"),
     )
-    return per_file.groupBy("year").agg(
+    return per_file.groupBy(F.col("year").cast("int").alias("year")).agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("source_file").alias("source_file_count"),
         F.min("first").alias("first_arrival"),

@@ -16,6 +16,8 @@ from tallyport.sources.landing import DropFile, drop_for_run, list_landing, list
 
 log = logging.getLogger(__name__)
 
+DATED_TABLE = "bronze/dated_records"
+
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -47,7 +49,8 @@ def run_daily(
     only finishes what is left, while a file that was sent anew is loaded anew.
     """
     file_name = schedule.file_for_run(run_date)
-    listing = list_landing(lake.spark, landing, [file_name]) if listing is None else listing
+    if listing is None:
+        listing = list_landing(lake.spark, landing, lambda name: name == file_name)
     drop = drop_for_run(listing, run_date, schedule)
     if failure := _reason_to_refuse(drop, run_date, schedule):
         log.error("The run of %s failed: %s %s", run_date, file_name, failure)
@@ -83,14 +86,15 @@ def run_backfill(
     listing: DataFrame | None = None,
     schedule: DropSchedule = DAILY,
 ) -> DataFrame:
-    """Load the drops dated ``first`` to ``last``, by default all, into bronze; return bronze.
+    """Load the drops dated ``first`` to ``last``, by default all, and return their bronze table.
 
-    Bronze is partitioned by drop date. All the dates load in one job, each replaces its own rows,
-    even with none, and other dates are left alone.
+    It is partitioned by drop date and is not the one that refreshes replace. All the dates load in
+    one job, each replaces its own rows, even with none, and other dates are left alone.
     """
-    listing = list_landing(lake.spark, landing) if listing is None else listing
-    drops = listed_drops(listing, first, last, schedule)
+    if listing is None:
+        listing = list_landing(lake.spark, landing, lambda n: schedule.is_drop(n, first, last))
+    drops, bronze = listed_drops(listing, first, last, schedule), lake.table(DATED_TABLE)
     rows = add_ingestion_metadata(read_drops(lake.spark, landing, drops, schedule))
-    lake.bronze.replace_partitions(rows, "drop_date", [drop.drop_date for drop in drops])
-    log.info("Loaded %d drops into %s", len(drops), lake.bronze.path)
-    return lake.bronze.read()
+    bronze.replace_partitions(rows, "drop_date", [drop.drop_date for drop in drops])
+    log.info("Loaded %d drops into %s", len(drops), bronze.path)
+    return bronze.read().select(rows.columns) if bronze.exists() else rows

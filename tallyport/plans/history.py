@@ -1,15 +1,14 @@
 """A stored history of every version of each transaction."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyport.drops.corrections import RECENCY, dated, numbered
 from tallyport.drops.versions import record_versions
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import RECORD_COLUMNS
+from tallyport.sources.bucketed_table import BucketedTable
 from tallyport.sources.lake import Lake
-from tallyport.sources.merged_table import MergedTable
 
 LOG_TABLE = "bronze/delivery_log"
 HISTORY_TABLE = "silver/record_history"
@@ -20,36 +19,29 @@ class RecordHistory:
 
     A late drop can split what had looked like one version, so the versions alone are not enough to
     go on. A log keeps every delivered line, and a load rebuilds the history of the ids in its
-    batch, and only those, from the log.
+    batch, and only those, from the log. Both tables are bucketed by id and are never shuffled.
     """
 
-    def __init__(self, lake: Lake, schedule: DropSchedule = DAILY):
+    def __init__(self, lake: Lake, schedule: DropSchedule = DAILY, buckets: int | None = None):
         self._schedule = schedule
-        self._log = lake.table(LOG_TABLE)
-        self._history = MergedTable(lake.table(HISTORY_TABLE), _from_last_load)
+        self._log = BucketedTable(lake.table(LOG_TABLE), "record_id", buckets)
+        self._history = BucketedTable(lake.table(HISTORY_TABLE), "record_id", buckets)
 
+    @frees_scratch
     def load(self, deliveries: DataFrame) -> None:
         """Fit a batch of drops into the history; lines that were loaded before add nothing."""
         batch = numbered(dated(deliveries, self._schedule)).select(*RECENCY, *RECORD_COLUMNS)
-        if self._log.exists():
-            ids = materialize(batch.select("record_id").distinct())
-            earlier = materialize(self._log.read().join(ids, "record_id", "left_semi"))
-            new_lines = batch.join(earlier, list(RECENCY), "left_anti")
-            self._rebuild(self._log.append(new_lines).unionByName(earlier))
-        else:
-            self._rebuild(self._log.append(batch))
+        if not self._history.exists():
+            self._log.replace(batch)
+            self._history.replace(record_versions(self._log.read()))
+            return
+        ids = materialize(batch.select("record_id").distinct())
+        with self._log.opened() as log, self._history.opened() as history:
+            earlier = materialize(log.matching(ids))
+            new_lines = materialize(batch.join(earlier, list(RECENCY), "left_anti"))
+            log.append(new_lines)
+            history.replace_keys(ids, record_versions(earlier.unionByName(new_lines)))
 
     def read(self) -> DataFrame:
         """One row per version, with ``valid_from``, exclusive ``valid_to`` and ``is_current``."""
-        return self._history.read().drop("load_no")
-
-    def _rebuild(self, lines: DataFrame) -> None:
-        load_no = self._history.stored.note("load_no", 0) + 1
-        versions = record_versions(lines).withColumn("load_no", F.lit(load_no))
-        self._history.merge(versions, {"load_no": load_no})
-
-
-def _from_last_load(versions: DataFrame) -> DataFrame:
-    """Keep, for each id, the versions written by the last load that touched it."""
-    last_loads = materialize(versions.groupBy("record_id").agg(F.max("load_no").alias("load_no")))
-    return versions.join(last_loads, ["record_id", "load_no"], "left_semi")
+        return self._history.read()

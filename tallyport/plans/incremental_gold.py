@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import finish_cleaning, repair_numbers
 from tallyport.cleaning.statistics import store_fill_statistics, stored_fills
-from tallyport.marts.summary import add_up, measures, subtotals
-from tallyport.operators.duplicates import drop_exact_duplicates, unseen_rows
-from tallyport.schema import RECORD_COLUMNS
+from tallyport.marts.summary import MEASURED_COLUMNS, add_up, measures, subtotals
+from tallyport.operators.duplicates import drop_exact_duplicates, row_digest
+from tallyport.schema import GOLD_KEYS, RECORD_COLUMNS
+from tallyport.sources.bucketed_table import BucketedTable
 from tallyport.sources.catalog import publish_table
 from tallyport.sources.lake import Lake
 
@@ -18,32 +19,34 @@ SUBTOTALS_TABLE = "gold/trade_subtotals"
 class IncrementalGold:
     """Gold in which every distinct raw record counts once, with fills fixed by the extract.
 
-    A ledger holds the records loaded so far with the numbers of their batches. The stored subtotals
-    note the last batch they include, so a merge that dies between its two writes is completed by
-    the next.
+    A ledger holds the digest, the figures and the batch number of each record loaded so far. It is
+    bucketed by digest, so a batch is checked against that one column without shuffling it. The
+    subtotals carry the last batch they include, so a merge that dies between its two writes is
+    completed by the next.
     """
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, buckets: int | None = None):
         self._lake = lake
-        self._ledger = lake.table(LEDGER_TABLE)
+        self._ledger = BucketedTable(lake.table(LEDGER_TABLE), "digest", buckets)
         self._subtotals = lake.table(SUBTOTALS_TABLE)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Start over: store the extract's records, its fill values and its groups."""
-        distinct, notes = drop_exact_duplicates(extract.select(*RECORD_COLUMNS)), {"batch_no": 0}
-        records = self._ledger.replace(distinct.withColumn("batch_no", F.lit(0)), notes=notes)
-        store_fill_statistics(repair_numbers(records), self._lake)
-        self._subtotals.replace(self._summed(records), notes=notes)
+        self._ledger.replace(_entries(extract, batch_no=0))
+        store_fill_statistics(self._ledger.read(), self._lake)
+        self._subtotals.replace(self._summed(self._ledger.read()).withColumn("batch_no", F.lit(0)))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add a batch's new records to their groups; a batch that comes again changes nothing."""
-        batch_no = self._ledger.note("batch_no", 0) + 1
-        new = unseen_rows(deliveries.select(*RECORD_COLUMNS), self._ledger.read())
-        self._ledger.append(new.withColumn("batch_no", F.lit(batch_no)), {"batch_no": batch_no})
+        totals = self._subtotals.read()
+        batch_no = last.batch_no + 1 if (last := totals.select("batch_no").first()) else 1
+        with self._ledger.opened() as ledger:
+            entries = ledger.aligned(_entries(deliveries, batch_no))
+            ledger.append(entries.join(ledger.rows(), "digest", "left_anti"))
 
-        pending = self._ledger.read().where(F.col("batch_no") > self._subtotals.note("batch_no"))
-        merged = add_up(self._subtotals.read(), self._summed(pending))
-        self._subtotals.replace(merged, notes={"batch_no": batch_no})
+        pending = self._ledger.read().where(F.col("batch_no") == batch_no)
+        merged = add_up(totals.drop("batch_no"), self._summed(pending))
+        self._subtotals.replace(merged.withColumn("batch_no", F.lit(batch_no)))
 
     def publish(self, table: str | None) -> DataFrame:
         """Replace gold with the merged groups, publish it if ``table`` names it, and return it."""
@@ -52,5 +55,11 @@ class IncrementalGold:
             publish_table(self._lake.gold, table)
         return gold
 
-    def _summed(self, records: DataFrame) -> DataFrame:
-        return subtotals(finish_cleaning(repair_numbers(records), stored_fills(self._lake)))
+    def _summed(self, entries: DataFrame) -> DataFrame:
+        return subtotals(finish_cleaning(entries, stored_fills(self._lake)))
+
+
+def _entries(records: DataFrame, batch_no: int) -> DataFrame:
+    distinct = drop_exact_duplicates(records.select(*RECORD_COLUMNS))
+    kept = row_digest(distinct).alias("digest"), *GOLD_KEYS, *MEASURED_COLUMNS, "quantity"
+    return repair_numbers(distinct.select(*kept, F.lit(batch_no).alias("batch_no")))

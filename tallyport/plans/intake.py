@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyport.sources.csv_files import read_raw
 from tallyport.sources.datasets import EXTRACT_FILE, table_path
@@ -22,12 +22,13 @@ def read_drop_lines(
     last: date | None = None,
     schedule: DropSchedule = DAILY,
 ) -> tuple[DataFrame, DataFrame]:
-    """The numbered lines of the drops dated ``first`` to ``last``, and the folder's listing."""
-    listing = list_landing(spark, landing)
+    """The numbered lines of the drops dated ``first`` to ``last``, and their listing."""
+    listing = list_landing(spark, landing, lambda name: schedule.is_drop(name, first, last))
     names = [drop.file_name for drop in listed_drops(listing, first, last, schedule)]
     return read_lines(spark, landing, names), listing
 
 
+@frees_scratch
 def read_deliveries(
     spark: SparkSession,
     landing: str,
@@ -39,6 +40,7 @@ def read_deliveries(
     return materialize(parse_lines(*read_drop_lines(spark, landing, first, last, schedule)))
 
 
+@frees_scratch
 def build_data_folder(
     spark: SparkSession, landing: str, register: str, data_dir: str, unparsed_since: date = date.max
 ) -> None:

@@ -16,8 +16,7 @@ from tallyport.operators.ranking import preview
 from tallyport.runtime import concurrently, temporary_copy
 from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR, LINEAGE_COLUMNS
 from tallyport.sources.catalog import publish_table
-from tallyport.sources.lake import Lake
-from tallyport.sources.stored_table import StoredTable
+from tallyport.sources.lake import BRONZE_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +44,11 @@ class LayerReport:
         return "\n  ".join([f"{self.layer}: {self.row_count} rows in {self.path}", *details])
 
 
-def _report(layer: str, table: StoredTable, source: DataFrame, **metrics: Mapping) -> LayerReport:
-    stored, schema = table.read(), source.schema.simpleString()
-    row_count, rows = concurrently(table.spark, stored.count, preview(stored).collect)
-    report = LayerReport(layer, table.path, schema, row_count, rows, **metrics)
+def _report(
+    layer: str, path: str, source: DataFrame, stored: DataFrame, **metrics: Mapping
+) -> LayerReport:
+    row_count, rows = concurrently(stored.sparkSession, stored.count, preview(stored).collect)
+    report = LayerReport(layer, path, source.schema.simpleString(), row_count, rows, **metrics)
     log.info("Stored %s", report.describe())
     return report
 
@@ -58,9 +58,9 @@ def run_bronze(
 ) -> LayerReport:
     """Replace bronze with the raw rows, unchanged but for their ingestion metadata."""
     has_one_lineage = not set(raw.columns) & set(LINEAGE_COLUMNS)
-    notes = {"run_id": run_id, "has_one_lineage": has_one_lineage}
-    lake.bronze.replace(add_ingestion_metadata(raw, source_file), notes=notes)
-    return _report("bronze", lake.bronze, raw)
+    stored = lake.bronze.replace(add_ingestion_metadata(raw, source_file))
+    lake.bronze.sign(run_id=run_id, has_one_lineage=has_one_lineage)
+    return _report("bronze", lake.bronze.path, raw, stored)
 
 
 def run_silver(
@@ -68,17 +68,19 @@ def run_silver(
     rank_error: float = DEFAULT_RANK_ERROR,
     max_year: int = LAST_YEAR,
     run_id: str | None = None,
+    source: str = BRONZE_TABLE,
 ) -> LayerReport:
-    """Replace silver with stored bronze, cleaned. Quality findings never stop the job.
+    """Replace silver with the bronze table ``source``, cleaned. Quality findings never stop the job.
 
     Copies are found across files, and the survivor keeps the lineage of the first. Bronze is
     shuffled once, and both reports are observed on rows that are being written anyway.
     """
-    bronze = lake.bronze.read()
+    bronze = lake.table(source).read()
     lineage = [name for name in LINEAGE_COLUMNS if name in bronze.columns]
     record_columns = [name for name in bronze.columns if name not in lineage]
     # Choosing among lineages makes Spark sort the rows instead of hashing them.
-    counted = count_copies(bronze, [] if lake.bronze.note("has_one_lineage") else lineage)
+    has_one_lineage = lake.table(source).receipt().get("has_one_lineage")
+    counted = count_copies(bronze, [] if has_one_lineage else lineage)
 
     before, after = Observation(), Observation()
     findings = quality_metrics(record_columns, record_rules(max_year))
@@ -87,18 +89,18 @@ def run_silver(
         fills = fit_fills(repaired, rank_error)
         log.info("Quality before cleaning: %s; filling with %s", before.get, fills)
         silver = finish_cleaning(repaired, fills).observe(after, *null_counts(bronze.columns))
-        lake.silver.replace(silver, notes={"run_id": run_id})
-    return _report("silver", lake.silver, bronze, before=before.get, after=after.get)
+        stored = lake.silver.replace(silver)
+    lake.silver.sign(run_id=run_id)
+    return _report("silver", lake.silver.path, bronze, stored, before=before.get, after=after.get)
 
 
 def run_gold(lake: Lake, table: str | None, run_id: str | None = None) -> LayerReport:
     """Replace gold with the summary of stored silver, and publish it if ``table`` names it."""
     silver = lake.silver.read()
-    silver_rows, _ = concurrently(
-        lake.spark,
-        silver.count,
-        lambda: lake.gold.replace(trade_summary(silver), notes={"run_id": run_id}),
+    silver_rows, stored = concurrently(
+        lake.spark, silver.count, lambda: lake.gold.replace(trade_summary(silver))
     )
+    lake.gold.sign(run_id=run_id)
     if table:
         publish_table(lake.gold, table)
-    return _report("gold", lake.gold, silver, before={"total_rows": silver_rows})
+    return _report("gold", lake.gold.path, silver, stored, before={"total_rows": silver_rows})

@@ -1,20 +1,34 @@
 """Named queries on a data folder: each runs a lake job in a temporary lake and reads the result."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import clean_records
 from tallyport.plans.batches import arrival_batches
 from tallyport.plans.compaction import compact, describe_years
+from tallyport.plans.current_gold import refresh_current_gold
+from tallyport.plans.evolving_bronze import EvolvingBronze
 from tallyport.plans.history import RecordHistory
 from tallyport.plans.incremental_gold import IncrementalGold
 from tallyport.plans.layers import run_bronze, run_gold, run_silver
 from tallyport.plans.reconciliation import summarize_layers
 from tallyport.plans.refresh import refresh_lake
 from tallyport.plans.upsert import RecordTable
+from tallyport.runtime import frees_scratch
 from tallyport.sources.catalog import read_published, unused_table_name
-from tallyport.sources.datasets import EXTRACT_FILE, drop_records, export_records
+from tallyport.sources.datasets import (
+    EXTRACT_FILE,
+    drop_lines,
+    drop_records,
+    export_records,
+    landing_files,
+)
 from tallyport.sources.lake import Lake
 
+BAD_DROPS = ("trade_raw_22_01_2026.csv", "trade_raw_10_02_2026.csv", "trade_raw_19_03_2026.csv")
+
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver layer: bronze deduplicated, repaired, filled and standardized."""
@@ -24,6 +38,7 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
+@frees_scratch
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published gold table, summarized from a silver layer with exact medians."""
     lake, table = Lake.temporary(spark), unused_table_name()
@@ -39,13 +54,39 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_layers(lake)
 
 
-def record_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The extract after all drops have been merged into it by transaction number."""
+def _merged_records(spark: SparkSession, data_dir: str, batches: int) -> RecordTable:
     records = RecordTable(Lake.temporary(spark))
     records.load_extract(export_records(spark, data_dir))
     for batch in arrival_batches(drop_records(spark, data_dir), batches):
         records.merge(batch)
-    return records.read()
+    return records
+
+
+def record_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """The extract after all drops have been merged into it by transaction number."""
+    return _merged_records(spark, data_dir, batches).read()
+
+
+def drop_rollback(
+    spark: SparkSession, data_dir: str, files: Collection[str] = BAD_DROPS
+) -> DataFrame:
+    """What becomes of the transactions of some drops when these are withdrawn after the merge."""
+    return _merged_records(spark, data_dir, batches=1).withdraw(files)
+
+
+def current_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published gold from the extract and all sound deliveries, with corrections applied."""
+    sources = export_records, drop_records, drop_lines, landing_files
+    lake, table = Lake.temporary(spark), unused_table_name()
+    refresh_current_gold(*(read(spark, data_dir) for read in sources), lake, table)
+    return read_published(spark, table)
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """How well each column that was ever delivered is filled on each day."""
+    bronze = EvolvingBronze(Lake.temporary(spark))
+    bronze.load(drop_lines(spark, data_dir), landing_files(spark, data_dir), batches)
+    return bronze.coverage()
 
 
 def record_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
@@ -68,7 +109,9 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 2)
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bronze layer that was stored file by file, measured after its compaction by year."""
-    bronze = Lake.temporary(spark).bronze
-    bronze.replace(drop_records(spark, data_dir), partition_by=["source_file"])
-    compact(bronze, ["year"])
+    bronze, deliveries = Lake.temporary(spark).bronze, drop_records(spark, data_dir)
+    by_file = deliveries.withColumn("file_key", F.xxhash64("source_file"))
+    # Naming a partition keeps the table readable even if there are no drops at all.
+    bronze.replace_partitions(by_file, "file_key", [0])
+    compact(bronze, ["year"], columns=deliveries.columns)
     return describe_years(bronze)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyport.functions.numbers import sum_or_zero
+from tallyport.functions.numbers import known, sum_or_zero
 from tallyport.operators.duplicates import count_copies
 from tallyport.runtime import materialize
 from tallyport.schema import LINEAGE_COLUMNS
@@ -47,6 +47,28 @@ def layers_agree(summary: DataFrame) -> bool:
     return len({row["records_represented"] for row in summary.collect()}) == 1
 
 
+def outside_census(lake: Lake, table: str) -> DataFrame:
+    """Rows and export value per ``layer`` and year, fixed for later comparison.
+
+    They are measured as by a reader who knows only the folders and their format, or the name.
+    """
+    scan = lake.spark.read.format(lake.fmt).load
+    sources = {
+        "bronze": (scan(lake.bronze.path), "export_value_usd"),
+        "silver": (scan(lake.silver.path), "export_value_usd"),
+        "gold": (scan(lake.gold.path), "total_export_value"),
+        "published": (read_published(lake.spark, table), "total_export_value"),
+    }
+    amounts = (
+        rows.select(F.lit(layer).alias("layer"), "year", F.abs(known(value)).alias("amount"))
+        for layer, (rows, value) in sources.items()
+    )
+    yearly = reduce(DataFrame.unionByName, amounts).groupBy("layer", "year")
+    return materialize(
+        yearly.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_export_value"))
+    )
+
+
 def published_census(spark: SparkSession, table: str) -> DataFrame:
     """Gold rows and transactions per year as readers see them now, fixed for later comparison."""
     yearly = read_published(spark, table).groupBy("year")

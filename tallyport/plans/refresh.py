@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tallyport.plans.layers import LayerReport, run_bronze, run_gold, run_silver
 from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR
 from tallyport.sources.catalog import publish_table
-from tallyport.sources.csv_files import read_raw
-from tallyport.sources.lake import Lake
+from tallyport.sources.csv_files import read_raw, read_records
+from tallyport.sources.lake import BRONZE_TABLE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +42,13 @@ def run_refresh(
     multiline: bool = False,
     run_id: str | None = None,
     options: RefreshOptions = RefreshOptions(),
+    fmt: str = "parquet",
 ) -> list[LayerReport]:
     """Take the CSV at ``source`` through bronze, silver and gold, and publish gold as ``table``."""
     file_name = str(source).rstrip("/").rsplit("/", 1)[-1]
-    read_source = partial(read_raw, spark, source, schema, multiline)
-    return refresh_lake(read_source, file_name, Lake(spark, lake_root), table, run_id, options)
+    read = partial(read_raw, schema=schema) if schema else read_records
+    read_source = partial(read, spark, source, multiline=multiline)
+    return refresh_lake(read_source, file_name, Lake(spark, lake_root, fmt), table, run_id, options)
 
 
 def refresh_lake(
@@ -69,10 +71,13 @@ def refresh_lake(
 
 
 def rebuild_from_bronze(
-    lake: Lake, table: str | None, options: RefreshOptions = RefreshOptions()
+    lake: Lake,
+    table: str | None,
+    options: RefreshOptions = RefreshOptions(),
+    source: str = BRONZE_TABLE,
 ) -> list[LayerReport]:
-    """The refresh without its first layer, for a bronze that a backfill has loaded."""
-    return _run_layers({}, lake, table, uuid.uuid4().hex, options)
+    """The refresh without its first layer, from a bronze table that another job has loaded."""
+    return _run_layers({}, lake, table, uuid.uuid4().hex, options, source)
 
 
 def _run_layers(
@@ -81,17 +86,21 @@ def _run_layers(
     table: str | None,
     run_id: str,
     options: RefreshOptions,
+    source: str = BRONZE_TABLE,
 ) -> list[LayerReport]:
     jobs = {
         **loading,
-        "silver": lambda: run_silver(lake, options.rank_error, options.max_year, run_id),
+        "silver": lambda: run_silver(lake, options.rank_error, options.max_year, run_id, source),
         "gold": lambda: run_gold(lake, None, run_id),
     }
     wanted = [layer for layer in jobs if LAYERS.index(layer) <= LAYERS.index(options.stop_after)]
     reports = []
 
+    def is_done(layer: str) -> bool:
+        return getattr(lake, layer).receipt().get("run_id") == run_id
+
     def resume() -> None:
-        for layer in dropwhile(lambda name: getattr(lake, name).note("run_id") == run_id, wanted):
+        for layer in dropwhile(is_done, wanted):
             reports.append(jobs[layer]())
         if table and "gold" in wanted:
             publish_table(lake.gold, table)

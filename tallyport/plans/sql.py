@@ -1,7 +1,17 @@
 """The results of the lake jobs stated independently in DuckDB SQL."""
 
-from tallyport.cleaning.sql import CLEANED, MEASURES, RECORD, WITH_CLEANING
-from tallyport.drops.sql import DATED, LATEST
+from tallyport.cleaning.sql import CLEANED, MEASURES, RECORD, WITH_CLEANING, cleaning_stages
+from tallyport.drops.sql import (
+    CSV_QUARANTINE,
+    DATED,
+    IS_MISSING,
+    LATEST,
+    SPLIT_LINES,
+    TYPED_RECORD,
+    drop_date,
+)
+from tallyport.plans.queries import BAD_DROPS
+from tallyport.quality.sql import BREAKS_A_RULE
 
 GOLD_PUBLISH = f"{WITH_CLEANING} SELECT * FROM gold"
 
@@ -37,3 +47,55 @@ GOLD_INCREMENTAL_MERGE = f"""{WITH_CLEANING},
 loaded AS (SELECT * FROM records UNION SELECT {RECORD} FROM drop_records)
 SELECT country, year, product_category, {MEASURES}
 FROM (SELECT {CLEANED} FROM loaded) GROUP BY ALL"""
+
+DROP_ROLLBACK = f"""
+WITH {DATED}, {LATEST},
+affected AS (
+    SELECT record_id, source_file AS withdrawn_file FROM latest WHERE source_file IN {BAD_DROPS}),
+fallback AS (
+    SELECT * FROM dated JOIN affected USING (record_id) WHERE source_file NOT IN {BAD_DROPS}
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY drop_date DESC, line_no DESC) = 1),
+orphans AS (FROM affected ANTI JOIN fallback USING (record_id))
+SELECT {RECORD}, drop_date, withdrawn_file, 'reverted' AS rollback_action FROM fallback
+UNION ALL BY NAME
+SELECT DISTINCT *, 'restored' AS rollback_action FROM export_records JOIN orphans USING (record_id)
+UNION ALL BY NAME
+SELECT *, 'deleted' AS rollback_action FROM orphans ANTI JOIN export_records USING (record_id)"""
+
+CURRENT_GOLD_REFRESH = f"""
+WITH {SPLIT_LINES},
+received AS (
+    SELECT source_file, line_no, 0 AS came_as_text, {RECORD} FROM drop_records
+    UNION ALL
+    SELECT source_file, line_no, 1, {TYPED_RECORD}
+    FROM split_lines ANTI JOIN ({CSV_QUARANTINE}) USING (source_file, line_no)),
+admitted AS (
+    SELECT *, {drop_date("source_file")} AS drop_date FROM received WHERE drop_date IS NOT NULL
+    QUALIFY avg(if({BREAKS_A_RULE} OR {IS_MISSING}, 1, 0)) OVER (PARTITION BY source_file) <= 0.5),
+applied AS (
+    SELECT {RECORD} FROM admitted WHERE record_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY record_id ORDER BY drop_date DESC, line_no DESC, came_as_text DESC)),
+corrected AS (FROM applied UNION ALL FROM export_records ANTI JOIN applied USING (record_id)),
+{cleaning_stages("corrected")}
+SELECT country, year, product_category, {MEASURES},
+       count(*) FILTER (record_id IN (SELECT record_id FROM applied)) AS delivered_count
+FROM silver GROUP BY ALL"""
+
+BRONZE_SCHEMA_EVOLUTION = f"""
+WITH {SPLIT_LINES},
+loaded AS (
+    SELECT {drop_date("source_file")} AS drop_date, fields,
+           list_transform(names, lambda name: lower(trim(name, ' '))) AS header
+    FROM split_lines WHERE names IS NOT NULL AND trim(line_text, ' ') <> '' AND drop_date NOT NULL),
+known_columns AS (
+    SELECT column_name, min(drop_date) AS first_seen
+    FROM (SELECT drop_date, unnest(header) AS column_name FROM loaded)
+    WHERE column_name <> '' GROUP BY 1),
+cells AS (
+    SELECT drop_date, column_name, first_seen, list_contains(header, column_name) AS in_header,
+           nullif(fields[list_position(header, column_name)], '') AS text
+    FROM loaded, known_columns)
+SELECT * EXCLUDE (text), count(*) AS row_count, count(text) AS value_count,
+       min(text) AS min_text, max(text) AS max_text
+FROM cells GROUP BY ALL"""

@@ -1,80 +1,136 @@
 """A table of current records, in which corrections replace old rows instead of adding to them."""
 
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.drops.corrections import dated, latest_rows, numbered
+from tallyport.drops.corrections import RECENCY, dated, latest_rows, numbered, unnumbered
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import concurrently
-from tallyport.schema import CONTENT_COLUMNS, RECORD_COLUMNS
+from tallyport.runtime import concurrently, frees_scratch, materialize
+from tallyport.schema import CONTENT_COLUMNS, DELIVERY_SCHEMA, RECORD_COLUMNS
+from tallyport.sources.bucketed_table import BucketedTable
 from tallyport.sources.lake import Lake
-from tallyport.sources.merged_table import MergedTable
 
 RECORDS_TABLE = "silver/current_records"
 UNNUMBERED_TABLE = "quarantine/unnumbered"
+EXTRACT_TABLE = "bronze/merged_extract"
+MERGED_DROPS_TABLE = "bronze/merged_drops"
+WITHDRAWN_FILES_TABLE = "quarantine/withdrawn_files"
+WITHDRAWALS_TABLE = "quarantine/withdrawals"
+
+_ROW = (*CONTENT_COLUMNS, "source_file")
 
 
 class RecordTable:
     """The extract with the daily drops merged into it by transaction number.
 
     Every merged row keeps its drop date and line, and the greatest wins. Batches may thus come in
-    any order or twice, and a late older drop never overwrites a newer row.
+    any order or twice, and a late older drop never overwrites a newer row. The table is bucketed by
+    id and is never shuffled. Bronze keeps all that went into it, so that a drop can be withdrawn.
     """
 
-    def __init__(self, lake: Lake, schedule: DropSchedule = DAILY):
-        self._schedule = schedule
-        self._records = MergedTable(lake.table(RECORDS_TABLE), _apply_changes)
-        self._unnumbered = MergedTable(lake.table(UNNUMBERED_TABLE), drop_exact_duplicates)
+    def __init__(self, lake: Lake, schedule: DropSchedule = DAILY, buckets: int | None = None):
+        self._lake, self._schedule = lake, schedule
+        self._records = BucketedTable(lake.table(RECORDS_TABLE), "record_id", buckets)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Start the table over from the extract's distinct rows."""
-        self._records.stored.replace(
-            drop_exact_duplicates(extract.select(*RECORD_COLUMNS)).withColumns(
-                {
-                    "drop_date": F.lit(None).cast("date"),
-                    "line_no": F.lit(None).cast("bigint"),
-                    "in_extract": F.lit(True),
-                }
-            )
+        spark, extract = self._lake.spark, extract.select(*RECORD_COLUMNS)
+        no_drops = self._drops(spark.createDataFrame([], DELIVERY_SCHEMA).limit(0))
+        kept = drop_exact_duplicates(extract).withColumn("merge_action", F.lit("kept"))
+        records = kept.unionByName(no_drops.drop("arrived_at"), allowMissingColumns=True)
+        concurrently(
+            spark,
+            partial(self._records.replace, records),
+            partial(self._lake.table(EXTRACT_TABLE).replace, extract),
+            partial(self._lake.table(MERGED_DROPS_TABLE).replace, no_drops),
         )
 
+    @frees_scratch
     def merge(self, deliveries: DataFrame) -> None:
         """Merge a batch of drops, and quarantine its rows that have no id to merge on."""
-        drops = dated(deliveries, self._schedule)
-        changes = latest_rows(numbered(drops), CONTENT_COLUMNS, F.lit(False).alias("in_extract"))
-        concurrently(
-            deliveries.sparkSession,
-            partial(self._records.merge, changes),
-            partial(self._unnumbered.merge, drops.where(F.col("record_id").isNull())),
+        drops = self._not_withdrawn(self._drops(deliveries))
+        with self._records.opened() as records:
+            changes, _, _ = concurrently(
+                self._lake.spark,
+                partial(materialize, latest_rows(numbered(drops), _ROW)),
+                partial(self._lake.table(MERGED_DROPS_TABLE).append, numbered(drops)),
+                partial(self._quarantine, unnumbered(drops)),
+            )
+            held = records.matching(changes).groupBy("record_id").agg(
+                F.max(F.struct(*RECENCY)).alias("held"),
+                F.max(F.col("merge_action") != "inserted").alias("in_extract"),
+            )
+            is_newer = F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held"))
+            newer = changes.join(held, "record_id", "left").where(is_newer)
+            winners = materialize(newer.select(*changes.columns, _action(F.col("in_extract"))))
+            records.replace_keys(winners, winners)
+
+    @frees_scratch
+    def withdraw(self, files: Collection[str]) -> DataFrame:
+        """Leave the table as if it had never received ``files``; later merges ignore them too.
+
+        Returns, and adds to the lake's record of withdrawals, what became of the ids whose row came
+        from one of them: ``reverted`` to another drop, ``restored`` from the extract or ``deleted``.
+        """
+        names = self._lake.spark.createDataFrame(zip(files), "source_file string")
+        self._lake.table(WITHDRAWN_FILES_TABLE).append(self._not_withdrawn(names.coalesce(1)))
+        affected = materialize(
+            self._records.read()
+            .where(F.col("source_file").isin(list(files)))
+            .select("record_id", "merge_action", F.col("source_file").alias("withdrawn_file"))
         )
+        outcome = materialize(self._fallbacks(affected))
+        report = outcome.select(*RECORD_COLUMNS, "drop_date", "withdrawn_file", "rollback_action")
+        self._lake.table(WITHDRAWALS_TABLE).append(report)
+        remaining = outcome.where(F.col("rollback_action") != "deleted")
+        with self._records.opened() as records:
+            records.replace_keys(affected, remaining.drop("withdrawn_file", "rollback_action"))
+        return report
 
     def read(self) -> DataFrame:
         """The current records, each ``kept`` from the extract, ``updated`` or ``inserted``."""
-        action = (
-            F.when(F.col("drop_date").isNull(), "kept")
-            .when(F.col("in_extract"), "updated")
-            .otherwise("inserted")
-            .alias("merge_action")
-        )
-        return self._records.read().select(*RECORD_COLUMNS, "drop_date", action)
+        return self._records.read().select(*RECORD_COLUMNS, "drop_date", "merge_action")
 
     def quarantined(self) -> DataFrame:
         """The drop rows that were set aside for want of an id."""
-        return self._unnumbered.read()
-
-
-def _apply_changes(rows: DataFrame) -> DataFrame:
-    """Let each id's latest drop row stand for all the id's rows."""
-    originals = rows.where(F.col("drop_date").isNull())
-    changes = rows.where(F.col("drop_date").isNotNull())
-    original_ids = originals.select("record_id", F.lit(True).alias("replaces")).distinct()
-    winners = (
-        latest_rows(changes, CONTENT_COLUMNS, F.max("in_extract").alias("in_extract"))
-        .join(original_ids, "record_id", "left")
-        .withColumn("in_extract", F.coalesce("replaces", "in_extract"))
-        .drop("replaces")
-    )
-    return originals.join(changes, "record_id", "left_anti").unionByName(winners)
+        return self._lake.table(UNNUMBERED_TABLE).read()
+
+    def _drops(self, deliveries: DataFrame) -> DataFrame:
+        return dated(deliveries.select(DELIVERY_SCHEMA.names), self._schedule)
+
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        withdrawn = self._lake.table(WITHDRAWN_FILES_TABLE)
+        if not withdrawn.exists():
+            return rows
+        return rows.join(withdrawn.read(), "source_file", "left_anti")
+
+    def _quarantine(self, rows: DataFrame) -> None:
+        table = self._lake.table(UNNUMBERED_TABLE)
+        if table.exists():
+            known = table.read().join(rows.select("source_file").distinct(), "source_file")
+            rows = rows.join(known, ["source_file", "line_no"], "left_anti")
+        table.append(rows)
+
+    def _fallbacks(self, affected: DataFrame) -> DataFrame:
+        def labelled(rows: DataFrame, action: str) -> DataFrame:
+            return rows.withColumn("rollback_action", F.lit(action))
+
+        drops = self._not_withdrawn(self._lake.table(MERGED_DROPS_TABLE).read())
+        latest = materialize(latest_rows(drops.join(affected, "record_id", "left_semi"), _ROW))
+        orphans = affected.join(latest, "record_id", "left_anti")
+        originals = self._lake.table(EXTRACT_TABLE).read().join(orphans, "record_id")
+        restored = drop_exact_duplicates(originals).withColumn("merge_action", F.lit("kept"))
+        deleted = orphans.where(F.col("merge_action") == "inserted")
+        return (
+            labelled(latest.join(affected, "record_id"), "reverted")
+            .unionByName(labelled(restored, "restored"), allowMissingColumns=True)
+            .unionByName(labelled(deleted, "deleted"), allowMissingColumns=True)
+        )
+
+
+def _action(in_extract: Column) -> Column:
+    return F.when(in_extract, "updated").otherwise("inserted").alias("merge_action")

@@ -7,7 +7,7 @@ from tallyport.cleaning.records import standardize_text, with_unit_value
 from tallyport.operators.duplicates import drop_exact_duplicates, repeated_rows
 from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import group_medians
-from tallyport.runtime import materialize
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import FIRST_YEAR, GOLD_KEYS, LAST_YEAR
 
 
@@ -58,6 +58,7 @@ def missing_year_runs(
     return between.withColumn("year_count", year_count).where(year_count > 0)
 
 
+@frees_scratch
 def implausible_unit_values(raw: DataFrame, factor: float = 10) -> DataFrame:
     """Records whose value per unit is over ``factor`` times off their category's yearly median.
 

@@ -3,28 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.sources.files import unused_name
-from tallyport.sources.stored_table import StoredTable
+from tallyport.sources.stored_table import FILE_FORMATS, StoredTable
 
 
 def publish_table(table: StoredTable, name: str) -> None:
-    """Point the catalog table ``name`` at the stored table's current rows.
+    """Make the stored table readable as the external catalog table ``name``; nothing is copied.
 
-    The catalog table is external, so nothing is copied, and readers see the previous rows until
-    the one statement that moves its location. Only a change of columns drops and recreates it.
+    Once published, the name follows the folder. If it stood for other columns or another folder,
+    that table keeps it until its successor is complete, and gets it back if that cannot take over.
     """
-    spark, locations, schema = table.spark, table.locations(), table.read().schema
-    if len(locations) != 1 or table.current().partition_by:
-        raise ValueError(f"{table.path} must be stored whole and unpartitioned to be published.")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it could delete data.")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            location = locations[0].replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", {"name": name})
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path=locations[0], source=table.fmt, schema=schema)
+    catalog = table.spark.catalog
+    if not catalog.tableExists(name):
+        _create(table, name)
+        return
+    if catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it could delete data.")
+    catalog.refreshTable(name)
+    seen, stored = table.spark.table(name), table.read()
+    if seen.dtypes == stored.dtypes and set(seen.inputFiles()) == set(stored.inputFiles()):
+        return
+
+    database, dot, _ = name.rpartition(".")
+    successor, retired = (database + dot + unused_name("tallyport_publishing") for _ in range(2))
+    _create(table, successor)
+    _rename(table.spark, name, retired)
+    try:
+        _rename(table.spark, successor, name)
+    except Exception:
+        _rename(table.spark, retired, name)
+        table.spark.sql(f"DROP TABLE {successor}")
+        raise
+    table.spark.sql(f"DROP TABLE {retired}")
+
+
+def _create(table: StoredTable, name: str) -> None:
+    catalog, is_plain = table.spark.catalog, table.fmt in FILE_FORMATS
+    catalog.createTable(name, path=table.folder.uri(), source=table.fmt)
+    if is_plain and any(entry.is_folder for entry in table.folder.entries()):
+        catalog.recoverPartitions(name)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+
+
+def sql_string(text: str) -> str:
+    """``text`` as an SQL literal, for clauses that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:

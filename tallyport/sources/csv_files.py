@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyport.functions.columns import column
+from tallyport.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 # Quotes are escaped by doubling, not by backslash, and padding is part of a value.
 CSV_OPTIONS = {
@@ -39,6 +40,17 @@ def read_raw(
     return rows.withColumns(absent).select(*map(column, ordered))
 
 
+def read_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read a CSV of trade records, inferring the types of its further columns only.
+
+    Inference alone would let one dirty year turn all years into text, and a day of plain
+    quantities turn them into numbers.
+    """
+    inferred = read_raw(spark, path, multiline=multiline).schema
+    fields = [RECORD_SCHEMA[f.name] if f.name in RECORD_COLUMNS else f for f in inferred]
+    return read_raw(spark, path, StructType(fields), multiline)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_raw`` reads back unchanged."""
     df.write.options(**CSV_OPTIONS).csv(str(path))

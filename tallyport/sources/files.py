@@ -69,9 +69,9 @@ class Folder:
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of that name."""
+        return self._files.exists(self._child(name))
 
     def first_line(self, name: str) -> str | None:
         """The first line of a UTF-8 file; ``None`` if the file is empty."""
@@ -83,16 +83,18 @@ class Folder:
             stream.close()
         return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
-    def write_new(self, name: str, content: str | bytes) -> None:
-        """Create a small file that becomes visible whole or not at all."""
-        target, draft = self._child(name), self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small file."""
+        stream = self._files.create(self._child(name))
         try:
-            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else.")
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder the path of ``target``, at which there must be nothing."""
+        if self._files.exists(target._root) or not self._files.rename(self._root, target._root):
+            raise OSError(f"{self.path} could not be moved to {target.path}.")
 
 
 class TemporaryFolder(Folder):

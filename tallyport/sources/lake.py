@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tallyport.runtime import scratch_path
-from tallyport.sources.stored_table import StoredTable
+from tallyport.sources.stored_table import TABLE_KEY, StoredTable
 
 BRONZE_TABLE = "bronze/trade_records"
 SILVER_TABLE = "silver/trade_records"
@@ -21,9 +21,9 @@ class Lake:
     fmt: str = "parquet"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, fmt: str = "parquet") -> "Lake":
         """An empty lake in the shared folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "lake"))
+        return cls(spark, scratch_path(spark, "lake"), fmt)
 
     def path(self, name: str) -> str:
         """The path of ``name`` below the root."""
@@ -31,7 +31,8 @@ class Lake:
 
     def table(self, name: str) -> StoredTable:
         """The table stored under ``name``, such as ``gold/kpi_by_country``."""
-        return StoredTable(self.spark, self.path(name), self.fmt)
+        layer, _, table = name.rpartition("/")
+        return StoredTable(self.spark, self.path(f"{layer}/{TABLE_KEY}={table}"), self.fmt)
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job keeps its progress and state."""

@@ -5,23 +5,23 @@ the header. A listing (``file_name``, ``arrived_at``, ``header_line``) describes
 comes from ``list_landing`` or from the storage service's own inventory.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
-from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyport.functions.csv_fields import typed_field
+from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.schema import LISTING_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
-from tallyport.sources.csv_files import CSV_OPTIONS
-from tallyport.sources.files import Folder, literal_path
+from tallyport.schema import LISTING_SCHEMA, RECORD_COLUMNS
+from tallyport.sources.files import Entry, Folder, literal_path
+
+_HEADERS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -35,19 +35,27 @@ class DropFile:
 
 
 def list_landing(
-    spark: SparkSession, folder: str, only: Collection[str] | None = None
+    spark: SparkSession, folder: str, is_wanted: Callable[[str], bool] = bool
 ) -> DataFrame:
-    """List a landing folder, or ``only`` some names; an entry arrived when it was last modified."""
+    """List the wanted names in a landing folder; an entry arrived when it was last modified.
+
+    Only the first line of each is fetched, whereas a Spark scan would read the files to their ends.
+    """
     files = Folder(spark, folder)
-    entries = [entry for entry in files.entries() if only is None or entry.name in only]
-    headers = [_header_line(files, entry.name, entry.is_folder) for entry in entries]
-    columns = {
-        "file_name": pa.array([entry.name for entry in entries], pa.string()),
-        "arrived_at": pa.array([entry.modified_at for entry in entries], pa.timestamp("us")),
-        "header_line": pa.array(headers, pa.string()),
-    }
+
+    def describe(entry: Entry) -> dict:
+        header = _header_line(files, entry.name, entry.is_folder)
+        return {"file_name": entry.name, "arrived_at": entry.modified_at, "header_line": header}
+
+    wanted = [entry for entry in files.entries() if is_wanted(entry.name)]
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        return _listing(spark, list(pool.map(describe, wanted)))
+
+
+def _listing(spark: SparkSession, rows: list[dict]) -> DataFrame:
     # Spark knows the size of an Arrow table, so joins broadcast a listing that is small enough.
-    return spark.createDataFrame(pa.table(columns), LISTING_SCHEMA)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(LISTING_SCHEMA))
+    return spark.createDataFrame(table, LISTING_SCHEMA)
 
 
 def _header_line(files: Folder, name: str, is_folder: bool) -> str | None:
@@ -83,35 +91,37 @@ def read_drops(
     """Read drops as typed records tagged with ``source_file`` and ``drop_date``.
 
     Fields bind by exact header name, so files may order their columns as they like. Empty, absent
-    and ill-typed fields are null and surplus ones are ignored. Lines of nothing but spaces and
-    control characters are skipped. Files that share a header share a scan, split by size.
+    and ill-typed fields are null and surplus ones are ignored. Only lines that are empty or all
+    spaces are skipped. All files share one scan, which Spark splits by size.
     """
-    paths_by_header = defaultdict(list)
-    for drop in drops:
-        if drop.header_line is not None:
-            paths_by_header[drop.header_line].append(literal_path(folder, drop.file_name))
-    source_file = Folder(spark, folder).scanned_entry().alias("source_file")
-    scans = [
-        _fields_as_text(spark, paths, header_line).select(source_file, *RECORD_COLUMNS)
-        for header_line, paths in paths_by_header.items() or [("", [])]
-    ]
-    typed = [typed_field(field.name, field.dataType).alias(field.name) for field in RECORD_SCHEMA]
-    drop_date = schedule.drop_date().alias("drop_date")
-    return reduce(DataFrame.unionByName, scans).select("source_file", drop_date, *typed)
-
-
-def _fields_as_text(spark: SparkSession, paths: list[str], header_line: str) -> DataFrame:
-    """Scan files that share a header; record columns that it lacks are added as null."""
-    header = next(csv.reader([header_line])) or [""]
-    names = [
-        name if name in RECORD_COLUMNS and name not in header[:at] else f"surplus_{at}"
-        for at, name in enumerate(header)
-    ]
-    # Spark skips a blank first line by itself and would then take a record for the header.
-    options = {**CSV_OPTIONS, "header": bool(header_line.strip()), "recursiveFileLookup": True}
-    schema = StructType([StructField(name, StringType()) for name in names])
-    absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in names}
-    return spark.read.csv(paths, schema=schema, **options).withColumns(absent)
+    drops = [drop for drop in drops if drop.header_line is not None]
+    paths = [literal_path(folder, drop.file_name) for drop in drops]
+    lines = data_lines(spark.read.text(paths, recursiveFileLookup=True), folder)
+    records = parse_lines(lines, _listing(spark, list(map(asdict, drops))))
+    return records.select("source_file", schedule.drop_date().alias("drop_date"), *RECORD_COLUMNS)
+
+
+def data_lines(text: DataFrame, folder: str) -> DataFrame:
+    """``source_file`` and ``line_text`` of a text scan or stream, without each file's first line.
+
+    The header is told by its position, since a data line may equal it. No built-in function sees
+    that position without a shuffle, and Spark's CSV reader loses lines of only tabs.
+    """
+
+    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.append(previous, batch["opened_file"])
+            is_header, previous = (files[1:] != files[:-1]) & (files[1:] != 0), files[-1:]
+            yield batch.drop_columns("opened_file").filter(~is_header)
+
+    is_first_split = F.col("_metadata.file_block_start") == 0
+    opened_file = F.when(is_first_split, F.xxhash64("_metadata.file_path").bitwiseOR(1))
+    return text.select(
+        Folder(text.sparkSession, folder).scanned_entry().alias("source_file"),
+        F.col("value").alias("line_text"),
+        opened_file.otherwise(0).alias("opened_file"),
+    ).mapInArrow(skip_headers, "source_file string, line_text string")
 
 
 def drop_for_run(
@@ -126,6 +136,6 @@ def read_dated_drop(
     spark: SparkSession, folder: str, run_date: date, schedule: DropSchedule = DAILY
 ) -> DataFrame:
     """Read the previous day's drop for the run on ``run_date``; no rows if it has not landed."""
-    listing = list_landing(spark, folder, [schedule.file_for_run(run_date)])
+    listing = list_landing(spark, folder, lambda name: name == schedule.file_for_run(run_date))
     drop = drop_for_run(listing, run_date, schedule)
     return read_drops(spark, folder, [drop] if drop else [], schedule)

@@ -1,192 +1,132 @@
-"""Folders of Parquet or ORC files whose contents change all at once or not at all.
+"""Tables as plain folders, in which any reader of the format sees exactly the current rows.
 
-Spark's overwrite mode deletes a folder before it refills it, so a failed job destroys the layer
-and no job can read the table that it replaces. Here every write goes to a new subfolder, and a
-one-line file written afterwards names the subfolders that make up the table::
+Spark's usual overwrite empties a folder before it refills it, so a failed job would destroy the
+table. When it overwrites a *partition*, it stages the new files and swaps them in once all are
+written. The tables of a lake are therefore named like partitions of their layer::
 
-    gold/trade_summary/_version=1/part-....parquet
-    gold/trade_summary/_version=2/part-....parquet
-    gold/trade_summary/_snapshots/00000002.json
+    gold/lake_table=trade_summary/part-....parquet
 
-Nothing is ever deleted; ``superseded`` lists what a retention policy may expire. A table has one
-writer at a time.
+Formats with transactions of their own, such as Delta, get an ordinary overwrite. Either way it is
+Spark that removes what was replaced. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tallyport.functions.columns import column
+from tallyport.runtime import temporary_copy
 from tallyport.sources.files import Folder
 
-_VERSION_PREFIX = "_version="
-_SNAPSHOTS = "_snapshots"
+FILE_FORMATS = ("parquet", "orc", "avro", "json")
+TABLE_KEY = "lake_table"
+
+_RECEIPT = "_receipt.json"
 
 
 class RowCountMismatch(RuntimeError):
     """Written rows do not add up to the rows that went in."""
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One state of a table: its subfolders, oldest first, and the notes of the job that made it."""
+def require_row_count(written: DataFrame, expected: int) -> None:
+    """Raise unless ``written`` has the ``expected`` number of rows."""
+    if (rows := written.count()) != expected:
+        raise RowCountMismatch(f"Wrote {rows} rows, expected {expected}.")
+
+
+def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the whole contents of the layer at ``path``, so that a rerun adds no rows.
+
+    The old rows stay until the new ones have all been computed, so ``df`` may read them. Outside a
+    lake, that takes a second write.
+    """
+    folder = Folder(df.sparkSession, path)
+    (parent, _, name), earlier = folder.path.rpartition("/"), folder.names()
+    if fmt in FILE_FORMATS and (table := re.fullmatch(rf"{TABLE_KEY}=(\w+)", name, re.ASCII)):
+        _overwrite(df.withColumn(TABLE_KEY, F.lit(table[1])), parent, fmt, TABLE_KEY)
+        if folder.names() == earlier:
+            _overwrite(_no_rows(df), folder.path, fmt)
+    elif fmt in FILE_FORMATS and earlier:
+        with temporary_copy(df) as computed:
+            _overwrite(computed, folder.path, fmt)
+    else:
+        _overwrite(df, folder.path, fmt)
+    forget_listings(df.sparkSession)
+
+
+def read_layer(spark: SparkSession, path: str, fmt: str = "parquet", **options: Any) -> DataFrame:
+    """Scan the layer at ``path``."""
+    return spark.read.load(str(path), format=fmt, **options)
+
 
-    version: int
-    schema: dict
-    parts: list[str]
-    partition_by: list[str]
-    notes: dict[str, Any]
+def forget_listings(spark: SparkSession) -> None:
+    """Make this session list the files of catalog tables anew, since some may have been replaced."""
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
 
 class StoredTable:
-    """A table at a path, in one of Spark's built-in file formats."""
+    """A table at a path, in any format that the cluster offers."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
         self.fmt = fmt
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-
-    def current(self) -> Snapshot | None:
-        """The last completed write, if there was one."""
-        names = [name for name in self._folder.names(_SNAPSHOTS) if name.endswith(".json")]
-        if not names:
-            return None
-        return Snapshot(**json.loads(self._folder.first_line(f"{_SNAPSHOTS}/{names[-1]}")))
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
-        return self.current() is not None
-
-    def note(self, key: str, default: Any = None) -> Any:
-        """What the last completed write noted under ``key``."""
-        snapshot = self.current()
-        return snapshot.notes.get(key, default) if snapshot else default
-
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a snapshot, by default the current one; later writes do not change them."""
-        snapshot = snapshot or self._required()
-        schema = StructType.fromJson(snapshot.schema)
-        reader = self.spark.read.format(self.fmt).schema(schema)
-        paths = [f"{self.path}/{part}" for part in snapshot.parts]
-        if not snapshot.partition_by:
-            return reader.load(paths)
-        return reader.load(paths, basePath=self.path).select(*map(column, schema.names))
-
-    def locations(self) -> list[str]:
-        """The URIs of the subfolders that hold the current rows."""
-        return [self._folder.uri(part) for part in self._required().parts]
-
-    def part_sizes(self) -> list[int]:
-        """The bytes in each current subfolder, oldest first."""
-        return [self._folder.size(part) for part in self._required().parts]
-
-    def versions(self) -> list[int]:
-        """The numbers of all writes that were started, completed or not."""
-        names = (name for name in self._folder.names() if name.startswith(_VERSION_PREFIX))
-        return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names)
-
-    def superseded(self) -> list[str]:
-        """The URIs of earlier subfolders that no longer hold current rows."""
-        snapshot = self._required()
-        in_use = {part.split("/")[0] for part in snapshot.parts}
-        earlier = (f"{_VERSION_PREFIX}{n}" for n in self.versions() if n < snapshot.version)
-        return [self._folder.uri(name) for name in earlier if name not in in_use]
-
-    def replace(
-        self,
-        df: DataFrame,
-        partition_by: Sequence[str] = (),
-        expected_rows: int | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> DataFrame:
-        """Make ``df`` the table's whole contents and return a scan of them.
-
-        With ``expected_rows``, the new copy is counted first and a mismatch leaves the old in use.
-        """
-        version, part = self._write(df, partition_by)
-        snapshot = _snapshot(version, df, [part], partition_by, notes)
-        stored = self.read(snapshot)
-        if expected_rows is not None and (rows := stored.count()) != expected_rows:
-            raise RowCountMismatch(f"{self.path}: wrote {rows} rows, expected {expected_rows}.")
-        self._commit(snapshot)
-        return stored
-
-    def append(self, df: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Add rows to an unpartitioned table without rewriting it; return a scan of those added."""
-        kept = self._compatible_parts(df, [])
-        version, part = self._write(df, [])
-        self._commit(_snapshot(version, df, [*kept, part], [], notes))
-        return self.read(_snapshot(version, df, [part], [], notes))
+        return any(self.folder.entries())
+
+    def read(self, **options: Any) -> DataFrame:
+        """A scan of the current rows, valid until they are replaced."""
+        if not self.folder.names():
+            raise FileNotFoundError(f"No table has been stored at {self.path}.")
+        return read_layer(self.spark, self.path, self.fmt, **options)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the table's whole contents, without a receipt, and return a scan of them."""
+        write_layer(df, self.path, self.fmt)
+        if self.receipt():
+            self.sign()
+        return self.read(schema=df.schema) if self.fmt in FILE_FORMATS else self.read()
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows with the table's columns."""
+        if self.exists() and (stored := self.read()).dtypes != df.dtypes:
+            offered = df.schema.simpleString()
+            raise ValueError(f"{self.path} holds {stored.schema.simpleString()}, not {offered}.")
+        df.write.save(self.path, self.fmt, "append")
 
     def replace_partitions(self, df: DataFrame, key: str, values: Iterable[Any] = ()) -> None:
         """Replace the partitions that ``df`` has rows for and leave the others untouched.
 
-        Partitions named in ``values`` (dates or numbers) are emptied if ``df`` has no such rows.
+        Partitions named in ``values`` (dates or numbers) are emptied if ``df`` has no such rows,
+        which only plain files allow.
         """
-        earlier = self._compatible_parts(df, [key])
-        version, part = self._write(df, [key])
-        written = [entry.name for entry in self._folder.entries(part)]
-        replaced = {*written, *(f"{key}={value}" for value in values)}
-        partitions = [leaf for old in earlier for leaf in self._partitions(old)]
-        kept = [leaf for leaf in partitions if leaf.split("/")[1] not in replaced]
-        parts = [*kept, *(f"{part}/{name}" for name in written)]
-        self._commit(_snapshot(version, df, parts, [key], None))
-
-    def _partitions(self, part: str) -> list[str]:
-        if "/" in part:
-            return [part]
-        return [f"{part}/{entry.name}" for entry in self._folder.entries(part)]
-
-    def _required(self) -> Snapshot:
-        snapshot = self.current()
-        if snapshot is None:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        return snapshot
-
-    def _compatible_parts(self, df: DataFrame, partition_by: list[str]) -> list[str]:
-        snapshot = self.current()
-        if snapshot is None:
-            return []
-        stored, offered = StructType.fromJson(snapshot.schema), df.schema
-        if (stored.simpleString(), snapshot.partition_by) != (offered.simpleString(), partition_by):
-            raise ValueError(
-                f"{self.path} holds {stored.simpleString()} partitioned by {snapshot.partition_by},"
-                f" not {offered.simpleString()} partitioned by {partition_by}."
-            )
-        return snapshot.parts
-
-    def _write(self, df: DataFrame, partition_by: Sequence[str]) -> tuple[int, str]:
-        version = max(self.versions(), default=0) + 1
-        part = f"{_VERSION_PREFIX}{version}"
-        df.write.format(self.fmt).partitionBy(*partition_by).save(f"{self.path}/{part}")
-        return version, part
-
-    def _commit(self, snapshot: Snapshot) -> None:
-        name = f"{_SNAPSHOTS}/{snapshot.version:08d}.json"
-        self._folder.write_new(name, json.dumps(asdict(snapshot)))
-
-
-def _snapshot(
-    version: int,
-    df: DataFrame,
-    parts: list[str],
-    partition_by: Sequence[str],
-    notes: Mapping[str, Any] | None,
-) -> Snapshot:
-    return Snapshot(version, df.schema.jsonValue(), parts, list(partition_by), dict(notes or {}))
+        earlier = {name: self.folder.names(name) for name in (f"{key}={value}" for value in values)}
+        _overwrite(df, self.path, self.fmt, key)
+        for name, files in earlier.items():
+            if self.fmt in FILE_FORMATS and self.folder.names(name) == files:
+                _overwrite(_no_rows(df.drop(key)), f"{self.path}/{name}", self.fmt)
 
+    def sign(self, **facts: Any) -> None:
+        """Leave a receipt beside the rows, from which a restarted job can tell what is done."""
+        self.folder.write(_RECEIPT, json.dumps(facts).encode())
 
-def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole contents of the layer at ``path``, so that a rerun adds no rows."""
-    StoredTable(df.sparkSession, path, fmt).replace(df)
+    def receipt(self) -> dict[str, Any]:
+        """The facts that were signed for the current rows; none if their job did not get that far."""
+        is_signed = self.folder.has(_RECEIPT)
+        return json.loads(is_signed and self.folder.first_line(_RECEIPT) or "{}")
+
+
+def _overwrite(df: DataFrame, path: str, fmt: str, *partition_keys: str) -> None:
+    options = {"partitionOverwriteMode": "dynamic"} if partition_keys else {"overwriteSchema": True}
+    df.write.partitionBy(*partition_keys).save(path, fmt, "overwrite", **options)
 
 
-def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the layer at ``path``, or a table that another tool left there in any format."""
-    table = StoredTable(spark, path, fmt)
-    return table.read() if table.versions() else spark.read.format(fmt).load(str(path))
+def _no_rows(df: DataFrame) -> DataFrame:
+    """An empty result has no partition for Spark to swap in, so it is written on its own."""
+    return df.sparkSession.createDataFrame([], df.schema).limit(0)

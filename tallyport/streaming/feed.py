@@ -1,5 +1,7 @@
 """Landing folders as streams. Spark's checkpoint remembers which files have been read."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,8 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.schema import DELIVERY_SCHEMA
-from tallyport.sources.files import Folder
-from tallyport.sources.landing import list_landing
+from tallyport.sources.landing import data_lines, list_landing
 
 # By default Spark ignores a file that is a week older than the newest, as a late drop may be.
 _MAX_FILE_AGE = "36500d"
@@ -39,20 +40,16 @@ def watch_csv_drops(
     every run. A drop that lands while a run is starting fails that run and is read by the next.
     There is no ``line_no``, because the tasks that share a file cannot number its lines.
     """
-    listing = list_landing(spark, folder)
-    text = _reader(spark, files_per_batch).text(f"{folder}/{schedule.prefix}_??_??_????.csv")
-    lines = text.select(
-        Folder(spark, folder).scanned_entry().alias("source_file"),
-        F.col("value").alias("line_text"),
-    )
+    pattern = f"{schedule.prefix}_??_??_????.csv"
+    listing = list_landing(spark, folder, lambda name: fnmatchcase(name, pattern))
+    lines = data_lines(_reader(spark, files_per_batch).text(f"{folder}/{pattern}"), folder)
     files = listing.select(
         F.col("file_name").alias("source_file"),
         "header_line",
         schedule.drop_date("file_name").isNotNull().alias("is_drop"),
     )
     too_new = F.raise_error(F.concat("source_file", F.lit(" landed after the folder was listed.")))
-    is_record = F.col("is_drop") & (F.col("line_text") != F.col("header_line"))
     records = lines.join(files, "source_file", "left").where(
-        F.when(F.col("header_line").isNull(), too_new).otherwise(is_record)
+        F.when(F.col("header_line").isNull(), too_new).otherwise(F.col("is_drop"))
     )
     return parse_lines(records.select(lines.columns), listing)

@@ -4,18 +4,22 @@ Each job processes what has landed, stops, and returns its stored table. Called
 process or another, it resumes from its checkpoint in the lake.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import Fills, finish_cleaning, repair, repair_numbers
 from tallyport.drops.corrections import dated, latest_rows, numbered
 from tallyport.functions.schedule import DAILY, DropSchedule
-from tallyport.marts.summary import measure_columns, subtotals
+from tallyport.marts.summary import MEASURED_COLUMNS, measure_columns, subtotals
+from tallyport.operators.duplicates import row_digest
 from tallyport.operators.lineage import add_ingestion_metadata
+from tallyport.runtime import frees_scratch, materialize
 from tallyport.schema import CONTENT_COLUMNS, GOLD_KEYS, RECORD_COLUMNS
+from tallyport.sources.bucketed_table import BucketedTable
 from tallyport.sources.lake import Lake
-from tallyport.sources.merged_table import MergedTable
-from tallyport.streaming.runner import accumulate, run_into_tables
+from tallyport.streaming.runner import BATCH_ID, accumulate, append, run_into_tables
 
 # State that grows with the data is kept on the executors' disks, and only its changes are uploaded.
 _LARGE_STATE = {
@@ -25,23 +29,21 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The copies of a hot record are spread over up to this many tasks.
+_SALTS = 256
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct record once, in the batch that first holds it; for the update output mode.
+def first_sightings(stream: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The ``columns`` of each distinct record, once, in the batch that first holds it.
 
-    ``dropDuplicates`` would shuffle every copy of a hot record to one task, whereas an aggregate
-    merges copies before the shuffle. The clock stands still within a batch, and a repeated batch
-    keeps its time, so a record is new exactly when its first and last sighting coincide. There is
-    no watermark, since a copy may come any time later.
+    The state holds digests, not records. Copies are dropped per input split first and across the
+    splits afterwards, so a hot record does not flood one task. There is no watermark, since a copy
+    may come any time later.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RECORD_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    records = stream.select(*RECORD_COLUMNS)
+    salt = F.spark_partition_id() % _SALTS
+    keyed = records.select(row_digest(records).alias("digest"), salt.alias("salt"), *columns)
+    return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select(*columns)
 
 
 def ingest_bronze(stream: DataFrame, lake: Lake) -> DataFrame:
@@ -57,8 +59,8 @@ def clean_silver(stream: DataFrame, lake: Lake, fills: Fills) -> DataFrame:
     table = lake.table("silver/streamed_records")
     cleaned = finish_cleaning(repair_numbers(first_sightings(stream)), fills)
     checkpoint = lake.checkpoint("clean_silver")
-    run_into_tables(cleaned, checkpoint, {table: table.append}, "update", _LARGE_STATE)
-    return table.read()
+    run_into_tables(cleaned, checkpoint, {table: append(table)}, settings=_LARGE_STATE)
+    return table.read().drop(BATCH_ID)
 
 
 def total_gold(stream: DataFrame, lake: Lake) -> DataFrame:
@@ -68,8 +70,8 @@ def total_gold(stream: DataFrame, lake: Lake) -> DataFrame:
     """
     table = lake.table("gold/live_subtotals")
     writers = {table: accumulate(table, subtotals, GOLD_KEYS)}
-    records = repair(first_sightings(stream))
-    run_into_tables(records, lake.checkpoint("total_gold"), writers, "update", _LARGE_STATE)
+    records = repair(first_sightings(stream, [*GOLD_KEYS, *MEASURED_COLUMNS]))
+    run_into_tables(records, lake.checkpoint("total_gold"), writers, settings=_LARGE_STATE)
     missing = F.sum(F.col("row_count") - F.col("value_count")).alias("missing_values")
     return table.read().groupBy(*GOLD_KEYS).agg(*measure_columns(), missing)
 
@@ -80,10 +82,20 @@ def upsert_records(stream: DataFrame, lake: Lake, schedule: DropSchedule = DAILY
     def latest(rows: DataFrame) -> DataFrame:
         return latest_rows(rows, CONTENT_COLUMNS, F.sum("rows_received").alias("rows_received"))
 
-    records = MergedTable(lake.table("silver/live_records"), latest)
-    run_into_tables(
-        numbered(dated(stream, schedule)).withColumn("rows_received", F.lit(1)),
-        lake.checkpoint("upsert_records"),
-        {records.stored: lambda batch, notes: records.merge(latest(batch), notes)},
-    )
-    return records.read().drop("line_no")
+    @frees_scratch
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= 0:
+            table.replace(latest(batch).withColumn(BATCH_ID, F.lit(batch_id)))
+            return
+        changes = materialize(latest(batch))
+        with table.opened() as records:
+            held = materialize(records.matching(changes))
+            # Ids that took this batch before a stop must not count its rows again.
+            due = changes.join(held.where(F.col(BATCH_ID) == batch_id), "record_id", "left_anti")
+            merged = latest(held.drop(BATCH_ID).unionByName(due))
+            records.replace_keys(changes, merged.withColumn(BATCH_ID, F.lit(batch_id)))
+
+    table = BucketedTable(lake.table("silver/live_records"), "record_id")
+    rows = numbered(dated(stream, schedule)).withColumn("rows_received", F.lit(1))
+    run_into_tables(rows, lake.checkpoint("upsert_records"), {table.stored: merge})
+    return table.read().drop("line_no", BATCH_ID)

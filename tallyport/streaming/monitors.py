@@ -4,9 +4,6 @@ None has a watermark, so no row is lost for being late. Their state stays small
 it grows with the calendar and the senders, not with the rows.
 """
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +14,22 @@ from tallyport.functions.repairs import normalize_country
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.schema import LAST_YEAR
 from tallyport.sources.lake import Lake
-from tallyport.streaming.runner import accumulate, run_into_tables
+from tallyport.streaming.runner import BATCH_ID, accumulate, append, run_into_tables
 
 LATE_ROWS_TABLE = "quarantine/late_rows"
 
 # Every batch writes a checkpoint file per partition of the state, and Spark never merges these
-# partitions. Rows are aggregated before they get there, so one serves this many cores.
-_CORES_PER_STATE_PARTITION = 8
-
-
-def _small_state(stream: DataFrame) -> dict[str, str]:
-    cores = stream.sparkSession.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(1 + cores // _CORES_PER_STATE_PARTITION)}
+# partitions. Rows are aggregated before they get there, so few are needed. The first run's number
+# stays with its checkpoint.
+STATE_PARTITIONS = 2
 
 
 def monitor_quality(
-    stream: DataFrame, lake: Lake, days: int = 7, max_year: int = LAST_YEAR
+    stream: DataFrame,
+    lake: Lake,
+    days: int = 7,
+    max_year: int = LAST_YEAR,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Count rows and rule violations in windows of ``days`` that start at every midnight.
 
@@ -45,15 +42,16 @@ def monitor_quality(
         *[F.count_if(met).alias(name) for name, met in rules.items()],
     )
 
-    def store_windows(counts: DataFrame, notes: Mapping[str, Any]) -> None:
+    def store_windows(counts: DataFrame, _: int) -> None:
         windows = counts.groupBy(F.window("day.start", f"{days} days", "1 day")).agg(
             *[F.sum(name).alias(name) for name in ("row_count", *rules)]
         )
         bounds = [F.to_date(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
-        table.replace(windows.select(*bounds, "row_count", *rules), notes=notes)
+        table.replace(windows.select(*bounds, "row_count", *rules))
 
     checkpoint = lake.checkpoint("monitor_quality")
-    run_into_tables(daily, checkpoint, {table: store_windows}, "complete", _small_state(stream))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    run_into_tables(daily, checkpoint, {table: store_windows}, "complete", settings)
     return table.read()
 
 
@@ -74,15 +72,17 @@ def monitor_lateness(stream: DataFrame, lake: Lake, schedule: DropSchedule = DAI
             sum_or_zero(F.when(is_late, finite_amount())).alias("late_value"),
         )
 
-    def set_aside(drops: DataFrame, notes: Mapping[str, Any]) -> None:
-        late_rows.append(drops.where(is_late).drop("drop_date"), notes)
+    def set_aside(drops: DataFrame, batch_id: int) -> None:
+        append(late_rows)(drops.where(is_late).drop("drop_date"), batch_id)
 
     writers = {weekly: accumulate(weekly, by_week, ["week_start"]), late_rows: set_aside}
     run_into_tables(dated(stream, schedule), lake.checkpoint("monitor_lateness"), writers)
-    return weekly.read()
+    return weekly.read().drop(BATCH_ID)
 
 
-def monitor_spells(stream: DataFrame, lake: Lake, max_gap_hours: int = 72) -> DataFrame:
+def monitor_spells(
+    stream: DataFrame, lake: Lake, max_gap_hours: int = 72, state_partitions: int = STATE_PARTITIONS
+) -> DataFrame:
     """Each country's spells of reporting, which a silence of over ``max_gap_hours`` ends."""
     table = lake.table("gold/reporting_spells")
     spells = (
@@ -100,8 +100,8 @@ def monitor_spells(stream: DataFrame, lake: Lake, max_gap_hours: int = 72) -> Da
     run_into_tables(
         spells,
         lake.checkpoint("monitor_spells"),
-        {table: lambda batch, notes: table.replace(batch, notes=notes)},
+        {table: lambda batch, _: table.replace(batch)},
         "complete",
-        _small_state(stream) | merge_early,
+        merge_early | {"spark.sql.shuffle.partitions": str(state_partitions)},
     )
     return table.read()

@@ -1,7 +1,7 @@
 """Running a stream over what has landed, with each batch taking effect exactly once.
 
-After a stop, Spark repeats the batch that was under way. So every stored table notes the last
-batch it took, in the same write as that batch's rows, and ignores that batch if it comes again.
+After a stop, Spark repeats the batch that was under way. So the batch's id is stored with its rows,
+in the same write, and every writer leaves its table as it is when it is given that batch again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,13 +9,16 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyport.marts.summary import add_up
 from tallyport.runtime import concurrently, session_settings
 from tallyport.sources.stored_table import StoredTable
 
-# Writes a batch to a table, passing the notes on to ``replace``, ``append`` or ``merge``.
-BatchWriter = Callable[[DataFrame, Mapping[str, Any]], Any]
+BATCH_ID = "batch_id"
+
+# Writes a batch, given with its id, to a table.
+BatchWriter = Callable[[DataFrame, int], Any]
 
 
 def run_into_tables(
@@ -33,13 +36,12 @@ def run_into_tables(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        due = [write for table, write in writers.items() if _is_due(table, stream_id, batch_id)]
-        if due:
-            notes = {"stream_id": stream_id, "batch_id": batch_id}
-            concurrently(batch.sparkSession, *[partial(write, batch, notes) for write in due])
-        else:
-            # The stream's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        for table in writers:
+            _require_continuity(table, stream_id, batch_id)
+        writes = [partial(write, batch, batch_id) for write in writers.values()]
+        concurrently(batch.sparkSession, *writes)
+        for table in writers:
+            table.sign(**table.receipt() | {"stream_id": stream_id})
 
     with session_settings(stream.sparkSession, settings or {}):
         query = (
@@ -51,19 +53,27 @@ def run_into_tables(
     query.awaitTermination()
 
     for table, write in writers.items():
-        if not table.exists():
-            write(stream.sparkSession.createDataFrame([], stream.schema), {})
+        if not table.folder.names():
+            write(stream.sparkSession.createDataFrame([], stream.schema), -1)
 
 
-def _is_due(table: StoredTable, stream_id: str, batch_id: int) -> bool:
-    """Whether the table has yet to take the batch. A new checkpoint gives a stream a new id."""
-    last = table.note("batch_id", -1)
-    if table.note("stream_id", stream_id) != stream_id or last not in (batch_id - 1, batch_id):
+def _require_continuity(table: StoredTable, stream_id: str, batch_id: int) -> None:
+    """Refuse to go on if the table or the checkpoint was lost; a new one has a new stream id."""
+    is_lost = batch_id > 0 and not table.folder.names()
+    if is_lost or table.receipt().get("stream_id", stream_id) != stream_id:
         raise RuntimeError(
             f"{table.path} does not continue with batch {batch_id} of stream {stream_id}:"
             " a table and its checkpoint must be kept or reset together."
         )
-    return last < batch_id
+
+
+def append(table: StoredTable) -> BatchWriter:
+    """A writer that stores each batch as a partition of its own."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(batch.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID, [batch_id])
+
+    return write
 
 
 def accumulate(
@@ -71,8 +81,15 @@ def accumulate(
 ) -> BatchWriter:
     """A writer that summarizes each batch into sums and counts and adds them to those stored."""
 
-    def write(batch: DataFrame, notes: Mapping[str, Any]) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         totals = summarize(batch)
-        table.replace(add_up(table.read(), totals, keys) if table.exists() else totals, notes=notes)
+        if table.exists():
+            stored = table.read()
+            if not stored.where(F.col(BATCH_ID) == batch_id).isEmpty():
+                # The stream's own state advances only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                return
+            totals = add_up(totals, stored.drop(BATCH_ID), keys)
+        table.replace(totals.withColumn(BATCH_ID, F.lit(batch_id)))
 
     return write

@@ -6,28 +6,53 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyport.sources.files import Folder
+from tallyport.sources import stored_table
+from tallyport.sources.bucketed_table import Buckets
 from tallyport.sources.lake import Lake
 from tallyport.sources.stored_table import StoredTable
 
 
 @contextmanager
 def failing_writes(table: StoredTable, times: float = float("inf")) -> Iterator[None]:
-    """Let the first ``times`` writes to ``table`` die just before they would take effect."""
-    write_new, attempts = Folder.write_new, count()
+    """Let the first ``times`` writes to ``table`` die in their tasks, after they have begun."""
+    overwrite, dealt, attempts = stored_table._overwrite, Buckets.dealt, count()
 
-    def unreliable(folder: Folder, name: str, text: str) -> None:
-        if folder.path == table.path and next(attempts) < times:
-            raise OSError("made to fail")
-        write_new(folder, name, text)
+    def doomed(df: DataFrame, is_target: bool) -> DataFrame:
+        dies = F.assert_true(F.monotonically_increasing_id() < 0, "made to fail").isNull()
+        return df.where(dies) if is_target and next(attempts) < times else df
+
+    def overwriting(df: DataFrame, path: str, *options: str) -> None:
+        overwrite(doomed(df, table.path.startswith(path)), path, *options)
+
+    def dealing(buckets: Buckets, rows: DataFrame) -> DataFrame:
+        return doomed(dealt(buckets, rows), buckets._stored.path == table.path)
 
-    with patch.object(Folder, "write_new", unreliable):
+    with patch.object(stored_table, "_overwrite", overwriting), patch.object(Buckets, "dealt", dealing):
         yield
 
 
+def failing_call(owner: object, name: str, number: int = 0):
+    """Let the call with that ``number``, counted from 0, to a function or method fail."""
+    function, calls = getattr(owner, name), count()
+
+    def unreliable(*args, **kwargs):
+        if next(calls) == number:
+            raise OSError("made to fail")
+        return function(*args, **kwargs)
+
+    return patch.object(owner, name, unreliable)
+
+
+def made_to_fail():
+    """Expect the error of one of these failures."""
+    return pytest.raises(Exception, match="made to fail")
+
+
 def dying_once(df: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
 

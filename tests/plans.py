@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from typing import NamedTuple
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -31,6 +32,33 @@ def written_frames() -> Iterator[list[DataFrame]]:
         yield frames
 
 
+class BucketedScan(NamedTuple):
+    """What a scan of a bucketed table reads, and whether that is shuffled before it is joined."""
+
+    columns: list[str]
+    is_shuffled: bool
+
+
+@contextmanager
+def bucketed_scans() -> Iterator[list[BucketedScan]]:
+    """Gather those scans from all that is written inside the block; needs adaptive execution off."""
+    scans, initialize = [], DataFrameWriter.__init__
+
+    def visit(node, is_shuffled: bool) -> None:
+        name, children = node.nodeName(), node.children()
+        if "tallyport_buckets" in name:
+            scans.append(BucketedScan(list(node.requiredSchema().fieldNames()), is_shuffled))
+        for at in range(children.size()):
+            visit(children.apply(at), name == "Exchange" or (is_shuffled and "Join" not in name))
+
+    def noting_scans(writer: DataFrameWriter, df: DataFrame) -> None:
+        visit(df._jdf.queryExecution().executedPlan(), False)
+        initialize(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", noting_scans):
+        yield scans
+
+
 def assert_scalable(frames: list[DataFrame]):
     """No frame's plan holds one of the ``UNSCALABLE`` operators."""
     for plan in (plan_of(df, "extended") for df in frames):

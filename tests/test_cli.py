@@ -4,8 +4,10 @@ import pytest
 
 from tallyport.cli import main
 from tallyport.named_queries import named_queries
+from tallyport.plans.daily import DATED_TABLE
 from tallyport.plans.history import RecordHistory
 from tallyport.plans.upsert import RecordTable
+from tallyport.sources.lake import BRONZE_TABLE
 from tests.comparison import tuples, values
 from tests.made_up import HEADER, land, record
 
@@ -41,11 +43,11 @@ def test_refresh_and_the_reports_that_follow_it(spark, tallyport, lake, landing,
     assert "bronze: 3 rows" in report and "duplicate_rows=1" in report
     assert values(spark.table(table_name), "total_export_value") == [200.0]
     assert "kpi_top_exporters" in tallyport("kpis", *in_lake)
-    assert "groups_by_year" in tallyport("dashboard", *in_lake, "--country", "Quelmara")
+    page = tallyport("dashboard", table_name, "--country", "Quelmara")
+    assert "|country |group_count|" in page and "groups_by_year" in page
+    assert "value_by_year" in tallyport("dashboard", f"{table_name}_anew", *in_lake)
 
-    (before,) = lake.bronze.locations()
-    tallyport("compact", *in_lake, "--partition-by", "year")
-    assert tallyport("superseded", *in_lake).splitlines() == [before]
+    assert "may now be expired" in tallyport("compact", *in_lake, "--partition-by", "year")
     assert "records_represented" in tallyport("reconcile", *in_lake)
 
     lake.silver.append(lake.silver.read())
@@ -69,7 +71,8 @@ def test_the_audit_shows_arrivals_and_changed_headers(tallyport, landing):
 )
 def test_silver_is_rebuilt_from_what_a_loader_admitted(tallyport, lake, places, loader, ids):
     tallyport(loader, *places)
-    tallyport("rebuild", "--lake", lake.root)
+    source = DATED_TABLE if loader == "backfill" else BRONZE_TABLE
+    tallyport("rebuild", "--lake", lake.root, "--source", source)
     assert values(lake.silver.read(), "record_id") == ids
 
 
@@ -78,12 +81,23 @@ def test_drops_are_merged_into_records_history_and_gold(tallyport, lake, landing
     tallyport("merge-records", *places, *extract, "--last", "2026-04-01")
     actions = RecordTable(lake).read().select("record_id", "merge_action")
     assert dict(tuples(actions)) == {1: "updated", 2: "kept", 3: "inserted"}
+    assert "restored" in tallyport("withdraw", "trade_raw_01_04_2026.csv", "--lake", lake.root)
     tallyport("merge-history", *places)
     assert values(RecordHistory(lake).read(), "record_id") == [1, 3, 4]
     tallyport("merge-gold", *places, *extract)
     assert values(lake.gold.read(), "total_export_value") == [100.0, 350.0]
 
 
+def test_current_gold_accounts_for_every_line(spark, tallyport, lake, landing, places):
+    report = tallyport("current", landing / "trade_raw.csv", *places, "--format", "orc")
+    assert "applied=2, superseded=0, quarantined=1, ignored=0" in report
+    assert values(spark.read.orc(lake.gold.path), "total_export_value") == [250.0]
+
+
+def test_a_bronze_of_all_columns_keeps_ill_typed_fields(tallyport, places):
+    assert "FY21" in tallyport("evolve", *places)
+
+
 def test_the_silver_stream_fills_with_the_values_fitted_before(tallyport, lake, landing, places):
     tallyport("refresh", landing / "trade_raw.csv", "--lake", lake.root)
     tallyport("fit-fills", "--lake", lake.root)

@@ -80,7 +80,7 @@ def test_a_run_reads_only_the_previous_days_drop(spark, landing):
     assert read_dated_drop(spark, landing, date(2024, 3, 2)).isEmpty()
 
 
-def test_sparks_reader_and_the_line_parser_read_damaged_files_alike(spark, landing):
+def test_damaged_files_read_alike_with_and_without_line_numbers(spark, landing):
     headers = [HEADER, ",".join(reversed(RECORD_COLUMNS)), 'year,"country",year,Region,,x']
     for day, header in enumerate(headers, start=1):
         land(landing / f"trade_raw_0{day}_04_2026.csv", [header, *DAMAGED_LINES, record()])

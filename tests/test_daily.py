@@ -4,9 +4,13 @@ from datetime import date
 
 import pytest
 
-from tallyport.plans.daily import run_backfill, run_daily
+from tallyport.plans.daily import DATED_TABLE, run_backfill, run_daily
 from tallyport.plans.refresh import rebuild_from_bronze
+from tallyport.runtime import session_settings
 from tallyport.sources.catalog import read_published
+from tallyport.sources.landing import read_dated_drop
+from tallyport.streaming.feed import watch_csv_drops
+from tallyport.streaming.layers import ingest_bronze
 from tests.comparison import assert_same_rows, tuples, values
 from tests.made_up import HEADER, land, record
 
@@ -43,7 +47,7 @@ def test_a_daily_run_without_its_drop_writes_nothing(
 ):
     land(landing / name, lines, arrived_at)
     assert run_daily(RUN_DATE, landing, lake, table_name).failure == failure
-    assert not lake.bronze.versions()
+    assert not lake.bronze.exists()
     assert not spark.catalog.tableExists(table_name)
 
 
@@ -62,11 +66,34 @@ def test_reloading_a_date_replaces_only_that_date(landing, lake):
     assert_same_rows(bronze.select("drop_date", "record_id"), expected)
 
 
+def test_a_daily_run_leaves_what_was_backfilled(landing, lake):
+    land(landing / "trade_raw_30_03_2026.csv", [HEADER, record(1)], "2026-03-31 08:00")
+    run_backfill(landing, lake)
+    land(landing / EXPECTED, [HEADER, record(2)], "2026-04-01 08:00")
+    assert run_daily(RUN_DATE, landing, lake, None).succeeded
+    assert values(run_backfill(landing, lake, first=date(2026, 3, 31)), "record_id") == [1, 2]
+
+
+def test_every_loader_reads_the_same_lines(spark, landing, lake):
+    # The damage is made up for the test.
+    lines = [record(1), "\t", "\x01", HEADER, "  ", "2" + "," * 600_000, *map(record, range(3, 40))]
+    land(landing / EXPECTED, [f"\N{BYTE ORDER MARK}{HEADER}", *lines], "2026-04-01 08:00")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        run_daily(RUN_DATE, landing, lake, None)
+        for loaded in (
+            lake.bronze.read(),
+            run_backfill(landing, lake),
+            read_dated_drop(spark, landing, RUN_DATE),
+            ingest_bronze(watch_csv_drops(spark, landing), lake),
+        ):
+            assert values(loaded, "record_id") == [None] * 3 + list(range(1, 40))
+
+
 def test_a_record_in_two_drops_reaches_silver_once_with_its_first_lineage(landing, lake):
     for name in ("trade_raw_31_03_2026.csv", "trade_raw_01_04_2026.csv"):
         land(landing / name, [HEADER, record()])
     assert run_backfill(landing, lake).count() == 2
-    silver, gold = rebuild_from_bronze(lake, table=None)
+    silver, gold = rebuild_from_bronze(lake, table=None, source=DATED_TABLE)
     assert (silver.before["duplicate_rows"], gold.row_count) == (1, 1)
     lineage = lake.silver.read().select("source_file", "drop_date")
     assert tuples(lineage) == [("trade_raw_31_03_2026.csv", date(2026, 3, 31))]

@@ -8,29 +8,32 @@ from tallyport.drops.sql import DATED
 from tallyport.drops.versions import record_versions
 from tallyport.plans import sql
 from tallyport.plans.batches import arrival_batches
-from tallyport.plans.compaction import compact
+from tallyport.plans.evolving_bronze import EvolvingBronze
 from tallyport.plans.history import HISTORY_TABLE, LOG_TABLE, RecordHistory
-from tallyport.plans.incremental_gold import LEDGER_TABLE, SUBTOTALS_TABLE, IncrementalGold
+from tallyport.plans.incremental_gold import SUBTOTALS_TABLE, IncrementalGold
 from tallyport.plans.upsert import RecordTable
+from tallyport.runtime import session_settings
+from tallyport.schema import LINES_SCHEMA, LISTING_SCHEMA
 from tallyport.sources.datasets import drop_records, export_records
-from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows, values
-from tests.failures import failing_writes
-from tests.made_up import record, records
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows, tuples, values
+from tests.failures import failing_writes, made_to_fail
+from tests.made_up import deliveries, drop, frame, record, records
+from tests.plans import bucketed_scans
 
 
 @pytest.fixture(scope="module")
 def batches(spark, awkward_dir):
     """The awkward drops cut in two across all files, so that each half holds late rows."""
-    deliveries, is_odd = drop_records(spark, awkward_dir), F.col("line_no") % 2 == 1
-    return deliveries.where(is_odd), deliveries.where(~is_odd)
+    rows, is_odd = drop_records(spark, awkward_dir), F.col("line_no") % 2 == 1
+    return rows.where(is_odd), rows.where(~is_odd)
 
 
 @pytest.mark.parametrize("count", [1, 3])
 def test_arrival_batches_hold_every_row_once_in_order(spark, awkward_dir, count):
-    deliveries = drop_records(spark, awkward_dir)
-    arrivals = [values(batch, "arrived_at") for batch in arrival_batches(deliveries, count)]
+    rows = drop_records(spark, awkward_dir)
+    arrivals = [values(batch, "arrived_at") for batch in arrival_batches(rows, count)]
     assert len(arrivals) == count
-    assert sum(arrivals, []) == values(deliveries, "arrived_at")
+    assert sum(arrivals, []) == values(rows, "arrived_at")
 
 
 def test_a_repeated_batch_changes_neither_records_nor_quarantine(spark, lake, awkward_dir, batches):
@@ -46,15 +49,13 @@ def test_a_repeated_batch_changes_neither_records_nor_quarantine(spark, lake, aw
 def test_a_history_load_that_died_halfway_can_be_repeated(lake, awkward_dir, batches, unlucky):
     history = RecordHistory(lake)
     history.load(batches[0])
-    with failing_writes(lake.table(unlucky)), pytest.raises(OSError):
+    with failing_writes(lake.table(unlucky)), made_to_fail():
         history.load(batches[1])
     history.load(batches[1])
     assert_matches_sql(history.read(), sql.RECORD_HISTORY, awkward_dir)
 
 
-@pytest.mark.parametrize("listed_ids", [1, 1000])
-def test_hot_ids_get_the_same_versions_in_stretches(spark, awkward_dir, monkeypatch, listed_ids):
-    monkeypatch.setattr("tallyport.drops.versions._MAX_LISTED_IDS", listed_ids)
+def test_hot_ids_get_the_same_versions_in_stretches(spark, awkward_dir):
     drops = numbered(dated(drop_records(spark, awkward_dir)))
     assert_matches_sql(record_versions(drops, max_window_rows=6), sql.RECORD_HISTORY, awkward_dir)
 
@@ -63,7 +64,7 @@ def test_a_gold_merge_that_died_between_its_writes_is_completed_by_the_next(
     spark, lake, awkward_dir, batches, table_name
 ):
     IncrementalGold(lake).load_extract(export_records(spark, awkward_dir))
-    with failing_writes(lake.table(SUBTOTALS_TABLE)), pytest.raises(OSError):
+    with failing_writes(lake.table(SUBTOTALS_TABLE)), made_to_fail():
         IncrementalGold(lake).merge(batches[0])
     for _ in range(2):
         IncrementalGold(lake).merge(batches[1])
@@ -71,10 +72,58 @@ def test_a_gold_merge_that_died_between_its_writes_is_completed_by_the_next(
     assert_matches_sql(spark.table(table_name), sql.GOLD_INCREMENTAL_MERGE, awkward_dir)
 
 
-def test_gold_merges_go_on_after_the_ledger_was_compacted(spark, lake):
-    gold = IncrementalGold(lake)
-    gold.load_extract(records(spark, [record(1)]))
-    gold.merge(records(spark, [record(2)]))
-    compact(lake.table(LEDGER_TABLE))
-    gold.merge(records(spark, [record(2), record(3)]))
-    assert values(gold.publish(table=None), "transaction_count") == [3]
+def test_no_merge_shuffles_its_stored_table_even_without_broadcasts(spark, lake, awkward_dir, batches):
+    table, gold = RecordTable(lake, buckets=2), IncrementalGold(lake, buckets=2)
+    history = RecordHistory(lake, buckets=2)
+    table.load_extract(export_records(spark, awkward_dir))
+    gold.load_extract(export_records(spark, awkward_dir))
+    history.load(batches[0])
+
+    fixed_plans = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for merge in table.merge, history.load, gold.merge:
+        with session_settings(spark, fixed_plans), bucketed_scans() as scans:
+            merge(batches[1])
+        assert scans and not any(scan.is_shuffled for scan in scans)
+    assert [scan.columns for scan in scans] == [["digest"]]
+
+
+def test_a_small_batch_rewrites_only_its_bucket(spark, lake):
+    table = RecordTable(lake, buckets=8)
+    table.load_extract(records(spark, map(record, [None, *range(100)])))
+    before = set(table.read().inputFiles())
+    table.merge(deliveries(spark, drop("trade_raw_01_01_2026.csv", "2026-01-02", [record(7)])))
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (9, 1)
+
+
+def test_withdrawals_in_turn_undo_their_drops_for_good(spark, lake):
+    first, second = "trade_raw_01_01_2026.csv", "trade_raw_02_01_2026.csv"
+    drops = deliveries(
+        spark,
+        drop(first, "2026-01-02", [record(1, year=2001)]),
+        drop(second, "2026-01-03", [record(1, year=2002), record(2, year=2002)]),
+    )
+    table = RecordTable(lake, buckets=8)
+    table.load_extract(records(spark, [record(1, year=1998), record(1, year=1999)]))
+    table.merge(drops)
+
+    def withdraw(name: str) -> list[tuple]:
+        return tuples(table.withdraw([name]).select("record_id", "year", "rollback_action"))
+
+    assert_same_rows(withdraw(second), [(1, 2001, "reverted"), (2, None, "deleted")])
+    assert_same_rows(withdraw(first), [(1, 1998, "restored"), (1, 1999, "restored")])
+    assert withdraw(first) == []
+    table.merge(drops)
+    assert_same_rows(table.read().select("year", "merge_action"), [(1998, "kept"), (1999, "kept")])
+
+
+def test_bronze_gains_columns_and_a_date_can_be_loaded_again(spark, lake):
+    def load(day: int, header: str, line: str) -> None:
+        name = f"trade_raw_0{day}_01_2026.csv"
+        listing = frame(spark, [{"file_name": name, "header_line": header}], LISTING_SCHEMA)
+        EvolvingBronze(lake).load(frame(spark, [(name, 2, line)], LINES_SCHEMA), listing)
+
+    load(1, "year", "2024")
+    for _ in range(2):
+        load(2, "Layer, YEAR ,net.weight", 'top,2023,"1,5"')
+    stored = EvolvingBronze(lake).read().select("year", "sent_layer", "`net.weight`", "layer")
+    assert_same_rows(stored, [("2024", None, None, "bronze"), ("2023", "top", "1,5", "bronze")])

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from tallyport.plans.refresh import RefreshOptions, run_refresh
 from tallyport.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 from tallyport.sources.catalog import read_published
 from tests.comparison import assert_near_rank, assert_same_rows, sql_rows, tuples, values
-from tests.failures import dying_once, failing_writes
+from tests.failures import dying_once, failing_writes, made_to_fail
 from tests.made_up import HEADER, land, record
 
 # Made up so that any other order of the cleaning steps gives other figures.
@@ -82,9 +83,13 @@ def test_the_worked_example_gives_the_figures_checked_by_hand(refresh, lake, pub
     assert gold.before == {"total_rows": 8}
 
 
-def test_a_second_run_adds_no_rows_to_any_layer(refresh, lake, published):
-    for _ in range(2):
-        refresh(WORKED_EXAMPLE, schema=RECORD_SCHEMA)
+def test_further_runs_add_no_rows_and_no_files_to_any_layer(spark, refresh, lake, published):
+    file_counts = set()
+    for _ in range(3):
+        reports = refresh(WORKED_EXAMPLE, schema=RECORD_SCHEMA)
+        assert [spark.read.parquet(report.path).count() for report in reports] == [9, 8, 6]
+        file_counts.add(len(list(Path(lake.root).rglob("*"))))
+    assert len(file_counts) == 1
     assert_same_rows(published(), WORKED_GOLD)
     assert_same_rows(summarize_layers(lake), [("bronze", 9, 8), ("silver", 8, 8), ("gold", 6, 8)])
 
@@ -97,6 +102,15 @@ def test_a_header_without_records_gives_empty_layers(refresh, published, schema)
     assert published() == []
 
 
+def test_inference_leaves_the_record_columns_their_types(refresh, lake):
+    refresh([f"{HEADER},weight", record(1, weight=5), record(2, year="FY21", weight=6)])
+    assert lake.bronze.read().select("year", "quantity", "weight").dtypes == [
+        ("year", "int"),
+        ("quantity", "string"),
+        ("weight", "int"),
+    ]
+
+
 def test_further_columns_reach_silver_and_tell_copies_apart(refresh, lake):
     rows = [record(**{"port.code": port}) for port in ("A", "B", "B")]
     refresh([f"{HEADER},port.code", *rows], schema=RECORD_SCHEMA)
@@ -129,9 +143,9 @@ def test_a_layer_that_fails_twice_is_retried_without_repeating_earlier_ones(
 
 def test_a_layer_that_keeps_failing_stops_the_later_ones(refresh, lake, published):
     refresh(ONE_RECORD)
-    with failing_writes(lake.bronze, times=3), pytest.raises(OSError):
+    with failing_writes(lake.bronze, times=3), made_to_fail():
         refresh(WORKED_EXAMPLE)
-    assert lake.silver.versions() == lake.gold.versions() == [1]
+    assert [layer.read().count() for layer in (lake.bronze, lake.silver, lake.gold)] == [1, 1, 1]
     assert published() == ITS_GOLD
 
 

@@ -6,8 +6,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyport.runtime import materialize, session_settings, shared_folder, temporary_copy
-from tests.comparison import values
+from tallyport.named_queries import named_queries
+from tallyport.runtime import (
+    frees_scratch,
+    materialize,
+    session_settings,
+    shared_folder,
+    temporary_copy,
+)
+from tests.comparison import tuples, values
 
 
 def local_files(df) -> list[Path]:
@@ -31,6 +38,20 @@ def test_a_temporary_copy_is_freed_even_if_its_job_fails(spark):
     assert all(file.exists() for file in local_files(kept))
 
 
+@pytest.mark.parametrize("name", ["duplicate_clusters", "export_complexity", "record_history"])
+def test_a_job_leaves_only_the_steps_that_its_result_reads(spark, small_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/step_*"))
+    result = named_queries()[name](spark, small_dir)
+    assert set(shared.glob("*/step_*")) - earlier <= {file.parents[1] for file in local_files(result)}
+    assert tuples(result)
+
+
+def test_a_step_that_only_a_subquery_reads_is_kept(spark):
+    job = frees_scratch(lambda: spark.range(1).select(materialize(spark.range(7, 8)).scalar()))
+    assert tuples(job()) == [(7,)]
+
+
 def test_a_cluster_is_never_given_a_machine_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

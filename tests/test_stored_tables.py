@@ -1,26 +1,48 @@
-"""Stored tables change all at once or not at all, and the catalog follows them."""
+"""Stored tables are plain folders that survive a failed write, and the catalog follows them."""
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyport.plans import compaction, queries
 from tallyport.plans.compaction import compact, describe_years
+from tallyport.sources import catalog
 from tallyport.sources.catalog import publish_table, read_published
 from tallyport.sources.datasets import drop_records
-from tallyport.sources.merged_table import MergedTable
-from tallyport.sources.stored_table import RowCountMismatch, read_layer, write_layer
+from tallyport.sources.files import Folder
+from tallyport.sources.stored_table import (
+    RowCountMismatch,
+    read_layer,
+    require_row_count,
+    write_layer,
+)
 from tests.comparison import assert_same_rows, sql_rows, tuples, values
-from tests.failures import failing_writes
-from tests.made_up import frame
+from tests.failures import failing_call, made_to_fail
+from tests.made_up import drop, frame, record, write_folder
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])
 def test_a_second_write_replaces_the_first(spark, tmp_path, fmt):
     write_layer(spark.range(5), tmp_path, fmt)
     write_layer(spark.range(2).toDF("other"), tmp_path, fmt)
-    assert values(read_layer(spark, tmp_path, fmt), "other") == [0, 1]
+    assert values(spark.read.load(str(tmp_path), format=fmt), "other") == [0, 1]
+
+
+def test_a_format_with_transactions_of_its_own_gets_an_ordinary_overwrite(spark, lake):
+    with patch.object(DataFrameWriter, "save") as save:
+        write_layer(spark.range(1), lake.gold.path, "delta")
+    save.assert_called_once_with(lake.gold.path, "delta", "overwrite", overwriteSchema=True)
+
+
+def test_an_empty_result_replaces_the_rows_and_their_receipt(spark, lake):
+    lake.gold.replace(spark.range(5))
+    lake.gold.sign(run_id="first")
+    lake.gold.replace(spark.range(5).where("id < 0").toDF("other"))
+    assert values(spark.read.parquet(lake.gold.path), "other") == [] and lake.gold.receipt() == {}
 
 
 def test_a_layer_that_another_tool_wrote_can_be_read(spark, tmp_path):
@@ -29,27 +51,31 @@ def test_a_layer_that_another_tool_wrote_can_be_read(spark, tmp_path):
 
 
 def test_reading_a_table_that_was_never_stored_says_so(lake):
-    with pytest.raises(FileNotFoundError, match="silver/trade_records"):
+    with pytest.raises(FileNotFoundError, match=lake.silver.path):
         lake.silver.read()
 
 
-def test_a_table_can_be_replaced_from_itself_while_earlier_scans_stay_valid(spark, lake):
-    earlier = lake.bronze.replace(spark.range(3))
-    later = lake.bronze.replace(earlier.withColumn("id", F.col("id") + 10))
-    assert (values(earlier, "id"), values(later, "id")) == ([0, 1, 2], [10, 11, 12])
+@pytest.fixture(params=["in a lake", "anywhere"])
+def layer(request, spark, lake, tmp_path) -> str:
+    path = lake.bronze.path if request.param == "in a lake" else str(tmp_path / "layer")
+    write_layer(spark.range(3), path)
+    return path
 
 
-def test_a_write_that_fails_leaves_the_old_rows(spark, lake):
-    lake.bronze.replace(spark.range(3))
-    with pytest.raises(Exception, match="made to fail"):
-        lake.bronze.replace(spark.range(9).where("assert_true(id < 8, 'made to fail') IS NULL"))
-    with pytest.raises(RowCountMismatch):
-        lake.bronze.replace(spark.range(9), expected_rows=10)
-    assert values(lake.bronze.read(), "id") == [0, 1, 2]
+def test_a_layer_can_be_replaced_from_itself(spark, layer):
+    write_layer(read_layer(spark, layer).withColumn("id", F.col("id") + 10), layer)
+    assert values(spark.read.parquet(layer), "id") == [10, 11, 12]
+
 
-    lake.bronze.append(spark.range(3, 4))
-    assert values(lake.bronze.read(), "id") == [0, 1, 2, 3]
-    assert not set(lake.bronze.superseded()) & set(lake.bronze.locations())
+def test_a_write_that_fails_leaves_the_old_rows(spark, layer):
+    with made_to_fail():
+        write_layer(spark.range(9).where("assert_true(id < 8, 'made to fail') IS NULL"), layer)
+    assert values(spark.read.parquet(layer), "id") == [0, 1, 2]
+
+
+def test_a_wrong_row_count_is_an_error(spark):
+    with pytest.raises(RowCountMismatch):
+        require_row_count(spark.range(9), 10)
 
 
 def test_rows_with_other_columns_cannot_be_appended(spark, lake):
@@ -61,19 +87,22 @@ def test_rows_with_other_columns_cannot_be_appended(spark, lake):
 def test_replacing_partitions_leaves_the_others_untouched(spark, lake):
     first, second, third = (date(2026, 1, day) for day in (1, 2, 3))
     rows = [(first, "old"), (second, "old"), (third, "old")]
-    lake.bronze.replace(frame(spark, rows, "day date, age string"), partition_by=["day"])
+    lake.bronze.replace_partitions(frame(spark, rows, "day date, age string"), "day")
     changed = frame(spark, [(second, "new")], "day date, age string")
     lake.bronze.replace_partitions(changed, "day", [second, third])
-    assert_same_rows(lake.bronze.read(), [(first, "old"), (second, "new")])
+    assert_same_rows(spark.read.parquet(lake.bronze.path), [("old", first), ("new", second)])
 
 
-def test_readers_see_the_old_rows_until_the_new_are_published(spark, lake, table_name):
+def test_the_catalog_name_follows_the_rows_and_outlasts_a_failed_publication(spark, lake, table_name):
     lake.gold.replace(spark.range(1))
     publish_table(lake.gold, table_name)
-    lake.gold.replace(spark.range(2))
     assert values(read_published(spark, table_name), "id") == [0]
-    publish_table(lake.gold, table_name)
-    assert values(spark.sql(f"SELECT * FROM {table_name}"), "id") == [0, 1]
+    lake.gold.replace(spark.range(2))
+    lake.silver.replace(spark.range(7))
+    for step in ("_create", "_rename"):
+        with failing_call(catalog, step, number=step == "_rename"), made_to_fail():
+            publish_table(lake.silver, table_name)
+        assert values(spark.sql(f"SELECT * FROM {table_name}"), "id") == [0, 1]
 
     lake.gold.replace(spark.range(3).toDF("other"))
     publish_table(lake.gold, table_name)
@@ -96,39 +125,36 @@ def test_publishing_never_replaces_a_table_that_owns_its_data(spark, lake, table
     assert spark.table(table_name).count() == 5
 
 
-def highest(rows):
-    return rows.groupBy("key").agg(F.max("version").alias("version"))
-
-
-def test_changes_that_still_wait_are_applied_after_a_compaction_too(spark, lake):
-    table = MergedTable(lake.silver, highest)
-    for version in range(2):
-        table.merge(frame(spark, [(0, version)], "key int, version int"))
-    compact(table.stored)
-    assert tuples(table.read()) == [(0, 1)]
+def test_a_published_table_can_be_compacted(spark, lake, table_name):
+    lake.gold.replace(spark.range(4).withColumn("year", F.lit(2024)))
+    publish_table(lake.gold, table_name)
+    assert read_published(spark, table_name).count() == 4
+    old_copy = compact(lake.gold)
+    assert not [file for file in spark.table(table_name).inputFiles() if Path(old_copy).name in file]
+    compact(lake.gold, ["year"])
+    publish_table(lake.gold, table_name)
+    assert values(read_published(spark, table_name), "year") == [2024] * 4
 
 
-def test_merged_changes_are_folded_in_once_too_many_wait(spark, lake):
-    table = MergedTable(lake.silver, highest, max_pending_share=100, max_pending_batches=2)
-    parts = []
-    for version in range(4):
-        table.merge(frame(spark, [(0, version), (version + 1, 0)], "key int, version int"))
-        parts.append(len(table.stored.locations()))
-        inserted = [(key + 1, 0) for key in range(version + 1)]
-        assert_same_rows(table.read(), [(0, version), *inserted])
-    assert parts == [1, 2, 3, 1]
+def test_an_empty_file_name_survives_compaction(spark, tmp_path):
+    rows = [*drop("", "2026-01-01", [record()]), *drop("x.csv", "2026-01-01", [record()])]
+    compacted = queries.bronze_compaction(spark, write_folder(tmp_path, {"drop_records": rows}))
+    assert values(compacted, "source_file_count") == [2]
 
 
 def test_compaction_keeps_every_row_in_one_file_per_year(spark, lake, awkward_dir):
     deliveries = drop_records(spark, awkward_dir)
-    lake.bronze.replace(deliveries, partition_by=["source_file"], notes={"run_id": "kept"})
-    with failing_writes(lake.bronze), pytest.raises(OSError):
-        compact(lake.bronze, ["year"])
-    assert_same_rows(lake.bronze.read(), deliveries)
+    lake.bronze.replace_partitions(deliveries, "source_file")
+    lake.bronze.sign(run_id="kept")
+    for step in (compaction, "require_row_count", 0), (Folder, "move_to", 1):
+        with failing_call(*step), made_to_fail():
+            compact(lake.bronze, ["year"])
+        assert_same_rows(lake.bronze.read().select(deliveries.columns), deliveries)
 
     compact(lake.bronze, ["year"])
-    assert_same_rows(compact(lake.bronze), deliveries)
-    assert lake.bronze.note("run_id") == "kept"
+    compact(lake.bronze)
+    assert_same_rows(spark.read.parquet(lake.bronze.path).select(deliveries.columns), deliveries)
+    assert lake.bronze.receipt() == {"run_id": "kept"}
     assert all(Path(file).parent.name[:5] == "year=" for file in lake.bronze.read().inputFiles())
     per_year = """
         SELECT year, count(*), count(DISTINCT source_file), min(arrived_at), max(arrived_at), 1
@@ -139,14 +165,16 @@ def test_compaction_keeps_every_row_in_one_file_per_year(spark, lake, awkward_di
 def test_compaction_gathers_many_appended_batches_into_one_file(spark, lake):
     for batch in range(3):
         lake.silver.append(spark.range(200_000).selectExpr(f"xxhash64(id, {batch}) AS x"))
-    compacted = compact(lake.silver)
+    compact(lake.silver)
+    compacted = lake.silver.read()
     assert (compacted.count(), len(compacted.inputFiles())) == (600_000, 1)
 
 
 def test_compaction_splits_a_hot_partition_at_the_target_size(spark, lake):
     rows = spark.range(60_000, numPartitions=8)
     lake.bronze.replace(rows.selectExpr("xxhash64(id) AS x", "int(id > 9) AS year"))
-    compacted = compact(lake.bronze, ["year"], target_file_bytes=50_000)
+    compact(lake.bronze, ["year"], target_file_bytes=50_000)
+    compacted = lake.bronze.read()
     files = compacted.select("year", F.input_file_name()).distinct().groupBy("year").count()
     small, hot = (count for _, count in sorted(tuples(files)))
     assert small == 1 < hot

@@ -1,7 +1,9 @@
 """Streaming jobs neither lose nor double a row across batches, restarts and failures."""
 
+import random
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyport.schema import DELIVERY_SCHEMA
 from tallyport.streaming import layers, monitors
 from tallyport.streaming.feed import watch_csv_drops, watch_deliveries
-from tallyport.streaming.runner import run_into_tables
+from tallyport.streaming.runner import BATCH_ID, append, run_into_tables
 from tests.comparison import assert_same_rows, tuples, values
 from tests.failures import failing_writes, forget_last_commit
 from tests.made_up import HEADER, deliveries, drop, land, record, write_table
@@ -72,6 +74,14 @@ def test_live_gold_counts_each_distinct_record_once_and_fills_nothing(eventful_r
     assert_same_rows(eventful_run(layers.total_gold), [complete, without_amount])
 
 
+def test_the_state_does_not_grow_with_the_descriptions(spark, landing, lake):
+    rows = [record(at, description=random.Random(at).randbytes(20_000).hex()) for at in range(100)]
+    write_table(landing / "0.parquet", "drop_records", drop("x.csv", "2026-01-01", rows))
+    assert layers.clean_silver(watch_deliveries(spark, landing), lake, FILLS).count() == 100
+    state = Path(lake.checkpoint("clean_silver"), "state").rglob("*")
+    assert sum(file.stat().st_size for file in state if file.is_file()) < 200_000
+
+
 def test_an_overdue_drop_does_not_undo_a_correction(eventful_run):
     assert_same_rows(
         eventful_run(layers.upsert_records),
@@ -94,7 +104,8 @@ def test_late_rows_count_in_the_week_of_their_drop_and_are_set_aside(spark, lake
         eventful_run(monitors.monitor_lateness),
         [(date(2025, 12, 29), 0, 3, 0.0, 200.0), (date(2026, 1, 5), 5, 0, 350.0, 0.0)],
     )
-    assert_same_rows(lake.table(monitors.LATE_ROWS_TABLE).read(), deliveries(spark, OVERDUE))
+    late_rows = lake.table(monitors.LATE_ROWS_TABLE).read().drop(BATCH_ID)
+    assert_same_rows(late_rows, deliveries(spark, OVERDUE))
 
 
 def test_only_a_silence_of_over_72_hours_ends_a_spell(eventful_run):
@@ -121,7 +132,7 @@ def test_a_batch_that_reached_only_one_of_two_tables_is_finished(spark, landing,
 
 def test_a_table_whose_checkpoint_was_lost_is_not_loaded_twice(spark, landing, lake):
     write_table(landing / "0.parquet", "drop_records", MONDAY)
-    writers = {lake.bronze: lake.bronze.append}
+    writers = {lake.bronze: append(lake.bronze)}
     run_into_tables(watch_deliveries(spark, landing), lake.checkpoint("lost"), writers)
     write_table(landing / "1.parquet", "drop_records", THURSDAY)
     with pytest.raises(StreamingQueryException, match="kept or reset together"):

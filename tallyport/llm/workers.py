@@ -42,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
         folder, name = Folder(spark, scratch_path(spark, "code")), f"{unused_name('tallyport')}.zip"
-        folder.write_new(name, content.getvalue())
+        folder.write(name, content.getvalue())
         spark.sparkContext.addPyFile(folder.uri(name))
         _supplied_applications.add(spark.sparkContext.applicationId)
 

@@ -70,13 +70,13 @@ def predict_categories(raw: DataFrame) -> LearnedFill:
 def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
     """Add the ``label`` of each ``case``; null if none of its clues was seen in training."""
     clues = F.transform(_clues(), lambda clue: F.xxhash64(clue)).alias("clues")
-    examples = training.select(F.col("actual_category").alias("label"), F.explode(clues).alias("clue"))
+    examples = training.select("actual_category", F.explode(clues)).toDF("label", "clue")
     tallies, cases = concurrently(
         unseen.sparkSession,
         lambda: materialize(examples.groupBy("label", "clue").count()),
         lambda: materialize(unseen.select("case", clues).distinct()),
     )
-    nominations = tallies.groupBy("clue").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    nominations = tallies.groupBy("clue").agg(_label_with_highest("count"))
     totals = tallies.groupBy("label").agg(F.sum("count").alias("total"))
     nominations, totals = materialize(nominations), materialize(totals)
 
@@ -91,9 +91,13 @@ def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("case", "label")
         .agg((_log(F.max("total")) + F.sum(_log(likelihood))).alias("score"))
     )
-    best = scores.groupBy("case").agg(F.max(F.struct("score", "label"))["label"].alias("label"))
+    best = scores.groupBy("case").agg(_label_with_highest("score"))
     return unseen.join(materialize(best), "case", "left")
 
 
+def _label_with_highest(measure: str) -> Column:
+    return F.max(F.struct(measure, "label"))["label"].alias("label")
+
+
 def _log(number: Column) -> Column:
     return F.floor(F.log(number) * _LOG_UNIT)

@@ -69,8 +69,9 @@ def _numbered_shares(baskets: DataFrame) -> DataFrame:
 
 def _sparse_vector(mix: Column, size: int) -> Column:
     """By way of JSON, the only built-in route from arrays to a sparse vector."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": mix.category_no, "values": mix.share}
-    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    layout = F.lit(0).alias("type"), F.lit(size).alias("size")
+    entries = mix["category_no"].alias("indices"), mix["share"].alias("values")
+    vector = F.struct(*layout, *entries).alias("vector")
     return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 

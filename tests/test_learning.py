@@ -77,6 +77,17 @@ def test_learned_categories_beat_the_commonest_one_without_seeing_held_out_label
     assert_same_rows(*(fill.predictions.drop("actual_category") for fill in (misled, learned)))
 
 
+def test_thousands_of_labels_are_all_learned(spark):
+    def word(number: int) -> str:
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    rows = [
+        record(at, product_category=f"label {at // 5}", description=f"crates of {word(at // 5)}")
+        for at in range(10_000)
+    ]
+    assert predict_categories(records(spark, rows)).model_score > 0.99
+
+
 def test_values_are_predicted_for_exactly_the_unseen_rows(spark, data_dirs):
     labelled = f"""(
         SELECT *, if(isfinite(export_value_usd), nullif(abs(export_value_usd), 0), NULL) AS label,
@@ -147,6 +158,19 @@ def test_fewer_distinct_mixes_than_segments_get_one_segment_each(spark, categori
     assert not any(values(segments, "centre_distance"))
 
 
+def test_segments_are_found_among_very_many_categories(spark):
+    # Six pairs of countries; the two of a pair have 90% of their 20,000 categories in common.
+    baskets = spark.range(240_000).selectExpr(
+        "string(id DIV 20000) AS country_name",
+        "string(id DIV 40000 * 22000 + id DIV 20000 % 2 * 2000 + id % 20000) AS product_category",
+        "5e-5 AS share",
+    )
+    found = tuples(segment_exporters(baskets))
+    assert len({(int(name) // 2, segment) for name, segment, _ in found}) == 6
+    assert {segment for _, segment, _ in found} == set(range(6))
+    assert [distance for *_, distance in found] == pytest.approx([2.5e-5 * 4000**0.5] * 12)
+
+
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     usual = {"product_category": "Textiles", "quantity": "150", "export_value_usd": 4500.0}
     planted = {
@@ -200,6 +224,27 @@ def test_resent_shipments_are_linked_despite_new_ids_typos_and_corrections(spark
     assert same_amount > same_year > 0
 
 
+def test_a_link_does_not_depend_on_how_many_records_share_the_amount(spark):
+    crowds = {111.0: 16, 222.0: 17, 333.0: 5000}
+    extract = ordinary_records(20_000, seed=11)
+    # The damage is made up for the test. These resends show the model which kinds of it are usual.
+    typos = {"country": "x", "description": "x", "quantity": ".5"}
+    resent = [
+        row | {name: row[name] + end for name, end in list(typos.items())[: at % 4]}
+        for at, row in enumerate(extract[:2000])
+    ]
+    for at, (amount, size) in enumerate(crowds.items(), start=1):
+        crowd = ordinary_records(size - 1, seed=at, first_id=100_000 * at)
+        true = record(-at, country="Orland", description="brass valves", quantity=str(700 * at))
+        extract += [row | {"export_value_usd": amount} for row in [*crowd, true]]
+        damage = {"country": "Orlnad", "description": "bras valves", "quantity": str(700 * at + 9)}
+        resent.append(extract[-1] | damage | {"record_id": None, "growth_rate_pct": None})
+    delivered = deliveries(spark, drop("x.csv", "2026-01-01", resent))
+    links = link_records(delivered, records(spark, extract)).links
+    found = links.where("record_id IS NULL").select("export_value_usd", "extract_record_id")
+    assert_same_rows(found, [(111.0, -1), (222.0, -2), (333.0, -3)])
+
+
 def test_every_distinct_drop_record_gets_one_verdict(spark, data_dirs):
     def check(folder):
         links = queries.learned_record_linkage(spark, folder)

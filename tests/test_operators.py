@@ -4,13 +4,13 @@ import math
 import random
 import statistics
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 
 import pytest
 
 from tallyport.operators import duplicates, imputation, profiling, ranking
-from tallyport.operators.blocking import candidate_pairs
+from tallyport.operators.blocking import candidate_pairs, text_ends
 from tallyport.operators.clipping import clipped_statistics
 from tallyport.operators.components import connected_components
 from tallyport.operators.fuzzy import near_matches
@@ -18,7 +18,7 @@ from tallyport.operators.joins import join_groups
 from tallyport.operators.medians import column_medians, group_medians
 from tallyport.operators.running_totals import with_running_total
 from tallyport.runtime import session_settings
-from tests.comparison import assert_same_rows, tuples, values
+from tests.comparison import assert_same_rows, tuples
 from tests.made_up import frame
 
 NAN = math.nan
@@ -100,12 +100,11 @@ def test_the_surviving_copy_takes_all_its_lineage_from_one_delivery(spark):
     assert tuples(duplicates.count_copies(df, ["day", "line"])) == [("x", 1, 8, 3)]
 
 
-def test_unseen_rows_are_compared_by_value_and_not_by_hash(spark):
-    schema = "a string, b string, c double"
-    seen = frame(spark, [("x", None, 1.0), ("y", None, NAN), ("z", None, 0.0)], schema)
-    same_hash = (None, "x", 1.0)
-    batch = frame(spark, [same_hash, same_hash, ("y", None, NAN), ("z", None, -0.0)], schema)
-    assert tuples(duplicates.unseen_rows(batch, seen)) == [same_hash]
+def test_rows_have_the_same_digest_just_if_they_are_copies(spark):
+    rows = [("x", None, 1.0), (None, "x", 1.0), ("", "x", 1.0), ("y", None, None), ("y", None, NAN)]
+    zeros = [("z", None, 0.0), ("z", None, -0.0)]
+    df = frame(spark, rows * 2 + zeros, "a string, b string, c double")
+    assert df.select(duplicates.row_digest(df)).distinct().count() == df.distinct().count() == 6
 
 
 def test_groups_join_on_null_and_nan(spark):
@@ -193,37 +192,18 @@ def test_clipping_removes_what_a_plain_loop_removes(spark, max_passes):
     assert_same_rows(clipped_statistics(df, ["key"], "x", max_passes=max_passes), expected)
 
 
-FIELDS, START_KEYS = ["a", "b", "c", "d"], [["a"], ["b", "d"]]
-KEYED_FIELDS = "row_key long, a int, b int, c int, d int"
-
-
-@pytest.mark.parametrize("small_block", [1, 16])
-def test_blocking_offers_each_probe_a_target_as_good_as_any(spark, small_block):
+def test_blocking_pairs_exactly_the_rows_that_agree_on_a_key(spark):
     rng = random.Random(7)
-    probes, targets = (
-        {key: rng.choices([0, 0, 0, 1, 2, 3, 4, None], k=4) for key in range(size)}
-        for size in (80, 400)
-    )
-
-    def agreeing(probe: int, target: int) -> set[str]:
-        pairs = zip(FIELDS, probes[probe], targets[target])
-        return {name for name, mine, theirs in pairs if mine is not None and mine == theirs}
-
-    frames = (
-        frame(spark, [(key, *fields) for key, fields in side.items()], KEYED_FIELDS)
-        for side in (probes, targets)
-    )
-    offered = defaultdict(list)
-    for probe, target in tuples(candidate_pairs(*frames, FIELDS, START_KEYS, small_block)):
-        offered[probe].append(agreeing(probe, target))
-    for probe in probes:
-        for shared in (agreeing(probe, target) for target in targets):
-            if any(shared.issuperset(key) for key in START_KEYS):
-                assert any(shared <= fields for fields in offered[probe])
-
-
-def test_blocking_does_not_pair_a_crowd_with_a_crowd(spark):
-    crowd = frame(spark, [(key, key, 0, 0, 0) for key in range(500)], KEYED_FIELDS)
-    pairs = candidate_pairs(crowd, crowd, FIELDS, START_KEYS)
-    assert values(pairs.where("probe_key = target_key"), "probe_key") == list(range(500))
-    assert max(Counter(values(pairs, "probe_key")).values()) == 2
+    rows = [
+        (key, *rng.choices([0, 0, 1, 2, None], k=2), "".join(rng.choices("xy", k=5)))
+        for key in range(230)
+    ]
+    probes, targets, schema = rows[:30], rows[30:], "row_key long, a int, b int, text string"
+
+    def agree(probe: tuple, target: tuple) -> bool:
+        a, b = (probe[at] is not None and probe[at] == target[at] for at in (1, 2))
+        return a and (b or probe[3][:2] == target[3][:2] or probe[3][-2:] == target[3][-2:])
+
+    sides = frame(spark, probes, schema), frame(spark, targets, schema)
+    found = candidate_pairs(*sides, [["a", "b"], ["a", "ends"]], {"ends": text_ends("text", 2)})
+    assert_same_rows(found, [(p[0], t[0]) for p in probes for t in targets if agree(p, t)])

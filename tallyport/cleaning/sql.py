@@ -241,7 +241,7 @@ WITH versions AS MATERIALIZED (
            year, nullif({CATEGORY}, '') AS product_category,
            {known("abs(export_value_usd)")} AS export_value_usd, {QUANTITY} AS quantity,
            {known("growth_rate_pct")} AS growth_rate_pct, nullif(description, '') AS description,
-           coalesce(cluster_id::VARCHAR, record_id::VARCHAR, '#' || row_number() OVER ()) AS shipment
+           coalesce(coalesce(cluster_id, record_id)::VARCHAR, uuid()::VARCHAR) AS shipment
     FROM (SELECT DISTINCT {RECORD} FROM export_records)
     LEFT JOIN ({DUPLICATE_CLUSTERS}) USING (record_id)),
 own AS (

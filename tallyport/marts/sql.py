@@ -261,4 +261,5 @@ UNION ALL SELECT selected_country, 'value_by_year', NULL, year, NULL, sum(total_
           FROM pages GROUP BY 1, 4
 UNION ALL SELECT selected_country, 'groups_by_year', NULL, year, NULL, NULL, count(*)
           FROM pages GROUP BY 1, 4
-UNION ALL SELECT NULL, 'country_choices', country, NULL, NULL, NULL, count(*) FROM gold GROUP BY 3"""
+UNION ALL SELECT NULL, 'country_choices', country, NULL, NULL, NULL, count(*)
+          FROM gold GROUP BY 3"""

@@ -1,4 +1,4 @@
-"""One current gold from everything delivered: the extract, and the drops that add to and correct it."""
+"""One current gold from the extract and all the drops that add to it and correct it."""
 
 import logging
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ WITHOUT_ID_TABLE = "quarantine/rows_without_id"
 
 @dataclass(frozen=True)
 class DeliveryAccount:
-    """What became of the drops' rows; ``ignored`` ones came in files that are not named as drops."""
+    """What became of the drops' rows; ``ignored`` ones came in misnamed files."""
 
     applied: int
     superseded: int

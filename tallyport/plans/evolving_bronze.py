@@ -46,7 +46,8 @@ class EvolvingBronze:
             self._schedule.drop_date("file_name").alias("drop_date"),
             F.transform(header_names("header_line"), spelling).alias("names"),
         )
-        files = materialize(listed.dropna().join(lines.select("source_file").distinct(), "source_file"))
+        with_lines = lines.select("source_file").distinct()
+        files = materialize(listed.dropna().join(with_lines, "source_file"))
         headers = sorted(files.select("drop_date", "names").collect())
         for batch in batched(headers, max(1, math.ceil(len(headers) / batches))):
             due = files.where(F.col("drop_date").between(batch[0].drop_date, batch[-1].drop_date))
@@ -67,9 +68,11 @@ class EvolvingBronze:
         if not names:
             return spark.createDataFrame([], _COVERAGE)
 
-        daily = self.read().groupBy("drop_date").agg(F.array(*map(_profile, names)).alias("columns"))
+        profiles = F.array(*map(_profile, names)).alias("columns")
+        daily = self.read().groupBy("drop_date").agg(profiles)
         in_header = F.array_contains("names", F.col("column_name"))
-        first_seen = F.min(F.when(in_header, F.col("drop_date"))).over(Window.partitionBy("column_name"))
+        named_on = F.when(in_header, F.col("drop_date"))
+        first_seen = F.min(named_on).over(Window.partitionBy("column_name"))
         return (
             daily.join(self._headers.read(), "drop_date")
             .select("drop_date", "names", F.inline("columns"))
@@ -91,10 +94,8 @@ def _as_columns(lines: DataFrame, files: DataFrame, names: Sequence[str]) -> Dat
     wanted = F.lit(list(names)).cast("array<string>")
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     laid_out = lines.join(files.withColumn("positions", positions), "source_file")
-    values = [
-        F.nullif(unquote(F.get("fields", F.col("positions")[at])), F.lit("")).alias(_stored_name(name))
-        for at, name in enumerate(names)
-    ]
+    texts = (unquote(F.get("fields", F.col("positions")[at])) for at in range(len(names)))
+    values = [F.nullif(text, F.lit("")).alias(_stored_name(n)) for text, n in zip(texts, names)]
     split = laid_out.withColumn("fields", split_fields("line_text"))
     return add_ingestion_metadata(split.select("source_file", "line_no", "drop_date", *values))
 

@@ -70,7 +70,7 @@ def run_silver(
     run_id: str | None = None,
     source: str = BRONZE_TABLE,
 ) -> LayerReport:
-    """Replace silver with the bronze table ``source``, cleaned. Quality findings never stop the job.
+    """Replace silver with the bronze table ``source``, cleaned. Findings never stop the job.
 
     Copies are found across files, and the survivor keeps the lineage of the first. Bronze is
     shuffled once, and both reports are observed on rows that are being written anyway.

@@ -74,7 +74,8 @@ class RecordTable:
         """Leave the table as if it had never received ``files``; later merges ignore them too.
 
         Returns, and adds to the lake's record of withdrawals, what became of the ids whose row came
-        from one of them: ``reverted`` to another drop, ``restored`` from the extract or ``deleted``.
+        from one of them: ``reverted`` to another drop, ``restored`` from the extract or
+        ``deleted``.
         """
         names = self._lake.spark.createDataFrame(zip(files), "source_file string")
         self._lake.table(WITHDRAWN_FILES_TABLE).append(self._not_withdrawn(names.coalesce(1)))

@@ -54,7 +54,7 @@ class BucketedTable:
 
     @contextmanager
     def opened(self) -> Iterator["Buckets"]:
-        """The buckets, for the length of a ``with`` block: Spark knows of them only by its catalog."""
+        """The buckets, for a ``with`` block: Spark knows of them only through its catalog."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.stored.path}.")
         layout = self.stored.receipt()
@@ -89,7 +89,7 @@ class Buckets:
         return self._scan().where(F.col(_BUCKET) != _NO_KEY).drop(_BUCKET)
 
     def aligned(self, batch: DataFrame) -> DataFrame:
-        """``batch`` partitioned like the buckets, so that a join on the key shuffles nothing else."""
+        """``batch`` partitioned like the buckets, so that a join shuffles nothing else."""
         return batch.repartition(self._count, self._key)
 
     def matching(self, keys: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet", **options:
 
 
 def forget_listings(spark: SparkSession) -> None:
-    """Make this session list the files of catalog tables anew, since some may have been replaced."""
+    """Make this session list the files of catalog tables anew, as some were replaced."""
     spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
 
@@ -117,7 +117,7 @@ class StoredTable:
         self.folder.write(_RECEIPT, json.dumps(facts).encode())
 
     def receipt(self) -> dict[str, Any]:
-        """The facts that were signed for the current rows; none if their job did not get that far."""
+        """The facts signed for the current rows; none if their job did not get that far."""
         is_signed = self.folder.has(_RECEIPT)
         return json.loads(is_signed and self.folder.first_line(_RECEIPT) or "{}")
 

@@ -32,7 +32,10 @@ def failing_writes(table: StoredTable, times: float = float("inf")) -> Iterator[
     def dealing(buckets: Buckets, rows: DataFrame) -> DataFrame:
         return doomed(dealt(buckets, rows), buckets._stored.path == table.path)
 
-    with patch.object(stored_table, "_overwrite", overwriting), patch.object(Buckets, "dealt", dealing):
+    with (
+        patch.object(stored_table, "_overwrite", overwriting),
+        patch.object(Buckets, "dealt", dealing),
+    ):
         yield
 
 

@@ -41,7 +41,7 @@ class BucketedScan(NamedTuple):
 
 @contextmanager
 def bucketed_scans() -> Iterator[list[BucketedScan]]:
-    """Gather those scans from all that is written inside the block; needs adaptive execution off."""
+    """Gather those scans from all that the block writes; adaptive execution must be off."""
     scans, initialize = [], DataFrameWriter.__init__
 
     def visit(node, is_shuffled: bool) -> None:

@@ -72,14 +72,14 @@ def test_a_gold_merge_that_died_between_its_writes_is_completed_by_the_next(
     assert_matches_sql(spark.table(table_name), sql.GOLD_INCREMENTAL_MERGE, awkward_dir)
 
 
-def test_no_merge_shuffles_its_stored_table_even_without_broadcasts(spark, lake, awkward_dir, batches):
+def test_no_merge_shuffles_its_stored_table(spark, lake, awkward_dir, batches):
     table, gold = RecordTable(lake, buckets=2), IncrementalGold(lake, buckets=2)
     history = RecordHistory(lake, buckets=2)
     table.load_extract(export_records(spark, awkward_dir))
     gold.load_extract(export_records(spark, awkward_dir))
     history.load(batches[0])
 
-    fixed_plans = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    fixed_plans = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     for merge in table.merge, history.load, gold.merge:
         with session_settings(spark, fixed_plans), bucketed_scans() as scans:
             merge(batches[1])

@@ -43,7 +43,8 @@ def test_a_job_leaves_only_the_steps_that_its_result_reads(spark, small_dir, nam
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(shared.glob("*/step_*"))
     result = named_queries()[name](spark, small_dir)
-    assert set(shared.glob("*/step_*")) - earlier <= {file.parents[1] for file in local_files(result)}
+    still_read = {file.parents[1] for file in local_files(result)}
+    assert set(shared.glob("*/step_*")) - earlier <= still_read
     assert tuples(result)
 
 

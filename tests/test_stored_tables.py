@@ -93,7 +93,7 @@ def test_replacing_partitions_leaves_the_others_untouched(spark, lake):
     assert_same_rows(spark.read.parquet(lake.bronze.path), [("old", first), ("new", second)])
 
 
-def test_the_catalog_name_follows_the_rows_and_outlasts_a_failed_publication(spark, lake, table_name):
+def test_a_name_follows_its_rows_and_outlasts_a_failed_publication(spark, lake, table_name):
     lake.gold.replace(spark.range(1))
     publish_table(lake.gold, table_name)
     assert values(read_published(spark, table_name), "id") == [0]
@@ -130,7 +130,7 @@ def test_a_published_table_can_be_compacted(spark, lake, table_name):
     publish_table(lake.gold, table_name)
     assert read_published(spark, table_name).count() == 4
     old_copy = compact(lake.gold)
-    assert not [file for file in spark.table(table_name).inputFiles() if Path(old_copy).name in file]
+    assert Path(old_copy).name not in str(spark.table(table_name).inputFiles())
     compact(lake.gold, ["year"])
     publish_table(lake.gold, table_name)
     assert values(read_published(spark, table_name), "year") == [2024] * 4

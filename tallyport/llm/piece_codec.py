@@ -6,6 +6,7 @@ relaxed in that order. ``piece_model`` states the rules for ties and for BPE mod
 """
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,10 +20,10 @@ from tallyport.llm import ragged
 from tallyport.llm.piece_model import NO_PATH, PieceModel, read_piece_model
 from tallyport.llm.suffix_array import find_all
 from tallyport.llm.words import WordCache, code_points
-from tallyport.llm.workers import annotate, bounded_slices, text_of
+from tallyport.llm.workers import annotate, text_of
 
-# How much text one suffix array covers; its edges are held as Python lists.
-_INDEX_BYTES = 128 << 10
+# How many characters one suffix array covers, which bounds the edges that are held at once.
+_INDEX_CHARS = 1 << 17
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -55,10 +56,6 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = bounded_slices(words, _INDEX_BYTES)
-        return pa.array([ids for part in parts for ids in self._paths(part)], pa.list_(pa.int32()))
-
-    def _paths(self, words: pa.Array) -> list[list[int]]:
         model, may_follow = self._model, self._model.may_follow
         symbols, lengths = code_points(words)
         # Each word has a node before its first character and one after every character.
@@ -66,7 +63,7 @@ class PieceCodec:
         scores, last_pieces = [NO_PATH] * origins[-1], [""] * origins[-1]
         for origin in origins[:-1]:
             scores[origin] = 0.0
-        for start, end, piece, score in zip(*self._edges(symbols, lengths)):
+        for start, end, piece, score in self._edges(symbols, lengths):
             score += scores[start]
             if score > scores[end] and may_follow(last_pieces[start], piece):
                 scores[end], last_pieces[end] = score, piece
@@ -81,9 +78,9 @@ class PieceCodec:
                 else:
                     ids += reversed(model.fallback_ids(last_pieces[node], piece))
             paths.append(ids[::-1])
-        return paths
+        return pa.array(paths, pa.list_(pa.int32()))
 
-    def _edges(self, symbols: np.ndarray, lengths: np.ndarray) -> list[list]:
+    def _edges(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Start node, end node, piece and score of all edges, by end and then longest first."""
         model, (patterns, sizes) = self._model, self._patterns
         unknown = [symbol for symbol in np.unique(symbols) if chr(symbol) not in model.ids]
@@ -92,13 +89,16 @@ class PieceCodec:
         patterns = np.append(patterns, np.array(unknown, patterns.dtype))
         sizes = np.pad(sizes, (0, len(unknown)), constant_values=1)
 
-        starts, found = find_all(symbols, patterns, sizes)
-        ends, word = starts + sizes[found], ragged.owners(lengths)
-        inside = np.flatnonzero(word[starts] == word[ends - 1])
-        order = inside[np.argsort(ends[inside] << 32 | starts[inside])]
-        shift, found = word[starts[order]], found[order]
-        edges = starts[order] + shift, ends[order] + shift, pieces[found], scores[found]
-        return [values.tolist() for values in edges]
+        word, overlap = ragged.owners(lengths), sizes.max() - 1
+        for covered in range(0, len(symbols), _INDEX_CHARS):
+            first = max(covered - overlap, 0)
+            starts, found = find_all(symbols[first : covered + _INDEX_CHARS], patterns, sizes)
+            starts, ends = first + starts, first + starts + sizes[found]
+            usable = np.flatnonzero((ends > covered) & (word[starts] == word[ends - 1]))
+            order = usable[np.argsort(ends[usable] << 32 | starts[usable])]
+            shift, found = word[starts[order]], found[order]
+            edges = starts[order] + shift, ends[order] + shift, pieces[found], scores[found]
+            yield from zip(*(values.tolist() for values in edges))
 
 
 def with_piece_ids(docs: DataFrame, model_file: str | Path, text_col: str = "text") -> DataFrame:
@@ -118,7 +118,9 @@ def with_piece_ids(docs: DataFrame, model_file: str | Path, text_col: str = "tex
     return annotate(docs, text_of(text_col), encode, "piece_ids array<int>, round_trip boolean")
 
 
-def with_decoded_text(df: DataFrame, model_file: str | Path, ids_col: str = "piece_ids") -> DataFrame:
+def with_decoded_text(
+    df: DataFrame, model_file: str | Path, ids_col: str = "piece_ids"
+) -> DataFrame:
     """Add, or replace, the ``decoded_text`` of each list of ids; no shuffle.
 
     A null list is empty. Start and end marks give nothing, an id that is null or out of range reads

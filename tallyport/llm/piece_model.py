@@ -80,7 +80,7 @@ class PieceModel:
         """The ids of a character that is no piece: its bytes, or one unknown id for a whole run."""
         if self._byte_ids:
             return [self._byte_ids[byte] for byte in character.encode()]
-        return [] if previous and previous not in self.ids else [self._unknown_id]
+        return [] if previous and previous not in self.ids else [self.unknown_id]
 
     def _may_follow(self, previous: str, piece: str) -> bool:
         """Whether a path may have ``piece`` after ``previous``, which is empty at its start."""
@@ -101,7 +101,11 @@ class PieceModel:
     @cached_property
     def _may_cut(self) -> np.ndarray:
         """For each pair of bytes: they belong to different characters and no piece holds both."""
-        table = (np.arange(1 << 16) & 0xC0) != 0x80
+        second = np.arange(1 << 16) & 0xFF
+        table = second & 0xC0 != 0x80
+        if not self._byte_ids:
+            # A run of unknown characters is one token, so a cut must come before a known one.
+            table &= np.isin(second, [code for code in range(0x80) if chr(code) in self.ids])
         data, lengths = ragged.from_binary(pa.array(list(self.ids)))
         table[_byte_pairs(data)[np.diff(ragged.owners(lengths)) == 0]] = False
         return table

@@ -30,6 +30,7 @@ SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
 
 # About one subword token: up to four letters or digits, or any other visible character.
 _TOKEN = r"[\p{L}\p{N}]{1,4}|\S"
+_PART = "struct<text: string, header: int, is_target: boolean>"
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ def format_windows(
     ``text``, ``n_tokens``, ``n_repeated`` (how many of its turns are repeats; they come first) and
     ``loss_spans``: ``start`` and exclusive ``end``, in code points, of its new assistant texts.
 
-    ``tokens_col`` may name each text's exact token count; otherwise it is estimated. No turn is ever
-    cut: one that does not fit gets a window of its own, with ``n_tokens`` over the budget. A null
-    role or text is empty. Turns without a number come last, and equal numbers go by role and then
-    text. Repeated rows are repeated turns, and the rows without ``conv_id`` are one conversation.
-    The system turn is the first turn, if it has that role. No rows give no windows.
+    ``tokens_col`` may name each text's exact token count; otherwise it is estimated. No turn is
+    ever cut: one that does not fit gets a window of its own, with ``n_tokens`` over the budget. A
+    null role or text is empty. Turns without a number come last, and equal numbers go by role and
+    then text. Repeated rows are repeated turns, and the rows without ``conv_id`` are one
+    conversation. The system turn is the first turn, if it has that role. No rows give no windows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     counted = F.coalesce(column(tokens_col) if tokens_col else F.lit(None), _estimate_tokens(text))
@@ -79,7 +80,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Add each window's ``new_turns`` and ``loss_text``, as parsed from its formatted text."""
     text = F.col("text")
     new_turns = F.filter(parse_turns(text), lambda _, place: place >= F.col("n_repeated"))
-    return windows.withColumns({"new_turns": new_turns, "loss_text": masked_text(text, F.col("loss_spans"))})
+    loss_text = masked_text(text, F.col("loss_spans"))
+    return windows.withColumns({"new_turns": new_turns, "loss_text": loss_text})
 
 
 def _estimate_tokens(text: Column) -> Column:
@@ -87,11 +89,12 @@ def _estimate_tokens(text: Column) -> Column:
 
 
 def _stretches(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """One row per stretch: its ``turns`` in order, of which the first ``carried`` are earlier ones."""
+    """One row per stretch: its ``turns`` in order; the first ``carried`` are earlier ones."""
     sizes = turns.groupBy("conv_id").count()
     long_ids = materialize(sizes.where(F.col("count") > budget.stretch_turns).drop("count"))
     short = join_groups(turns, long_ids, ["conv_id"], "left_anti")
-    placed = short.withColumns({"position": F.lit(0), "stretch": F.lit(0), "is_carried": F.lit(False)})
+    one_stretch = {"position": F.lit(0), "stretch": F.lit(0), "is_carried": F.lit(False)}
+    placed = short.withColumns(one_stretch)
     if not long_ids.isEmpty():
         long = join_groups(turns, long_ids, ["conv_id"], "left_semi")
         placed = placed.unionByName(_cut_into_stretches(long, budget))
@@ -132,7 +135,7 @@ def _is_system_turn(placed: Column) -> Column:
 
 
 def _choose_spans(stretches: DataFrame, budget: WindowBudget) -> DataFrame:
-    """One row per window: history from turn ``start`` on, new turns from ``first`` up to ``end``."""
+    """One row per window: history from turn ``start``, new turns from ``first`` to ``end``."""
     sums, pinned, carried = F.col("sums"), F.col("pinned"), F.col("carried")
 
     def opening_at(first: Column) -> Column:
@@ -147,15 +150,17 @@ def _choose_spans(stretches: DataFrame, budget: WindowBudget) -> DataFrame:
     def take(openings: Column, turn: Column) -> Column:
         is_full = _tokens(F.element_at(openings, -1)["start"], turn + 1) > budget.max_tokens
         has_content = turn > F.greatest(carried, pinned)
-        return F.when(is_full & has_content, F.array_append(openings, opening_at(turn))).otherwise(openings)
+        extended = F.array_append(openings, opening_at(turn))
+        return F.when(is_full & has_content, extended).otherwise(openings)
 
-    openings = F.aggregate(F.sequence(carried, F.size("turns") - 1), F.array(opening_at(carried)), take)
+    new_turns = F.sequence(carried, F.size("turns") - 1)
+    openings = F.aggregate(new_turns, F.array(opening_at(carried)), take)
     following = F.get("openings", F.col("window") + 1)["first"]
     return (
         stretches.withColumn("sums", _prefix_sums(F.col("turns.tokens")))
         .withColumn("openings", openings)
         .select("*", F.posexplode_outer("openings").alias("window", "opening"))
-        .select("*", "opening.start", "opening.first", F.coalesce(following, F.size("turns")).alias("end"))
+        .select("*", "opening.*", F.coalesce(following, F.size("turns")).alias("end"))
     )
 
 
@@ -168,24 +173,27 @@ def _tokens(start: Column, end: Column) -> Column:
 def _render(spans: DataFrame, budget: WindowBudget) -> DataFrame:
     start, first, end = F.col("start"), F.col("first"), F.col("end")
     system_turns = F.least("pinned", start)
+    turns_before = F.col("stretch").cast("long") * budget.stretch_turns
     shown = F.concat(F.slice("turns", 1, system_turns), F.slice("turns", start + 1, end - start))
 
     def written(turn: Column) -> Column:
         header, is_target = turn_header(turn["role"]), turn["role"] == TARGET_ROLE
         text = F.concat(header, escape(turn["text"]), F.lit(TURN_END))
-        return F.struct(text.alias("text"), F.length(header).alias("header"), is_target.alias("is_target"))
+        return F.struct(text, F.length(header), is_target).cast(_PART)
 
     def loss_span(part: Column, place: Column) -> Column:
-        begins, ends = F.col("bounds")[place] + part["header"], F.col("bounds")[place + 1] - len(TURN_END)
+        begins = F.col("bounds")[place] + part["header"]
+        ends = F.col("bounds")[place + 1] - len(TURN_END)
         span = F.struct(begins.cast("int").alias("start"), ends.cast("int").alias("end"))
         return F.when(part["is_target"] & (place >= F.col("n_repeated")), span)
 
     return (
-        spans.withColumns({"parts": F.transform(shown, written), "n_repeated": system_turns + first - start})
+        spans.withColumn("parts", F.transform(shown, written))
+        .withColumn("n_repeated", system_turns + first - start)
         .withColumn("bounds", _prefix_sums(F.transform("parts.text", F.length)))
         .select(
             "conv_id",
-            (F.col("stretch").cast("long") * budget.stretch_turns + first - F.col("carried")).alias("first_turn"),
+            (turns_before + first - F.col("carried")).alias("first_turn"),
             F.array_join("parts.text", "").alias("text"),
             _tokens(start, end).alias("n_tokens"),
             "n_repeated",
@@ -197,4 +205,6 @@ def _render(spans: DataFrame, budget: WindowBudget) -> DataFrame:
 def _prefix_sums(numbers: Column) -> Column:
     """0, the first number, the sum of the first two, and so on."""
     zero = F.lit([0]).cast("array<long>")
-    return F.aggregate(numbers, zero, lambda sums, next_: F.array_append(sums, F.element_at(sums, -1) + next_))
+    return F.aggregate(
+        numbers, zero, lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number)
+    )

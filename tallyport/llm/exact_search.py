@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyport.functions.columns import column
 from tallyport.llm import ragged
 from tallyport.llm.vector_tiles import Hits, Vectors, dealt_vectors, distances, search_tiles
 
@@ -53,7 +52,7 @@ def exact_top_k(
     """
     if metric not in ("inner_product", "euclidean"):
         raise ValueError(f"Unknown metric {metric!r}.")
-    types = [df.select(column(vector_col)).schema[0].dataType.elementType for df in (queries, corpus)]
+    types = [df.schema[vector_col].dataType.elementType for df in (queries, corpus)]
     is_whole = metric == "inner_product" and all(isinstance(kind, IntegralType) for kind in types)
     number_type = "long" if is_whole else "double"
     found = search_tiles(
@@ -118,7 +117,8 @@ def _search_tile(
             costs = _exact_costs(queries.matrix, query, rows.matrix, row, metric)
             is_own = skip_own_id & (queries.ids[query] == rows.ids[row])
             kept = (costs <= limits[query]) & ~is_own
-            hits = Hits.concatenate(*best, Hits(query[kept], rows.ids[row[kept]], costs[kept])).best(k)
+            offered = Hits(query[kept], rows.ids[row[kept]], costs[kept])
+            hits = Hits.concatenate(*best, offered).best(k)
             is_kth = ragged.run_ranks(hits.query) == k - 1
             best, limits[hits.query[is_kth]] = [hits], hits.cost[is_kth]
         found.append(hits._replace(query=hits.query + first))

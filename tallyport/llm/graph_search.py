@@ -64,7 +64,8 @@ def build_graph_index(
     vector_type = rows.schema["vector"].dataType.simpleString()
     return rows.groupBy("part", "dimensions").applyInArrow(
         index_shard,
-        f"part int, dimensions int, node int, ids array<long>, vector {vector_type}, edges array<int>",
+        "part int, dimensions int, node int, ids array<long>,"
+        f" vector {vector_type}, edges array<int>",
     )
 
 
@@ -93,7 +94,7 @@ def search_graph_index(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the neighbours of an exact search that are among those found; 1 if none exist."""
+    """The share of an exact search's neighbours that were found; 1 if there are none."""
     pair = ["query_id", "vec_id"]
     hits = found.select(*pair, F.lit(1).alias("hit")).distinct()
     share = exact.join(hits, pair, "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]

@@ -5,11 +5,11 @@ are collapsed into groups of one size and one prefix, and only the groups' prefi
 index decides which sets must meet. They meet in tiles of bounded size, where ``prefix_groups``
 filters the pairs of groups and verifies their members; candidate pairs are never shuffled.
 
-Every prefix shingle has an *anchor*, the most typical group that has it, and a group's *home* is the
-best of its anchors, so near copies tend to share a home. Classes are found in two passes. The first
-joins the sets around each anchor, in random tiles if they are many, and thereby connects even a huge
-group of near copies with linear work. The second makes the result exact: all sets meet that pass the
-filters and are not connected yet.
+Every prefix shingle has an *anchor*, the most typical group that has it, and a group's *home* is
+the best of its anchors, so near copies tend to share a home. Classes are found in two passes. The
+first joins the sets around each anchor, in random tiles if they are many, and thereby connects even
+a huge group of near copies with linear work. The second makes the result exact: all sets meet that
+pass the filters and are not connected yet.
 """
 
 from fractions import Fraction
@@ -36,6 +36,7 @@ _LARGE_COMPONENT = 64
 # The shuffles that rank the shingles are as large as the corpus, and no later step reads them.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _TILE_COLUMNS = "tile", "set_id", "size", "shared", "prefix_length", "component", "side"
+_PAIR = "left long, right long"
 
 
 class JaccardJoin:
@@ -66,7 +67,8 @@ class JaccardJoin:
         self._docs, self._id = docs, column(id_col).alias("doc_id")
         self._digest = F.unhex(F.sha2(text, 256)).alias("digest")
 
-        self._members = materialize(docs.select(self._id, self._digest, F.octet_length(text).alias("bytes")))
+        size = F.octet_length(text).alias("bytes")
+        self._members = materialize(docs.select(self._id, self._digest, size))
         text_bytes = self._members.agg(F.sum("bytes")).first()[0] or 0
         texts = docs.select(self._digest, text.alias("text"))
         with session_settings(docs.sparkSession, _PROMPT_CLEANUP):
@@ -97,7 +99,7 @@ class JaccardJoin:
         return rows.join(keepers, key, "left_semi").drop(key)
 
     def membership(self) -> DataFrame:
-        """For each row ``doc_id`` and ``set_id``, which exact copies share and ``links`` refer to."""
+        """For each row ``doc_id`` and the ``set_id`` that it shares with its exact copies."""
         return self._members.join(self._sets, "digest").select("doc_id", "set_id")
 
     @frees_scratch
@@ -109,7 +111,7 @@ class JaccardJoin:
         apart = self._candidates().withColumn("family", F.col("home"))
         threshold = self._threshold
         return self._remaining_tiles(apart).applyInArrow(
-            lambda rows: Tile(rows, threshold).links(), "left long, right long, similarity double"
+            lambda rows: Tile(rows, threshold).links(), f"{_PAIR}, similarity double"
         )
 
     def _classified_members(self) -> DataFrame:
@@ -122,10 +124,10 @@ class JaccardJoin:
 
         sets = self._sets.select("digest", "size", F.col("set_id").alias("component"))
         sets = _relabelled(_relabelled(sets, nearby), materialize(remaining))
-        return materialize(self._members.join(sets, "digest").select("doc_id", "digest", "size", "component"))
+        return materialize(self._members.join(sets, "digest").drop("bytes", "component_size"))
 
     def _candidates(self) -> DataFrame:
-        """The sets that may have a partner, with their ``group``, its ``home`` and a second anchor."""
+        """The sets that may have a partner, with their ``group`` and two of its anchors."""
         needed = F.ceil(F.col("size") * self._threshold.numerator / self._threshold.denominator)
         sets = (
             self._sets.where(F.size("shared") > 0)
@@ -139,43 +141,48 @@ class JaccardJoin:
         shingles = postings.groupBy("shingle").agg(
             *_extremes(), F.min(standing).alias("anchor"), F.sum("members").alias("sets")
         )
-        usable = postings.join(materialize(shingles.where(F.col("sets") > 1)), "shingle").where(_may_match())
+        shared = materialize(shingles.where(F.col("sets") > 1))
+        usable = postings.join(shared, "shingle").where(_may_match())
         anchors = usable.groupBy("group").agg(
             F.min("anchor").alias("home"),
             F.min_by("anchor", F.xxhash64("anchor", "group")).alias("second_anchor"),
         )
-        candidates = sets.join(materialize(anchors), "group").withColumn("component", F.col("set_id"))
-        return materialize(candidates.drop("digest"))
+        candidates = sets.join(materialize(anchors), "group").drop("digest")
+        return materialize(candidates.withColumn("component", F.col("set_id")))
 
     def _postings(self, sets: DataFrame, *kept: str) -> DataFrame:
         """Collapse the sets into groups, and give each ``shingle`` of a group's prefix a row."""
+        shared_count = F.size("shared").alias("shared_count")
         groups = sets.groupBy(
-            "group", "size", _prefix().alias("prefix"), F.size("shared").alias("shared_count"), *kept
+            "group", "size", _prefix().alias("prefix"), shared_count, *kept
         ).agg(F.count("*").alias("members"))
         postings = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
         remaining = (F.col("shared_count") - F.col("position")).cast("long")
-        return postings.withColumn("reach", reach(F.col("size"), remaining, self._threshold)).drop("prefix")
+        largest_partner = reach(F.col("size"), remaining, self._threshold)
+        return postings.withColumn("reach", largest_partner).drop("prefix")
 
     def _anchor_tiles(self, candidates: DataFrame) -> GroupedData:
-        """Each set in a random cell of its home and one of its second anchor, which bridges them."""
-        visits = candidates.select("*", F.posexplode(F.array("home", "second_anchor")).alias("visit", "family"))
+        """Each set in a random cell of each of its two anchors, which bridges the cells."""
+        each_anchor = F.posexplode(F.array("home", "second_anchor")).alias("visit", "family")
+        visits = candidates.select("*", each_anchor, F.lit(0).alias("side"))
         placed = visits.join(self._cell_counts(visits), "family", "left")
         is_first_visit = (F.col("visit") == 0) | (F.col("family") != F.col("home"))
         tile = F.array("family", _cell("set_id", "visit"))
-        tiled = placed.where(is_first_visit | (F.col("cells") > 1)).withColumns({"tile": tile, "side": F.lit(0)})
+        tiled = placed.where(is_first_visit | (F.col("cells") > 1)).withColumn("tile", tile)
         return tiled.select(*_TILE_COLUMNS).groupBy("tile")
 
     def _remaining_tiles(self, sets: DataFrame) -> GroupedData:
         """A tile for each two cells, with those of their sets that may have a partner in the other.
 
-        The index is summed up by ``family`` first. A set so meets a row for each family that has its
-        shingle, not one for each set, and a family that is all in the set's component is passed over.
+        The index is summed up by ``family`` first. A set so meets a row for each family that has
+        its shingle, not one for each set, and a family that is all in the set's component is passed
+        over.
         """
         postings = self._postings(sets, "component", "family")
         offers = postings.groupBy("shingle", F.col("family").alias("partner")).agg(
             *_extremes(), F.min("component").alias("lowest"), F.max("component").alias("highest")
         )
-        has_stranger = (F.col("lowest") != F.col("component")) | (F.col("highest") != F.col("component"))
+        has_stranger = F.least("lowest", "component") < F.greatest("highest", "component")
         wishes = postings.join(materialize(offers), "shingle").where(_may_match() & has_stranger)
         unit = ["group", "component", "family"]
         wishes = materialize(wishes.select(*unit, "partner").distinct())
@@ -188,7 +195,8 @@ class JaccardJoin:
         own, other = F.array("family", _cell("set_id")), F.array("partner", "partner_cell")
         tile = F.concat(F.least(own, other), F.greatest(own, other))
         side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
-        tiled = sets.join(cells, "family", "left").join(meetings, unit).withColumns({"tile": tile, "side": side})
+        placed = sets.join(cells, "family", "left").join(meetings, unit)
+        tiled = placed.withColumns({"tile": tile, "side": side})
         return tiled.select(*_TILE_COLUMNS).groupBy("tile")
 
     def _cell_counts(self, sets: DataFrame) -> DataFrame:
@@ -199,7 +207,7 @@ class JaccardJoin:
 
     def _components(self, tiles: GroupedData) -> DataFrame:
         threshold = self._threshold
-        merges = tiles.applyInArrow(lambda rows: Tile(rows, threshold).merges(), "left long, right long")
+        merges = tiles.applyInArrow(lambda rows: Tile(rows, threshold).merges(), _PAIR)
         return connected_components(merges)
 
 
@@ -220,7 +228,7 @@ def _cell(*draw: str) -> Column:
 
 
 def _relabelled(sets: DataFrame, components: DataFrame) -> DataFrame:
-    merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged"), "component_size")
+    merged = components.withColumnsRenamed({"component": "merged", "node": "component"})
     joined = sets.join(merged, "component", "left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 

@@ -1,9 +1,10 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
 A document is cut only where it is longer than a sequence (Ding et al., "Fewer Truncations Improve
-Language Modeling", 2024). The pieces are dealt at random into groups of bounded size, and each group
-is packed on its own by first-fit decreasing. A random group has the corpus's mix of lengths, so it
-packs about as tightly as the whole would, and no source or group of copies can overload a task.
+Language Modeling", 2024). The pieces are dealt at random into groups of bounded size, and each
+group is packed on its own by first-fit decreasing. A random group has the corpus's mix of lengths,
+so it packs about as tightly as the whole would, and no source or group of copies can overload a
+task.
 """
 
 import math
@@ -49,7 +50,8 @@ def cut_pieces(
         F.sequence(F.lit(1), F.octet_length("ids"), F.lit(max_length * _ID_BYTES)),
         lambda first: F.substring("ids", first, max_length * _ID_BYTES),
     )
-    pieces = closed.select("doc_id", total.alias("total"), F.posexplode(parts).alias("number", "part"))
+    each_part = F.posexplode(parts).alias("number", "part")
+    pieces = closed.select("doc_id", total.alias("total"), each_part)
     return pieces.select(
         "doc_id",
         (F.col("number").cast("long") * max_length).alias("start"),
@@ -93,7 +95,8 @@ def place_pieces(
         return placed.append_column("offset", [offsets])
 
     schema = StructType([stored.schema[name] for name in names])
-    return dealt.groupBy(group).applyInArrow(pack, schema.add("sequence_id", "long").add("offset", "long"))
+    schema = schema.add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy(group).applyInArrow(pack, schema)
 
 
 def assemble_sequences(

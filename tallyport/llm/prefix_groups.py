@@ -1,9 +1,9 @@
 """The grouped prefix join of the sets in one tile (Bouros, Ge and Mamoulis, VLDB 2012).
 
 All sets list their shingles in one order, rarest first. Two sets can reach a Jaccard similarity t
-only if their prefixes meet, a prefix being all but the last ceil(t * size) - 1 shingles. Sets of one
-size and one prefix pass and fail every filter together, so they are filtered as one group, and only
-the groups that pass are expanded into their members and verified.
+only if their prefixes meet, a prefix being all but the last ceil(t * size) - 1 shingles. Sets of
+one size and one prefix pass and fail every filter together, so they are filtered as one group, and
+only the groups that pass are expanded into their members and verified.
 """
 
 from collections import defaultdict
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from tallyport.llm import ragged
 
 
-def reach[Numbers: (np.ndarray, Column)](size: Numbers, remaining: Numbers, threshold: Fraction) -> Numbers:
+def reach[T: (np.ndarray, Column)](size: T, remaining: T, threshold: Fraction) -> T:
     """How large a set may be to still be similar, if only ``remaining`` shingles can be common.
 
     Required of both sets at a common shingle, this is the length filter and the position filter.
@@ -35,9 +35,9 @@ class Tile:
     def __init__(self, rows: pa.Table, threshold: Fraction):
         rows = rows.take(np.unique(rows["set_id"].to_numpy(), return_index=True)[1])
         self._threshold = threshold
-        self._ids, self._sizes, self._prefix_lengths, self._components, self._sides = (
-            rows[name].to_numpy() for name in ("set_id", "size", "prefix_length", "component", "side")
-        )
+        self._ids, self._sizes = rows["set_id"].to_numpy(), rows["size"].to_numpy()
+        self._components, self._sides = rows["component"].to_numpy(), rows["side"].to_numpy()
+        self._prefix_lengths = rows["prefix_length"].to_numpy()
         hashes, self._counts = ragged.from_lists(rows["shared"])
         distinct, self._shingles = np.unique(hashes, return_inverse=True)
         self._firsts = ragged.offsets(self._counts)
@@ -101,12 +101,14 @@ class Tile:
         earlier = ragged.run_ranks(shingle[index])[place]
         for start, end in pairwise(ragged.offsets(lengths)):
             met = earlier[start:end] + 1
-            own, other = start + ragged.owners(met), index[ragged.ranges(place[start:end] + 1 - met, met)]
+            own = start + ragged.owners(met)
+            other = index[ragged.ranges(place[start:end] + 1 - met, met)]
             passes = (size[other] <= largest[own]) & (size[start] <= largest[other])
             yield np.flatnonzero(np.bincount(group[other[passes]]))
 
     def _verify(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own, counts = self._shingles[self._firsts[row] : self._firsts[row + 1]], self._counts[others]
+        own = self._shingles[self._firsts[row] : self._firsts[row + 1]]
+        counts = self._counts[others]
         self._marks[own] = True
         theirs = self._shingles[ragged.ranges(self._firsts[others], counts)]
         common = ragged.totals(self._marks[theirs], counts)

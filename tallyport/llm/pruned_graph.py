@@ -1,8 +1,8 @@
 """A robustly pruned neighbour graph over one shard's points (Subramanya et al., NeurIPS 2019).
 
 Points join in batches. A greedy search of the graph so far proposes a new point's neighbours, and
-pruning keeps those that lie in different directions. The chosen neighbours link back, and are pruned
-in turn when they have too many edges. Every step works on a whole batch at once.
+pruning keeps those that lie in different directions. The chosen neighbours link back, and are
+pruned in turn when they have too many edges. Every step works on a whole batch at once.
 
 Row i of ``edges`` lists the neighbours of point i and is filled up with -1.
 """
@@ -73,8 +73,8 @@ def robust_prune(
     """At most ``degree`` of each source's distinct ``candidates`` (-1 for none), nearest first.
 
     A candidate is passed over if a kept one is nearer to it than the source is. Room that is left
-    goes to those to which no kept one is ``alpha`` times nearer. In this order, the many near points
-    of a dense cluster cannot crowd out the edges that lead out of it.
+    goes to those to which no kept one is ``alpha`` times nearer. In this order, the many near
+    points of a dense cluster cannot crowd out the edges that lead out of it.
     """
     chosen = np.full((len(sources), degree), -1, np.int32)
     for start in range(0, len(sources), _BATCH):

@@ -110,7 +110,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     A digest cannot be put together from parts, so unlike the formatting, this check holds the text
     of a conversation in one row.
     """
-    lines = F.transform("new_turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    end = F.lit("\n")
+    lines = F.transform("new_turns", lambda turn: F.concat(turn.role, end, turn.text, end))
     window = F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text")
     conversations = read_back(format_windows(turns)).groupBy("conv_id").agg(
         F.sum(F.size("new_turns")).alias("n_turns"),

@@ -43,7 +43,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = extend_hashes(hashes, spaced[shift : shift + len(hashes)])
 
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes, bounds = hashes.view(np.int64)[ragged.ranges(firsts[:-1], counts)], ragged.offsets(counts)
+    hashes = hashes.view(np.int64)[ragged.ranges(firsts[:-1], counts)]
+    bounds = ragged.offsets(counts)
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
     is_new = np.ones(len(hashes) + 1, bool)
@@ -52,7 +53,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ranked_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction) -> DataFrame:
-    """One row for each distinct ``digest`` and ``text``, with its ``set_id`` and its set's ``size``.
+    """For each distinct ``digest`` and ``text``, a ``set_id`` and the ``size`` of its set.
 
     ``shared`` lists the shingles that other texts may have too, by frequency and then by hash. It
     is empty if they are less than ``threshold`` of the set, which then cannot reach that similarity
@@ -132,7 +133,9 @@ def _rank(
     return pa.table(columns, ["digest", "set_id", "size", "shared"])
 
 
-def _packed(address: pa.Table, slots: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> pa.Table:
+def _packed(
+    address: pa.Table, slots: np.ndarray, counts: np.ndarray, lengths: np.ndarray
+) -> pa.Table:
     for name, values in ("slots", slots), ("counts", counts):
         address = address.append_column(name, ragged.to_binary(values.astype("<u4"), 4 * lengths))
     return address

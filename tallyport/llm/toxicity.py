@@ -45,14 +45,16 @@ class SubwordBags:
     def of(cls, texts: pa.Array) -> "SubwordBags":
         """With subwords numbered by their hash bucket."""
         words = split_words(texts)
-        pairs, repeats = np.unique(ragged.owners(words.counts) << 32 | words.codes, return_counts=True)
+        occurrences = ragged.owners(words.counts) << 32 | words.codes
+        pairs, repeats = np.unique(occurrences, return_counts=True)
         text, text_word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         lengths = words.counts + _NEUTRAL_WORDS
         shares = (repeats / lengths[text]).astype(np.float32)
-        return cls(text, text_word, shares, *_subwords(words.distinct), lengths, len(words.distinct))
+        word, subword = _subwords(words.distinct)
+        return cls(text, text_word, shares, word, subword, lengths, len(words.distinct))
 
     def renumbered(self, numbers: np.ndarray) -> "SubwordBags":
-        """With each bucket replaced by its entry in ``numbers``, or left out if that is negative."""
+        """With each bucket replaced by its entry in ``numbers``; -1 leaves it out."""
         subword = numbers[self.word_subword]
         word, subword = self.word[subword >= 0], subword[subword >= 0]
         kept = np.isin(self.text_word, word, kind="table")
@@ -115,17 +117,17 @@ def fit_toxicity_model(
     judged = judged.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
     # The sample has at most ``max_rows`` rows, so it can be sent to the texts.
     chosen = F.broadcast(balanced_sample(judged, max_rows, seed))
-    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+    corpus = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     size, allowance = F.octet_length("text"), max_bytes // 2
-    examples = texts.join(chosen, "id").where(size <= allowance).select("label", "text").distinct()
+    examples = corpus.join(chosen, "id").where(size <= allowance).select("label", "text").distinct()
     in_turn = Window.partitionBy("label").orderBy(random_share(seed, "text"))
-    sample = examples.withColumn("used", F.sum(size).over(in_turn)).where(F.col("used") <= allowance)
+    used = F.sum(size).over(in_turn)
+    sample = examples.withColumn("used", used).where(F.col("used") <= allowance)
 
     rows = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     toxic_share = judged.agg(F.avg("label")).first()[0] or 0.0
-    return train_toxicity_model(
-        rows["text"].combine_chunks(), rows["label"].to_numpy(), toxic_share, max_subwords, seed=seed
-    )
+    texts, targets = rows["text"].combine_chunks(), rows["label"].to_numpy()
+    return train_toxicity_model(texts, targets, toxic_share, max_subwords, seed=seed)
 
 
 def train_toxicity_model(

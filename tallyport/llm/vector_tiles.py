@@ -56,7 +56,7 @@ def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Euclidean distances in double precision, summed in order so that equal vectors tie exactly."""
+    """Euclidean distances in double precision, summed in order so that equal vectors tie."""
     squares = np.square(np.subtract(left, right, dtype=float))
     return np.sqrt(np.cumsum(squares, axis=-1)[..., -1])
 
@@ -69,7 +69,7 @@ def is_finite(vector: Column) -> Column:
 def dealt_vectors(
     df: DataFrame, id_col: str, vector_col: str, rows_per_part: int
 ) -> tuple[DataFrame, int]:
-    """The distinct usable rows as ``part``, ``dimensions``, ``id`` and ``vector``; and the parts."""
+    """The distinct usable rows (``part``, ``dimensions``, ``id``, ``vector``) and the parts."""
     parts = max(1, math.ceil(df.count() / rows_per_part))
     rows = df.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     usable = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector"))).distinct()
@@ -97,7 +97,8 @@ def search_tiles(
         if len(block) and len(shard):
             hits = search(Vectors.of(block), shard)
         asked = block.select(["id", "digest"]).take(hits.query)
-        return pa.table([*asked.columns, hits.id, hits.cost], ["query_id", "digest", "vec_id", "score"])
+        columns = [*asked.columns, hits.id, hits.cost]
+        return pa.table(columns, ["query_id", "digest", "vec_id", "score"])
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

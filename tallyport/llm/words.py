@@ -12,7 +12,7 @@ from tallyport.llm import ragged
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: ``codes`` point into ``distinct``; each text has ``counts`` codes."""
+    """The words of some texts: each has ``counts`` ``codes``, which point into ``distinct``."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -47,9 +47,14 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark, stretch_turns):
         ]
         for conv_id, length in enumerate([1, 2, 7, 8, 14, 15, 60] * 6)
     }
-    rows = [(id_, 1000 * n, *turn) for id_, turns in conversations.items() for n, turn in enumerate(turns)]
+    rows = [
+        (conv_id, 1000 * number, *turn)
+        for conv_id, turns in conversations.items()
+        for number, turn in enumerate(turns)
+    ]
     budget = WindowBudget(90, history_turns=2, history_tokens=35, stretch_turns=stretch_turns)
-    windows = read_back(format_windows(spark.createDataFrame(draw.sample(rows, len(rows)), TURNS), budget))
+    draw.shuffle(rows)
+    windows = read_back(format_windows(spark.createDataFrame(rows, TURNS), budget))
 
     seen = {conv_id: [] for conv_id in conversations}
     for window in windows.orderBy("first_turn").collect():
@@ -59,7 +64,8 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark, stretch_turns):
         assert window.n_tokens <= 90 or len(window.new_turns) <= 1 + (has_system and not earlier)
         assert (has_system and bool(earlier)) <= window.n_repeated <= has_system + 2
         assert window.text.startswith("<turn>system<said>") or not has_system
-        assert window.loss_text == "".join(t.text for t in window.new_turns if t.role == "assistant")
+        answers = [text for role, text in window.new_turns if role == "assistant"]
+        assert window.loss_text == "".join(answers)
         earlier += map(tuple, window.new_turns)
     assert seen == conversations
 

@@ -45,7 +45,8 @@ def classes(texts: list[str | None], width: int = 5, percent: int = 75) -> list[
 def tangled_corpus(seed: int) -> list[str]:
     """Chains, stars and clouds of edited copies around the threshold, and a common passage."""
     draw = random.Random(seed)
-    passage, texts = words(40, "ka", draw), [words(draw.randint(3, 90), "ka", draw) for _ in range(12)]
+    passage = words(40, "ka", draw)
+    texts = [words(draw.randint(3, 90), "ka", draw) for _ in range(12)]
     for _ in range(260):
         text = list(draw.choice(texts if draw.random() < 0.6 else texts[:2]))
         for _ in range(draw.randint(0, 3)):
@@ -56,7 +57,7 @@ def tangled_corpus(seed: int) -> list[str]:
     return [" ".join(text) for text in draw.sample(texts, len(texts))]
 
 
-@pytest.mark.parametrize("width, percent, cell", [(5, 75, 2_000), (2, 90, 10_000), (3, 50, 1 << 18)])
+@pytest.mark.parametrize("width, percent, cell", [(5, 75, 2_000), (2, 90, 10_000), (3, 50, 2**18)])
 def test_links_and_classes_are_exact_however_small_the_cells(spark, width, percent, cell):
     texts = tangled_corpus(seed=width)
     docs = documents(spark, texts)
@@ -64,9 +65,10 @@ def test_links_and_classes_are_exact_however_small_the_cells(spark, width, perce
     assert_same_rows(join.classes(), classes(texts, width, percent))
 
     set_ids = in_order(join.membership(), "set_id")
+    links = all_links([shingles(text, width) for text in texts], percent)
     expected = {
         (*sorted([set_ids[left], set_ids[right]]), similarity)
-        for (left, right), similarity in all_links([shingles(t, width) for t in texts], percent).items()
+        for (left, right), similarity in links.items()
         if texts[left] != texts[right]
     }
     assert_same_rows(join.links(), expected)
@@ -87,7 +89,8 @@ def test_awkward_texts_the_exact_threshold_and_retried_tasks(spark):
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (None, "A B"), (3, "a  b"), (2, "c"), (None, "d"), (4, ""), (5, None)]
+    alike = [(2, "a b"), (2, "a b"), (None, "A B"), (3, "a  b")]
+    rows = [*alike, (2, "c"), (None, "d"), (4, ""), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("size", F.lit(9))
     kept = [(2, "a b", 9), (2, "c", 9), (None, "d", 9), (4, "", 9), (5, None, 9)]
     assert_same_rows(JaccardJoin(docs).representatives(), kept)

@@ -34,7 +34,8 @@ def brute_force(matrix: np.ndarray, every: int, k: int, metric: str) -> list[tup
     rows = []
     for query in range(0, len(matrix), every):
         products, distances = matrix @ matrix[query], np.linalg.norm(matrix - matrix[query], axis=1)
-        scores, costs = (products, -products) if metric == "inner_product" else (distances, distances)
+        scores = products if metric == "inner_product" else distances
+        costs = -scores if metric == "inner_product" else scores
         best = [row for row in np.argsort(costs, kind="stable") if row != query][:k]
         rows += [(query, rank, int(row), scores[row].item()) for rank, row in enumerate(best, 1)]
     return rows

@@ -96,12 +96,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(tables.documents(spark, data_dir))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """One row per piece of ``docs``, with its place and a checksum instead of its ids."""
+def packing_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """One row per piece of ``docs``: its place, a checksum of its ids and, if wanted, the ids."""
     tokenized = with_token_ids(docs, tables.tokenizer_file(tables.WORD_TOKENIZER), by_word=True)
-    pieces = cut_pieces(tokenized, END_OF_DOCUMENT_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    columns = ["doc_id", "start", "length", checksum, "doc_tokens", *["token_ids"] * with_ids]
+    return place_pieces(cut_pieces(tokenized, END_OF_DOCUMENT_ID).select(columns))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

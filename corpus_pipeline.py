@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyport.llm import tables
 from tallyport.llm.jaccard_join import JaccardJoin
 from tallyport.llm.language import fit_language_model, keep_languages
+from tallyport.llm.packing import assemble_sequences
 from tallyport.llm.queries import packing_layout
 from tallyport.llm.secret_scan import SecretScanner, common_identifier_words, redact_secrets
 from tallyport.llm.toxicity import drop_toxic, fit_toxicity_model
@@ -47,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize all documents and give each of their pieces a place in a sequence of 4096 tokens."""
-    return packing_layout(docs)
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
@@ -69,12 +70,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line and write the padded sequences."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_folder).write.parquet(arguments.output)
+    pieces = run(build_session("corpus-pipeline"), arguments.data_folder)
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -49,10 +49,12 @@ class PieceCodec:
         data, sizes = ragged.from_binary(model.surfaces.take(ids))
         contents = ragged.to_binary(data, ragged.totals(sizes, counts)).to_pylist()
 
-        visible = np.append(np.flatnonzero(sizes), len(ids))
-        first_visible = visible[np.searchsorted(visible, ragged.offsets(counts)[:-1])]
-        added = model.opens_with_added_space[np.append(ids, model.unknown_id)[first_visible]]
-        texts = [_to_text(content[skip:]) for content, skip in zip(contents, added.tolist())]
+        firsts, bounds = ragged.offsets(counts)[:-1], ragged.offsets(sizes)
+        visible = np.flatnonzero(np.append((sizes > 0) & (ids != model.ignored_at_start), True))
+        opening = visible[np.searchsorted(visible, firsts)]
+        added = model.opens_with_added_space[np.append(ids, model.unknown_id)[opening]]
+        skipped = bounds[opening] - bounds[firsts] + added
+        texts = [_to_text(content[skip:]) for content, skip in zip(contents, skipped)]
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

@@ -60,7 +60,9 @@ class PieceModel:
         self._normalizer = SentencePieceProcessor(model_proto=content) if rewrites_text else None
         self._adds_space = normalizing.add_dummy_prefix
         spaced = [id_ for text, id_ in self.ids.items() if text.startswith(" ")]
-        self.opens_with_added_space = np.isin(np.arange(len(pieces)), spaced) & self._adds_space
+        strips = self._adds_space or normalizing.remove_extra_whitespaces
+        self.opens_with_added_space = np.isin(np.arange(len(pieces)), spaced) & strips
+        self.ignored_at_start = self.ids.get(" ") if normalizing.remove_extra_whitespaces else None
 
     def split(self, texts: pa.Array) -> Words:
         """Normalize the texts and cut them wherever no piece can span the cut; null is empty.

@@ -5,9 +5,11 @@ reproduced to the cent. With a lake at hand, call the functions they use on its
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import clean_records
 from tallyport.cleaning.register import use_official_names
+from tallyport.functions.numbers import known
 from tallyport.marts import complexity, dashboard, growth, kpis, markets, transactions
 from tallyport.marts.summary import MEASURED_COLUMNS, build_cube, measures, subtotals, trade_summary
 from tallyport.runtime import frees_scratch, materialize
@@ -21,6 +23,13 @@ def _silver(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return clean_records(export_records(spark, data_dir), [*keys, *MEASURED_COLUMNS], rank_error=0)
 
 
+def _gold_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's totals alone, for which growth need not be stored or filled."""
+    columns = [*GOLD_KEYS, "export_value_usd"]
+    silver = clean_records(export_records(spark, data_dir), columns, rank_error=0)
+    return silver.groupBy(*GOLD_KEYS).agg(F.sum(known(columns[-1])).alias("total_export_value"))
+
+
 @frees_scratch
 def _published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, name = Lake.temporary(spark).gold, unused_table_name()
@@ -129,7 +138,7 @@ def trade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export value as a matrix of countries by years."""
-    return growth.value_matrix(gold_trade_summary(spark, data_dir))
+    return growth.value_matrix(_gold_values(spark, data_dir))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,27 +153,27 @@ def reported_vs_actual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's and category's trend, and its forecast for the coming year."""
-    return growth.forecast_next_year(gold_trade_summary(spark, data_dir))
+    return growth.forecast_next_year(_gold_values(spark, data_dir))
 
 
 def market_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by their share of each year's exports."""
-    return markets.rank_markets(gold_trade_summary(spark, data_dir))
+    return markets.rank_markets(_gold_values(spark, data_dir))
 
 
 def top_categories_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's three best-selling categories in every year."""
-    return markets.best_categories(gold_trade_summary(spark, data_dir))
+    return markets.best_categories(_gold_values(spark, data_dir))
 
 
 def export_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each country's yearly exports depend on a few categories."""
-    return markets.concentration(gold_trade_summary(spark, data_dir))
+    return markets.concentration(_gold_values(spark, data_dir))
 
 
 def comparative_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in which each country exports more than its size suggests."""
-    return markets.revealed_advantage(gold_trade_summary(spark, data_dir))
+    return markets.revealed_advantage(_gold_values(spark, data_dir))
 
 
 def largest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

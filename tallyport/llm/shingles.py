@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyport.llm import ragged
 from tallyport.llm.words import extend_hashes, split_words
-from tallyport.llm.workers import bounded_slices, ship_library
+from tallyport.llm.workers import bounded_slices, ship_library, task_count
 
 _BLOCK_BYTES = 8 << 20
-_TALLIES = "block long, bucket long, slots binary, counts binary"
+_TALLIES = "block int, bucket int, slots binary, counts binary"
 _SETS = "digest binary, set_id long, size long, shared array<long>"
 
 
@@ -62,15 +62,18 @@ def ranked_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fracti
     spark = texts.sparkSession
     ship_library(spark)
     blocks = max(math.ceil(text_bytes / _BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    dealt = (
-        texts.mapInArrow(_without_copies, texts.schema)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
-        .repartition("block")
-        .groupBy("block")
-    )
+    tasks = task_count(spark, blocks)
+    blocks = tasks * math.ceil(blocks / tasks)
+
+    def by(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    its_block = F.pmod(F.hash("digest"), F.lit(blocks))
+    distinct = texts.mapInArrow(_without_copies, texts.schema)
+    dealt = by(distinct.withColumn("block", its_block), "block")
     tallies = dealt.applyInArrow(lambda block: _tally(block, width, blocks), _TALLIES)
-    totals = tallies.groupBy("bucket").applyInArrow(_add_up, _TALLIES)
-    return dealt.cogroup(totals.groupBy("block")).applyInArrow(
+    totals = by(tallies, "bucket").applyInArrow(_add_up, _TALLIES)
+    return dealt.cogroup(by(totals, "block")).applyInArrow(
         lambda block, answers: _rank(block, answers, width, blocks, threshold), _SETS
     )
 
@@ -93,7 +96,7 @@ def _tally(block: pa.Table, width: int, buckets: int) -> pa.Table:
     slices = bounded_slices(_distinct(block)["text"].combine_chunks())
     keys = np.concatenate([_keys(shingle_sets(texts, width)[0], buckets) for texts in slices])
     keys, counts = np.unique(keys, return_counts=True)
-    bucket, lengths = np.unique(keys >> 32, return_counts=True)
+    bucket, lengths = np.unique((keys >> 32).astype(np.int32), return_counts=True)
     address = pa.table({"block": pa.repeat(block["block"][0], len(bucket)), "bucket": bucket})
     return _packed(address, keys, counts, lengths)
 
@@ -113,7 +116,8 @@ def _rank(
 ) -> pa.Table:
     block, answers = _distinct(block), answers.sort_by("bucket")
     slots, totals, lengths = _unpacked(answers)
-    known = np.append(np.repeat(answers["bucket"].to_numpy(), lengths) << 32 | slots, buckets << 32)
+    bucket = np.repeat(answers["bucket"].to_numpy().astype(np.int64), lengths)
+    known = np.append(bucket << 32 | slots, buckets << 32)
 
     all_sizes, all_shared = [], []
     for texts in bounded_slices(block["text"].combine_chunks()):

@@ -94,6 +94,15 @@ def _with_result(
     return df.withColumn(name, annotation.asNondeterministic()(source)), name
 
 
+def task_count(spark: SparkSession, parts: int) -> int:
+    """Over how many tasks ``parts`` equal pieces of work are dealt in turn.
+
+    Hashing them, as ``groupBy`` does by itself, would give some tasks several and others none.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(parts, max(partitions, spark.sparkContext.defaultParallelism))
+
+
 def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut texts or lists of ids into slices that exceed ``limit`` bytes by at most one value."""
     is_list = pa.types.is_list(values.type)

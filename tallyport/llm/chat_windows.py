@@ -9,6 +9,7 @@ ranges and cut into stretches, each of which is given the turns it may repeat.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,16 @@ def format_windows(
     then text. Repeated rows are repeated turns, and the rows without ``conv_id`` are one
     conversation. The system turn is the first turn, if it has that role. No rows give no windows.
     """
+    return reduce(DataFrame.unionByName, windows_by_length(turns, budget, tokens_col))
+
+
+def windows_by_length(
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens_col: str | None = None
+) -> list[DataFrame]:
+    """``format_windows`` for the ordinary conversations and, if there are any, the very long ones.
+
+    The first frame is partitioned by ``conv_id``, so grouping by that needs no further shuffle.
+    """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     counted = F.coalesce(column(tokens_col) if tokens_col else F.lit(None), _estimate_tokens(text))
     turn = F.struct(
@@ -72,8 +83,17 @@ def format_windows(
         text.alias("text"),
         (counted + _estimate_tokens(role) + TEMPLATE_TOKENS).cast("long").alias("tokens"),
     )
-    stretches = _stretches(turns.select("conv_id", turn.alias("turn")), budget)
-    return _render(_choose_spans(stretches, budget), budget)
+    turns = turns.select("conv_id", turn.alias("turn"))
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > budget.stretch_turns).drop("count"))
+
+    ordinary = join_groups(turns, long_ids, ["conv_id"], "left_anti")
+    uncut = ordinary.withColumns({"position": F.lit(0), "is_carried": F.lit(False)})
+    stretches = [_gather(uncut, "conv_id").withColumn("stretch", F.lit(0))]
+    if not long_ids.isEmpty():
+        long = join_groups(turns, long_ids, ["conv_id"], "left_semi")
+        stretches.append(_gather(_cut_into_stretches(long, budget), "conv_id", "stretch"))
+    return [_render(_choose_spans(rows, budget), budget) for rows in stretches]
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -88,24 +108,14 @@ def _estimate_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(_TOKEN))
 
 
-def _stretches(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+def _gather(placed: DataFrame, *stretch: str) -> DataFrame:
     """One row per stretch: its ``turns`` in order; the first ``carried`` are earlier ones."""
-    sizes = turns.groupBy("conv_id").count()
-    long_ids = materialize(sizes.where(F.col("count") > budget.stretch_turns).drop("count"))
-    short = join_groups(turns, long_ids, ["conv_id"], "left_anti")
-    one_stretch = {"position": F.lit(0), "stretch": F.lit(0), "is_carried": F.lit(False)}
-    placed = short.withColumns(one_stretch)
-    if not long_ids.isEmpty():
-        long = join_groups(turns, long_ids, ["conv_id"], "left_semi")
-        placed = placed.unionByName(_cut_into_stretches(long, budget))
-
-    gathered = placed.groupBy("conv_id", "stretch").agg(
+    gathered = placed.groupBy(*stretch).agg(
         F.sort_array(F.collect_list(F.struct("position", "turn"))).alias("placed"),
         F.count_if("is_carried").cast("int").alias("carried"),
     )
     return gathered.select(
-        "conv_id",
-        "stretch",
+        *stretch,
         "carried",
         F.col("placed.turn").alias("turns"),
         _is_system_turn(F.col("placed")[0]).cast("int").alias("pinned"),

@@ -1,10 +1,12 @@
 """The corpus operators applied to the tables of a data folder, with production parameters."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.llm import tables
-from tallyport.llm.chat_windows import format_windows, read_back
+from tallyport.llm.chat_windows import read_back, windows_by_length
 from tallyport.llm.exact_search import exact_top_k
 from tallyport.llm.graph_search import build_graph_index, search_graph_index
 from tallyport.llm.jaccard_join import JaccardJoin
@@ -104,6 +106,7 @@ def packing_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     return place_pieces(cut_pieces(tokenized, END_OF_DOCUMENT_ID).select(columns))
 
 
+@frees_scratch
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and sum up what can be read back from each conversation's windows.
 
@@ -113,13 +116,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     end = F.lit("\n")
     lines = F.transform("new_turns", lambda turn: F.concat(turn.role, end, turn.text, end))
     window = F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text")
-    conversations = read_back(format_windows(turns)).groupBy("conv_id").agg(
+    totals = [
         F.sum(F.size("new_turns")).alias("n_turns"),
         F.sort_array(F.collect_list(window)).alias("windows"),
         F.sum(F.length("loss_text")).alias("loss_chars"),
         F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    return conversations.select(
+    ]
+    parts = [read_back(part).groupBy("conv_id").agg(*totals) for part in windows_by_length(turns)]
+    return reduce(DataFrame.unionByName, parts).select(
         "conv_id",
         "n_turns",
         F.sha2(F.array_join("windows.lines", ""), 256).alias("turns_sha256"),

@@ -76,6 +76,13 @@ def test_history_reaches_across_stretches(spark):
     assert_same_rows(windows.select("first_turn", "n_repeated"), [(0, 0), (4, 2), (8, 2)])
 
 
+def test_a_conversation_of_many_stretches_is_read_back_whole(spark):
+    turns = [(("user", "assistant")[number % 2], f"text {number}") for number in range(700)]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)] + [(2, 0, *turns[1])]
+    found = tuples(conversation_digests(spark.createDataFrame(rows, TURNS)))
+    assert_same_rows([row[:5] for row in found], [digests(1, turns), digests(2, turns[1:2])])
+
+
 def test_nulls_ties_repeats_a_long_turn_and_clashing_columns(spark):
     long = "word " * 300_000
     rows = [
@@ -100,4 +107,4 @@ def test_formatting_needs_no_python_and_shuffles_ordinary_conversations_once(spa
     with written_frames() as steps:
         windows = format_windows(turns, WindowBudget(stretch_turns=4))
     assert_scalable([*steps, windows])
-    assert plan_of(format_windows(turns), "simple").count("Exchange hashpartitioning") == 1
+    assert plan_of(conversation_digests(turns), "simple").count("Exchange hashpartitioning") == 1

@@ -11,7 +11,6 @@ empty and very long texts, repeated rows, further columns and no rows at all.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyport.llm import tables
 from tallyport.llm.jaccard_join import JaccardJoin
@@ -41,9 +40,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and ``n_chars`` counted anew."""
-    redacted = redact_secrets(docs, SecretScanner(common_identifier_words(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with a placeholder for each of its secrets."""
+    return redact_secrets(docs, SecretScanner(common_identifier_words(docs)), length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

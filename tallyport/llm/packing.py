@@ -41,26 +41,24 @@ def cut_pieces(
     Every row gives pieces, also if its id is null or repeated.
     """
     end = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    closed = docs.select(
-        column(id_col).alias("doc_id"), F.coalesce(F.concat(column(ids_col), end), end).alias("ids")
-    )
-    total = F.expr(f"octet_length(ids) div {_ID_BYTES}")
-    # Cutting before exploding keeps a long document from being copied once for each of its pieces.
-    parts = F.transform(
-        F.sequence(F.lit(1), F.octet_length("ids"), F.lit(max_length * _ID_BYTES)),
-        lambda first: F.substring("ids", first, max_length * _ID_BYTES),
-    )
-    each_part = F.posexplode(parts).alias("number", "part")
-    pieces = closed.select("doc_id", total.alias("total"), each_part)
-    return pieces.select(
-        "doc_id",
-        (F.col("number").cast("long") * max_length).alias("start"),
-        F.expr(f"octet_length(part) div {_ID_BYTES}").alias("length"),
-        F.col("part").alias("token_ids"),
-        F.col("total").alias("doc_tokens"),
+    closed = F.coalesce(F.concat(column(ids_col), end), end).alias("token_ids")
+    count = F.expr(f"octet_length(token_ids) div {_ID_BYTES}")
+    whole = docs.select(column(id_col).alias("doc_id"), closed, F.lit(0).alias("start"))
+    # Spark copies all the ids for each cut, so a long document is first cut into a few large parts.
+    parts = _cut(whole.withColumn("doc_tokens", count), 64 * max_length)
+    return _cut(parts, max_length).select(
+        "doc_id", "start", count.alias("length"), "token_ids", "doc_tokens"
     )
 
 
+def _cut(rows: DataFrame, length: int) -> DataFrame:
+    firsts = F.sequence(F.lit(1), F.octet_length("token_ids"), F.lit(length * _ID_BYTES))
+    parts = F.transform(firsts, lambda first: F.substring("token_ids", first, length * _ID_BYTES))
+    each_part = F.posexplode(parts).alias("number", "token_ids")
+    cut = rows.select("doc_id", "start", "doc_tokens", each_part)
+    return cut.withColumn("start", F.col("start") + F.col("number").cast("long") * length)
+
+
 def place_pieces(
     pieces: DataFrame, max_length: int = SEQUENCE_LENGTH, group_pieces: int = 8192, seed: int = 0
 ) -> DataFrame:

@@ -12,9 +12,11 @@ from tallyport.cleaning.records import repair
 from tallyport.functions.numbers import is_finite, positive
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.operators.joins import join_groups
+from tallyport.quality.sketches import estimate_quantiles
 from tallyport.runtime import concurrently, frees_scratch, materialize
 from tallyport.schema import GOLD_KEYS, NUMERIC_COLUMNS
 
+_QUARTILES = [0.25, 0.5, 0.75]
 _PEERS = ["product_category", "year"]
 _PAIRING = ["country", "product_category"]
 # A peer group's norms lean on the whole table's as if it had this many such records besides.
@@ -82,10 +84,11 @@ def _fit_norms(rows: DataFrame, traits: dict[str, Column]) -> DataFrame:
         for name, trait in traits.items()
         for summary in (
             F.count(trait).alias(f"{name}_count"),
-            F.percentile_approx(trait, [0.25, 0.5, 0.75], 200).alias(name),
+            F.percentile_approx(trait, _QUARTILES, 200).alias(name),
         )
     ]
-    overall = rows.agg(*summaries).first()
+    numbers = rows.select(*[trait.alias(name) for name, trait in traits.items()])
+    overall = dict(estimate_quantiles(numbers, _QUARTILES).drop("value_count").collect())
     norms = []
     for name in traits:
         count = F.col(f"{name}_count")

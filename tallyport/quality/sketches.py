@@ -1,8 +1,9 @@
 """Cheap profiles of very large loads, from mergeable summaries of bounded size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyport.functions.columns import column
@@ -34,16 +35,44 @@ def estimate_medians(
     df: DataFrame, columns: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:
     """In one pass, each column's count of numbers and one within ``rank_error`` of their middle."""
-    estimates = [
+    found = estimate_quantiles(df.select(*map(column, columns)), [0.5], rank_error)
+    median = F.col("quantiles")[0].alias("median_value")
+    position = F.array_position(F.lit(list(columns)), F.col("column_name"))
+    return found.select("column_name", "value_count", median).orderBy(position).limit(len(columns))
+
+
+def estimate_quantiles(
+    numbers: DataFrame, fractions: Sequence[float], rank_error: float = DEFAULT_RANK_ERROR
+) -> DataFrame:
+    """``column_name``, ``value_count`` and ``quantiles`` of every column; NaN is no number.
+
+    Each group of tasks merges its own sketches and passes on evenly spaced values, weighted by its
+    count, among which the quantiles of the whole are picked.
+    """
+    steps = math.ceil(2 / rank_error)
+    grid = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
+    summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("value_count"),
-            F.percentile_approx(column(name), 0.5, _accuracy(rank_error)).alias("median_value"),
+            F.count(known(name)).alias("weight"),
+            F.percentile_approx(known(name), grid, _accuracy(rank_error)).alias("values"),
         )
-        for name in columns
+        for name in numbers.columns
     ]
-    numbers = df.select(*[known(name).alias(name) for name in columns])
-    return numbers.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    # A row of nulls gives every column its result even if there are no rows.
+    padded = numbers.unionByName(numbers.sparkSession.sql("SELECT 1").select(), True)
+    points = (
+        _by_merge_group(padded)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("column_name", "weight", F.explode_outer("values").alias("value"))
+    )
+    own = Window.partitionBy("column_name")
+    rank = F.try_divide(F.sum("weight").over(own.orderBy("value")), F.sum("weight").over(own))
+    picks = [F.min(F.when(F.col("rank") >= fraction, F.col("value"))) for fraction in fractions]
+    count = F.expr(f"sum(weight) DIV {steps}").alias("value_count")
+    ranked = points.withColumn("rank", rank).groupBy("column_name")
+    return ranked.agg(count, F.when(F.count("value") > 0, F.array(*picks)).alias("quantiles"))
 
 
 def estimate_value_quantiles(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.columns import column
 from tallyport.llm import ragged
-from tallyport.llm.training import Adam, balanced_sample, softmax
+from tallyport.llm.training import Adam, balanced_sample, softmax, train_on
 from tallyport.llm.workers import annotate, keep_where, text_of
 
 UNDETERMINED = "und"
@@ -132,14 +132,16 @@ def fit_language_model(
         F.substring(text, start.cast("int") + 1, excerpt_chars).alias("text"),
     )
     sample = balanced_sample(excerpts, max_rows, seed).where(F.col("text").rlike(r"\p{L}"))
-    rows = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-    languages, targets = np.unique(rows["label"].to_numpy(), return_inverse=True)
 
-    random = np.random.default_rng(seed)
-    model = untrained_model(tuple(languages), widths, filters_per_width, random)
-    if len(languages) > 1:
-        _train(model, rows["text"], targets, steps, random)
-    return model
+    def train(texts: pa.Array, labels: np.ndarray) -> LanguageModel:
+        languages, targets = np.unique(labels, return_inverse=True)
+        random = np.random.default_rng(seed)
+        model = untrained_model(tuple(languages), widths, filters_per_width, random)
+        if len(languages) > 1:
+            _descend(model, texts, targets, steps, random)
+        return model
+
+    return train_on(sample, train)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -193,9 +195,9 @@ def untrained_model(
     )
 
 
-def _train(
+def _descend(
     model: LanguageModel,
-    texts: pa.ChunkedArray,
+    texts: pa.Array,
     targets: np.ndarray,
     steps: int,
     random: np.random.Generator,

@@ -7,7 +7,7 @@ Embeddings and softmax are trained together.
 
 import string
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.columns import column
 from tallyport.llm import ragged
-from tallyport.llm.training import Adam, balanced_sample, random_share, softmax
+from tallyport.llm.training import Adam, balanced_sample, random_share, softmax, train_on
 from tallyport.llm.words import code_points, extend_hashes, split_words
-from tallyport.llm.workers import annotate, bounded_slices, keep_where, text_of
+from tallyport.llm.workers import SLICE_BYTES, annotate, bounded_slices, keep_where, text_of
 
 NGRAM_SIZES = (3, 4, 5, 6)
 
@@ -115,19 +115,22 @@ def fit_toxicity_model(
     """
     judged = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     judged = judged.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
-    # The sample has at most ``max_rows`` rows, so it can be sent to the texts.
-    chosen = F.broadcast(balanced_sample(judged, max_rows, seed))
     corpus = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    size, allowance = F.octet_length("text"), max_bytes // 2
-    examples = corpus.join(chosen, "id").where(size <= allowance).select("label", "text").distinct()
-    in_turn = Window.partitionBy("label").orderBy(random_share(seed, "text"))
-    used = F.sum(size).over(in_turn)
-    sample = examples.withColumn("used", used).where(F.col("used") <= allowance)
+    share = judged.agg(F.avg("label")).first()[0] or 0.0
+    train = partial(train_toxicity_model, toxic_share=share, max_subwords=max_subwords, seed=seed)
+    return train_on(labelled_sample(corpus, judged, max_rows, max_bytes, seed), train)
+
 
-    rows = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-    toxic_share = judged.agg(F.avg("label")).first()[0] or 0.0
-    texts, targets = rows["text"].combine_chunks(), rows["label"].to_numpy()
-    return train_toxicity_model(texts, targets, toxic_share, max_subwords, seed=seed)
+def labelled_sample(
+    corpus: DataFrame, judged: DataFrame, max_rows: int, max_bytes: int, seed: int = 0
+) -> DataFrame:
+    """Distinct rows of ``text`` and ``label`` 0 or 1, joined on ``id``, within both bounds."""
+    # The ids are drawn first. They are at most ``max_rows``, so they can be sent to the texts.
+    chosen = F.broadcast(balanced_sample(judged, max_rows, seed))
+    size, allowance = F.octet_length("text"), max_bytes // 2
+    examples = corpus.join(chosen, "id").where(size <= allowance).select("text", "label").distinct()
+    used = F.sum(size).over(Window.partitionBy("label").orderBy(random_share(seed, "text")))
+    return examples.withColumn("used", used).where(F.col("used") <= allowance).drop("used")
 
 
 def train_toxicity_model(
@@ -149,7 +152,7 @@ def train_toxicity_model(
         bias = np.log([0.01, 0.99] if targets.any() else [0.99, 0.01])
         return ToxicityModel(np.zeros(0, int), np.zeros((0, 0)), np.zeros((0, 2)), bias)
 
-    slices = list(bounded_slices(texts))
+    slices = list(bounded_slices(texts, SLICE_BYTES // 2))
     cuts = np.cumsum([len(part) for part in slices])[:-1]
     evidence = _evidence(slices, np.split(targets, cuts))
     buckets = np.flatnonzero(evidence)

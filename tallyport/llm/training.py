@@ -1,11 +1,15 @@
 """What the classifiers share: a bounded training sample, softmax and an optimizer."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyport.llm.workers import ship_library
+
 _DRAWS = 1 << 53
 
 
@@ -32,6 +36,25 @@ def balanced_sample(df: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
     return thinned.withColumn("_place", place).where(F.col("_place") <= allowance).drop("_place")
 
 
+def train_on[Model](sample: DataFrame, train: Callable[[pa.Array, np.ndarray], Model]) -> Model:
+    """Hand the ``text`` and ``label`` of a bounded sample to ``train``, always in the same order.
+
+    That happens on an executor, so the sample takes no memory in this process.
+    """
+    ship_library(sample.sparkSession)
+
+    def trained(rows: pa.Table) -> Model:
+        rows = rows.sort_by([("label", "ascending"), ("text", "ascending")])
+        return train(rows["text"].combine_chunks(), rows["label"].to_numpy())
+
+    def pickled(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(trained(rows))]})
+
+    sample = sample.select("text", "label")
+    found = sample.groupBy().applyInArrow(pickled, "model binary").collect()
+    return pickle.loads(found[0].model) if found else trained(sample.limit(0).toArrow())
+
+
 def random_share(seed: int, *columns: str) -> Column:
     """A number from 0 to 1 that looks random and is the same for equal values."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), _DRAWS) / _DRAWS

@@ -2,16 +2,21 @@
 
 import random
 import zlib
-from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyport.llm import queries, tables, toxicity
-from tallyport.llm.toxicity import SubwordBags, drop_toxic, fit_toxicity_model, with_toxicity
-from tests.comparison import tuples
+from tallyport.llm import queries, tables
+from tallyport.llm.toxicity import (
+    SubwordBags,
+    drop_toxic,
+    fit_toxicity_model,
+    labelled_sample,
+    with_toxicity,
+)
+from tests.comparison import tuples, values
 from tests.llm.made_up import AWKWARD_TEXTS, documents, in_order, insulting, prose
 
 LABELS = "doc_id long, toxic int"
@@ -81,9 +86,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_the_sample_keeps_both_of_its_bounds(examples):
-    with patch.object(toxicity, "train_toxicity_model") as train:
-        fit_toxicity_model(*examples, max_rows=20)
-        fit_toxicity_model(*examples, max_bytes=10_000)
-    by_rows, by_bytes = (call.args for call in train.call_args_list)
-    assert np.bincount(by_rows[1]).tolist() == [10, 10]
-    assert 5_000 < sum(map(len, by_bytes[0].to_pylist())) <= 10_000
+    corpus, judged = examples[0].toDF("id", "text"), examples[1].toDF("id", "label")
+    by_rows = labelled_sample(corpus, judged, max_rows=20, max_bytes=1 << 20)
+    by_bytes = labelled_sample(corpus, judged, max_rows=1_000, max_bytes=10_000)
+    assert values(by_rows, "label") == [0] * 10 + [1] * 10
+    assert 5_000 < sum(map(len, values(by_bytes, "text"))) <= 10_000

@@ -22,7 +22,7 @@ from tallyport.llm.vector_tiles import (
     search_tiles,
     to_matrix,
 )
-from tallyport.llm.workers import ship_library
+from tallyport.llm.workers import ship_library, task_count
 
 _QUERIES_AT_ONCE = 128
 
@@ -33,8 +33,8 @@ def build_graph_index(
     vector_col: str = "embedding",
     *,
     shard_rows: int = 8192,
-    degree: int = 32,
-    beam_width: int = 64,
+    degree: int = 40,
+    beam_width: int = 32,
     alpha: float = 1.2,
 ) -> DataFrame:
     """Index every usable row: ``part``, ``dimensions``, ``node``, ``ids``, ``vector``, ``edges``.
@@ -45,7 +45,8 @@ def build_graph_index(
     result before searching it.
     """
     ship_library(corpus.sparkSession)
-    rows, _ = dealt_vectors(corpus, id_col, vector_col, shard_rows)
+    rows, shards = dealt_vectors(corpus, id_col, vector_col, shard_rows)
+    rows = rows.repartitionById(task_count(corpus.sparkSession, shards), "part")
 
     def index_shard(shard: pa.Table) -> pa.Table:
         ids, matrix = Vectors.of(shard)

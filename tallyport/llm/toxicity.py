@@ -154,10 +154,9 @@ def train_toxicity_model(
 
     slices = list(bounded_slices(texts, SLICE_BYTES // 2))
     cuts = np.cumsum([len(part) for part in slices])[:-1]
-    evidence = _evidence(slices, np.split(targets, cuts))
-    buckets = np.flatnonzero(evidence)
-    buckets = buckets[np.argsort(-evidence[buckets], kind="stable")[:max_subwords]]
-    pace = evidence[buckets, None] / evidence.max()
+    buckets, evidence = _evidence(slices, np.split(targets, cuts))
+    best = np.argsort(-evidence, kind="stable")[:max_subwords]
+    buckets, pace = buckets[best], evidence[best, None] / evidence.max(initial=0)
     numbers = np.full(_BUCKETS, -1, np.int32)
     numbers[buckets] = np.arange(len(buckets))
     bags = [SubwordBags.of(part).renumbered(numbers) for part in slices]
@@ -209,19 +208,23 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     remaining = lengths[word] - ragged.ranges(0, lengths)
 
     placed = extend_hashes(remaining.astype(np.uint64) << np.uint64(32), symbols)
-    found = [(np.arange(len(words), dtype=np.int32), ragged.totals(placed.view(np.int64), lengths))]
+    whole = ragged.totals(placed.view(np.int64), lengths)
+    found = [(np.arange(len(words), dtype=np.int32), _bucket(whole))]
     hashes = np.zeros_like(symbols)
     for size in range(1, max(NGRAM_SIZES) + 1):
         hashes = extend_hashes(hashes, np.roll(symbols, 1 - size))
         if size in NGRAM_SIZES:
             fits = remaining >= size
-            found.append((word[fits], hashes[fits].view(np.int64)))
-    owners, hashes = map(np.concatenate, zip(*found))
-    return owners, hashes & (_BUCKETS - 1)
+            found.append((word[fits], _bucket(hashes)[fits]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _evidence(slices: list[pa.Array], targets: list[np.ndarray]) -> np.ndarray:
-    """For each bucket, the chi-square statistic of its excess in toxic texts; 0 without one."""
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.int32) & (_BUCKETS - 1)
+
+
+def _evidence(slices: list[pa.Array], targets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of which toxic texts have an excess, and the chi-square statistic of each."""
     counts = np.zeros((2, _BUCKETS), np.float32)
     for texts, labels in zip(slices, targets):
         bags = SubwordBags.of(texts)
@@ -229,6 +232,7 @@ def _evidence(slices: list[pa.Array], targets: list[np.ndarray]) -> np.ndarray:
         weights = np.minimum(bags.text_lengths, 200)
         for label in np.unique(labels):
             counts[label] += bags.spread(weights * (labels == label), _BUCKETS)
-    total = counts.sum(axis=0)
-    excess = counts[1] - total * (counts[1].sum() / max(total.sum(), 1))
-    return np.maximum(excess, 0) ** 2 / (total + 5)
+    seen = np.flatnonzero(counts[1])
+    toxic, total = counts[1, seen], counts[:, seen].sum(axis=0)
+    excess = toxic - total * (toxic.sum() / max(counts.sum(), 1))
+    return seen[excess > 0], (excess**2 / (total + 5))[excess > 0]

@@ -109,7 +109,9 @@ class StoredTable:
         earlier = {name: self.folder.names(name) for name in (f"{key}={value}" for value in values)}
         _overwrite(df, self.path, self.fmt, key)
         for name, files in earlier.items():
-            if self.fmt in FILE_FORMATS and self.folder.names(name) == files:
+            is_untouched = self.fmt in FILE_FORMATS and self.folder.names(name) == files
+            # A table without any rows gets one empty partition, which keeps its columns.
+            if is_untouched and (files or not self.exists()):
                 _overwrite(_no_rows(df.drop(key)), f"{self.path}/{name}", self.fmt)
 
     def sign(self, **facts: Any) -> None:

@@ -1,8 +1,9 @@
 """Predicting missing product categories with naive Bayes over a record's words and traits.
 
 The model is a table of whole-number counts per label and clue, so it is exact, repeatable and as
-large as the labels and the vocabulary make it. Each clue of a record nominates the label with which
-it occurs most, and the nominees are scored on all the record's clues through joins with that table.
+large as the labels and the vocabulary make it. Each clue of a record nominates the labels with
+which it is common, and the nominees are scored on all the record's clues through joins with that
+table.
 """
 
 import logging
@@ -21,6 +22,8 @@ from tallyport.schema import UNKNOWN
 log = logging.getLogger(__name__)
 
 _SMOOTHING = 0.03
+# A clue nominates its commonest label, and every other that has this share of its uses.
+_NOMINATING_SHARE = 0.1
 _PRICE_BANDS_PER_DOUBLING = 2
 # Logarithms are summed as whole millionths, so that the order of the sum cannot break a tie.
 _LOG_UNIT = 1e6
@@ -76,14 +79,20 @@ def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
         lambda: materialize(examples.groupBy("label", "clue").count()),
         lambda: materialize(unseen.select("case", clues).distinct()),
     )
-    nominations = tallies.groupBy("clue").agg(_label_with_highest("count"))
-    totals = tallies.groupBy("label").agg(F.sum("count").alias("total"))
-    nominations, totals = materialize(nominations), materialize(totals)
+    vocabulary = materialize(
+        tallies.groupBy("clue").agg(
+            F.sum("count").alias("uses"), _label_with_highest("count").alias("commonest")
+        )
+    )
+    is_common = F.col("count") >= _NOMINATING_SHARE * F.col("uses")
+    common = tallies.join(vocabulary, "clue").where(is_common | F.expr("label = commonest"))
+    nominations = materialize(common.select("clue", "label"))
+    totals = materialize(tallies.groupBy("label").agg(F.sum("count").alias("total")))
 
     each_clue = F.explode("clues").alias("clue")
     nominees = cases.select("*", each_clue).join(nominations, "clue").drop("clue").distinct()
     smoothed = F.coalesce("count", F.lit(0)) + _SMOOTHING
-    likelihood = smoothed / (F.col("total") + _SMOOTHING * nominations.count())
+    likelihood = smoothed / (F.col("total") + _SMOOTHING * vocabulary.count())
     scores = (
         nominees.join(totals, "label")
         .select("case", "label", "total", each_clue)

@@ -142,6 +142,10 @@ def test_an_empty_file_name_survives_compaction(spark, tmp_path):
     assert values(compacted, "source_file_count") == [2]
 
 
+def test_a_layer_without_rows_can_be_compacted(spark, empty_dir):
+    assert queries.bronze_compaction(spark, empty_dir).isEmpty()
+
+
 def test_compaction_keeps_every_row_in_one_file_per_year(spark, lake, awkward_dir):
     deliveries = drop_records(spark, awkward_dir)
     lake.bronze.replace_partitions(deliveries, "source_file")

@@ -6,8 +6,8 @@ relaxed in that order. ``piece_model`` states the rules for ties and for BPE mod
 """
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 
 from tallyport.functions.columns import column
 from tallyport.llm import ragged
-from tallyport.llm.piece_model import NO_PATH, PieceModel, read_piece_model
+from tallyport.llm.path_scores import best_prefixes, in_reading_order
+from tallyport.llm.piece_model import PieceModel, read_piece_model
 from tallyport.llm.suffix_array import find_all
 from tallyport.llm.words import WordCache, code_points
 from tallyport.llm.workers import annotate, text_of
 
-# How many characters one suffix array covers, which bounds the edges that are held at once.
+# How many characters one suffix array covers, which bounds the edges that are sorted at once.
 _INDEX_CHARS = 1 << 17
+_ID_LIST = pa.list_(pa.int32())
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -32,14 +34,20 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._pieces = list(model.ids)
-        self._patterns = code_points(pa.array(self._pieces))
+        edges = [(piece, len(piece), score) for piece, score in model.scores.items()]
+        self._edges = dict(enumerate(edges))
+        self._patterns = code_points(pa.array(list(model.scores)))
         self._word_ids = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words = self._model.split(texts)
-        return ragged.to_lists(*words.concatenate(self._word_ids(words.distinct)))
+        if self._model.is_bpe:
+            return ragged.to_lists(*words.concatenate(self._word_ids(words.distinct)))
+        lattices = self._lattices(words.distinct)
+        paths = in_reading_order(words, lattices, self._relax, self._model.largest_score)
+        ids, lengths = ragged.from_lists(pa.array(paths, _ID_LIST))
+        return ragged.to_lists(ids, ragged.totals(lengths, words.counts))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -58,49 +66,47 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        model, may_follow = self._model, self._model.may_follow
-        symbols, lengths = code_points(words)
-        # Each word has a node before its first character and one after every character.
-        origins = ragged.offsets(lengths + 1).tolist()
-        scores, last_pieces = [NO_PATH] * origins[-1], [""] * origins[-1]
-        for origin in origins[:-1]:
-            scores[origin] = 0.0
-        for start, end, piece, score in self._edges(symbols, lengths):
-            score += scores[start]
-            if score > scores[end] and may_follow(last_pieces[start], piece):
-                scores[end], last_pieces[end] = score, piece
-
-        paths, vocabulary = [], model.ids
-        for following in origins[1:]:
-            ids, node = [], following - 1
-            while piece := last_pieces[node]:
-                node -= len(piece)
-                if piece in vocabulary:
-                    ids.append(vocabulary[piece])
-                else:
-                    ids += reversed(model.fallback_ids(last_pieces[node], piece))
-            paths.append(ids[::-1])
-        return pa.array(paths, pa.list_(pa.int32()))
-
-    def _edges(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Start node, end node, piece and score of all edges, by end and then longest first."""
-        model, (patterns, sizes) = self._model, self._patterns
-        unknown = [symbol for symbol in np.unique(symbols) if chr(symbol) not in model.ids]
-        pieces = np.array([*self._pieces, *map(chr, unknown)], object)
-        scores = np.array([*model.scores.values(), *[model.unknown_score] * len(unknown)])
-        patterns = np.append(patterns, np.array(unknown, patterns.dtype))
+        return pa.array([self._relax(lattice)[0] for lattice in self._lattices(words)], _ID_LIST)
+
+    def _lattices(self, words: pa.Array) -> list[memoryview]:
+        """Each word's edges, by end and then longest first; every end has one of one character.
+
+        An edge is the number of its piece, or the complement of a character that is no piece.
+        """
+        (symbols, lengths), (patterns, sizes) = code_points(words), self._patterns
+        unknown_score = self._model.unknown_score
+        unknown = np.setdiff1d(symbols, patterns[np.repeat(sizes == 1, sizes)])
+        self._edges |= {~code: (chr(code), 1, unknown_score) for code in unknown.tolist()}
+        numbers = np.append(np.arange(len(sizes), dtype=np.int32), ~unknown.astype(np.int32))
+        patterns = np.append(patterns, unknown)
         sizes = np.pad(sizes, (0, len(unknown)), constant_values=1)
 
         word, overlap = ragged.owners(lengths), sizes.max() - 1
+        parts, counts = [numbers[:0]], np.zeros(len(words), np.int64)
         for covered in range(0, len(symbols), _INDEX_CHARS):
             first = max(covered - overlap, 0)
             starts, found = find_all(symbols[first : covered + _INDEX_CHARS], patterns, sizes)
             starts, ends = first + starts, first + starts + sizes[found]
             usable = np.flatnonzero((ends > covered) & (word[starts] == word[ends - 1]))
             order = usable[np.argsort(ends[usable] << 32 | starts[usable])]
-            shift, found = word[starts[order]], found[order]
-            edges = starts[order] + shift, ends[order] + shift, pieces[found], scores[found]
-            yield from zip(*(values.tolist() for values in edges))
+            parts.append(numbers[found[order]])
+            counts += np.bincount(word[starts[order]], minlength=len(words))
+        edges = memoryview(np.concatenate(parts))
+        return [edges[start:end] for start, end in pairwise(ragged.offsets(counts).tolist())]
+
+    def _relax(self, lattice: memoryview, opening: float = 0.0) -> tuple[list[int], float]:
+        """The ids on a word's best path, and the score with which that closes."""
+        model, edges, last_pieces, score = self._model, map(self._edges.get, lattice), [""], opening
+        for _, piece, score in best_prefixes(edges, model.may_follow, opening):
+            last_pieces.append(piece)
+        ids, node = [], len(last_pieces) - 1
+        while piece := last_pieces[node]:
+            node -= len(piece)
+            if piece in model.ids:
+                ids.append(model.ids[piece])
+            else:
+                ids += reversed(model.fallback_ids(last_pieces[node], piece))
+        return ids[::-1], score
 
 
 def with_piece_ids(docs: DataFrame, model_file: str | Path, text_col: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """A SentencePiece model as the rules of a lattice whose edges are the pieces found in a text.
 
 A unigram model takes the path with the highest sum of scores. Of two paths with equal scores it
-keeps the one whose last piece is longer.
+keeps the one whose last piece is longer; ``path_scores`` says how the sums are rounded.
 
 A BPE model merges neighbours, best score first and leftmost on a tie. The outcome is a path through
 the same lattice: the only one on which every two neighbouring pieces are just what their own joint
@@ -19,10 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallyport.llm import ragged
+from tallyport.llm.path_scores import NO_PATH
 from tallyport.llm.words import Words
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-NO_PATH = float("-inf")
 
 # How far below the worst piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
@@ -49,11 +49,13 @@ class PieceModel:
         self._byte_ids = {_byte(piece): id_ for id_, piece in pieces if piece.type == _Piece.BYTE}
 
         stated = {text: proto.pieces[id_].score for text, id_ in self.ids.items()}
-        is_bpe = training.model_type == TrainerSpec.BPE
+        self.is_bpe = training.model_type == TrainerSpec.BPE
         # The scores of a BPE model rank its merges. They do not weigh its paths: there is only one.
-        self._merge_scores = stated if is_bpe else None
-        self.scores = dict.fromkeys(stated, 0.0) if is_bpe else stated
-        self.unknown_score = 0.0 if is_bpe else min(stated.values()) - _UNKNOWN_PENALTY
+        self._merge_scores = stated if self.is_bpe else None
+        self.scores = dict.fromkeys(stated, 0.0) if self.is_bpe else stated
+        penalized = float(np.float32(min(stated.values()) - _UNKNOWN_PENALTY))
+        self.unknown_score = 0.0 if self.is_bpe else penalized
+        self.largest_score = max(map(abs, [self.unknown_score, *self.scores.values()]))
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
 
         rewrites_text = normalizing.precompiled_charsmap or normalizing.remove_extra_whitespaces
@@ -67,7 +69,7 @@ class PieceModel:
     def split(self, texts: pa.Array) -> Words:
         """Normalize the texts and cut them wherever no piece can span the cut; null is empty.
 
-        Every path passes through these cuts, so the parts can be encoded on their own.
+        Every path passes through these cuts, so each part has a lattice of its own.
         """
         data, lengths = ragged.from_binary(self._normalize(texts.fill_null("")))
         bounds = ragged.offsets(lengths)

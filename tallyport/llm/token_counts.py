@@ -6,6 +6,7 @@ pointers and no ids. ``piece_model`` states the rules for ties and for BPE model
 """
 
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyport.llm import ragged
-from tallyport.llm.piece_model import NO_PATH, PieceModel, read_piece_model
+from tallyport.llm.path_scores import best_prefixes, in_reading_order
+from tallyport.llm.piece_model import PieceModel, read_piece_model
 from tallyport.llm.words import WordCache, code_points
 from tallyport.llm.workers import annotate, text_of
 
@@ -31,35 +33,36 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         words = self._model.split(texts)
-        counts = self._word_counts(words.distinct).to_numpy()
-        return ragged.totals(counts[words.codes], words.counts)
+        if self._model.is_bpe:
+            counts = self._word_counts(words.distinct).to_numpy()[words.codes]
+        else:
+            spellings = self._matchable(words.distinct)
+            counts = in_reading_order(words, spellings, self._viterbi, self._model.largest_score)
+        return ragged.totals(np.asarray(counts, np.int32), words.counts)
 
     def _add_pieces(self, scores: dict[str, float]) -> None:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (piece, len(piece), score))
         self._automaton.make_automaton()
 
-    def _count_words(self, words: pa.Array) -> pa.Array:
-        # A character outside the vocabulary is an edge too, so that every prefix has a path.
+    def _matchable(self, words: pa.Array) -> np.ndarray:
+        """The words, once each of their characters is an edge, so that every prefix has a path."""
         characters = map(chr, np.unique(code_points(words)[0]))
         if unseen := [character for character in characters if character not in self._automaton]:
             self._add_pieces(dict.fromkeys(unseen, self._model.unknown_score))
-        return pa.array([self._viterbi(word) for word in words.to_numpy(False)], pa.int32())
-
-    def _viterbi(self, word: str) -> int:
-        model, may_follow, vocabulary = self._model, self._model.may_follow, self._model.ids
-        # By a prefix's last character; index -1 stands for the empty prefix.
-        scores = [NO_PATH] * len(word) + [0.0]
-        counts = [0] * len(scores)
-        last_pieces = [""] * len(scores)
-        for end, (piece, length, score) in self._automaton.iter(word):
-            before = end - length
-            score += scores[before]
-            if score > scores[end] and may_follow(last_pieces[before], piece):
-                known = piece in vocabulary
-                tokens = 1 if known else len(model.fallback_ids(last_pieces[before], piece))
-                scores[end], counts[end], last_pieces[end] = score, counts[before] + tokens, piece
-        return counts[len(word) - 1]
+        return words.to_numpy(False)
+
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._viterbi(word)[0] for word in self._matchable(words)], pa.int32())
+
+    def _viterbi(self, word: str, opening: float = 0.0) -> tuple[int, float]:
+        """The number of tokens on the word's best path, and the score with which that closes."""
+        model, vocabulary, counts, score = self._model, self._model.ids, [0], opening
+        matches = map(itemgetter(1), self._automaton.iter(word))
+        for previous, piece, score in best_prefixes(matches, model.may_follow, opening):
+            tokens = 1 if piece in vocabulary else len(model.fallback_ids(previous, piece))
+            counts.append(counts[-len(piece)] + tokens)
+        return counts[-1], score
 
 
 def with_token_counts(docs: DataFrame, model_file: str | Path, text_col: str = "text") -> DataFrame:

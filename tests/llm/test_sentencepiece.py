@@ -47,13 +47,36 @@ def without_bytes_or_extra_spaces(model: ModelProto) -> None:
     model.normalizer_spec.remove_extra_whitespaces = True
 
 
-@pytest.mark.parametrize("variant", [as_given, as_unigram, without_bytes_or_extra_spaces])
+def with_fractional_scores(model: ModelProto) -> None:
+    """Scores like those of a trained model, whose sums are rounded at every step."""
+    as_unigram(model)
+    draw = random.Random(1)
+    for piece in model.pieces:
+        piece.score = -draw.uniform(4, 13)
+
+
+def with_huge_scores(model: ModelProto) -> None:
+    """The ranks of the merges as scores, so that sums start again several times in one word."""
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+
+
+VARIANTS = [
+    as_given,
+    as_unigram,
+    without_bytes_or_extra_spaces,
+    with_fractional_scores,
+    with_huge_scores,
+]
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
 def test_counts_ids_and_decoded_texts_equal_those_of_the_library(model_file, variant):
     proto = ModelProto.FromString(model_file.read_bytes())
     variant(proto)
     content, draw = proto.SerializeToString(), random.Random(6)
     texts = AWKWARD_TEXTS[1:-1] + [prose(50, name, draw) for name in ["ka", "öl"] * 20]
     texts += ["".join(draw.choices("aab  ==-.\n1é▁𒀀", k=30)) for _ in range(300)] + [" " * 77]
+    texts += [prose(8_000, "ka", draw), "".join(draw.choices("aab  ==-.", k=60_000))]
 
     library, model = SentencePieceProcessor(model_proto=content), PieceModel(content)
     expected, codec = library.encode(texts), PieceCodec(model)

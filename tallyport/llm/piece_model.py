@@ -7,9 +7,14 @@ A BPE model merges neighbours, best score first and leftmost on a tie. The outco
 the same lattice: the only one on which every two neighbouring pieces are just what their own joint
 text merges into (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So one dynamic
 program serves both kinds of model, if it asks ``may_follow`` before it takes an edge.
+
+A user-defined piece gets a score above zero in a unigram model. A BPE model takes such pieces out
+first, leftmost and then longest, and merges only what lies between them.
 """
 
+import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +31,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # How far below the worst piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
+# What it scores for each byte of a user-defined piece but the first.
+_USER_BONUS = 0.1
 _Piece = ModelProto.SentencePiece
 
 
@@ -37,10 +44,10 @@ class PieceModel:
         training, normalizing = proto.trainer_spec, proto.normalizer_spec
         if training.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("Only unigram and BPE models have a lattice.")
-        if training.treat_whitespace_as_suffix or any(
-            piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in proto.pieces
-        ):
-            raise ValueError("Suffix spaces and user-defined or unused pieces are not supported.")
+        self.is_bpe = training.model_type == TrainerSpec.BPE
+        undoes_merges = self.is_bpe and any(piece.type == _Piece.UNUSED for piece in proto.pieces)
+        if training.treat_whitespace_as_suffix or undoes_merges:
+            raise ValueError("Suffix spaces, and unused pieces in a BPE model, are not supported.")
 
         pieces = list(enumerate(proto.pieces))
         self.surfaces = pa.array([_surface(piece, training.unk_surface) for _, piece in pieces])
@@ -49,12 +56,14 @@ class PieceModel:
         self._byte_ids = {_byte(piece): id_ for id_, piece in pieces if piece.type == _Piece.BYTE}
 
         stated = {text: proto.pieces[id_].score for text, id_ in self.ids.items()}
-        self.is_bpe = training.model_type == TrainerSpec.BPE
         # The scores of a BPE model rank its merges. They do not weigh its paths: there is only one.
         self._merge_scores = stated if self.is_bpe else None
         self.scores = dict.fromkeys(stated, 0.0) if self.is_bpe else stated
         penalized = float(np.float32(min(stated.values()) - _UNKNOWN_PENALTY))
         self.unknown_score = 0.0 if self.is_bpe else penalized
+        user = {_spelled(piece): id_ for id_, piece in pieces if piece.type == _Piece.USER_DEFINED}
+        self._user_pieces, self.ids = frozenset(user), self.ids | user
+        self.scores |= {text: _user_score(proto.pieces[id_]) for text, id_ in user.items()}
         self.largest_score = max(map(abs, [self.unknown_score, *self.scores.values()]))
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
 
@@ -76,6 +85,8 @@ class PieceModel:
         begins = np.ones(len(data) + 1, bool)
         begins[1:-1] = self._may_cut.take(_byte_pairs(data))
         begins[bounds] = True
+        if self.is_bpe and self._user_pieces:
+            self._set_user_pieces_apart(data, bounds, begins)
         cuts = np.flatnonzero(begins)
         parts = ragged.to_binary(data, np.diff(cuts)).view(pa.string())
         return Words.encode(parts, np.diff(np.searchsorted(cuts, bounds)))
@@ -88,7 +99,7 @@ class PieceModel:
 
     def _may_follow(self, previous: str, piece: str) -> bool:
         """Whether a path may have ``piece`` after ``previous``, which is empty at its start."""
-        if self._merge_scores is None:
+        if not self.is_bpe or piece in self._user_pieces:
             return True
         return self._merge(previous + piece) == ([previous, piece] if previous else [piece])
 
@@ -102,6 +113,20 @@ class PieceModel:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _set_user_pieces_apart(
+        self, data: np.ndarray, bounds: np.ndarray, begins: np.ndarray
+    ) -> None:
+        for text in pairwise(bounds.tolist()):
+            for match in self._user_pattern.finditer(data, *text):
+                start, end = match.span()
+                begins[start:end] = False
+                begins[start] = begins[end] = True
+
+    @cached_property
+    def _user_pattern(self) -> re.Pattern:
+        longest_first = sorted(map(str.encode, self._user_pieces), key=len, reverse=True)
+        return re.compile(b"|".join(map(re.escape, longest_first)))
+
     @cached_property
     def _may_cut(self) -> np.ndarray:
         """For each pair of bytes: they belong to different characters and no piece holds both."""
@@ -137,6 +162,10 @@ def _spelled(piece: _Piece) -> str:
     return piece.piece.replace(SPACE_MARK, " ")
 
 
+def _user_score(piece: _Piece) -> float:
+    return float(np.float32(_USER_BONUS * (len(piece.piece.encode()) - 1)))
+
+
 def _byte(piece: _Piece) -> int:
     return int(piece.piece.strip("<>"), 16)
 

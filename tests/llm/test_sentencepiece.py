@@ -60,12 +60,30 @@ def with_huge_scores(model: ModelProto) -> None:
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
 
 
+def with_user_pieces(model: ModelProto) -> None:
+    """Pieces that overlap, begin with one another, hold spaces or are one character."""
+    wanted = {"==", "=-", "==-.", "ab▁a", "▁▁", "\n", "𒀀", "karitu"}
+    known = {piece.piece: piece for piece in model.pieces if piece.piece in wanted}
+    for text in sorted(wanted):
+        piece = known[text] if text in known else model.pieces.add(piece=text)
+        piece.type = ModelProto.SentencePiece.USER_DEFINED
+
+
+def as_unigram_with_user_and_unused_pieces(model: ModelProto) -> None:
+    with_fractional_scores(model)
+    for piece in model.pieces[300::7]:
+        piece.type = ModelProto.SentencePiece.UNUSED
+    with_user_pieces(model)
+
+
 VARIANTS = [
     as_given,
     as_unigram,
     without_bytes_or_extra_spaces,
     with_fractional_scores,
     with_huge_scores,
+    with_user_pieces,
+    as_unigram_with_user_and_unused_pieces,
 ]
 
 

@@ -6,6 +6,7 @@ Embeddings and softmax are trained together.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -27,6 +28,8 @@ _SCORE = "toxicity double"
 _BUCKETS = 1 << 22
 # Neutral words that every mean includes, so that one odd word does not decide a tiny text.
 _NEUTRAL_WORDS = 100
+# How many characters are hashed at once, however long a text or a word is.
+_STRETCH_CHARS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class SubwordBags:
         text, text_word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         lengths = words.counts + _NEUTRAL_WORDS
         shares = (repeats / lengths[text]).astype(np.float32)
-        word, subword = _subwords(words.distinct)
+        word, subword = map(np.concatenate, zip(*_subwords(words.distinct)))
         return cls(text, text_word, shares, word, subword, lengths, len(words.distinct))
 
     def renumbered(self, numbers: np.ndarray) -> "SubwordBags":
@@ -83,16 +86,19 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        bags = SubwordBags.of(texts)
-        logits = np.column_stack([bags.average(logits) for logits in self._bucket_logits])
-        return softmax(logits + self.bias)[:, 1]
+        words = split_words(texts)
+        per_word = np.zeros(len(words.distinct))
+        for word, bucket in _subwords(words.distinct):
+            np.add.at(per_word, word, self._bucket_margins[bucket].astype(float))
+        sums = np.bincount(ragged.owners(words.counts), per_word[words.codes], len(texts))
+        return softmax(np.outer(sums / (words.counts + _NEUTRAL_WORDS), [0, 1]) + self.bias)[:, 1]
 
     @cached_property
-    def _bucket_logits(self) -> np.ndarray:
-        """The output layer is linear, so it can be applied before the mean is taken."""
-        logits = np.zeros((2, _BUCKETS), np.float32)
-        logits[:, self.buckets] = (self.embeddings @ self.output).T
-        return logits
+    def _bucket_margins(self) -> np.ndarray:
+        """What each bucket adds to the lead of label 1; a linear layer may come before the mean."""
+        margins = np.zeros(_BUCKETS, np.float32)
+        margins[self.buckets] = self.embeddings @ self.output @ [-1, 1]
+        return margins
 
 
 def fit_toxicity_model(
@@ -200,23 +206,26 @@ def drop_toxic(
     )
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and a bucket, for the whole word and each of its n-grams."""
+def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of pairs of a word's number and a bucket, for each n-gram and each whole word."""
     bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
     symbols, lengths = code_points(pc.binary_join_element_wise("<", bare, ">", ""))
-    symbols, word = symbols.astype(np.uint64), ragged.owners(lengths).astype(np.int32)
-    remaining = lengths[word] - ragged.ranges(0, lengths)
-
-    placed = extend_hashes(remaining.astype(np.uint64) << np.uint64(32), symbols)
-    whole = ragged.totals(placed.view(np.int64), lengths)
-    found = [(np.arange(len(words), dtype=np.int32), _bucket(whole))]
-    hashes = np.zeros_like(symbols)
-    for size in range(1, max(NGRAM_SIZES) + 1):
-        hashes = extend_hashes(hashes, np.roll(symbols, 1 - size))
-        if size in NGRAM_SIZES:
-            fits = remaining >= size
-            found.append((word[fits], _bucket(hashes)[fits]))
-    return tuple(map(np.concatenate, zip(*found)))
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    symbols, ends = np.pad(symbols, (0, max(NGRAM_SIZES))), np.cumsum(lengths)
+
+    whole = np.zeros(len(words), np.uint64)
+    for start in range(0, len(owners), _STRETCH_CHARS):
+        word = owners[start : start + _STRETCH_CHARS]
+        remaining = (ends[word] - np.arange(start, start + len(word))).astype(np.uint64)
+        placed = extend_hashes(remaining << np.uint64(32), symbols[start:][: len(word)])
+        np.add.at(whole, word, placed)
+        hashes = np.zeros(len(word), np.uint64)
+        for size in range(1, max(NGRAM_SIZES) + 1):
+            hashes = extend_hashes(hashes, symbols[start + size - 1 :][: len(word)])
+            if size in NGRAM_SIZES:
+                fits = remaining >= size
+                yield word[fits], _bucket(hashes)[fits]
+    yield np.arange(len(words), dtype=np.int32), _bucket(whole)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Toxicity scores."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyport.llm import queries, tables
+from tallyport.llm import queries, tables, toxicity
 from tallyport.llm.toxicity import (
     SubwordBags,
     drop_toxic,
@@ -58,6 +59,25 @@ def test_the_end_of_a_long_text_counts(model):
     assert low < 0.5 < high
 
 
+def test_scores_are_the_softmax_of_the_mean_vector_wherever_stretches_end(model, monkeypatch):
+    texts = pa.array([*AWKWARD_TEXTS[:-2], insulting(60, "ka", random.Random(6))])
+    bags, table = SubwordBags.of(texts), np.full(toxicity._BUCKETS, -1)
+    table[model.buckets] = np.arange(len(model.buckets))
+    means = np.column_stack([bags.renumbered(table).average(part) for part in model.embeddings.T])
+    weights = np.exp(means @ model.output + model.bias)
+    monkeypatch.setattr(toxicity, "_STRETCH_CHARS", 7)
+    assert model.score(texts) == pytest.approx(weights[:, 1] / weights.sum(axis=1), rel=1e-4)
+
+
+def test_one_enormous_word_takes_a_small_multiple_of_its_size(model):
+    text = pa.array([random.Random(7).randbytes(4 << 20).hex()])
+    tracemalloc.start()
+    model.score(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * text.nbytes
+
+
 def test_spreading_is_the_transpose_of_averaging():
     bags, draw = SubwordBags.of(pa.array(AWKWARD_TEXTS[:-1])), np.random.default_rng(0)
     per_subword, per_text = draw.random(bags.word_subword.max() + 1), draw.random(12)

@@ -31,7 +31,7 @@ def best_prefixes(
     An edge is a piece, its length and its score. They come by end and then longest first, and the
     last of each end is one character long. The piece before the first is empty.
     """
-    scores, last_pieces, restarts, single = [opening], [""], {}, array("f", [0.0])
+    scores, last_pieces, restarts, single = array("f", [opening]), [""], {}, array("f", [0.0])
     best, before, last, end, reached = NO_PATH, "", "", 1, 0
     for piece, length, score in edges:
         start = end - length

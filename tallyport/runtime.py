@@ -29,6 +29,7 @@ _SQL_DEFAULTS = {
     # Spares a task that writes to only a few partitions from sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
+_ACTIONS_AT_ONCE = 32
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -146,7 +147,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         targets = map(inheritable_thread_target(spark), actions)
         futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -78,10 +78,9 @@ class Folder:
         java_io = self._jvm.java.io
         stream = self._files.open(self._child(name))
         try:
-            line = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
-        return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
     def write(self, name: str, content: bytes) -> None:
         """Write a small file."""

@@ -6,9 +6,9 @@ comes from ``list_landing`` or from the storage service's own inventory.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyport.drops.lines import parse_lines
 from tallyport.functions.schedule import DAILY, DropSchedule
+from tallyport.runtime import concurrently
 from tallyport.schema import LISTING_SCHEMA, RECORD_COLUMNS
 from tallyport.sources.files import Entry, Folder, literal_path
 
-_HEADERS_AT_ONCE = 32
-
 
 @dataclass(frozen=True)
 class DropFile:
@@ -39,17 +38,15 @@ def list_landing(
 ) -> DataFrame:
     """List the wanted names in a landing folder; an entry arrived when it was last modified.
 
-    Only the first line of each is fetched, whereas a Spark scan would read the files to their ends.
+    Each header is read by a scan of its own, since one scan of all would read them to their ends.
     """
-    files = Folder(spark, folder)
 
     def describe(entry: Entry) -> dict:
-        header = _header_line(files, entry.name, entry.is_folder)
+        header = _header_line(spark, literal_path(folder, entry.name))
         return {"file_name": entry.name, "arrived_at": entry.modified_at, "header_line": header}
 
-    wanted = [entry for entry in files.entries() if is_wanted(entry.name)]
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        return _listing(spark, list(pool.map(describe, wanted)))
+    wanted = [entry for entry in Folder(spark, folder).entries() if is_wanted(entry.name)]
+    return _listing(spark, concurrently(spark, *[partial(describe, entry) for entry in wanted]))
 
 
 def _listing(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -58,13 +55,11 @@ def _listing(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(table, LISTING_SCHEMA)
 
 
-def _header_line(files: Folder, name: str, is_folder: bool) -> str | None:
-    if not is_folder:
-        return files.first_line(name)
-    headers = (
-        _header_line(files, f"{name}/{part.name}", part.is_folder) for part in files.entries(name)
-    )
-    return next((header for header in headers if header is not None), None)
+def _header_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file, or of any of a folder's parts; one task reads just that far."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    line = text.where("_metadata.file_block_start = 0").select(F.make_valid_utf8("value")).first()
+    return line[0] if line else None
 
 
 def listed_drops(

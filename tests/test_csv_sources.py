@@ -1,5 +1,6 @@
 """Reading real CSV files. All lines, the damaged ones included, are made up for the tests."""
 
+import gzip
 import math
 from datetime import UTC, date, datetime
 
@@ -70,6 +71,17 @@ def test_a_listing_has_each_files_arrival_and_header(spark, landing):
     assert list_landing(spark, landing / "absent").isEmpty()
 
 
+def test_headers_come_from_compressed_parts_too_and_files_are_not_read_to_the_end(spark, landing):
+    lines = "".join(f"{number},Peru\n" for number in range(200_000))
+    for name, header in ("one.csv", "record_id,country"), ("two.csv", "year,region"):
+        land(landing / name / "part-0.csv", [])
+        packed = gzip.compress(f"{header}\n{lines}".encode(), compresslevel=1)
+        # The end is cut off, so a reader that went on that far would fail.
+        (landing / name / "part-1.csv.gz").write_bytes(packed[:-1000])
+    listed = [("one.csv", "record_id,country"), ("two.csv", "year,region")]
+    assert_same_rows(list_landing(spark, landing).drop("arrived_at"), listed)
+
+
 def test_a_run_reads_only_the_previous_days_drop(spark, landing):
     land(landing / "trade_raw_28_02_2024.csv", [HEADER, record(1)])
     land(landing / "trade_raw_29_02_2024.csv/part-0.csv", [HEADER, record(2)])

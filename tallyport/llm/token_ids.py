@@ -1,5 +1,8 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,6 +18,11 @@ from tallyport.llm.workers import annotate, bounded_slices, text_of
 # Ids travel as the bytes of this type, which Spark cuts and copies far faster than arrays.
 ID_TYPE = np.dtype("<u4")
 
+# The tokenizer needs over 200 bytes for each character, so it gets a long word in stretches.
+_STRETCH_CHARS = 1 << 14
+_CONTEXT_CHARS = 64
+_LIKELY_CUT = re.compile(r"\d|(?<=\w)\W")
+
 
 class TextEncoder:
     """Hands whole texts to the tokenizer."""
@@ -50,13 +58,31 @@ class WordEncoder(TextEncoder):
         return words.concatenate(self._word_ids(words.distinct))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        found = []
+        found = array("i")
         for part in bounded_slices(words, 4096):
-            found += self._ids("\n".join(part.to_numpy(False)) + "\n")
+            for stretch in self._stretches("\n".join(part.to_numpy(False)) + "\n"):
+                found.fromlist(self._ids(stretch))
         ids = np.array(found, np.int32)
         is_end = ids == self._word_end
         return ragged.to_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """The text in parts that have, one after the other, the ids of the whole."""
+        start = cut = 0
+        while likely := _LIKELY_CUT.search(text, cut + _STRETCH_CHARS):
+            cut = likely.start()
+            if self._splits(text[cut - _CONTEXT_CHARS : cut], text[cut : cut + _CONTEXT_CHARS]):
+                yield text[start:cut]
+                start = cut
+        yield text[start:]
+
+    def _splits(self, left: str, right: str) -> bool:
+        """Whether the tokenizer itself separates the two before it merges anything."""
+        joint = self._tokenizer.encode(left + right, add_special_tokens=False)
+        head = self._ids(left)
+        neighbours = set(joint.word_ids[len(head) - 1 : len(head) + 1])
+        return len(neighbours) == 2 and joint.ids == head + self._ids(right)
+
 
 def with_token_ids(
     docs: DataFrame, tokenizer_file: str | Path, text_col: str = "text", *, by_word: bool = False

@@ -2,8 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder whose
 labelled rows train the two classifiers. A stage's result is stored before the next one reads it, so
-a lost executor costs only its running tasks. Every stage accepts what its operator accepts: nulls,
-empty and very long texts, repeated rows, further columns and no rows at all.
+a lost executor costs only its running tasks.
+
+Every stage reads whole texts, however long, and gives no rows for none. All but the last return the
+columns they were given, whatever their names. A null outside ``text`` never costs a row its place,
+except that a null id loses to any other among near copies.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -23,29 +26,46 @@ from tallyport.runtime import build_session, frees_scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those not mostly in one of the labelled languages."""
+    """Drop documents without letters, and those not mostly in one of the labelled languages.
+
+    Null and empty texts go. A score of just one half stays, and repeated rows stay or go together.
+    """
     return keep_languages(docs, fit_language_model(tables.documents(spark, sf_dir)))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are at least as likely toxic as not."""
+    """Drop documents that are at least as likely toxic as not.
+
+    Null and empty texts are scored like neutral words, and repeated rows stay or go together.
+    """
     model = fit_toxicity_model(tables.documents(spark, sf_dir), tables.labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 @frees_scratch
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    A similarity of just 0.75 links. Null and empty texts are nobody's copies and stay, and a
+    repeated row stays once.
+    """
     return JaccardJoin(docs).representatives()
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each of its secrets."""
+    """Keep every document, repeated or not, with a placeholder for each of its secrets.
+
+    Overlapping secrets share one placeholder. Null and empty texts stay as they are.
+    """
     return redact_secrets(docs, SecretScanner(common_identifier_words(docs)), length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize all documents and give each of their pieces a place in a sequence of 4096 tokens."""
+    """Tokenize all documents and give each of their pieces a place in a sequence of 4096 tokens.
+
+    A null or empty text is one piece, its end token. Repeated rows are all packed, and pieces of
+    equal length are placed in an order drawn from their values.
+    """
     return packing_layout(docs, with_ids=True)
 
 

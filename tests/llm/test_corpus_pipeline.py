@@ -52,6 +52,28 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, data_di
     assert_same_rows(corpus_pipeline.run(spark, data_dir), results[-1])
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [0, 1, 2, 3]),
+        ("toxicity", [0, 1, 2, 3, 4, 5, 6]),
+        ("near_duplicates", [0, 3, 4, 5, 6]),
+        ("secret_scan", [0, 1, 2, 3, 4, 5, 6]),
+        ("packing", [0, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_on_nulls_repeated_rows_and_a_very_long_text(spark, data_dir, name, kept):
+    draw = random.Random(13)
+    text, long = prose(80, "ka", draw), prose(300_000, "öl", draw)
+    texts = [(1, text), (1, text), (None, text), (2, long), (3, ""), (4, None), (None, None)]
+    rows = [(*row, None, None, None) for row in texts]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, spark.createDataFrame(rows, DOCUMENTS), data_dir)
+    if name == "packing":
+        result = result.where("start + length = doc_tokens").select("doc_id")
+    assert_same_rows(result, [rows[at][: len(result.columns)] for at in kept])
+
+
 def test_an_empty_corpus(spark, data_dir, tmp_path):
     tables.documents(spark, data_dir).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     tables.labels(spark, data_dir).limit(0).write.parquet(f"{tmp_path}/labels.parquet")

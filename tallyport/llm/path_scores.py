@@ -8,10 +8,8 @@ places, so how a word is cut can depend on its *opening*: the score of the text
 import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 
 import numpy as np
-import pyarrow.compute as pc
 
 from tallyport.llm import ragged
 from tallyport.llm.words import Words
@@ -20,7 +18,6 @@ NO_PATH = float("-inf")
 
 # The size of a sum beyond which SentencePiece starts again from zero.
 _RESTART = 100_000.0
-_SINGLE_DIGITS = 24
 
 
 def best_prefixes(
@@ -54,36 +51,16 @@ def best_prefixes(
 
 
 def in_reading_order[Word, Result](
-    words: Words,
-    distinct: Sequence[Word],
-    solve: Callable[[Word, float], tuple[Result, float]],
-    largest_score: float,
+    words: Words, distinct: Sequence[Word], solve: Callable[[Word, float], tuple[Result, float]]
 ) -> list[Result]:
     """The result for every word of every text, each solved with the score of the text before it.
 
-    ``solve`` takes an entry of ``distinct`` and an opening, and also returns the closing score.
-    Openings that round alike share one call. No edge's score is larger than ``largest_score``.
+    ``solve`` takes an entry of ``distinct`` and an opening, and also returns the next opening.
     """
-    spans = (pc.utf8_length(words.distinct).to_numpy() * (largest_score + 1)).tolist()
-    solved, results = cache(lambda code, opening: solve(distinct[code], opening)), []
+    results = []
     for codes in np.split(words.codes, ragged.offsets(words.counts)[1:-1]):
-        total = 0.0
+        opening = 0.0
         for code in codes.tolist():
-            opening = _stand_in(total, spans[code])
-            result, closing = solved(code, opening)
-            total = total - opening + closing
+            result, opening = solve(distinct[code], opening)
             results.append(result)
     return results
-
-
-def _stand_in(total: float, span: float) -> float:
-    """A much-used number from which all sums within ``span`` round as they do from ``total``.
-
-    Between two powers of two the numbers are evenly spaced, and a half rounds to the even one. So
-    only the last bit of a number there matters, unless a sum leaves that range or starts again.
-    """
-    size, top = abs(total), 2.0 ** math.frexp(total)[1]
-    middle = 0.75 * top + size % (top * 2.0 ** (1 - _SINGLE_DIGITS))
-    if abs(size - middle) + span >= top / 4 or max(size, middle) + span >= _RESTART:
-        return total
-    return math.copysign(middle, total)

@@ -44,8 +44,7 @@ class PieceCodec:
         words = self._model.split(texts)
         if self._model.is_bpe:
             return ragged.to_lists(*words.concatenate(self._word_ids(words.distinct)))
-        lattices = self._lattices(words.distinct)
-        paths = in_reading_order(words, lattices, self._relax, self._model.largest_score)
+        paths = in_reading_order(words, self._lattices(words.distinct), self._relax)
         ids, lengths = ragged.from_lists(pa.array(paths, _ID_LIST))
         return ragged.to_lists(ids, ragged.totals(lengths, words.counts))
 

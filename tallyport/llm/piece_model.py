@@ -64,7 +64,6 @@ class PieceModel:
         user = {_spelled(piece): id_ for id_, piece in pieces if piece.type == _Piece.USER_DEFINED}
         self._user_pieces, self.ids = frozenset(user), self.ids | user
         self.scores |= {text: _user_score(proto.pieces[id_]) for text, id_ in user.items()}
-        self.largest_score = max(map(abs, [self.unknown_score, *self.scores.values()]))
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
 
         rewrites_text = normalizing.precompiled_charsmap or normalizing.remove_extra_whitespaces

@@ -2,7 +2,7 @@
 
 An Aho-Corasick automaton reports every vocabulary piece in a word, by end and longest first. The
 Viterbi recurrence carries the best score and the piece count of each prefix, so there are no back
-pointers and no ids. ``piece_model`` states the rules for ties and for BPE models.
+pointers to follow and no ids. ``piece_model`` states the rules for ties and for BPE models.
 """
 
 from functools import lru_cache
@@ -36,8 +36,7 @@ class TokenCounter:
         if self._model.is_bpe:
             counts = self._word_counts(words.distinct).to_numpy()[words.codes]
         else:
-            spellings = self._matchable(words.distinct)
-            counts = in_reading_order(words, spellings, self._viterbi, self._model.largest_score)
+            counts = in_reading_order(words, self._matchable(words.distinct), self._viterbi)
         return ragged.totals(np.asarray(counts, np.int32), words.counts)
 
     def _add_pieces(self, scores: dict[str, float]) -> None:

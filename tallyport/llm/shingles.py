@@ -69,8 +69,10 @@ def ranked_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fracti
         return rows.repartitionById(tasks, number).groupBy(number)
 
     its_block = F.pmod(F.hash("digest"), F.lit(blocks))
-    distinct = texts.mapInArrow(_without_copies, texts.schema)
-    dealt = by(distinct.withColumn("block", its_block), "block")
+    thinned = texts.mapInArrow(_without_copies, texts.schema).withColumn("block", its_block)
+    # Spark drops the last copies as it sorts, so only distinct texts are held in a block's memory.
+    distinct = thinned.repartitionById(tasks, "block").dropDuplicates(["block", "digest"])
+    dealt = distinct.groupBy("block")
     tallies = dealt.applyInArrow(lambda block: _tally(block, width, blocks), _TALLIES)
     totals = by(tallies, "bucket").applyInArrow(_add_up, _TALLIES)
     return dealt.cogroup(by(totals, "block")).applyInArrow(

@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyport.llm import queries, tables
+from tallyport.llm import shingles as shingle_blocks
 from tallyport.llm.jaccard_join import JaccardJoin
 from tallyport.llm.prefix_groups import Tile
+from tallyport.runtime import session_settings
 from tests.comparison import assert_same_rows, tuples
 from tests.failures import dying_once
 from tests.llm.made_up import AWKWARD_TEXTS, documents, in_order, words
+from tests.plans import plan_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -96,6 +99,22 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert_same_rows(JaccardJoin(docs).representatives(), kept)
 
 
+def test_a_block_holds_a_much_copied_text_once_without_a_further_shuffle(spark):
+    def tally(block: pa.Table, *options: int) -> pa.Table:
+        if len(block) > 1:
+            raise AssertionError("Copies have reached a block.")
+        return shingle_blocks._tally(block, *options)
+
+    texts = spark.range(300, numPartitions=3).selectExpr("X'01' AS digest", "'a b c' AS text")
+    with (
+        patch.object(shingle_blocks, "_tally", tally),
+        session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}),
+    ):
+        sets = shingle_blocks.ranked_sets(texts, 1_500, 2, Fraction(3, 4))
+        assert "Exchange hashpartitioning" not in plan_of(sets)
+        assert tuples(sets.select("size")) == [(2,)]
+
+
 def test_an_empty_table(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().isEmpty() and join.links().isEmpty()

@@ -1,9 +1,8 @@
 """Predicting missing product categories with naive Bayes over a record's words and traits.
 
 The model is a table of whole-number counts per label and clue, so it is exact, repeatable and as
-large as the labels and the vocabulary make it. Each clue of a record nominates the labels with
-which it is common, and the nominees are scored on all the record's clues through joins with that
-table.
+large as the labels and the vocabulary make it. Every label competes for every record: its score is
+what it would get if it had none of the record's clues, plus a gain for each that it does have.
 """
 
 import logging
@@ -22,8 +21,6 @@ from tallyport.schema import UNKNOWN
 log = logging.getLogger(__name__)
 
 _SMOOTHING = 0.03
-# A clue nominates its commonest label, and every other that has this share of its uses.
-_NOMINATING_SHARE = 0.1
 _PRICE_BANDS_PER_DOUBLING = 2
 # Logarithms are summed as whole millionths, so that the order of the sum cannot break a tie.
 _LOG_UNIT = 1e6
@@ -79,33 +76,44 @@ def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
         lambda: materialize(examples.groupBy("label", "clue").count()),
         lambda: materialize(unseen.select("case", clues).distinct()),
     )
-    vocabulary = materialize(
-        tallies.groupBy("clue").agg(
-            F.sum("count").alias("uses"), _label_with_highest("count").alias("commonest")
-        )
+    totals, vocabulary = concurrently(
+        unseen.sparkSession,
+        lambda: materialize(tallies.groupBy("label").agg(F.sum("count").alias("total"))),
+        lambda: tallies.select("clue").distinct().count(),
+    )
+
+    def log_likelihood(count: Column) -> Column:
+        return _log((count + _SMOOTHING) / (F.col("total") + _SMOOTHING * vocabulary))
+
+    prior, unshared = _log(F.col("total")), log_likelihood(F.lit(0))
+    labels = totals.withColumns({"prior": prior, "unshared": unshared})
+    gain = (log_likelihood(F.col("count")) - F.col("unshared")).alias("gain")
+    gains = materialize(
+        tallies.join(labels, "label").select("clue", "label", "prior", "unshared", gain)
     )
-    is_common = F.col("count") >= _NOMINATING_SHARE * F.col("uses")
-    common = tallies.join(vocabulary, "clue").where(is_common | F.expr("label = commonest"))
-    nominations = materialize(common.select("clue", "label"))
-    totals = materialize(tallies.groupBy("label").agg(F.sum("count").alias("total")))
-
-    each_clue = F.explode("clues").alias("clue")
-    nominees = cases.select("*", each_clue).join(nominations, "clue").drop("clue").distinct()
-    smoothed = F.coalesce("count", F.lit(0)) + _SMOOTHING
-    likelihood = smoothed / (F.col("total") + _SMOOTHING * vocabulary.count())
-    scores = (
-        nominees.join(totals, "label")
-        .select("case", "label", "total", each_clue)
-        .join(tallies, ["label", "clue"], "left")
-        .groupBy("case", "label")
-        .agg((_log(F.max("total")) + F.sum(_log(likelihood))).alias("score"))
+
+    size, base = F.size("clues").alias("size"), F.col("prior") + F.col("size") * F.col("unshared")
+    # Where the gains are broadcast, only the cases are shuffled and not their scores per label.
+    best_sharing = (
+        cases.repartition("case")
+        .select("case", size, F.explode("clues").alias("clue"))
+        .join(gains, "clue")
+        .groupBy("case", "size", "label")
+        .agg((F.max(base) + F.sum("gain")).alias("score"))
+        .groupBy("case", "size")
+        .agg(_best(F.col("score")).alias("sharing"))
     )
-    best = scores.groupBy("case").agg(_label_with_highest("score"))
+    # No gain is negative, so a label that shares no clue can only win with the highest base score.
+    sizes = cases.select(size).distinct()
+    best_by_base = sizes.crossJoin(labels).groupBy("size").agg(_best(base).alias("base"))
+    winner = F.max(F.greatest("sharing", "base"))["label"].alias("label")
+    best = best_sharing.join(F.broadcast(best_by_base), "size").groupBy("case").agg(winner)
     return unseen.join(materialize(best), "case", "left")
 
 
-def _label_with_highest(measure: str) -> Column:
-    return F.max(F.struct(measure, "label"))["label"].alias("label")
+def _best(score: Column) -> Column:
+    """The highest score with its label; a tie goes to the last label in the alphabet."""
+    return F.max(F.struct(score.alias("score"), "label"))
 
 
 def _log(number: Column) -> Column:

@@ -88,6 +88,26 @@ def test_thousands_of_labels_are_all_learned(spark):
     assert predict_categories(records(spark, rows)).model_score > 0.99
 
 
+def test_labels_that_only_a_combination_of_shared_words_identifies(spark):
+    letters = "abcdefghijklmnopqrst"
+    goods = [f"material{first} product{second}" for first in letters for second in letters]
+    rows = [
+        record(at, product_category=f"label {at // 5}", description=goods[at // 5])
+        for at in range(5 * len(goods))
+    ]
+    assert predict_categories(records(spark, rows)).model_score == 1
+
+
+def test_a_label_that_shares_no_clue_wins_if_it_is_the_likeliest(spark):
+    # New words are far less surprising for a label with one example than for one with hundreds.
+    rows = [record(5 * at + 1, product_category="Ores", description="ore") for at in range(300)]
+    rare = {"country": "Elsewhere", "export_value_usd": 1e12, "description": "silk"}
+    rows.append(record(2, product_category="Textiles", **rare))
+    rows.append(record(3, product_category=None, description="wholly new words about goods"))
+    predictions = predict_categories(records(spark, rows)).predictions
+    assert values(predictions, "predicted_category") == ["Textiles"]
+
+
 def test_values_are_predicted_for_exactly_the_unseen_rows(spark, data_dirs):
     labelled = f"""(
         SELECT *, if(isfinite(export_value_usd), nullif(abs(export_value_usd), 0), NULL) AS label,

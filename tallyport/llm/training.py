@@ -17,11 +17,12 @@ def balanced_sample(df: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
     """At most ``max_rows`` distinct rows, with an equal allowance for each value of ``label``.
 
     Rows are drawn by a hash of their values, so the sample does not depend on partitioning. They
-    are thinned out where they are read: only about twice the sample is shuffled. Rows without a
-    label are left out.
+    are thinned out where they are read: only about twice the sample is shuffled. Copies share one
+    draw, so each label's rate follows from its distinct rows. Rows without a label are left out.
     """
     labelled = df.where(F.col("label").isNotNull())
-    counts = labelled.groupBy("label").count().take(max_rows + 1)
+    draw = random_share(seed, *df.columns)
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct(draw)).take(max_rows + 1)
     if len(counts) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold a row for every label.")
     if not counts:
@@ -30,7 +31,6 @@ def balanced_sample(df: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
     shares = F.map_from_arrays(
         F.lit([label for label, _ in counts]), F.lit([2 * allowance / rows for _, rows in counts])
     )
-    draw = random_share(seed, *df.columns)
     thinned = labelled.where(draw < shares[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     return thinned.withColumn("_place", place).where(F.col("_place") <= allowance).drop("_place")

@@ -96,3 +96,10 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     sample = balanced_sample(rows, max_rows=200)
     assert_same_rows(sample.groupBy("label").count(), [("true", 30), ("false", 100)])
     assert_same_rows(balanced_sample(rows.repartition(7), max_rows=200), sample)
+
+
+def test_a_large_group_of_copies_does_not_shrink_the_share_of_its_label(spark):
+    number = F.when(F.col("id") < 10_000, F.col("id")).otherwise(0)
+    rows = spark.range(15_000).select(number.alias("number"), (number < 500).alias("label"))
+    sample = balanced_sample(rows, max_rows=200)
+    assert_same_rows(sample.groupBy("label").count(), [(True, 100), (False, 100)])

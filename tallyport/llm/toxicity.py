@@ -8,7 +8,7 @@ Embeddings and softmax are trained together.
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ _BUCKETS = 1 << 22
 _NEUTRAL_WORDS = 100
 # How many characters are hashed at once, however long a text or a word is.
 _STRETCH_CHARS = 1 << 16
+# Training works on about so many numbers at a time, which fit the processor's cache.
+_BLOCK_SIZE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -66,18 +68,18 @@ class SubwordBags:
 
     def average(self, per_subword: np.ndarray) -> np.ndarray:
         """For each text, the mean over its words of the sum over their subwords."""
-        per_word = np.bincount(self.word, per_subword[self.word_subword], self.word_count)
+        per_word = _linked_sums(per_subword, self.word_subword, self.word, self.word_count)
         return np.bincount(self.text, self.share * per_word[self.text_word], len(self.text_lengths))
 
     def spread(self, per_text: np.ndarray, subwords: int) -> np.ndarray:
         """The transpose of ``average``: for each subword, its part of the values of all texts."""
         per_word = np.bincount(self.text_word, self.share * per_text[self.text], self.word_count)
-        return np.bincount(self.word_subword, per_word[self.word], subwords)
+        return _linked_sums(per_word, self.word, self.word_subword, subwords)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One row of ``embeddings`` for each of the hash ``buckets``; other subwords are zero."""
+    """One row of ``embeddings`` for each of the hash ``buckets`` seen in training."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -100,6 +102,11 @@ class ToxicityModel:
         margins[self.buckets] = self.embeddings @ self.output @ [-1, 1]
         return margins
 
+    def folded(self) -> "ToxicityModel":
+        """With the linear layer multiplied into the vectors: the same scores, far less to send."""
+        margins = self._bucket_margins[self.buckets, None]
+        return ToxicityModel(self.buckets.astype(np.int32), margins, np.array([[0, 1]]), self.bias)
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -110,7 +117,6 @@ def fit_toxicity_model(
     *,
     max_rows: int = 8_000,
     max_bytes: int = 24 << 20,
-    max_subwords: int = 10_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_rows`` documents and ``max_bytes`` in all.
@@ -123,7 +129,10 @@ def fit_toxicity_model(
     judged = judged.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
     corpus = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     share = judged.agg(F.avg("label")).first()[0] or 0.0
-    train = partial(train_toxicity_model, toxic_share=share, max_subwords=max_subwords, seed=seed)
+
+    def train(texts: pa.Array, targets: np.ndarray) -> ToxicityModel:
+        return train_toxicity_model(texts, targets, share, seed=seed).folded()
+
     return train_on(labelled_sample(corpus, judged, max_rows, max_bytes, seed), train)
 
 
@@ -143,16 +152,15 @@ def train_toxicity_model(
     texts: pa.Array,
     targets: np.ndarray,
     toxic_share: float,
-    max_subwords: int = 10_000,
     dimensions: int = 16,
     steps: int = 150,
     seed: int = 0,
 ) -> ToxicityModel:
     """Minimize the cross-entropy, with the toxic examples weighted to make up ``toxic_share``.
 
-    A toxic text differs from a clean one in a few words, and a model with a vector for every rare
-    n-gram would learn the examples by heart instead. So each vector moves at a pace in proportion
-    to the evidence for its subword, and only the ``max_subwords`` best supported ones get a vector.
+    Every subword of ``texts`` gets a vector. A toxic text differs from a clean one in a few words,
+    and rare n-grams would let the model learn the examples by heart instead. So each vector moves
+    at a pace that grows with the evidence for its subword.
     """
     if len(np.unique(targets)) < 2:
         bias = np.log([0.01, 0.99] if targets.any() else [0.99, 0.01])
@@ -160,28 +168,28 @@ def train_toxicity_model(
 
     slices = list(bounded_slices(texts, SLICE_BYTES // 2))
     cuts = np.cumsum([len(part) for part in slices])[:-1]
-    buckets, evidence = _evidence(slices, np.split(targets, cuts))
-    best = np.argsort(-evidence, kind="stable")[:max_subwords]
-    buckets, pace = buckets[best], evidence[best, None] / evidence.max(initial=0)
+    buckets, pace = _paces(slices, np.split(targets, cuts))
     numbers = np.full(_BUCKETS, -1, np.int32)
     numbers[buckets] = np.arange(len(buckets))
-    bags = [SubwordBags.of(part).renumbered(numbers) for part in slices]
+    bags = SubwordBags.of(texts).renumbered(numbers)
 
     shares = np.array([1 - toxic_share, toxic_share])
     weights, truth = (shares / np.bincount(targets))[targets, None], np.eye(2)[targets]
-    moves, bias = np.zeros((len(buckets), dimensions)), np.log(shares)
+    moves, bias = np.zeros((len(buckets), dimensions), np.float32), np.log(shares)
     output = np.random.default_rng(seed).normal(0, 0.5, (dimensions, 2))
-    optimizer = Adam([moves, output, bias])
+    blocks = _blocks(len(buckets), -(-_BLOCK_SIZE // dimensions))
+    optimizer, movers = Adam([output, bias]), [Adam([moves[block]]) for block in blocks]
     for step in range(steps):
-        embeddings = pace * moves
         # With two classes, one difference of logits and one column of errors say it all.
-        margins = np.concatenate([bag.average(embeddings @ output @ [-1, 1]) for bag in bags])
+        lead, rate = (output @ [-1, 1]).astype(np.float32), 0.25 * (1 - step / steps)
+        margins = bags.average(pace * (moves @ lead))
         errors = (softmax(np.outer(margins, [0, 1]) + bias) - truth) * weights
-        parts = zip(bags, np.split(errors[:, 1], cuts))
-        by_logit = np.outer(sum(bag.spread(part, len(buckets)) for bag, part in parts), [-1, 1])
-        gradients = [by_logit @ output.T, embeddings.T @ by_logit, errors.sum(axis=0)]
-        optimizer.step(gradients, rate=0.25 * (1 - step / steps))
-    return ToxicityModel(buckets, (pace * moves).astype(np.float32), output, bias)
+        by_subword = bags.spread(errors[:, 1], len(buckets)).astype(np.float32)
+        optimizer.step([np.outer((pace * by_subword) @ moves, [-1, 1]), errors.sum(axis=0)], rate)
+        for block, mover in zip(blocks, movers):
+            mover.step([np.outer(by_subword[block], lead)], rate)
+    moves *= pace[:, None]
+    return ToxicityModel(buckets, moves, output, bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -206,6 +214,20 @@ def drop_toxic(
     )
 
 
+def _blocks(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
+def _linked_sums(
+    values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int
+) -> np.ndarray:
+    """For each of ``size`` targets, the sum of the ``values`` of the sources paired with it."""
+    sums, values = np.zeros(size), values.astype(float)
+    for block in _blocks(len(sources), _BLOCK_SIZE):
+        np.add.at(sums, targets[block], values.take(sources[block]))
+    return sums
+
+
 def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pairs of a word's number and a bucket, for each n-gram and each whole word."""
     bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation).cast(pa.string())
@@ -232,8 +254,8 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.int32) & (_BUCKETS - 1)
 
 
-def _evidence(slices: list[pa.Array], targets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of which toxic texts have an excess, and the chi-square statistic of each."""
+def _paces(slices: list[pa.Array], targets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets in use, and for each a pace above 0 and up to 1, by its chi-square statistic."""
     counts = np.zeros((2, _BUCKETS), np.float32)
     for texts, labels in zip(slices, targets):
         bags = SubwordBags.of(texts)
@@ -241,7 +263,10 @@ def _evidence(slices: list[pa.Array], targets: list[np.ndarray]) -> tuple[np.nda
         weights = np.minimum(bags.text_lengths, 200)
         for label in np.unique(labels):
             counts[label] += bags.spread(weights * (labels == label), _BUCKETS)
-    seen = np.flatnonzero(counts[1])
+    seen = np.flatnonzero(counts.any(axis=0))
     toxic, total = counts[1, seen], counts[:, seen].sum(axis=0)
     excess = toxic - total * (toxic.sum() / max(counts.sum(), 1))
-    return seen[excess > 0], (excess**2 / (total + 5))[excess > 0]
+    evidence = (excess**2 + 0.01) / (total + 5)
+    # Toxic words dilute all others, so a lack is evidence only by its share of a subword's uses.
+    evidence = np.where(excess > 0, evidence, evidence / (total + 5))
+    return seen, evidence / evidence.max(initial=0)

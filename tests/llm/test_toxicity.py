@@ -1,6 +1,7 @@
 """Toxicity scores."""
 
 import random
+import string
 import tracemalloc
 import zlib
 
@@ -15,6 +16,7 @@ from tallyport.llm.toxicity import (
     drop_toxic,
     fit_toxicity_model,
     labelled_sample,
+    train_toxicity_model,
     with_toxicity,
 )
 from tests.comparison import tuples, values
@@ -53,6 +55,26 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(model):
     assert model.score(pa.array([prose(40, "ka", draw) for _ in range(20)])).max() < 0.5
 
 
+@pytest.mark.parametrize("rare_letters", [string.ascii_lowercase, "абвгдежзиклмнопрстуфхцчшэя"])
+def test_every_subword_is_learned_however_wide_the_toxic_vocabulary(rare_letters):
+    # The insults are random letters, made up for the test.
+    draw = random.Random(8)
+    common, rare = (
+        ["".join(draw.choices(letters, k=10)) for _ in range(500)]
+        for letters in (string.ascii_lowercase, rare_letters)
+    )
+    toxic = [insulting(200, "ka", draw, kind) for kind in [common] * 600 + [rare] * 150]
+    texts = pa.array(toxic + [prose(200, "ka", draw) for _ in toxic])
+    wide = train_toxicity_model(texts, np.repeat([1, 0], len(toxic)), toxic_share=0.2)
+
+    unseen = [insulting(200, "ka", draw, rare) for _ in range(200)]
+    assert np.mean(wide.score(pa.array(unseen)) > 0.5) > 0.95
+    assert wide.score(pa.array([prose(200, "ka", draw) for _ in range(200)])).max() < 0.5
+    assert np.array_equal(wide.buckets, np.unique(SubwordBags.of(texts).word_subword))
+    assert wide.embeddings.any(axis=1).all()
+    assert np.array_equal(wide.folded().score(texts), wide.score(texts))
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = prose(50_000, "ka", random.Random(5))
     low, high = model.score(pa.array([clean, clean + " blockhead" * 3_000]))

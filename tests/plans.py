@@ -1,12 +1,13 @@
-"""Looking at the physical plans that Spark chooses."""
+"""Looking at the physical plans that Spark chooses, and at what running them costs."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from typing import NamedTuple
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Operators that compare all pairs, broadcast regardless of size, or hand rows to Python.
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "strategy=broadcast", "EvalPython", "InPandas")
@@ -59,6 +60,40 @@ def bucketed_scans() -> Iterator[list[BucketedScan]]:
         yield scans
 
 
+class Stage(NamedTuple):
+    """The rows that a stage shuffled and stored, and the most that one of its tasks took in."""
+
+    tasks: int
+    shuffled: int
+    stored: int
+    most_read: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """Gather the stages of the block's jobs; the list is filled when the block ends."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage_id in sorted({stage_id for job in jobs for stage_id in job.stageIds}):
+        listed = engine.statusStore().taskList(stage_id, 0, 10_000)
+        measured = [listed.apply(at).taskMetrics() for at in range(listed.size())]
+        if tasks := [task.get() for task in measured if task.isDefined()]:
+            shuffled = sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks)
+            stored = sum(task.outputMetrics().recordsWritten() for task in tasks)
+            most_read = max(
+                task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead()
+                for task in tasks
+            )
+            stages.append(Stage(len(tasks), shuffled, stored, most_read))
+
+
 def assert_scalable(frames: list[DataFrame]):
     """No frame's plan holds one of the ``UNSCALABLE`` operators."""
     for plan in (plan_of(df, "extended") for df in frames):

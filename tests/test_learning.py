@@ -20,6 +20,7 @@ from tallyport.learning.value_fill import predict_values
 from tallyport.sources.datasets import export_records
 from tests.comparison import assert_same_rows, connect, on_each, sql_rows, tuples, values
 from tests.made_up import deliveries, drop, frame, record, records
+from tests.plans import stages_run
 
 DISTINCT = "(SELECT DISTINCT * FROM export_records)"
 UNIT_PRICES = {"Ores": 2, "Textiles": 30, "Machinery": 900}
@@ -265,6 +266,16 @@ def test_a_link_does_not_depend_on_how_many_records_share_the_amount(spark):
     assert_same_rows(found, [(111.0, -1), (222.0, -2), (333.0, -3)])
 
 
+def test_the_pairs_of_a_common_amount_are_neither_shuffled_nor_stored(spark):
+    extract = [record(at, quantity=str(1000 + at)) for at in range(400)]
+    delivered = deliveries(spark, drop("x.csv", "2026-01-01", extract))
+    with stages_run(spark) as stages:
+        links = link_records(delivered, records(spark, extract)).links
+    assert max(stage.shuffled + stage.stored for stage in stages) < len(extract) ** 2 / 10
+    found = links.select("record_id", "extract_record_id")
+    assert_same_rows(found, [(at, at) for at in range(len(extract))])
+
+
 def test_every_distinct_drop_record_gets_one_verdict(spark, data_dirs):
     def check(folder):
         links = queries.learned_record_linkage(spark, folder)

@@ -207,3 +207,20 @@ def test_blocking_pairs_exactly_the_rows_that_agree_on_a_key(spark):
     sides = frame(spark, probes, schema), frame(spark, targets, schema)
     found = candidate_pairs(*sides, [["a", "b"], ["a", "ends"]], {"ends": text_ends("text", 2)})
     assert_same_rows(found, [(p[0], t[0]) for p in probes for t in targets if agree(p, t)])
+
+
+def test_blocking_gives_each_pair_once_in_crowded_blocks_and_leaves_out_barred_ones(spark):
+    rng = random.Random(8)
+    rows = [
+        (key, rng.choice([0, 0, 0, 0, 1, None]), *rng.choices([0, 1, 2, None], k=3))
+        for key in range(260)
+    ]
+    probes, targets, schema = rows[:220], rows[220:], "row_key long, a int, b int, c int, d int"
+
+    def agree(probe: tuple, target: tuple) -> bool:
+        a, b, c, d = (probe[at] is not None and probe[at] == target[at] for at in range(1, 5))
+        return a and (b or c) and not d
+
+    sides = frame(spark, probes, schema), frame(spark, targets, schema)
+    found = candidate_pairs(*sides, [["a", "b"], ["a", "c"]], unless=[["d"]])
+    assert_same_rows(found, [(p[0], t[0]) for p in probes for t in targets if agree(p, t)])

@@ -1,5 +1,6 @@
 """Scratch copies live in the shared folder, and session settings are put back."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -67,3 +68,13 @@ def test_settings_are_put_back_whether_or_not_they_were_set(spark):
     with session_settings(spark, settings):
         assert settings.items() <= spark.conf.getAll.items()
     assert spark.conf.getAll == before
+
+
+def test_overlapping_blocks_of_settings_may_end_in_any_order(spark):
+    key, before = "spark.sql.shuffle.partitions", spark.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, {key: "17"}))
+        with session_settings(spark, {key: "19"}):
+            first.close()
+            assert spark.conf.get(key) == "19"
+    assert spark.conf.getAll == before

@@ -11,11 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.cleaning.records import repair_numbers
-from tallyport.functions.numbers import positive
+from tallyport.functions.numbers import positive, sum_or_zero
 from tallyport.functions.repairs import normalize_label, spelling
 from tallyport.learning.holdout import HELD_OUT, TRAINING, LearnedFill, row_role
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import concurrently, frees_scratch, materialize
+from tallyport.runtime import (
+    bounded_tasks,
+    concurrently,
+    frees_scratch,
+    materialize,
+    partitions_for,
+    session_settings,
+)
 from tallyport.schema import UNKNOWN
 
 log = logging.getLogger(__name__)
@@ -24,6 +31,8 @@ _SMOOTHING = 0.03
 _PRICE_BANDS_PER_DOUBLING = 2
 # Logarithms are summed as whole millionths, so that the order of the sum cannot break a tie.
 _LOG_UNIT = 1e6
+# How many scores of a case for a label one task holds in memory.
+_SCORES_PER_TASK = 400_000
 
 
 def _clues() -> Column:
@@ -37,6 +46,11 @@ def _clues() -> Column:
 @frees_scratch
 def predict_categories(raw: DataFrame) -> LearnedFill:
     """Predict the category of unlabelled and held-out records; the scores are accuracies."""
+    with bounded_tasks(raw):
+        return _predicted(raw)
+
+
+def _predicted(raw: DataFrame) -> LearnedFill:
     label = F.nullif(normalize_label("product_category"), F.lit(""))
     price = positive("export_value_usd") / positive("quantity")
     role, actual = F.col("row_role"), F.col("actual_category")
@@ -56,7 +70,7 @@ def predict_categories(raw: DataFrame) -> LearnedFill:
 
     predicted = F.coalesce("label", F.lit(commonest)).alias("predicted_category")
     predictions = materialize(
-        unseen.withColumn("case", F.xxhash64("description", "sender", "price_band"))
+        unseen.withColumn("case", F.xxhash64(F.sort_array(_clues())))
         .transform(_with_likeliest_label, training)
         .select("record_id", "description", "row_role", "actual_category", predicted)
     )
@@ -92,10 +106,11 @@ def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
         tallies.join(labels, "label").select("clue", "label", "prior", "unshared", gain)
     )
 
+    tasks = _scoring_tasks(cases, gains, totals.count())
     size, base = F.size("clues").alias("size"), F.col("prior") + F.col("size") * F.col("unshared")
     # Where the gains are broadcast, only the cases are shuffled and not their scores per label.
     best_sharing = (
-        cases.repartition("case")
+        cases.repartition(tasks, "case")
         .select("case", size, F.explode("clues").alias("clue"))
         .join(gains, "clue")
         .groupBy("case", "size", "label")
@@ -108,7 +123,21 @@ def _with_likeliest_label(unseen: DataFrame, training: DataFrame) -> DataFrame:
     best_by_base = sizes.crossJoin(labels).groupBy("size").agg(_best(base).alias("base"))
     winner = F.max(F.greatest("sharing", "base"))["label"].alias("label")
     best = best_sharing.join(F.broadcast(best_by_base), "size").groupBy("case").agg(winner)
-    return unseen.join(materialize(best), "case", "left")
+    # Spark would merge tasks by the size of their input, which says nothing about their scores.
+    sizing = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(unseen.sparkSession, sizing):
+        return unseen.join(materialize(best), "case", "left")
+
+
+def _scoring_tasks(cases: DataFrame, gains: DataFrame, label_count: int) -> int:
+    """Enough tasks for all scores: a case has at most one per label and one per gain it meets."""
+    uses = cases.select(F.explode("clues").alias("clue")).groupBy("clue").count()
+    gains_met = uses.join(gains, "clue").agg(sum_or_zero("count")).first()[0]
+    scores = min(gains_met, cases.count() * label_count)
+    return max(partitions_for(cases), -(-scores // _SCORES_PER_TASK))
 
 
 def _best(score: Column) -> Column:

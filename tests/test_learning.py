@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyport.cleaning.sql import CATEGORY, OFFICIAL_NAMES, RECORD
-from tallyport.learning import queries
+from tallyport.learning import category_fill, queries
 from tallyport.learning.anomalies import score_records
 from tallyport.learning.category_fill import predict_categories
 from tallyport.learning.linkage import link_records
@@ -99,6 +99,18 @@ def test_labels_that_only_a_combination_of_shared_words_identifies(spark):
     assert predict_categories(records(spark, rows)).model_score == 1
 
 
+def test_more_scores_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(category_fill, "_SCORES_PER_TASK", 20, raising=False)
+    letters = "abcdefghijklmnopqrst"
+    rows = [
+        record(at, product_category=letters[at // 5], description=f"crates {letters[at // 5]}")
+        for at in range(5 * len(letters))
+    ]
+    with stages_run(spark) as stages:
+        assert predict_categories(records(spark, rows)).model_score == 1
+    assert max(stage.tasks for stage in stages) == len(letters) ** 2 / 20
+
+
 def test_a_label_that_shares_no_clue_wins_if_it_is_the_likeliest(spark):
     # New words are far less surprising for a label with one example than for one with hundreds.
     rows = [record(5 * at + 1, product_category="Ores", description="ore") for at in range(300)]

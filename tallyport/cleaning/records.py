@@ -24,7 +24,7 @@ from tallyport.functions.repairs import (
 from tallyport.operators.duplicates import drop_exact_duplicates
 from tallyport.operators.imputation import column_mode, fill_constant
 from tallyport.operators.medians import column_medians
-from tallyport.runtime import concurrently, materialize
+from tallyport.runtime import bounded_tasks, concurrently, materialize
 from tallyport.schema import DEFAULT_RANK_ERROR, NUMERIC_COLUMNS
 
 # The value that closes each column's gaps, by column name.
@@ -87,7 +87,8 @@ def distinct_repaired(raw: DataFrame, columns: Sequence[str] = ("*",)) -> DataFr
     Fitting and filling each read the result, and storing it spares them a second deduplication,
     the one step of the cleaning that shuffles all the data.
     """
-    return materialize(repair_numbers(drop_exact_duplicates(raw).select(*columns)))
+    with bounded_tasks(raw):
+        return materialize(repair_numbers(drop_exact_duplicates(raw).select(*columns)))
 
 
 def clean_records(

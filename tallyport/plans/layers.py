@@ -13,7 +13,7 @@ from tallyport.operators.duplicates import count_copies
 from tallyport.operators.lineage import add_ingestion_metadata
 from tallyport.operators.profiling import null_counts, quality_metrics
 from tallyport.operators.ranking import preview
-from tallyport.runtime import concurrently, temporary_copy
+from tallyport.runtime import bounded_tasks, concurrently, temporary_copy
 from tallyport.schema import DEFAULT_RANK_ERROR, LAST_YEAR, LINEAGE_COLUMNS
 from tallyport.sources.catalog import publish_table
 from tallyport.sources.lake import BRONZE_TABLE, Lake
@@ -85,7 +85,7 @@ def run_silver(
     before, after = Observation(), Observation()
     findings = quality_metrics(record_columns, record_rules(max_year))
     distinct = counted.observe(before, *findings).drop("copies")
-    with temporary_copy(repair_numbers(distinct)) as repaired:
+    with bounded_tasks(bronze), temporary_copy(repair_numbers(distinct)) as repaired:
         fills = fit_fills(repaired, rank_error)
         log.info("Quality before cleaning: %s; filling with %s", before.get, fills)
         silver = finish_cleaning(repaired, fills).observe(after, *null_counts(bronze.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyport.functions.numbers import known, sum_or_zero
 from tallyport.operators.duplicates import count_copies
-from tallyport.runtime import materialize
+from tallyport.runtime import bounded_tasks, materialize
 from tallyport.schema import LINEAGE_COLUMNS
 from tallyport.sources.catalog import read_published
 from tallyport.sources.lake import Lake
@@ -36,7 +36,8 @@ def summarize_layers(lake: Lake) -> DataFrame:
         counts.toDF("row_count", "records_represented").select(F.lit(layer).alias("layer"), "*")
         for layer, counts in measured.items()
     )
-    summary = lake.table(SUMMARY_TABLE).replace(reduce(DataFrame.unionByName, labelled))
+    with bounded_tasks(lake.bronze.read()):
+        summary = lake.table(SUMMARY_TABLE).replace(reduce(DataFrame.unionByName, labelled))
     if not layers_agree(summary):
         log.error("The layers of %s do not reconcile: %s", lake.root, summary.collect())
     return summary

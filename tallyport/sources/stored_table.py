@@ -25,6 +25,9 @@ FILE_FORMATS = ("parquet", "orc", "avro", "json")
 TABLE_KEY = "lake_table"
 
 _RECEIPT = "_receipt.json"
+# A file can be split only between row groups, so their size is the least that a task has to take.
+_ROW_GROUP_BYTES = 8 << 20
+_ROW_GROUP_OPTIONS = {"parquet": "parquet.block.size"}
 
 
 class RowCountMismatch(RuntimeError):
@@ -126,6 +129,8 @@ class StoredTable:
 
 def _overwrite(df: DataFrame, path: str, fmt: str, *partition_keys: str) -> None:
     options = {"partitionOverwriteMode": "dynamic"} if partition_keys else {"overwriteSchema": True}
+    if fmt in _ROW_GROUP_OPTIONS:
+        options[_ROW_GROUP_OPTIONS[fmt]] = _ROW_GROUP_BYTES
     df.write.partitionBy(*partition_keys).save(path, fmt, "overwrite", **options)
 
 

@@ -27,7 +27,7 @@ TABLE_KEY = "lake_table"
 _RECEIPT = "_receipt.json"
 # A file can be split only between row groups, so their size is the least that a task has to take.
 _ROW_GROUP_BYTES = 8 << 20
-_ROW_GROUP_OPTIONS = {"parquet": "parquet.block.size"}
+_ROW_GROUP_OPTIONS = {"parquet": "parquet.block.size", "orc": "orc.stripe.size"}
 
 
 class RowCountMismatch(RuntimeError):

@@ -6,6 +6,7 @@ from tallyport import runtime
 from tallyport.plans.layers import run_bronze, run_silver
 from tallyport.runtime import session_settings
 from tallyport.sources import stored_table
+from tallyport.sources.lake import Lake
 from tests.made_up import record, records
 from tests.plans import Stage, stages_run
 
@@ -35,3 +36,11 @@ def test_silver_splits_a_large_bronze_file(spark, lake, extract):
     with stages_run(spark) as stages:
         assert run_silver(lake).row_count == ROWS
     assert_copies_are_found_in_small_tasks(stages)
+
+
+def test_silver_splits_a_large_orc_file(spark, tmp_path, extract):
+    lake = Lake(spark, str(tmp_path), "orc")
+    run_bronze(extract, "extract.csv", lake)
+    with stages_run(spark) as stages:
+        assert run_silver(lake).row_count == ROWS
+    assert_copies_are_found_in_small_tasks(stages)

@@ -4,6 +4,7 @@ import pytest
 
 from tallyport import runtime
 from tallyport.plans.layers import run_bronze, run_silver
+from tallyport.plans.refresh import RefreshOptions, refresh_lake
 from tallyport.runtime import session_settings
 from tallyport.sources import stored_table
 from tallyport.sources.lake import Lake
@@ -44,3 +45,11 @@ def test_silver_splits_a_large_orc_file(spark, tmp_path, extract):
     with stages_run(spark) as stages:
         assert run_silver(lake).row_count == ROWS
     assert_copies_are_found_in_small_tasks(stages)
+
+
+def test_a_resumed_refresh_sizes_its_tasks_by_the_stored_bronze(spark, lake, extract):
+    refresh = lambda: extract, "extract.csv", lake, None, "run"
+    refresh_lake(*refresh, RefreshOptions(stop_after="bronze"))
+    with stages_run(spark) as stages:
+        assert [report.layer for report in refresh_lake(*refresh)] == ["silver", "gold"]
+    assert_copies_are_found_in_small_tasks(stages)

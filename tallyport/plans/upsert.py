@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyport.drops.corrections import RECENCY, dated, latest_rows, numbered, unnumbered
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import concurrently, frees_scratch, materialize
+from tallyport.runtime import bounded_tasks, concurrently, frees_scratch, materialize
 from tallyport.schema import CONTENT_COLUMNS, DELIVERY_SCHEMA, RECORD_COLUMNS
 from tallyport.sources.bucketed_table import BucketedTable
 from tallyport.sources.lake import Lake
@@ -40,33 +40,36 @@ class RecordTable:
         """Start the table over from the extract's distinct rows."""
         spark, extract = self._lake.spark, extract.select(*RECORD_COLUMNS)
         no_drops = self._drops(spark.createDataFrame([], DELIVERY_SCHEMA).limit(0))
-        kept = drop_exact_duplicates(extract).withColumn("merge_action", F.lit("kept"))
+        kept = extract.withColumn("merge_action", F.lit("kept"))
         records = kept.unionByName(no_drops.drop("arrived_at"), allowMissingColumns=True)
-        concurrently(
-            spark,
-            partial(self._records.replace, records),
-            partial(self._lake.table(EXTRACT_TABLE).replace, extract),
-            partial(self._lake.table(MERGED_DROPS_TABLE).replace, no_drops),
-        )
+        with bounded_tasks(extract):
+            concurrently(
+                spark,
+                partial(self._records.replace, records, distinct=True),
+                partial(self._lake.table(EXTRACT_TABLE).replace, extract),
+                partial(self._lake.table(MERGED_DROPS_TABLE).replace, no_drops),
+            )
 
     @frees_scratch
     def merge(self, deliveries: DataFrame) -> None:
         """Merge a batch of drops, and quarantine its rows that have no id to merge on."""
         drops = self._not_withdrawn(self._drops(deliveries))
+        changes = latest_rows(numbered(drops), _ROW)
+        ids = numbered(drops).select("record_id").distinct()
         with self._records.opened() as records:
-            changes, _, _ = concurrently(
-                self._lake.spark,
-                partial(materialize, latest_rows(numbered(drops), _ROW)),
-                partial(self._lake.table(MERGED_DROPS_TABLE).append, numbered(drops)),
-                partial(self._quarantine, unnumbered(drops)),
-            )
-            held = records.matching(changes).groupBy("record_id").agg(
+            held = records.matching(ids).groupBy("record_id").agg(
                 F.max(F.struct(*RECENCY)).alias("held"),
                 F.max(F.col("merge_action") != "inserted").alias("in_extract"),
             )
             is_newer = F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held"))
+            # The join reuses the shuffle that found the latest rows.
             newer = changes.join(held, "record_id", "left").where(is_newer)
-            winners = materialize(newer.select(*changes.columns, _action(F.col("in_extract"))))
+            winners, _, _ = concurrently(
+                self._lake.spark,
+                partial(materialize, newer.select(*changes.columns, _action(F.col("in_extract")))),
+                partial(self._lake.table(MERGED_DROPS_TABLE).append, numbered(drops)),
+                partial(self._quarantine, unnumbered(drops)),
+            )
             records.replace_keys(winners, winners)
 
     @frees_scratch

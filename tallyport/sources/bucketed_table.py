@@ -10,12 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyport.operators.duplicates import drop_exact_duplicates
+from tallyport.operators.skew import is_crowded
 from tallyport.sources.catalog import sql_string
 from tallyport.sources.files import unused_name
 from tallyport.sources.stored_table import StoredTable
 
 _BUCKET = "bucket"
 _NO_KEY = -1
+# Every merge writes the buckets that it touches anew, so a tight codec pays again each time.
+_CODEC = "zstd"
 
 
 class BucketedTable:
@@ -27,8 +31,7 @@ class BucketedTable:
 
     def __init__(self, place: StoredTable, key: str, buckets: int | None = None):
         self.stored = StoredTable(place.spark, place.path, "parquet")
-        self._spark, self._key = place.spark, key
-        self._buckets = buckets or int(place.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._spark, self._key, self._buckets = place.spark, key, buckets
 
     def exists(self) -> bool:
         """Whether the table has been made."""
@@ -38,19 +41,22 @@ class BucketedTable:
         """All rows, as an ordinary scan that Spark splits by size."""
         return self.stored.read(schema=self.stored.receipt().get("columns")).drop(_BUCKET)
 
-    def replace(self, df: DataFrame) -> None:
-        """Start the table over with the rows of ``df``."""
+    def replace(self, df: DataFrame, distinct: bool = False) -> None:
+        """Start the table over with the rows of ``df``, or with just the ``distinct`` ones."""
+        count = self._buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         with self._catalog_name() as name:
-            rows = Buckets(self.stored, name, self._key, self._buckets).dealt(df)
-            rows.write.bucketBy(self._buckets, self._key).saveAsTable(
+            buckets = Buckets(self.stored, name, self._key, count)
+            rows = buckets.dealt_without_copies(df) if distinct else buckets.dealt(df)
+            rows.write.bucketBy(count, self._key).saveAsTable(
                 name,
                 "parquet",
                 "overwrite",
                 _BUCKET,
                 path=self.stored.folder.uri(),
                 partitionOverwriteMode="static",
+                compression=_CODEC,
             )
-        self.stored.sign(buckets=self._buckets, columns=df.schema.toNullable().toDDL())
+        self.stored.sign(buckets=count, columns=df.schema.toNullable().toDDL())
 
     @contextmanager
     def opened(self) -> Iterator["Buckets"]:
@@ -61,7 +67,8 @@ class BucketedTable:
         with self._catalog_name() as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({layout['columns']}, {_BUCKET} int) USING parquet"
-                f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_BUCKET})"
+                f" OPTIONS (partitionOverwriteMode 'dynamic', compression '{_CODEC}')"
+                f" PARTITIONED BY ({_BUCKET})"
                 f" CLUSTERED BY ({self._key}) INTO {layout['buckets']} BUCKETS"
                 f" LOCATION {sql_string(self.stored.folder.uri())}"
             )
@@ -100,6 +107,17 @@ class Buckets:
         """``rows`` ready to be written: a bucket in one task, or in several if it is hot."""
         return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
 
+    def dealt_without_copies(self, rows: DataFrame) -> DataFrame:
+        """``dealt`` for the distinct ``rows``. Copies share a bucket, so one shuffle does both.
+
+        Rows with a crowded key or none would swamp one task, and lose their copies first.
+        """
+        key = F.col(self._key)
+        is_hot = key.isNull() | is_crowded(rows, key)
+        usual = drop_exact_duplicates(self.aligned(rows.where(~is_hot)))
+        hot = self.dealt(drop_exact_duplicates(rows.where(is_hot)))
+        return usual.withColumn(_BUCKET, self._bucket()).unionByName(hot)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self.dealt(rows).select(self._scan().columns).write.insertInto(self._name)

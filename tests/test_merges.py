@@ -18,7 +18,7 @@ from tallyport.sources.datasets import drop_records, export_records
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows, tuples, values
 from tests.failures import failing_writes, made_to_fail
 from tests.made_up import deliveries, drop, frame, record, records
-from tests.plans import bucketed_scans
+from tests.plans import bucketed_scans, stages_run
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,22 @@ def test_no_merge_shuffles_its_stored_table(spark, lake, awkward_dir, batches):
     assert [scan.columns for scan in scans] == [["digest"]]
 
 
+def test_the_extract_is_shuffled_once_on_its_way_into_the_buckets(spark, lake):
+    rows = [record(at, year=year) for at in [None, *range(1000)] for year in (2023, 2024)]
+    with stages_run(spark) as stages:
+        RecordTable(lake).load_extract(records(spark, rows + rows[:9]))
+    assert RecordTable(lake).read().count() == len(rows)
+    assert sum(stage.shuffled >= 2000 for stage in stages) == 1
+
+
+def test_the_copies_of_a_hot_row_are_not_shuffled_into_its_bucket(spark, lake):
+    table, rows = RecordTable(lake), [record(7)] * 60_000 + [record(7, year=1), record(8)]
+    with stages_run(spark) as stages:
+        table.load_extract(records(spark, rows))
+    assert_same_rows(table.read().select("record_id", "year"), [(7, 2024), (7, 1), (8, 2024)])
+    assert sum(stage.shuffled for stage in stages) < 100
+
+
 def test_a_small_batch_rewrites_only_its_bucket(spark, lake):
     table = RecordTable(lake, buckets=8)
     table.load_extract(records(spark, map(record, [None, *range(100)])))

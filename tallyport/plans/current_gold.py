@@ -15,7 +15,8 @@ from tallyport.functions.numbers import sum_or_zero
 from tallyport.functions.schedule import DAILY, DropSchedule
 from tallyport.marts.summary import measure_columns, subtotals
 from tallyport.operators.duplicates import drop_exact_duplicates
-from tallyport.runtime import concurrently, frees_scratch, materialize
+from tallyport.operators.skew import is_crowded
+from tallyport.runtime import bounded_tasks, concurrently, frees_scratch, materialize
 from tallyport.schema import CONTENT_COLUMNS, GOLD_KEYS, RECORD_COLUMNS
 from tallyport.sources.catalog import publish_table
 from tallyport.sources.lake import Lake
@@ -53,7 +54,8 @@ def refresh_current_gold(
     and rows without an id are quarantined. Each id's latest remaining row then stands for all its
     records. Nothing is published unless every row of the drops is accounted for.
     """
-    judged = materialize(validate_lines(lines, listing))
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    judged = materialize(validate_lines(lines, listing).withColumn("line_text", rejected_text))
     columns = "source_file", "line_no", *RECORD_COLUMNS
     received = deliveries.select(*columns, F.lit(False).alias("came_as_text")).unionByName(
         judged.where(F.col("reason").isNull()).select(*columns, F.lit(True).alias("came_as_text"))
@@ -80,7 +82,9 @@ def refresh_current_gold(
     if usable + account.quarantined + ignored != total:
         raise RowCountMismatch(f"{account} does not add up to the {total} delivered rows.")
 
-    _rebuild_layers(lake.table(CORRECTED_TABLE).replace(_corrected(extract, latest)), lake)
+    with bounded_tasks(extract, latest):
+        corrected = lake.table(CORRECTED_TABLE).replace(_corrected(extract, latest))
+    _rebuild_layers(corrected, lake)
     if table:
         publish_table(lake.gold, table)
     log.info("Refreshed %s: %s", lake.gold.path, account)
@@ -94,9 +98,17 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def _corrected(extract: DataFrame, latest: DataFrame) -> DataFrame:
-    extract = extract.select(*RECORD_COLUMNS, F.lit(False).alias("from_drop"))
-    untouched = numbered(extract).join(latest, "record_id", "left_anti")
-    kept = drop_exact_duplicates(untouched.unionByName(unnumbered(extract)))
+    """Copies share their id, so the shuffle of the join brings them together too.
+
+    Rows with a crowded id or none would swamp one task, and lose their copies first.
+    """
+    extract, record_id = extract.select(*RECORD_COLUMNS), F.col("record_id")
+    is_hot = record_id.isNull() | is_crowded(extract, record_id)
+    usual = drop_exact_duplicates(extract.where(~is_hot).join(latest, "record_id", "left_anti"))
+    hot_corrections = latest.where(is_hot).select(record_id).collect()
+    is_untouched = record_id.isNull() | ~record_id.isin([row.record_id for row in hot_corrections])
+    hot = drop_exact_duplicates(extract.where(is_hot & is_untouched))
+    kept = usual.unionByName(hot).withColumn("from_drop", F.lit(False))
     return kept.unionByName(latest.select(*RECORD_COLUMNS, F.lit(True).alias("from_drop")))
 
 

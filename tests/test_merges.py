@@ -8,6 +8,7 @@ from tallyport.drops.sql import DATED
 from tallyport.drops.versions import record_versions
 from tallyport.plans import sql
 from tallyport.plans.batches import arrival_batches
+from tallyport.plans.current_gold import refresh_current_gold
 from tallyport.plans.evolving_bronze import EvolvingBronze
 from tallyport.plans.history import HISTORY_TABLE, LOG_TABLE, RecordHistory
 from tallyport.plans.incremental_gold import SUBTOTALS_TABLE, IncrementalGold
@@ -111,6 +112,20 @@ def test_a_small_batch_rewrites_only_its_bucket(spark, lake):
     assert (len(before), len(before - set(table.read().inputFiles()))) == (9, 1)
 
 
+def test_current_gold_shuffles_the_extract_once_and_no_copies_of_hot_rows(spark, lake):
+    rows = [record(at, year=year) for at in [None, *range(1000)] for year in (2022, 2023, 2024)]
+    extract = records(spark, rows + rows[:9] + [record(7), record(8)] * 60_000)
+    drops = deliveries(spark, drop("trade_raw_01_01_2026.csv", "2026-01-02", [record(7, year=1)]))
+    lines, listing = frame(spark, [], LINES_SCHEMA), frame(spark, [], LISTING_SCHEMA)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, no_broadcasts), stages_run(spark) as stages:
+        refresh_current_gold(extract, drops, lines, listing, lake, table=None)
+    counts = lake.gold.read().select("year", "transaction_count")
+    assert_same_rows(counts, [(1, 1), (2022, 1000), (2023, 1000), (2024, 1000)])
+    [shuffled] = [stage.shuffled for stage in stages if stage.shuffled > 2000]
+    assert shuffled < 4000
+
+
 def test_withdrawals_in_turn_undo_their_drops_for_good(spark, lake):
     first, second = "trade_raw_01_01_2026.csv", "trade_raw_02_01_2026.csv"
     drops = deliveries(

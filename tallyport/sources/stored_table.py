@@ -49,7 +49,7 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     folder = Folder(df.sparkSession, path)
     (parent, _, name), earlier = folder.path.rpartition("/"), folder.names()
     if fmt in FILE_FORMATS and (table := re.fullmatch(rf"{TABLE_KEY}=(\w+)", name, re.ASCII)):
-        _overwrite(df.withColumn(TABLE_KEY, F.lit(table[1])), parent, fmt, TABLE_KEY)
+        _overwrite(_with_table_key(df, table[1]), parent, fmt, TABLE_KEY)
         if folder.names() == earlier:
             _overwrite(_no_rows(df), folder.path, fmt)
     elif fmt in FILE_FORMATS and earlier:
@@ -134,6 +134,16 @@ def _overwrite(df: DataFrame, path: str, fmt: str, *partition_keys: str) -> None
     df.write.partitionBy(*partition_keys).save(path, fmt, "overwrite", **options)
 
 
+def _with_table_key(df: DataFrame, table: str) -> DataFrame:
+    """Add the table's name as a key that Spark can see to be constant.
+
+    Unless it sees that, every task holds all its rows to sort them by the key before it writes
+    one. It loses sight of a constant by moving it into the branches of a union, but never moves
+    one past an observation.
+    """
+    return df.observe(f"{TABLE_KEY}={table}", F.count("*")).withColumn(TABLE_KEY, F.lit(table))
+
+
 def _no_rows(df: DataFrame) -> DataFrame:
     """An empty result has no partition for Spark to swap in, so it is written on its own."""
     return df.sparkSession.createDataFrame([], df.schema).limit(0)

@@ -61,12 +61,13 @@ def bucketed_scans() -> Iterator[list[BucketedScan]]:
 
 
 class Stage(NamedTuple):
-    """The rows that a stage shuffled and stored, and the most that one of its tasks took in."""
+    """The rows that a stage shuffled and stored, and the most that a task took in and held."""
 
     tasks: int
     shuffled: int
     stored: int
     most_read: int
+    most_bytes_held: int
 
 
 @contextmanager
@@ -91,7 +92,8 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
                 task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead()
                 for task in tasks
             )
-            stages.append(Stage(len(tasks), shuffled, stored, most_read))
+            most_bytes_held = max(task.peakExecutionMemory() for task in tasks)
+            stages.append(Stage(len(tasks), shuffled, stored, most_read, most_bytes_held))
 
 
 def assert_scalable(frames: list[DataFrame]):

@@ -53,3 +53,14 @@ def test_a_resumed_refresh_sizes_its_tasks_by_the_stored_bronze(spark, lake, ext
     with stages_run(spark) as stages:
         assert [report.layer for report in refresh_lake(*refresh)] == ["silver", "gold"]
     assert_copies_are_found_in_small_tasks(stages)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_a_union_is_stored_without_holding_its_rows(spark, tmp_path, extract, fmt):
+    lake, both = Lake(spark, str(tmp_path), fmt), extract.unionByName(extract)
+    # Spark's own default, as in a session that ``build_session`` did not start.
+    one_writer = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
+    with session_settings(spark, one_writer), stages_run(spark) as stages:
+        assert run_bronze(both, "extract.csv", lake).row_count == 2 * ROWS
+    [writing] = [stage for stage in stages if stage.stored]
+    assert (writing.stored, writing.most_bytes_held) == (2 * ROWS, 0)
